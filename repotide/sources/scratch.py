@@ -1,0 +1,59 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Whatever is kept here survives the loss of any executor.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="repotide-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path below the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, for results that several plans read."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def keep_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`keep`, but through Parquet, so that Spark plans on with their real size.
+
+    A checkpoint inherits its plan's size estimate, and estimates multiply at every join. In a loop
+    that joins a result to itself they grow until planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def watched(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that Spark works out on the side when the rows are next computed."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return rows.observe(observation, *named), observation
+
+
+def keep_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`keep` and the number of rows, which costs no second pass."""
+    counted, observation = watched(rows, rows=F.count("*"))
+    return keep(counted), observation.get["rows"]
