@@ -41,13 +41,10 @@ def match_accounts(tables: Tables) -> DataFrame:
             F.sum(F.sin(angle)).alias("clock_y"),
         )
     )
-    owners = (
-        work.where("user_id IS NOT NULL")
-        .groupBy("raw_author")
-        .agg(F.expr("max_by(user_id, struct(commits, user_id)) AS account"))
-    )
+    usual = "max_by(user_id, struct(commits, user_id)) FILTER (WHERE user_id IS NOT NULL)"
+    accounts = work.groupBy("raw_author").agg(F.expr(usual).alias("account"))
     identities = tables["raw_authors"].withColumnRenamed("id", "raw_author")
-    identities = keep_as_table(identities.join(owners, "raw_author", "left"))
+    identities = keep_as_table(identities.join(accounts, "raw_author", "full"))
     users = tables["users"].selectExpr("id AS user_id", "login")
 
     def search(sought: str) -> DataFrame:

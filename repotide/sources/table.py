@@ -54,15 +54,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._completed())
+        return bool(_completed(self.spark, self.path))
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been completed."""
-        return tag is not None and any(write.tag == tag for write in self._completed())
+        return tag is not None and any(write.tag == tag for write in _completed(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        live = self._live()
+        live = _live(self.spark, self.path)
         stored = self._scan([write for write in live if write.mode != "changes"], self.schema)
         changes = [write for write in live if write.mode == "changes"]
         if not changes:
@@ -77,12 +77,12 @@ class Table:
 
     def versions(self) -> DataFrame:
         """The current rows and the rows that they replaced, at least those of the last upsert."""
-        rows = self._scan(self._live(), self._change_schema)
+        rows = self._scan(_live(self.spark, self.path), self._change_schema)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._scan(self._live()[-1:], self.schema)
+        return self._scan(_live(self.spark, self.path)[-1:], self.schema)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table; they may be computed from its present content."""
@@ -104,7 +104,7 @@ class Table:
             return
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        live = self._live()
+        live = _live(self.spark, self.path)
         if not live:
             self.replace(rows.where(f"NOT {REMOVED}"), tag)
             return
@@ -118,19 +118,14 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The subfolders that make up the table now."""
-        return [write.folder for write in self._live()]
-
-    def superseded_folders(self) -> list[str]:
-        """The subfolders that no new reader needs, for a retention policy to clear."""
-        oldest_needed = min((write.number for write in self._live()), default=0)
-        return [write.folder for write in self._started() if write.number < oldest_needed]
+        return [write.folder for write in _live(self.spark, self.path)]
 
     @property
     def _change_schema(self) -> StructType:
         return extended(self.schema, **{REMOVED: BOOLEAN})
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
-        number = max((write.number for write in self._started()), default=0) + 1
+        number = max((write.number for write in _started(self.spark, self.path)), default=0) + 1
         name = f"{number:08d}.{mode}" + (f".{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
@@ -147,17 +142,26 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(schema).option("mode", "FAILFAST")
         return reader.load([write.folder for write in writes])
 
-    def _live(self) -> list[_Write]:
-        completed = self._completed()
-        snapshots = [index for index, write in enumerate(completed) if write.mode == "snapshot"]
-        return completed[max(snapshots, default=0) :]
 
-    def _completed(self) -> list[_Write]:
-        markers = files.matching(self.spark, f"{self.path}/*/_SUCCESS")
-        return _writes_among([marker.removesuffix("/_SUCCESS") for marker in markers])
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of a table that no new reader needs, for a retention policy to clear."""
+    oldest_needed = min((write.number for write in _live(spark, path)), default=0)
+    return [write.folder for write in _started(spark, path) if write.number < oldest_needed]
+
+
+def _live(spark: SparkSession, path: str) -> list[_Write]:
+    completed = _completed(spark, path)
+    snapshots = [index for index, write in enumerate(completed) if write.mode == "snapshot"]
+    return completed[max(snapshots, default=0) :]
+
+
+def _completed(spark: SparkSession, path: str) -> list[_Write]:
+    markers = files.matching(spark, f"{path}/*/_SUCCESS")
+    return _writes_among([marker.removesuffix("/_SUCCESS") for marker in markers])
+
 
-    def _started(self) -> list[_Write]:
-        return _writes_among(files.matching(self.spark, f"{self.path}/*"))
+def _started(spark: SparkSession, path: str) -> list[_Write]:
+    return _writes_among(files.matching(spark, f"{path}/*"))
 
 
 def _writes_among(folders: Sequence[str]) -> list[_Write]:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.defaults import AS_OF, START, WEEKS
 from repotide.functions.time import SECONDS_PER_HOUR, elapsed_seconds, time_slot
 from repotide.operators.calendar import DAILY, Calendar
 from repotide.operators.intervals import completed_items
@@ -27,7 +28,7 @@ _COMMIT = ["repo_id", "sha"]
 _AUTHOR = ["repo_id", "raw_author"]
 
 
-def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar) -> LiveTable:
+def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar = WEEKS) -> LiveTable:
     """Weekly commits and active, new and recurrent committers.
 
     A late commit can move its author's first week or make the week after it recurrent.
@@ -54,7 +55,9 @@ def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar) -> L
     return follow_aggregate(updates, author_weeks, View(metrics, ["repo_id"], weekly))
 
 
-def commit_sessions(commits: DataFrame, store: Store, start: date, as_of: date) -> LiveTable:
+def commit_sessions(
+    commits: DataFrame, store: Store, start: date = START, as_of: date = AS_OF
+) -> LiveTable:
     """Each author's working sessions, open ones included; a late commit may join two into one.
 
     ``session_window`` would hold a session back until a watermark closes it. Here the state is the

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.defaults import WEEKS
 from repotide.operators.calendar import Calendar
 from repotide.operators.series import assemble_metrics, running_total
 from repotide.plans.metrics.contributions import Scope, star_counts
@@ -11,7 +12,7 @@ from repotide.sources.store import Store
 from repotide.streaming.views import LiveTable, View, follow_aggregate
 
 
-def star_totals(stars: DataFrame, store: Store, calendar: Calendar) -> LiveTable:
+def star_totals(stars: DataFrame, store: Store, calendar: Calendar = WEEKS) -> LiveTable:
     """Weekly new and total stars from people; a late star raises all later totals."""
     tables = {"stars": stars, "users": store["users"]}
     updates = assemble_metrics([star_counts(tables, Scope(calendar))], ["repo_id"])

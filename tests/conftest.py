@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from repotide.session import build_session
+from tests.awkward import awkward_tables
+from tests.helpers import write_store
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_store(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_store(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def large_sample(samples) -> str:
+    return str(samples / "sf0.1")

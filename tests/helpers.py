@@ -7,11 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from repotide.catalog import QUERIES
@@ -133,6 +134,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(path_end: str) -> Iterator[None]:
+    """Make writes to one table die halfway, leaving an unfinished folder with a broken file."""
+    save = DataFrameWriter.save
+
+    def save_or_stop(writer: DataFrameWriter, folder: str) -> None:
+        if not str(Path(folder).parent).endswith(path_end):
+            return save(writer, folder)
+        Path(folder).mkdir(parents=True)
+        Path(folder, "part-00000").write_text("cut off on purpose")
+        raise Stopped(folder)
+
+    with patch.object(DataFrameWriter, "save", save_or_stop):
+        yield
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
