@@ -6,39 +6,45 @@ of every value, so a mistyped field can be told from a good one.
 """
 
 import operator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampType
 
 from repotide.functions import ColumnOrName, as_column
 from repotide.functions.time import parse_rfc3339
 
-_END_MARK = "end-of-document"
+_END_MARK = "_end_of_document"
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """A generator of one variant per row: the text's object, or null unless it is exactly one.
+def parse_object(text: ColumnOrName, members: Sequence[str]) -> Column:
+    """A generator of one struct per row, with the named members of a JSON object as variants.
 
-    The parser stops after the first value, so the text is parsed inside a list that ends with a
-    mark: anything trailing the object either breaks that list or displaces the mark. Being a
-    generator keeps Catalyst from copying the parse into every filter that reads the result.
-    An object that repeats a key is ambiguous and counts as unreadable.
+    The struct is null unless the text is exactly one object; one that repeats a key is ambiguous
+    and does not count. The parser stops after the first value, so the text is parsed inside a list
+    that ends with a mark: anything trailing the object breaks that list or displaces the mark.
+    Being a generator keeps Catalyst from copying the parse into every filter on the result.
     """
-    framed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
+    framed = F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_END_MARK}":true}}]'))
+    fields = ", ".join(f"`{name}`: variant" for name in (*members, _END_MARK))
+    items = F.try_variant_get(F.try_parse_json(framed), "$", f"array<struct<{fields}>>")
 
     def sole_object(parsed: Column) -> Column:
-        value = F.try_variant_get(parsed, "$[0]", "variant")
-        complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(complete & is_object(value), value)
+        return F.when(F.get(parsed, 1)[_END_MARK].isNotNull(), F.get(parsed, 0))
 
-    return F.explode(F.transform(F.array(F.try_parse_json(framed)), sole_object))
+    return F.explode(F.transform(F.array(items), sole_object))
 
 
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at a path below an object, such as ``errors[0]``; null if there is none."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def member(value: Column, name: str) -> Column:
+    """A member of a JSON object; null if it is absent or the value is no object."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
+
+
+def elements(value: Column) -> Column:
+    """The elements of a JSON list; null for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
 def is_missing(value: Column) -> Column:
@@ -51,36 +57,51 @@ def is_object(value: Column) -> Column:
     return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON list as variants; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def typed(value: Column, scalar: DataType) -> Column:
+    """A value if it has the JSON type that ``scalar`` calls for, else null.
 
+    Nothing is coerced: ``"5"`` and ``5.0`` are not integers. Timestamps are RFC 3339 text.
+    """
+    if isinstance(scalar, TimestampType):
+        return parse_rfc3339(value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == _type_name(scalar), value.try_cast(scalar))
 
-def typed_member(value: ColumnOrName, path: str, data_type: DataType) -> Column:
-    """A scalar member if it has the JSON type that ``data_type`` calls for, else null.
 
-    Nothing is coerced: ``"5"`` and ``5.0`` are not integers. Timestamps are RFC 3339 text.
+def conforms(value: Column, schema: DataType) -> Column:
+    """Whether every non-null value that a nested schema declares has the declared JSON type.
+
+    Walking a document value by value costs ten times as much as parsing it. So the walk happens
+    only if the document's inferred schema shows a declared name with another type somewhere.
     """
-    if isinstance(data_type, TimestampType):
-        return parse_rfc3339(typed_member(value, path, StringType()))
-    found = member(value, path)
-    return F.when(
-        _has_type(found, data_type), F.try_variant_get(found, "$", data_type.simpleString())
-    )
+    odd_fields = "|".join(f"{f.name}: (?!VOID|{_type_name(f.dataType)})" for f in _fields(schema))
+    doubt = f"^(?!VOID|{_type_name(schema)})|[< ](?:{odd_fields})"
+    plainly_fits = ~F.schema_of_variant(value).rlike(doubt)
+    return F.when(plainly_fits, True).otherwise(_fits(value, schema))
 
 
-def conforms(value: Column, data_type: DataType) -> Column:
-    """Whether every non-null value that a nested schema declares has the declared JSON type."""
+def _fits(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
-        fields = [conforms(member(value, field.name), field.dataType) for field in data_type]
+        fields = [_fits(member(value, field.name), field.dataType) for field in data_type]
         fits = reduce(operator.and_, fields, is_object(value))
     elif isinstance(data_type, ArrayType):
-        every = F.forall(elements(value), lambda item: conforms(item, data_type.elementType))
-        fits = F.coalesce(every, F.lit(False))
+        every = F.forall(elements(value), lambda item: _fits(item, data_type.elementType))
+        fits = every.eqNullSafe(True)
     else:
-        fits = _has_type(value, data_type)
+        fits = F.schema_of_variant(value) == _type_name(data_type)
     return is_missing(value) | fits
 
 
-def _has_type(value: Column, scalar: DataType) -> Column:
-    return F.schema_of_variant(value) == scalar.simpleString().upper()
+def _fields(data_type: DataType) -> Iterator[StructField]:
+    if isinstance(data_type, ArrayType):
+        yield from _fields(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield field
+            yield from _fields(field.dataType)
+
+
+def _type_name(data_type: DataType) -> str:
+    """How ``schema_of_variant`` begins to describe a value of this type, as a pattern."""
+    if isinstance(data_type, ArrayType):
+        return f"ARRAY<(?:VOID|{_type_name(data_type.elementType)})"
+    return "OBJECT" if isinstance(data_type, StructType) else data_type.simpleString().upper()

@@ -62,7 +62,7 @@ def week_start(day: ColumnOrName) -> Column:
 def week_label(day: ColumnOrName) -> Column:
     """``YYYY-Wnn``, counting the year's Mondays so far: days before the first are in week 00."""
     mondays = F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7)
-    return F.when(F.isnotnull(day), F.format_string("%04d-W%02d", F.year(day), mondays))
+    return _year_and_number(day, "-W", mondays)
 
 
 def month_start(day: ColumnOrName) -> Column:
@@ -72,7 +72,7 @@ def month_start(day: ColumnOrName) -> Column:
 
 def month_label(day: ColumnOrName) -> Column:
     """``YYYY-MM``."""
-    return F.date_format(day, "yyyy-MM")
+    return _year_and_number(day, "-", F.month(day))
 
 
 def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -126,3 +126,10 @@ def rfc3339(timestamp: ColumnOrName) -> Column:
 def parse_rfc3339(text: ColumnOrName) -> Column:
     """The instant that RFC 3339 text names; null for other text, such as a time with no offset."""
     return F.upper(F.regexp_substr(text, F.lit(_RFC3339))).try_cast("timestamp")
+
+
+def _year_and_number(day: ColumnOrName, separator: str, number: Column) -> Column:
+    # Several times faster than format_string or date_format.
+    year = F.year(day).cast("string")
+    padded_year = F.lpad(year, F.greatest(F.length(year), F.lit(4)), "0")
+    return F.concat(padded_year, F.lit(separator), F.lpad(number.cast("string"), 2, "0"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.time import ONE_DAY, SECONDS_PER_HOUR, display_label
-from repotide.operators.calendar import Grain, months, period_spine, weeks
+from repotide.operators.calendar import MONTHLY, Grain, months, period_spine, weeks
 from repotide.operators.series import (
     assemble_metrics,
     fill_metric_defaults,
@@ -84,7 +84,8 @@ def reported_metrics(tables: Tables, scope: Scope, fill: bool = True) -> DataFra
 
 def period_label(grain: Grain) -> Column:
     """What the report calls a period: ``2024-W07`` or ``2024-Feb``."""
-    return display_label(grain.label("period"))
+    label = grain.label("period")
+    return display_label(label) if grain == MONTHLY else label
 
 
 def labelled(metrics: DataFrame, scope: Scope) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.json import parse_object, typed_member
+from repotide.functions.json import parse_object, typed
 from repotide.sources.schemas import KINDS, SCHEMAS, TEXT, RecordKind, extended
 
 ACCEPTED = "accepted"
@@ -37,7 +37,7 @@ def decode_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
     cannot be read just becomes null. Only rejected lines keep their payload text.
     """
     fields = {
-        field.name: typed_member("_record", field.name, field.dataType)
+        field.name: typed(F.col(f"_record.{field.name}"), field.dataType)
         for field in kind.schema
         if field.name != "repo_id"
     }
@@ -48,7 +48,7 @@ def decode_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
     )
     return (
         lines.where(F.col("kind") == kind.name)
-        .select(*_LINE_COLUMNS, parse_object("payload").alias("_record"))
+        .select(*_LINE_COLUMNS, parse_object("payload", list(fields)).alias("_record"))
         .withColumns(fields)
         .withColumns({"outcome": outcome, "payload": F.when(outcome != ACCEPTED, F.col("payload"))})
         .drop("_record")

@@ -24,7 +24,7 @@ def unwrap_api_responses(responses: DataFrame) -> DataFrame:
     - ``bad_data``: data holds a value of the wrong type, such as text for a count;
     - ``ok``.
     """
-    data, errors = json.member("_envelope", "data"), json.member("_envelope", "errors")
+    data, errors = F.col("_envelope.data"), F.col("_envelope.errors")
     error_list = json.elements(errors)
     readable_errors = json.is_missing(errors) | F.forall(error_list, json.is_object)
     outcome = (
@@ -35,9 +35,9 @@ def unwrap_api_responses(responses: DataFrame) -> DataFrame:
         .when(~json.conforms(data, RELEASE_DATA), "bad_data")
         .otherwise(OK)
     )
-    message = F.coalesce(json.typed_member("_envelope", "errors[0].message", TEXT), F.lit(""))
+    message = F.coalesce(json.typed(json.member(F.get(error_list, 0), "message"), TEXT), F.lit(""))
     return (
-        responses.withColumn("_envelope", json.parse_object("body"))
+        responses.withColumn("_envelope", json.parse_object("body", ["data", "errors"]))
         # As a generator the outcome is worked out once, however often later steps filter on it.
         .withColumn("outcome", F.explode(F.array(outcome)))
         .withColumns(

@@ -94,7 +94,7 @@ def test_only_one_complete_object_parses(spark):
     # Corrupted on purpose for the test.
     broken = [None, "", "null", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}']
     texts = spark.createDataFrame([(t,) for t in [*broken, " {\n} "]], "text string")
-    parsed = texts.select("text", json.parse_object("text").alias("parsed"))
+    parsed = texts.select("text", json.parse_object("text", ["a"]).alias("parsed"))
     assert parsed.count() == len(broken) + 1
     assert rows_of(parsed.where("parsed IS NOT NULL").select("text")) == [(" {\n} ",)]
 
@@ -104,13 +104,14 @@ def test_only_one_complete_object_parses(spark):
 )
 def test_members_are_never_coerced(check, data_type, readable):
     values = ["5", '"5"', "5.0", "true", "null", "[5]", "9" * 20]
-    document = F.parse_json(F.format_string('{"x": %s}', "value"))
-    check(json.typed_member(document, "x", data_type), {**dict.fromkeys(values), **readable})
+    check(json.typed(F.parse_json("value"), data_type), {**dict.fromkeys(values), **readable})
 
 
 def test_nested_values_conform_unless_mistyped(check):
     schema = record(items=ArrayType(record(n=LONG)))
     good = ["{}", '{"items": null}', '{"items": [null, {"n": 1, "extra": "x"}]}']
     bad = ["[]", '{"items": {}}', '{"items": [1]}', '{"items": [{"n": "1"}]}']
+    good += ['{"items": [], "unknown": {"n": "not the declared one"}}']
+    bad += [f'{{"items": [{{"n": 1}}, {{"n": {other}}}]}}' for other in ("1.0", "1e2", "true", "{}")]
     cases = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
     check(json.conforms(F.parse_json("value"), schema), cases)
