@@ -83,6 +83,11 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Start a store from crawl databases in SQLite, usually one per repository."""
+    ingest.import_sqlite(_store(args), args.databases)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     """Turn a folder of JSON Lines exports into typed tables and account for every line."""
     store = _store(args)
@@ -137,7 +142,8 @@ def _stream(args: argparse.Namespace) -> None:
     feeds = [read_feed(store.spark, name, f"{args.landing}/{name}") for name in feed_names]
     live = job(*feeds, store, **settings)
     if args.every:
-        live.writer.trigger(processingTime=args.every).start().awaitTermination()
+        live.writer.trigger(processingTime=args.every)
+        live.start().awaitTermination()
     else:
         live.catch_up().show(truncate=False)
 
@@ -163,9 +169,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_list)
-    query = command(_query, "store start as-of since cutoff grain patterns", "before run-time output")
+    query = command(
+        _query, "store start as-of since cutoff grain patterns", optional="before run-time output"
+    )
     query.add_argument("name", choices=list(QUERIES), metavar="name", help="see the list command")
     query.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    command(_import, "store").add_argument("databases", nargs="+", help="SQLite files")
     command(_ingest, "landing store")
     command(_load, "landing store dumps")
     command(_report, "store dumps output start run-time")

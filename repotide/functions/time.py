@@ -14,7 +14,6 @@ from repotide.functions import ColumnOrName, as_column
 ONE_DAY = timedelta(days=1)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
-MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 _RFC3339 = r"^\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)\z"
@@ -33,10 +32,14 @@ def instant(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP '{as_utc(moment).isoformat()}'")
 
 
+def up_to(timestamp: ColumnOrName, last: date) -> Column:
+    """Whether a time lies on or before the UTC day ``last``, in a form that reaches scans."""
+    return as_column(timestamp) < instant(last + ONE_DAY)
+
+
 def on_days(timestamp: ColumnOrName, first: date, last: date) -> Column:
-    """Whether a time lies on the UTC days ``first`` to ``last``, in a form that reaches scans."""
-    timestamp = as_column(timestamp)
-    return (timestamp >= instant(first)) & (timestamp < instant(last + ONE_DAY))
+    """Whether a time lies on the UTC days ``first`` to ``last``."""
+    return (as_column(timestamp) >= instant(first)) & up_to(timestamp, last)
 
 
 def time_slot(timestamp: ColumnOrName, seconds: int) -> Column:

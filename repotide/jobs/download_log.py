@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.time import SECONDS_PER_HOUR, instant, time_slot, whole_seconds
+from repotide.functions.time import SECONDS_PER_DAY, instant, time_slot, whole_seconds
 from repotide.operators.calendar import MONTHLY, WEEKLY
 from repotide.operators.ranking import first_per_key, with_preceding_total
 from repotide.session import run_together
@@ -21,7 +21,7 @@ from repotide.sources.store import Store
 # The response_id of readings that came with the dump; the log holds no nulls.
 NO_RESPONSE = -(2**63)
 
-_NUMBERING_BLOCKS_PER_HOUR = 1_024
+_NUMBERING_BLOCKS_PER_DAY = 1_024
 
 
 def start_log(store: Store) -> None:
@@ -61,12 +61,12 @@ def append_snapshot(
 def new_readings(logged: DataFrame, usable: DataFrame) -> DataFrame:
     """The readings of the responses that the log lacks, with ids that continue the log's.
 
-    Ids come from a prefix sum over the responses' asset counts, so they grow with the hour of the
+    Ids come from a prefix sum over the responses' asset counts, so they grow with the day of the
     fetch and do not depend on partitioning: a retried task or a restarted run gives the same ones.
     """
     fresh = usable.join(logged.select("response_id").distinct(), "response_id", "left_anti")
-    spread = F.pmod(F.xxhash64("response_id"), F.lit(_NUMBERING_BLOCKS_PER_HOUR))
-    block = time_slot("fetched_at", SECONDS_PER_HOUR) * _NUMBERING_BLOCKS_PER_HOUR + spread
+    spread = F.pmod(F.xxhash64("response_id"), F.lit(_NUMBERING_BLOCKS_PER_DAY))
+    block = time_slot("fetched_at", SECONDS_PER_DAY) * _NUMBERING_BLOCKS_PER_DAY + spread
     numbered = with_preceding_total(fresh, [], block, ["fetched_at", "response_id"], "asset_count")
     last_id = F.zeroifnull(logged.agg(F.max("id")).scalar())
     return flatten_release_assets(numbered).select(

@@ -1,5 +1,6 @@
-"""Turn landed JSON Lines exports into one typed table per kind, accounting for every line."""
+"""Bring outside files into the store: JSON Lines exports, and crawl databases in SQLite."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from repotide.operators.series import stack
 from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import KINDS, LONG, TIME, RecordKind, extended
+from repotide.sources.sqlite import read_sqlite
 from repotide.sources.store import Store
 from repotide.sources.table import Table
 
@@ -60,3 +62,13 @@ def line_ledger(store: Store) -> DataFrame:
         .groupBy("repo_id", "kind", "outcome")
         .agg(F.count("*").alias("line_count"), F.count_distinct("key").alias("key_count"))
     )
+
+
+def import_sqlite(store: Store, databases: Sequence[str]) -> None:
+    """Write the store's dumps from SQLite files; a dump that exists already is an error."""
+    names = (*KINDS, "repos", "assets")
+    tables = {name: read_sqlite(store.spark, databases, name) for name in names}
+    run_together(
+        store.spark,
+        *[partial(rows.write.parquet, store.dump_path(name)) for name, rows in tables.items()],
+    )

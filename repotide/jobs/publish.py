@@ -27,8 +27,7 @@ def write_report_json(
     store.require(*INPUT_TABLES)
     reports = published_reports(store.spark, output)
     if not reports.has(tag):
-        tables = {name: store[name] for name in INPUT_TABLES}
-        reports.replace(report.report_document(tables, start, run_time), tag)
+        reports.replace(report.report_document(store, start, run_time), tag)
     return reports
 
 

@@ -3,8 +3,8 @@
 Candidates come from clues: an address, or a name or mailbox reduced to its letters, that also
 occurs in an account's login or linked identities. A clue counts only where it singles out one
 account, everywhere or within one repository, so a placeholder like ``root`` proposes nobody. A
-model then weighs the clues, the shared repositories and the working hours. It learns by hiding the
-links of some linked identities and looking for their accounts in the same way.
+model then weighs the clues, the shared repositories and the working hours. It learns from the
+linked identities, each of which is looked up as if its own link were unknown.
 """
 
 from pyspark.sql import DataFrame
@@ -16,48 +16,36 @@ from repotide.models.linear import fit_logistic
 from repotide.operators.joins import lookup
 from repotide.operators.ranking import first_per_key
 from repotide.operators.series import stack
-from repotide.session import run_together
 from repotide.sources.scratch import keep, keep_as_table
 from repotide.sources.store import Tables
 
-# For training, one linked identity in this many poses as unlinked.
-_HIDDEN_ONE_IN = 3
-
 _CLUES = ("address", "name", "mailbox")
 _FEATURES = [*[f"same_{clue}" for clue in _CLUES], "shared_repositories", "same_hours"]
+_WORK = ("commits", "clock_x", "clock_y")
 
 
 def match_accounts(tables: Tables) -> DataFrame:
-    """One row per unlinked identity with its likeliest account, or nulls if no clue leads to one."""
-    spark = tables["commits"].sparkSession
+    """One row per unlinked identity with its likeliest account, or nulls if no clue gives one."""
     angle = clock_angle("author_date")
     work = keep_as_table(
         tables["commits"]
         .where("raw_author IS NOT NULL")
-        .groupBy("raw_author", "repo_id", "user_id")
+        .groupBy("raw_author", "repo_id")
         .agg(
+            F.min("user_id").alias("account"),
             F.count("*").alias("commits"),
             F.sum(F.cos(angle)).alias("clock_x"),
             F.sum(F.sin(angle)).alias("clock_y"),
         )
     )
-    usual = "max_by(user_id, struct(commits, user_id)) FILTER (WHERE user_id IS NOT NULL)"
-    accounts = work.groupBy("raw_author").agg(F.expr(usual).alias("account"))
+    accounts = work.groupBy("raw_author").agg(F.min("account").alias("account"))
     identities = tables["raw_authors"].withColumnRenamed("id", "raw_author")
     identities = keep_as_table(identities.join(accounts, "raw_author", "full"))
     users = tables["users"].selectExpr("id AS user_id", "login")
 
-    def search(sought: str) -> DataFrame:
-        known = identities.where(f"account IS NOT NULL AND NOT ({sought})")
-        return _candidates(identities.where(sought), known, work.drop("user_id"), users)
-
-    hidden = f"account IS NOT NULL AND pmod(xxhash64(raw_author), {_HIDDEN_ONE_IN}) = 0"
-    model, candidates = run_together(
-        spark,
-        lambda: fit_logistic(search(hidden), "account = user_id", _FEATURES),
-        lambda: keep(search("account IS NULL")),
-    )
-    scored = candidates.withColumn("probability", model.probability())
+    candidates = keep(_with_habits(keep(_candidates(_clues(identities, work), users)), work))
+    model = fit_logistic(candidates.where("account IS NOT NULL"), "account = user_id", _FEATURES)
+    scored = candidates.where("account IS NULL").withColumn("probability", model.probability())
     best = first_per_key(scored, ["raw_author"], [F.desc("probability"), "user_id"])
     evidence = F.concat_ws(", ", *[F.when(F.col(f"same_{clue}"), clue) for clue in _CLUES])
     matches = lookup(best, users, "user_id", "left").select(
@@ -66,47 +54,62 @@ def match_accounts(tables: Tables) -> DataFrame:
     return identities.where("account IS NULL").drop("account").join(matches, "raw_author", "left")
 
 
-def _candidates(sought: DataFrame, known: DataFrame, work: DataFrame, users: DataFrame) -> DataFrame:
-    """The accounts that clues single out for each sought identity, with the model's features."""
-    logins = users.select("user_id", bare_letters("login").alias("clue"))
-    offered = stack([_clues(known, work).selectExpr("account AS user_id", "clue"), logins])
-    telling = (
-        offered.groupBy("clue")
-        .agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("highest"))
-        .where("user_id = highest")
-    )
-    pairs = (
-        lookup(_clues(sought, work), telling, "clue")
-        .groupBy("raw_author", "account", "user_id")
-        .agg(*[F.expr(f"bool_or(kind = '{clue}') AS same_{clue}") for clue in _CLUES])
-    )
-
-    linked_work = lookup(work, known.selectExpr("raw_author", "account AS user_id"), "raw_author")
-    habits = linked_work.groupBy("user_id", "repo_id").agg(
-        F.expr("sum(clock_x) / sum(commits) AS usual_x"),
-        F.expr("sum(clock_y) / sum(commits) AS usual_y"),
-        F.expr("true AS works_here"),
-    )
-    own_work = lookup(work, pairs.select("raw_author", "user_id"), "raw_author")
-    likeness = (
-        lookup(own_work, habits, ["user_id", "repo_id"], "left")
-        .groupBy("raw_author", "user_id")
-        .agg(
-            F.expr("count(works_here) / count(*) AS shared_repositories"),
-            F.expr("sum(clock_x * usual_x + clock_y * usual_y) / sum(commits) AS same_hours"),
-        )
-    )
-    return pairs.join(likeness, ["raw_author", "user_id"], "left")
-
-
 def _clues(identities: DataFrame, work: DataFrame) -> DataFrame:
     """Each identity's clues on their own, and again tied to each repository that it works in."""
     mailbox = F.substring_index(F.substring_index("email", "@", 1), "+", 1)
     values = (ascii_lower(blank_to_null("email")), bare_letters("name"), bare_letters(mailbox))
     by_kind = F.map_from_arrays(F.lit(list(_CLUES)), F.array(*values))
     general = identities.select("raw_author", "account", F.explode(by_kind).alias("kind", "clue"))
-    general = general.where("clue IS NOT NULL")
+    general = keep_as_table(general.where("clue IS NOT NULL"))
     local = lookup(work.select("raw_author", "repo_id"), general, "raw_author").withColumn(
         "clue", F.concat_ws(" in ", "clue", "repo_id")
     )
     return general.unionByName(local.drop("repo_id"))
+
+
+def _candidates(clues: DataFrame, users: DataFrame) -> DataFrame:
+    """The accounts that an identity's clues single out, leaving aside what only it vouches for."""
+    logins = users.select(
+        F.col("user_id").alias("account"),
+        F.lit("").alias("raw_author"),
+        bare_letters("login").alias("clue"),
+    )
+    sole_source = "if(min(raw_author) = max(raw_author), min(raw_author), '')"
+    holders = (
+        stack([clues.where("account IS NOT NULL"), logins])
+        .groupBy("clue", "account")
+        .agg(F.expr(f"struct(account AS user_id, {sole_source} AS source) AS holder"))
+        .groupBy("clue")
+        .agg(F.expr("count(*) AS count"), F.expr("array(min(holder), max(holder)) AS held_by"))
+        # With a third holder a clue stays ambiguous whichever identity is left aside.
+        .where("count <= 2")
+    )
+    others = "filter(array_distinct(held_by), holder -> holder.source <> raw_author) AS others"
+    return (
+        lookup(clues, holders, "clue")
+        .selectExpr("*", others)
+        .where("array_size(others) = 1")
+        .groupBy("raw_author", "account", F.expr("others[0].user_id AS user_id"))
+        .agg(*[F.expr(f"bool_or(kind = '{clue}') AS same_{clue}") for clue in _CLUES])
+    )
+
+
+def _with_habits(candidates: DataFrame, work: DataFrame) -> DataFrame:
+    """Add how far the account's other identities work in the same places at the same hours."""
+    accounts_work = work.groupBy(F.col("account").alias("user_id"), "repo_id").agg(
+        *[F.sum(name).alias(f"all_{name}") for name in _WORK]
+    )
+    pair = ["raw_author", "user_id"]
+    rest = [f"all_{name} - if(account = user_id, {name}, 0) AS other_{name}" for name in _WORK]
+    agreement = "try_divide(clock_x * other_clock_x + clock_y * other_clock_y, other_commits)"
+    own_work = lookup(work, candidates.select(pair), "raw_author")
+    likeness = (
+        lookup(own_work, accounts_work, ["user_id", "repo_id"], "left")
+        .selectExpr("*", *rest)
+        .groupBy(pair)
+        .agg(
+            F.expr("count_if(other_commits > 0) / count(*) AS shared_repositories"),
+            F.expr(f"sum({agreement}) / sum(commits) AS same_hours"),
+        )
+    )
+    return candidates.join(likeness, pair, "left")

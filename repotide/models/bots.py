@@ -39,7 +39,10 @@ def bot_probability(commits: DataFrame, users: DataFrame) -> DataFrame:
 
 def _habits(commits: DataFrame) -> DataFrame:
     """One row of behavioural features per account. Messages become numbers before any shuffle."""
-    clocks = {"day": clock_angle("author_date"), "hour": clock_angle("author_date", SECONDS_PER_HOUR)}
+    clocks = {
+        "day": clock_angle("author_date"),
+        "hour": clock_angle("author_date", SECONDS_PER_HOUR),
+    }
     signs = {
         "on_weekend": F.weekday(utc_day("author_date")) >= 5,
         "applied_at_once": elapsed_seconds("author_date", "committer_date") == 0,

@@ -43,7 +43,7 @@ def download_forecast(assets: DataFrame, start: date) -> DataFrame:
         outlook.where((F.col("origin") < start) & (F.col("growth") > 0))
         .join(actuals.where(is_past & (F.col("day") >= min(origins))), [*COUNTER, "day"])
         .groupBy(_SITUATION)
-        .agg(F.expr("greatest(0, percentile_approx((actual - last_known) / growth, 0.5)) AS factor"))
+        .agg(F.expr("percentile_approx(greatest(0, actual - last_known) / growth, 0.5) AS factor"))
     )
     return (
         outlook.where(F.col("origin") == start)

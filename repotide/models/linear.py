@@ -24,7 +24,7 @@ class LinearModel:
 
     def value(self) -> Column:
         """The weighted sum of a row's features."""
-        terms = [f"{weight!r}D * zeroifnull(double({name}))" for name, weight in self.weights.items()]
+        terms = [f"{weight!r}D * {_feature(name)}" for name, weight in self.weights.items()]
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
     def probability(self) -> Column:
@@ -51,8 +51,14 @@ def fit_least_squares(examples: DataFrame, label: str, features: Sequence[str])
     return LinearModel(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
 
 
-def _training_set(examples: DataFrame, label: str, features: Sequence[str]) -> tuple[DataFrame, dict]:
-    values = ", ".join(f"zeroifnull(double({name}))" for name in features)
+def _feature(name: str) -> str:
+    return f"zeroifnull(double({name}))"
+
+
+def _training_set(
+    examples: DataFrame, label: str, features: Sequence[str]
+) -> tuple[DataFrame, dict]:
+    values = ", ".join(map(_feature, features))
     rows, seen = watched(
         examples.selectExpr(f"double({label}) AS label", f"array({values}) AS features"),
         rows=F.count("*"),

@@ -26,7 +26,8 @@ _MAX_HOURS = 24 * 365 * 100
 def merge_probability(pull_requests: DataFrame, cutoff: date) -> DataFrame:
     """The chance of a merge for each pull request opened from ``cutoff`` on, and how it ended."""
     outcome = F.expr("CASE WHEN merged_at IS NOT NULL THEN 1 WHEN closed_at IS NOT NULL THEN 0 END")
-    examples, features = _examples(pull_requests, cutoff, F.coalesce("merged_at", "closed_at"), outcome)
+    ended = F.coalesce("merged_at", "closed_at")
+    examples, features = _examples(pull_requests, cutoff, ended, actual=outcome, label=outcome)
     model = fit_logistic(examples.where("NOT is_new"), "label", features)
     return examples.where("is_new").select(
         "id",
@@ -43,7 +44,8 @@ def merge_hours(pull_requests: DataFrame, cutoff: date) -> DataFrame:
     """
     hours = elapsed_hours("created_at", "merged_at")
     actual = F.when(hours >= 0, hours)
-    examples, features = _examples(pull_requests, cutoff, F.col("merged_at"), actual, F.log1p(actual))
+    ended = F.col("merged_at")
+    examples, features = _examples(pull_requests, cutoff, ended, actual, label=F.log1p(actual))
     model = fit_least_squares(examples.where("NOT is_new"), "label", features)
     predicted = F.least(F.greatest(F.expm1(model.value()), F.lit(0.0)), F.lit(_MAX_HOURS))
     return examples.where("is_new").select(
@@ -52,7 +54,7 @@ def merge_hours(pull_requests: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _examples(
-    pull_requests: DataFrame, cutoff: date, ended: Column, actual: Column, label: Column | None = None
+    pull_requests: DataFrame, cutoff: date, ended: Column, actual: Column, label: Column
 ) -> tuple[DataFrame, list[str]]:
     """Labelled pull requests from before the cutoff and new ones after it, and their features.
 
@@ -67,7 +69,7 @@ def _examples(
         "on_weekend": F.weekday(utc_day("created_at")) >= 5,
     }
     is_new = F.col("created_at") >= instant(cutoff)
-    known_label = F.when(~is_new & (ended < instant(cutoff)), actual if label is None else label)
+    known_label = F.when(~is_new & (ended < instant(cutoff)), label)
     columns = {**traits, "is_new": is_new, "actual": actual, "label": known_label}
     usable = pull_requests.withColumns(columns).where("is_new OR label IS NOT NULL")
     rows, overall = watched(

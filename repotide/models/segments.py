@@ -39,25 +39,23 @@ def segments(counts: DataFrame) -> DataFrame:
     k-means runs on the standardised logarithms of the counts, so that neither the largest
     repositories nor the largest kind of count decides alone.
     """
-    logs = {name: f"log1p({name})" for name in counts.columns if name != "repo_id"}
+    names = [name for name in counts.columns if name != "repo_id"]
     counts, observation = watched(
         counts,
         rows=F.count("*"),
-        **{f"{name}_mean": F.expr(f"avg({log})") for name, log in logs.items()},
-        **{f"{name}_spread": F.expr(f"stddev_pop({log})") for name, log in logs.items()},
+        **{f"{name}_mean": F.avg(F.log1p(name)) for name in names},
+        **{f"{name}_spread": F.stddev_pop(F.log1p(name)) for name in names},
     )
     counts, seen = keep(counts), observation.get
     if not seen["rows"]:
         return counts.withColumn("segment", F.lit(0))
     profile = [
-        f"({log} - {seen[f'{name}_mean']!r}D) / {seen[f'{name}_spread'] or 1.0!r}D"
-        for name, log in logs.items()
+        (F.log1p(name) - seen[f"{name}_mean"]) / (seen[f"{name}_spread"] or 1.0) for name in names
     ]
-    points = counts.select(array_to_vector(F.expr(f"array({', '.join(profile)})")).alias("features"))
+    points = counts.select(array_to_vector(F.array(*profile)).alias("features"))
     centres = sorted(KMeans(k=SEGMENTS, seed=_SEED, tol=0.01).fit(points).clusterCenters(), key=sum)
-    distances = [
-        F.expr(" + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(profile, centre)))
-        for centre in centres
-    ]
-    nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
+    distances = F.array(
+        *[sum((axis - float(at)) ** 2 for axis, at in zip(profile, centre)) for centre in centres]
+    )
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
     return counts.withColumn("segment", nearest.cast("int"))

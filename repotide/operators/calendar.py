@@ -98,6 +98,14 @@ class Calendar:
         """A stand-in period for all history before the calendar; it holds opening balances."""
         return self.first - ONE_DAY
 
+    def period_of(self, timestamp: ColumnOrName) -> Column:
+        """The period that holds a time, on the calendar or not."""
+        return self.grain.period_of(timestamp)
+
+    def previous(self, period: ColumnOrName) -> Column:
+        """The period just before on the calendar; the first period has none."""
+        return F.when(as_column(period) > self.first, self.grain.previous(period))
+
     def covers(self, timestamp: ColumnOrName) -> Column:
         """Whether a time falls in one of the periods."""
         return on_days(timestamp, self.first, self.last_day)
@@ -106,6 +114,10 @@ class Calendar:
         """Whether a period is on the calendar."""
         return as_column(period).between(self.first, self.last)
 
+    def has_reached(self, period: ColumnOrName) -> Column:
+        """Whether a period is on the calendar or before it."""
+        return as_column(period) <= self.last
+
     def fold_history(self, period: ColumnOrName) -> Column:
         """The period itself, or :attr:`opening` if it lies before the calendar or is null."""
         return F.greatest(period, F.lit(self.opening))
@@ -120,6 +132,70 @@ class Calendar:
         return F.array_position(self.period_array(), as_column(period)).cast("int")
 
 
+@dataclass(frozen=True)
+class Calendars:
+    """One range of days at several grains, so that a single scan can serve them all.
+
+    :meth:`spread` repeats rows once per grain. The other methods are those of :class:`Calendar`,
+    answered for each row by the calendar that its ``grain`` column names.
+    """
+
+    grains: tuple[Grain, ...]
+    start: date
+    end: date
+
+    @cached_property
+    def members(self) -> list[Calendar]:
+        """One calendar per grain."""
+        return [Calendar(grain, self.start, self.end) for grain in self.grains]
+
+    @property
+    def last_day(self) -> date:
+        """The last day of any of the calendars."""
+        return max(calendar.last_day for calendar in self.members)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every grain, with the grain's position as ``grain``."""
+        return rows.withColumn("grain", F.explode(F.lit(list(range(len(self.grains))))))
+
+    def grain_name(self) -> Column:
+        """The name of a row's grain."""
+        return self.each(lambda calendar: F.lit(calendar.grain.name))
+
+    def each(self, expression: Callable[[Calendar], Column]) -> Column:
+        """An expression as a row's own calendar has it."""
+        cases = F.when(F.col("grain") == 0, expression(self.members[0]))
+        for position, calendar in enumerate(self.members[1:], 1):
+            cases = cases.when(F.col("grain") == position, expression(calendar))
+        return cases
+
+    def period_of(self, timestamp: ColumnOrName) -> Column:
+        return self.each(lambda calendar: calendar.period_of(timestamp))
+
+    def previous(self, period: ColumnOrName) -> Column:
+        return self.each(lambda calendar: calendar.previous(period))
+
+    def covers(self, timestamp: ColumnOrName) -> Column:
+        # The overall range does not depend on the grain, so it reaches the scan.
+        in_any = on_days(timestamp, min(member.first for member in self.members), self.last_day)
+        return in_any & self.each(lambda calendar: calendar.covers(timestamp))
+
+    def holds(self, period: ColumnOrName) -> Column:
+        return self.each(lambda calendar: calendar.holds(period))
+
+    def has_reached(self, period: ColumnOrName) -> Column:
+        return self.each(lambda calendar: calendar.has_reached(period))
+
+    def fold_history(self, period: ColumnOrName) -> Column:
+        return F.greatest(period, self.each(lambda calendar: F.lit(calendar.opening)))
+
+
+AnyCalendar = Calendar | Calendars
+
+# Whatever can tell the period of a time and the period before another.
+Periods = Grain | AnyCalendar
+
+
 def weeks(start: date, end: date) -> Calendar:
     """The weeks that touch ``start`` to ``end``."""
     return Calendar(WEEKLY, start, end)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.session import SHUFFLE_PARTITIONS
+
 MAX_EDITS = 2
 
 # Deletion keys grow with the square of the length, so longer texts are matched by their thirds.
@@ -10,7 +12,7 @@ SHORT_TEXT = 40
 
 
 def near_texts(texts: DataFrame) -> DataFrame:
-    """All pairs ``text_a`` < ``text_b`` of distinct ``text`` values at an edit ``distance`` of 1 or 2.
+    """All pairs ``text_a`` < ``text_b`` of ``text`` values at an edit ``distance`` of 1 or 2.
 
     Edits insert, delete or replace one code point. Both candidate searches miss no pair, and every
     candidate is checked on the whole text.
@@ -38,7 +40,7 @@ def _by_deletions(texts: DataFrame) -> DataFrame:
 
     # The expansion is a hundredfold or more, so its input is spread over all cores first.
     keys = (
-        texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
+        texts.repartition(int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "text")
         .selectExpr("text", "explode(sequence(0, length(text))) AS later")
         .selectExpr(
             "text",
@@ -59,9 +61,10 @@ def _by_thirds(texts: DataFrame) -> DataFrame:
         return f"xxhash64(size, part, {third}) AS key"
 
     parts = texts.selectExpr("text", "explode(array(0, 1, 2)) AS part")
-    own = parts.withColumn("size", F.length("text")).selectExpr(key("0"), "text")
+    length = F.length("text")
+    own = parts.withColumn("size", length).selectExpr(key("0"), "text")
     sought = (
-        parts.selectExpr("*", f"explode(sequence(length(text) - {MAX_EDITS}, length(text))) AS size")
+        parts.withColumn("size", F.explode(F.sequence(length - MAX_EDITS, length)))
         .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
         .selectExpr(key("shift"), "text")
     )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
 from repotide.operators.series import stack
-from repotide.sources.scratch import keep_as_table, keep_counted, watched
+from repotide.sources.scratch import keep, keep_as_table, keep_counted, watched
+
+_MAX_UNION_WIDTH = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,6 +65,8 @@ def nearest_sources(edges: DataFrame, starts: DataFrame) -> DataFrame:
         frontiers.append(frontier)
         if not found:
             break
+        if len(frontiers) > _MAX_UNION_WIDTH:
+            frontiers[:-2] = [keep(stack(frontiers[:-2]))]
         offers = lookup(around, frontier, "node").selectExpr(
             "neighbour AS node", "hops + 1 AS hops", "source"
         )

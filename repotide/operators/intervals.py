@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.calendar import Calendar, Grain
+from repotide.operators.calendar import AnyCalendar, Calendar, Periods
 from repotide.operators.series import assemble_metrics, fill_periods, running_total
 
 # An item is open at the end of a period only if it outlives the period of its creation. One that
@@ -18,11 +18,11 @@ _EVER_OPEN = "bigint(coalesce(period_closed > period_created, period_created IS
 
 
 def with_lifecycle(
-    items: DataFrame, grain: Grain, start: str = "created_at", end: str = "closed_at"
+    items: DataFrame, periods: Periods, start: str = "created_at", end: str = "closed_at"
 ) -> DataFrame:
     """Add the periods in which each item opened and closed."""
     return items.withColumns(
-        {"period_created": grain.period_of(start), "period_closed": grain.period_of(end)}
+        {"period_created": periods.period_of(start), "period_closed": periods.period_of(end)}
     )
 
 
@@ -31,7 +31,7 @@ def completed_items(items: DataFrame, end: str) -> DataFrame:
     return items.where(F.isnotnull(end))
 
 
-def interval_events(lifecycles: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def interval_events(lifecycles: DataFrame, calendar: AnyCalendar | None = None) -> DataFrame:
     """Turn :func:`with_lifecycle` rows into events.
 
     An event has a ``period``, tells whether it ``opens`` its item, and carries its effect on the
@@ -49,12 +49,12 @@ def interval_events(lifecycles: DataFrame, calendar: Calendar | None = None) ->
     )
     if calendar is None:
         return events.where("period IS NOT NULL")
-    happened = f"period <= DATE '{calendar.last}'"
+    happened = calendar.has_reached("period")
     return events.withColumns(
         {
-            "period": calendar.fold_history(F.expr(f"if({happened}, period, NULL)")),
-            "open_change": F.expr(f"if({happened}, open_change, 0)"),
-            "closed_change": F.expr(f"if({happened}, closed_change, 0)"),
+            "period": calendar.fold_history(F.when(happened, F.col("period"))),
+            "open_change": F.when(happened, F.col("open_change")).otherwise(0),
+            "closed_change": F.when(happened, F.col("closed_change")).otherwise(0),
         }
     )
 
@@ -62,7 +62,7 @@ def interval_events(lifecycles: DataFrame, calendar: Calendar | None = None) ->
 def interval_flow(
     lifecycles: DataFrame,
     keys: Sequence[str],
-    calendar: Calendar | None = None,
+    calendar: AnyCalendar | None = None,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key, period and item ``id``, with figures that add up over items.

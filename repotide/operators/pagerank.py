@@ -5,6 +5,10 @@ arrives at. Those edges are never listed: scores flow from nodes to intermediari
 so one intermediary with n links costs n rows and not n².
 """
 
+from collections.abc import Callable
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from repotide.operators.joins import lookup
 from repotide.operators.series import stack, sum_parts
 from repotide.sources.scratch import keep, keep_as_table, keep_counted, watched
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 4
+_PASSES_MIXED = 3
 
 # Scores flow through three kinds of channel: the real intermediaries; one per node that takes back
 # what they would return to that same node; and a single one that spreads evenly over all nodes.
@@ -51,20 +56,55 @@ def pagerank(
         channel(weights, _EVERYWHERE, "0", f"{even_share!r}D"),
     ]
     outward, inward = keep_as_table(stack(outward)), keep_as_table(stack(inward))
-
-    scores = weights.select("node", F.lit(even_share).alias("score"))
     passed_on = F.expr("sum(score * share) AS score")
-    while True:
-        before = scores.selectExpr("node", "score AS before")
+
+    def advance(scores: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_CHECKPOINT):
             in_transit = lookup(outward, scores, "node").groupBy(_CHANNEL).agg(passed_on)
             scores = lookup(inward, in_transit, _CHANNEL).groupBy("node").agg(passed_on)
-        scores, progress = watched(
-            scores.join(before, "node"), moved=F.expr("zeroifnull(sum(abs(score - before)))")
+        return scores
+
+    even = weights.select("node", F.lit(even_share).alias("score"))
+    return weights.select("node", "in_weight").join(_fixed_point(even, advance, tolerance), "node")
+
+
+def _fixed_point(
+    scores: DataFrame, advance: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """Advance scores until they stand still.
+
+    A few nodes that link only to each other slow plain iteration to the pace of the damping, some
+    hundred steps. So each pass starts from the mix of the last few outcomes whose moves cancel out
+    best (Anderson, 1965). The mix needs only their dot products, which Spark sums up as it writes.
+    """
+    state, recent = scores, []
+    for number in count():
+        recent = [*recent[1 - _PASSES_MIXED :], number]
+        outcome = advance(state.select("node", "score")).toDF("node", f"outcome_{number}")
+        state, progress = watched(
+            state.join(outcome, "node").selectExpr(
+                "node",
+                *[f"outcome_{n}" for n in recent],
+                *[f"move_{n}" for n in recent[:-1]],
+                f"outcome_{number} - score AS move_{number}",
+            ),
+            moved=F.expr(f"zeroifnull(sum(abs(move_{number})))"),
+            **{f"{a}_{b}": F.expr(f"sum(move_{a} * move_{b})") for a in recent for b in recent},
         )
-        scores = keep(scores).drop("before")
-        if progress.get["moved"] < tolerance:
-            return weights.select("node", "in_weight").join(scores, "node")
+        state, sums = keep_as_table(state), progress.get
+        if sums["moved"] < tolerance:
+            return state.selectExpr("node", f"outcome_{number} AS score")
+        mix = _best_mix(np.array([[sums[f"{a}_{b}"] for b in recent] for a in recent]))
+        mixed = " + ".join(f"{float(share)!r}D * outcome_{n}" for share, n in zip(mix, recent))
+        state = state.withColumn("score", F.expr(mixed))
+
+
+def _best_mix(dot_products: np.ndarray) -> np.ndarray:
+    """The shares, summing to 1, whose mix of the moves is shortest."""
+    scale = 1 / np.sqrt(dot_products.diagonal())
+    steadied = dot_products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    shares = scale * np.linalg.solve(steadied, scale)
+    return shares / shares.sum()
 
 
 def _with_fan(links: DataFrame) -> DataFrame:

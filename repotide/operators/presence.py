@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.operators.calendar import Grain
+from repotide.operators.calendar import Periods
 
 
 def actor_presence(events: DataFrame, keys: Sequence[str], actor: str) -> DataFrame:
@@ -18,7 +18,9 @@ def first_seen_period(events: DataFrame, keys: Sequence[str], actor: str) -> Dat
     return events.groupBy(*keys, actor).agg(F.min("period").alias("period"))
 
 
-def with_standing(presence: DataFrame, keys: Sequence[str], actor: str, grain: Grain) -> DataFrame:
+def with_standing(
+    presence: DataFrame, keys: Sequence[str], actor: str, periods: Periods
+) -> DataFrame:
     """Add ``first_period``, ``is_new`` and ``is_recurrent`` to one row per key, actor and period.
 
     An actor is recurrent if they were also active in the period just before. The null actor is
@@ -27,17 +29,19 @@ def with_standing(presence: DataFrame, keys: Sequence[str], actor: str, grain: G
     """
     history = Window.partitionBy(*keys, actor).orderBy("period")
     last_seen = F.lag("period").over(history)
+    seen_just_before = (last_seen == periods.previous("period")).eqNullSafe(True)
     return presence.withColumns(
         {
             "first_period": F.first("period").over(history),
             "is_new": F.isnull(last_seen),
-            "is_recurrent": F.isnotnull(actor) & F.equal_null(last_seen, grain.previous("period")),
+            "is_recurrent": F.isnotnull(actor) & seen_just_before,
         }
     )
 
 
 def recurrent_actors(
-    presence: DataFrame, keys: Sequence[str], actor: str, grain: Grain
+    presence: DataFrame, keys: Sequence[str], actor: str, periods: Periods
 ) -> DataFrame:
     """The presence rows whose actor was also active in the period just before."""
-    return with_standing(presence, keys, actor, grain).where("is_recurrent").select(presence.columns)
+    standing = with_standing(presence, keys, actor, periods)
+    return standing.where("is_recurrent").select(presence.columns)

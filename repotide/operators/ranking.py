@@ -32,11 +32,12 @@ def with_preceding_total(
 ) -> DataFrame:
     """Add ``preceding``, the weight of a key's earlier rows, and ``total``, that of all its rows.
 
-    Rows are ordered by ``block`` and then by ``order``. Each block is summed up where it lies and
-    only the block totals of a key meet in one task, so a key is spread over as many tasks as it
-    has blocks.
+    Rows are ordered by the number ``block`` and then by ``order``. Each block is summed up where
+    it lies and only the block totals of a key meet in one task, so a key is spread over as many
+    tasks as it has blocks.
     """
-    blocked = rows.withColumn("_block", block)
+    # A block that cannot be null adds no filter to either side of the join, so both share one scan.
+    blocked = rows.withColumn("_block", F.zeroifnull(block))
     across = Window.partitionBy(*keys).orderBy("_block")
     before = (Window.unboundedPreceding, -1)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -53,7 +53,9 @@ def state_spells(observations: DataFrame, key: str, time: str, state: str) -> Da
     )
 
 
-def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap_seconds: int, size: str) -> DataFrame:
+def merge_sessions(
+    pieces: DataFrame, keys: Sequence[str], gap_seconds: int, size: str
+) -> DataFrame:
     """Join pieces that lie at most ``gap_seconds`` apart into sessions, adding up their ``size``.
 
     A piece runs from ``session_start`` to ``session_end`` and may be a single event or an earlier
@@ -65,7 +67,8 @@ def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap_seconds: int, siz
         F.max("session_end").alias("session_end"),
         F.sum(size).alias(size),
     ]
-    slots = pieces.groupBy(*keys, time_slot("session_start", gap_seconds).alias("slot")).agg(*bounds)
+    slot = time_slot("session_start", gap_seconds)
+    slots = pieces.groupBy(*keys, slot.alias("slot")).agg(*bounds)
     timeline = Window.partitionBy(*keys).orderBy("slot")
     reach = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("session_start") - F.unix_micros(reach)

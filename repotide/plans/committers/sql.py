@@ -41,7 +41,8 @@ COMMITTER_STREAKS = f"""
               FROM ({COMMITTER_WEEK_STATUS}))
         GROUP BY repo_id, raw_author, run)
     SELECT repo_id, raw_author, sum(weeks)::BIGINT AS active_weeks, count(*) AS streaks,
-           max(weeks) AS longest, first(first_week ORDER BY weeks DESC, first_week) AS longest_start,
+           max(weeks) AS longest,
+           first(first_week ORDER BY weeks DESC, first_week) AS longest_start,
            coalesce(max(weeks) FILTER (last_week = '2025-W13'), 0) AS current_streak
     FROM runs GROUP BY ALL"""
 
@@ -55,7 +56,8 @@ ROLLING_ACTIVE_COMMITTERS = f"""
 
 COMMITTER_GROWTH_ACCOUNTING = f"""
     SELECT repo_id, label AS month, count(*) FILTER (now) AS active,
-           count(*) FILTER (now AND NOT ever) AS joined, count(*) FILTER (now AND prior) AS retained,
+           count(*) FILTER (now AND NOT ever) AS joined,
+           count(*) FILTER (now AND prior) AS retained,
            count(*) FILTER (now AND ever AND NOT prior) AS returned,
            count(*) FILTER (prior AND NOT now) AS lapsed
     FROM (

@@ -54,6 +54,7 @@ def asset_peak_downloads(assets: DataFrame) -> DataFrame:
 def by_platform(assets: DataFrame) -> DataFrame:
     """Lifetime downloads by the operating system and processor that asset names mention."""
     other = F.lit("other")
+    all_platforms = F.sum("downloads").over(Window.partitionBy("repo_id"))
     return (
         payload_assets(assets)
         .groupBy(*COUNTER)
@@ -64,9 +65,7 @@ def by_platform(assets: DataFrame) -> DataFrame:
             F.coalesce(first_token("asset_name", PROCESSORS), other).alias("arch"),
         )
         .agg(F.count("*").alias("counters"), F.sum("peak").alias("downloads"))
-        .withColumn(
-            "share", F.try_divide("downloads", F.sum("downloads").over(Window.partitionBy("repo_id")))
-        )
+        .withColumn("share", F.try_divide("downloads", all_platforms))
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.time import ONE_DAY, instant, utc_day
+from repotide.functions.time import up_to, utc_day
 from repotide.operators.calendar import Calendar
 from repotide.operators.series import fill_periods, to_date
 from repotide.plans.downloads import COUNTER
@@ -52,7 +52,7 @@ def carried_forward(assets: DataFrame, calendar: Calendar) -> DataFrame:
     Only the rises of each counter's record are kept and summed up over time, so a counter costs
     one row per week in which it was read and none for the weeks in which it is carried.
     """
-    readings = payload_assets(assets.where(assets.fetched_at < instant(calendar.last_day + ONE_DAY)))
+    readings = payload_assets(assets.where(up_to("fetched_at", calendar.last_day)))
     period = calendar.fold_history(calendar.grain.period_of("fetched_at"))
     record = F.max("peak").over(to_date(COUNTER))
     old_record = F.max("peak").over(to_date(COUNTER).rowsBetween(Window.unboundedPreceding, -1))
@@ -83,7 +83,7 @@ def carried_forward(assets: DataFrame, calendar: Calendar) -> DataFrame:
 def snapshot_gaps(assets: DataFrame, as_of: date) -> DataFrame:
     """Each repository's long stretches without a reading, from its first one through ``as_of``."""
     covered = (
-        assets.where(assets.fetched_at < instant(as_of + ONE_DAY))
+        assets.where(up_to("fetched_at", as_of))
         .select("repo_id", utc_day("fetched_at").alias("day"))
         .distinct()
     )

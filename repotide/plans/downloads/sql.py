@@ -10,7 +10,8 @@ API_RESPONSE_TRIAGE = f"""
     FROM {TRIAGED_RESPONSES}"""
 
 ASSET_PEAK_DOWNLOADS = f"""
-    SELECT *, downloads / nullif(sum(downloads) OVER (PARTITION BY repo_id, grain, period), 0) AS share
+    SELECT *,
+           downloads / nullif(sum(downloads) OVER (PARTITION BY repo_id, grain, period), 0) AS share
     FROM (
         SELECT repo_id, grain, period, asset_name, max(download_count) AS downloads,
                first(release_name ORDER BY download_count DESC, id DESC) AS release_name

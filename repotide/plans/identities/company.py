@@ -51,7 +51,8 @@ def alias_closure(authors: DataFrame, patterns: Sequence[str]) -> DataFrame:
         .agg(F.expr("min(struct(hops + 1 AS hops, source AS seed_id)) AS nearest"))
         .select("id", "nearest.*")
     )
-    return aliases.unionByName(linked.where("is_seed").selectExpr("id", "0 AS hops", "id AS seed_id"))
+    seeds = linked.where("is_seed").selectExpr("id", "0 AS hops", "id AS seed_id")
+    return seeds.unionByName(aliases)
 
 
 def commit_share(

@@ -38,7 +38,7 @@ def link_edges(linked: DataFrame) -> DataFrame:
 
 
 def persons(authors: DataFrame) -> DataFrame:
-    """Each identity's ``id`` and ``email_link``, and an opaque ``person`` that its aliases share."""
+    """Each identity's ``id`` and ``email_link``, and a ``person`` key that its aliases share."""
     linked = with_links(authors)
     anchored = linked.selectExpr(
         "id", "email_link", "coalesce(name_link, email_link, concat('id:', id)) AS node"

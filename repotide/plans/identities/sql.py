@@ -36,7 +36,8 @@ AUTHOR_IDENTITY_GROUPS = f"""
     WITH RECURSIVE {_LINKS},
     reached(origin, id) AS (
         SELECT id, id FROM keys UNION SELECT origin, other FROM reached JOIN links USING (id))
-    SELECT origin AS id, min(id) AS group_id, count(*) AS group_size, count(DISTINCT email) AS emails
+    SELECT origin AS id, min(id) AS group_id, count(*) AS group_size,
+           count(DISTINCT email) AS emails
     FROM reached JOIN keys USING (id) GROUP BY origin"""
 
 COMMITTERS_BY_PERSON = f"""

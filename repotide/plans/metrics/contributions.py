@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.time import elapsed_seconds
-from repotide.operators.calendar import Calendar
+from repotide.operators.calendar import AnyCalendar
 from repotide.operators.intervals import interval_flow, with_lifecycle
 from repotide.operators.presence import actor_presence, with_standing
 from repotide.plans.selections import (
@@ -33,7 +33,7 @@ class Scope:
     ``since`` on, by default the calendar's start, decide who is a new committer.
     """
 
-    calendar: Calendar
+    calendar: AnyCalendar
     keys: tuple[str, ...] = ("repo_id",)
     since: date | None = None
 
@@ -58,19 +58,19 @@ def committer_flags(presence: DataFrame, scope: Scope, *carried: str) -> DataFra
 
     Nobody is recurrent in the calendar's first period, even if older history is known.
     """
-    return with_standing(presence, scope.keys, "raw_author", scope.calendar.grain).selectExpr(
+    return with_standing(presence, scope.keys, "raw_author", scope.calendar).selectExpr(
         *scope.keys,
         "period",
         *carried,
         "int(raw_author IS NOT NULL) AS committers",
         "int(is_new) AS committers_new",
-        f"int(is_recurrent AND period > DATE '{scope.calendar.first}') AS committers_recurrent",
+        "int(is_recurrent) AS committers_recurrent",
     )
 
 
 def issue_flow(tables: Tables, scope: Scope) -> DataFrame:
     """Issues opened and closed, and the change in their backlog."""
-    issues = issue_lifecycle(tables["issues"], scope.calendar.grain)
+    issues = issue_lifecycle(tables["issues"], scope.calendar)
     return interval_flow(issues, scope.keys, scope.calendar).selectExpr(
         *scope.keys,
         "period",
@@ -87,7 +87,7 @@ def pull_request_flow(tables: Tables, scope: Scope) -> DataFrame:
     Drafts are left out of the new ones only. A merge belongs to the period in which its pull
     request was created, so past periods change as old pull requests merge.
     """
-    pull_requests = with_lifecycle(tables["pull_requests"], scope.calendar.grain).withColumns(
+    pull_requests = with_lifecycle(tables["pull_requests"], scope.calendar).withColumns(
         {"ready": is_ready(), "seconds": elapsed_seconds("created_at", "merged_at")}
     )
     on_creation = [
@@ -114,7 +114,7 @@ def star_counts(tables: Tables, scope: Scope) -> DataFrame:
     stars = (
         tables["stars"]
         .where(scope.calendar.covers("starred_at"))
-        .withColumn("period", scope.calendar.grain.period_of("starred_at"))
+        .withColumn("period", scope.calendar.period_of("starred_at"))
     )
     people = human_stars(actor_presence(stars, scope.keys, "user_id"), tables["users"])
     return people.selectExpr(*scope.keys, "period", "1 AS stars_new")
@@ -124,7 +124,7 @@ def download_peaks(tables: Tables, scope: Scope) -> DataFrame:
     """The highest reading of each asset name, whatever its release."""
     return (
         payload_assets(tables["assets"].where(scope.calendar.covers("fetched_at")))
-        .withColumn("period", scope.calendar.grain.period_of("fetched_at"))
+        .withColumn("period", scope.calendar.period_of("fetched_at"))
         .groupBy(*scope.keys, "period", "asset_name")
         .agg(F.max("download_count").alias("downloads_total"))
         .drop("asset_name")

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from repotide.functions.time import as_utc, instant, rfc3339
-from repotide.operators.calendar import MONTHLY, WEEKLY, Grain, months, weeks
+from repotide.operators.calendar import MONTHLY, WEEKLY, Calendars
 from repotide.operators.series import pack_series
 from repotide.plans.metrics.contributions import Scope
-from repotide.plans.metrics.table import MEAN_HOURS, METRICS, period_label, reported_metrics
+from repotide.plans.metrics.table import (
+    INPUT_TABLES,
+    MEAN_HOURS,
+    METRICS,
+    period_label,
+    reported_metrics,
+)
 from repotide.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from repotide.sources.store import Tables
 
@@ -61,10 +67,23 @@ def summary(weekly: DataFrame, keys: tuple[str, ...] = ("repo_id",)) -> DataFram
     return weekly.groupBy(*keys).agg(last_week, *_headlines()).where("last_week IS NOT NULL")
 
 
-def packed_series(metrics: DataFrame, grain: Grain, *extra: Column) -> DataFrame:
-    """One row per repository whose ``series`` holds the labels and each metric as an array."""
-    dated = metrics.withColumn("date", period_label(grain))
-    return dated.groupBy("repo_id").agg(pack_series(SERIES_SCHEMA.names).alias("series"), *extra)
+def packed_series(tables: Tables, calendars: Calendars) -> DataFrame:
+    """One row per repository and ``grain``: its reported ``series`` as arrays, and a ``summary``.
+
+    All grains come from the same scans and shuffles, with the grain as one more key.
+    """
+    spread = {name: calendars.spread(tables[name]) for name in INPUT_TABLES if name != "users"}
+    scope = Scope(calendars, ("repo_id", "grain"))
+    return (
+        reported_metrics({**spread, "users": tables["users"]}, scope)
+        .withColumn("date", calendars.each(lambda calendar: period_label(calendar.grain)))
+        .groupBy(*scope.keys)
+        .agg(
+            pack_series(SERIES_SCHEMA.names).alias("series"),
+            F.struct(*_headlines()).alias("summary"),
+        )
+        .withColumn("grain", calendars.grain_name())
+    )
 
 
 def report_document(tables: Tables, start: date, run_time: datetime) -> DataFrame:
@@ -73,22 +92,22 @@ def report_document(tables: Tables, start: date, run_time: datetime) -> DataFram
     No field is null. A star in an edge week can lie outside every month of the calendar, and the
     monthly arrays are then empty.
     """
-    as_of = as_utc(run_time).date()
-    weekly = packed_series(
-        reported_metrics(tables, Scope(weeks(start, as_of))),
-        WEEKLY,
-        F.struct(*_headlines()).alias("summary"),
-    )
-    monthly = packed_series(reported_metrics(tables, Scope(months(start, as_of))), MONTHLY)
-    no_months = F.struct(*[F.array()] * len(SERIES_SCHEMA)).cast(SERIES_SCHEMA)
-    timeseries = F.create_map(
-        F.lit(WEEKLY.name), "series", F.lit(MONTHLY.name), F.coalesce("months", no_months)
-    )
-    return weekly.join(monthly.withColumnRenamed("series", "months"), "repo_id", "left").select(
-        "repo_id",
-        "summary",
-        timeseries.alias("timeseries"),
-        rfc3339(instant(run_time)).alias("updated_at"),
+    calendars = Calendars((WEEKLY, MONTHLY), start, as_utc(run_time).date())
+    no_periods = F.struct(*[F.array()] * len(SERIES_SCHEMA)).cast(SERIES_SCHEMA)
+    names = [grain.name for grain in calendars.grains]
+    series = [F.coalesce(f"by_grain.{name}.series", no_periods) for name in names]
+    by_grain = F.map_from_entries(F.collect_list(F.struct("grain", F.struct("series", "summary"))))
+    return (
+        packed_series(tables, calendars)
+        .groupBy("repo_id")
+        .agg(by_grain.alias("by_grain"))
+        .select(
+            "repo_id",
+            f"by_grain.{WEEKLY.name}.summary",
+            F.map_from_arrays(F.lit(names), F.array(*series)).alias("timeseries"),
+            rfc3339(instant(run_time)).alias("updated_at"),
+        )
+        .where("summary IS NOT NULL")
     )
 
 

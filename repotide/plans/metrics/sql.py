@@ -20,7 +20,8 @@ def metric_grid(
         return f"unit = g.unit AND {time} >= g.first_day AND {time} < g.stop"
 
     def stock(table: str, condition: str) -> str:
-        return f"(SELECT sum((({condition}) IS TRUE)::INT) FROM {table} WHERE unit = g.unit)::BIGINT"
+        rows = f"sum((({condition}) IS TRUE)::INT)::BIGINT"
+        return f"(SELECT {rows} FROM {table} WHERE unit = g.unit)"
 
     is_closed = "closed_at < g.stop"
     is_open = f"created_at < g.stop AND ({is_closed}) IS NOT TRUE"
@@ -56,13 +57,15 @@ def metric_grid(
         {stock("p", is_closed)} AS pr_closed_total,
         (SELECT avg({seconds("created_at", "merged_at")}) / 3600 FROM p
          WHERE {during("created_at")}) AS {MEAN_HOURS},
-        nullif((SELECT count(DISTINCT user_id) FROM s WHERE {during("starred_at")}), 0) AS stars_new,
+        nullif((SELECT count(DISTINCT user_id) FROM s
+                WHERE {during("starred_at")}), 0) AS stars_new,
         CASE WHEN EXISTS (FROM s WHERE {during("starred_at")}) THEN (
             SELECT count(DISTINCT (user_id, label)) FROM s
             JOIN calendar k ON k.label = strftime(starred_at, '{pattern}')
             WHERE unit = g.unit AND starred_at < g.stop) END AS stars_total,
         (SELECT sum(peak) FROM (
-            SELECT max(download_count) AS peak FROM a WHERE {during("fetched_at")} GROUP BY asset_name
+            SELECT max(download_count) AS peak FROM a
+            WHERE {during("fetched_at")} GROUP BY asset_name
         ))::BIGINT AS downloads_total
     FROM (SELECT * FROM ({units}) AS units(unit), calendar) AS g)"""
 

@@ -7,7 +7,7 @@ from repotide.operators.graph import forest_roots
 from repotide.operators.joins import lookup
 from repotide.operators.series import fill_metric_defaults, sum_parts
 from repotide.plans.selections import each_commit_once
-from repotide.sources.scratch import keep
+from repotide.sources.scratch import keep, keep_as_table
 
 
 def upstream_comparison(repos: DataFrame, commits: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def upstream_comparison(repos: DataFrame, commits: DataFrame) -> DataFrame:
         "id AS repo_id", "parent_id", "created_at"
     )
     involved = forks.selectExpr("explode(array(repo_id, parent_id)) AS repo_id").distinct()
-    listed = keep(
+    listed = keep_as_table(
         each_commit_once(
             lookup(commits, involved, "repo_id", "left_semi"), "raw_author", "author_date"
         )

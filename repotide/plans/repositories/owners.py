@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.time import ONE_DAY, instant
+from repotide.functions.time import up_to
 from repotide.operators.calendar import MONTHLY, months
 from repotide.operators.joins import lookup
 from repotide.operators.series import fill_periods, stack, to_date
@@ -45,8 +45,10 @@ def activity_rollup(tables: Tables, start: date, as_of: date) -> DataFrame:
             counted(stars, "starred_at", stargazers="user_id"),
         ]
     ).where("thing IS NOT NULL")
-    levels = """stack(3, 'repository', owner_id, repo_id, 'owner', owner_id, NULL, 'all', NULL, NULL)
-        AS (scope, owner_id, repo_id)"""
+    levels = """stack(3,
+        'repository', owner_id, repo_id,
+        'owner', owner_id, NULL,
+        'all', NULL, NULL) AS (scope, owner_id, repo_id)"""
     metrics = ("commits", "committers", "issues_new", "pr_new", "stargazers")
     return (
         lookup(things, _owners(tables), "repo_id")
@@ -64,7 +66,6 @@ def audience_growth(tables: Tables, start: date, as_of: date) -> DataFrame:
     Each month's people go into one sketch per owner, and the audience is their running union.
     """
     calendar = months(start, as_of)
-    end = instant(calendar.last_day + ONE_DAY)
     times = {
         "stars": "starred_at",
         "issues": "created_at",
@@ -74,7 +75,7 @@ def audience_growth(tables: Tables, start: date, as_of: date) -> DataFrame:
     acts = stack(
         tables[name].selectExpr("repo_id", "user_id", f"{time} AS acted_at")
         for name, time in times.items()
-    ).where(F.isnotnull("user_id") & (F.col("acted_at") < end))
+    ).where(F.isnotnull("user_id") & up_to("acted_at", calendar.last_day))
     arrivals = acts.groupBy("repo_id", "user_id").agg(
         calendar.fold_history(MONTHLY.period_of(F.min("acted_at"))).alias("period")
     )

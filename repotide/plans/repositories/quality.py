@@ -25,7 +25,9 @@ class _Audited(NamedTuple):
 _AUDITED = {
     "commits": _Audited(("sha",), "author_date", ("committer_date",), "raw_author", "raw_authors"),
     "issues": _Audited(("id",), "created_at", ("closed_at",), "user_id", "users"),
-    "pull_requests": _Audited(("id",), "created_at", ("closed_at", "merged_at"), "user_id", "users"),
+    "pull_requests": _Audited(
+        ("id",), "created_at", ("closed_at", "merged_at"), "user_id", "users"
+    ),
     "stars": _Audited(("user_id", "starred_at"), "starred_at", (), "user_id", "users"),
 }
 

@@ -26,11 +26,12 @@ def _pairs(table: str) -> str:
     GROUP BY a.repo_id, b.repo_id, a.size, b.size)"""
 
 
+_APPLIED_EARLY = "committer_date < author_date"
 _ENDED_EARLY = "closed_at < created_at OR merged_at < created_at"
 
 ACTIVITY_QUALITY_AUDIT = " UNION ALL ".join(
     (
-        _audit("commits", "author_date", "committer_date < author_date", "raw_author", "raw_authors"),
+        _audit("commits", "author_date", _APPLIED_EARLY, "raw_author", "raw_authors"),
         _audit("issues", "created_at", "closed_at < created_at", "user_id", "users"),
         _audit("pull_requests", "created_at", _ENDED_EARLY, "user_id", "users"),
         _audit("stars", "starred_at", "false", "user_id", "users"),
@@ -83,7 +84,8 @@ FORK_UPSTREAM_COMPARISON = """
 
 FORK_NETWORKS = """
     WITH RECURSIVE lineage(repo_id, root_id, depth) AS (
-        SELECT id, id, 0 FROM repos WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM repos)
+        SELECT id, id, 0 FROM repos
+        WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM repos)
         UNION ALL SELECT id, root_id, depth + 1 FROM lineage JOIN repos ON parent_id = repo_id),
     networks AS (
         SELECT root_id, count(DISTINCT repo_id) AS network_repos,

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.time import ONE_DAY, instant
-from repotide.operators.calendar import Calendar, Grain
+from repotide.functions.time import instant, up_to
+from repotide.operators.calendar import AnyCalendar, Periods
 from repotide.operators.intervals import with_lifecycle
 from repotide.operators.joins import lookup
 
@@ -19,30 +19,30 @@ ISSUE = "issue"
 CHECKSUM_MARK = "SHA256SUMS"
 
 
-def commits_since(commits: DataFrame, since: date, grain: Grain) -> DataFrame:
+def commits_since(commits: DataFrame, since: date, periods: Periods) -> DataFrame:
     """Commits written on or after a day, with the ``period`` in which they were written."""
     written = commits.where(F.col("author_date") >= instant(since))
-    return written.withColumn("period", grain.period_of("author_date"))
+    return written.withColumn("period", periods.period_of("author_date"))
 
 
-def commits_between(commits: DataFrame, first: date, last: date, grain: Grain) -> DataFrame:
+def commits_between(commits: DataFrame, first: date, last: date, periods: Periods) -> DataFrame:
     """Commits written on the days ``first`` to ``last``, with their ``period``."""
-    return commits_since(commits, first, grain).where(F.col("author_date") < instant(last + ONE_DAY))
+    return commits_since(commits, first, periods).where(up_to("author_date", last))
 
 
 def calendar_commits(
-    commits: DataFrame, calendar: Calendar, since: date | None = None
+    commits: DataFrame, calendar: AnyCalendar, since: date | None = None
 ) -> DataFrame:
     """Commits from ``since``, by default the calendar's start day, to the end of its last period.
 
     Commits alone are cut at the start day; other activity counts for the whole first period.
     """
-    return commits_between(commits, since or calendar.start, calendar.last_day, calendar.grain)
+    return commits_between(commits, since or calendar.start, calendar.last_day, calendar)
 
 
-def authored_commits(commits: DataFrame, first: date, last: date, grain: Grain) -> DataFrame:
+def authored_commits(commits: DataFrame, first: date, last: date, periods: Periods) -> DataFrame:
     """Those of :func:`commits_between` that have an author."""
-    return commits_between(commits, first, last, grain).where("raw_author IS NOT NULL")
+    return commits_between(commits, first, last, periods).where("raw_author IS NOT NULL")
 
 
 def each_commit_once(commits: DataFrame, *columns: str) -> DataFrame:
@@ -60,9 +60,9 @@ def true_issues(issues: DataFrame) -> DataFrame:
     return issues.where(F.col("type") == ISSUE)
 
 
-def issue_lifecycle(issues: DataFrame, grain: Grain) -> DataFrame:
+def issue_lifecycle(issues: DataFrame, periods: Periods) -> DataFrame:
     """Issues proper with the periods in which they were opened and closed."""
-    return with_lifecycle(true_issues(issues), grain)
+    return with_lifecycle(true_issues(issues), periods)
 
 
 def is_ready() -> Column:

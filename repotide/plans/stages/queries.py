@@ -9,10 +9,10 @@ from repotide.defaults import AS_OF, MONTHS, REPORT_TIME, START, WEEKS
 from repotide.functions import time
 from repotide.operators import calendar as calendars
 from repotide.operators import intervals, presence, series
-from repotide.operators.calendar import MONTHLY, WEEKLY, Calendar, Grain
+from repotide.operators.calendar import MONTHLY, WEEKLY, Calendar, Calendars, Grain
 from repotide.operators.joins import lookup
 from repotide.plans import selections
-from repotide.plans.metrics import contributions, report, table
+from repotide.plans.metrics import report, table
 from repotide.plans.metrics.contributions import Scope
 from repotide.plans.work.backlog import work_items
 from repotide.sources import responses
@@ -29,7 +29,9 @@ def scan_activity_tables(spark: SparkSession, folder: str) -> DataFrame:
         rows = store[name]
         nulls = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in rows.columns)
         return rows.selectExpr("count(*) AS row_count", f"map({nulls}) AS by_column").selectExpr(
-            f"'{name}' AS table_name", "explode(by_column) AS (column_name, null_count)", "row_count"
+            f"'{name}' AS table_name",
+            "explode(by_column) AS (column_name, null_count)",
+            "row_count",
         )
 
     return series.stack(map(inventory, (*table.INPUT_TABLES, "raw_authors")))
@@ -148,10 +150,11 @@ def period_ordinal(spark: SparkSession, folder: str, calendar: Calendar = WEEKS)
 
 def actor_presence(spark: SparkSession, folder: str, calendar: Calendar = WEEKS) -> DataFrame:
     """Who committed to each known repository in each period; a quiet one has a null author."""
-    active = _author_presence(spark, folder, calendar)
-    spine = calendars.period_spine(_repositories(spark, folder), calendar).drop("created")
-    quiet = spine.join(active.select(spine.columns).distinct(), spine.columns, "left_anti")
-    rows = series.stack([lookup(active, spine, spine.columns, "left_semi"), quiet])
+    known = _repositories(spark, folder).select("repo_id")
+    active = lookup(_author_presence(spark, folder, calendar), known, "repo_id", "left_semi")
+    seen = active.selectExpr(*_REPO, "period", "1 AS seen")
+    parts = [seen, calendars.period_spine(known, calendar)]
+    rows = series.stack([active, series.assemble_metrics(parts, _REPO).where("seen IS NULL")])
     return rows.select("repo_id", "period", calendar.frame("period").alias("frame"), "raw_author")
 
 
@@ -185,7 +188,9 @@ def require_activity(spark: SparkSession, folder: str, calendar: Calendar = WEEK
     return table.labelled(table.reported_metrics(Store(spark, folder), scope, fill=False), scope)
 
 
-def fill_metric_defaults(spark: SparkSession, folder: str, calendar: Calendar = MONTHS) -> DataFrame:
+def fill_metric_defaults(
+    spark: SparkSession, folder: str, calendar: Calendar = MONTHS
+) -> DataFrame:
     """All periods of every known repository, with missing figures read as 0."""
     return series.fill_metric_defaults(assemble_metrics(spark, folder, calendar), table.METRICS)
 
@@ -204,14 +209,14 @@ def latest_period(spark: SparkSession, folder: str, calendar: Calendar = WEEKS)
     return table.labelled(latest, scope)
 
 
-def pack_series(spark: SparkSession, folder: str, calendar: Calendar = MONTHS) -> DataFrame:
+def pack_series(
+    spark: SparkSession, folder: str, start: date = START, as_of: date = AS_OF
+) -> DataFrame:
     """Each repository's labels and counts as aligned comma-separated lists, for sparklines."""
-    reported = table.reported_metrics(Store(spark, folder), Scope(calendar))
+    packed = report.packed_series(Store(spark, folder), Calendars((WEEKLY, MONTHLY), start, as_of))
     names = [name for name in report.SERIES_SCHEMA.names if name != table.MEAN_HOURS]
-    return report.packed_series(reported, calendar.grain).selectExpr(
-        "repo_id",
-        *[f"array_join(CAST(series.{name} AS array<string>), ',') AS {name}" for name in names],
-    )
+    lists = [f"array_join(CAST(series.{name} AS array<string>), ',') AS {name}" for name in names]
+    return packed.selectExpr("repo_id", "grain", *lists)
 
 
 def report_document(

@@ -60,7 +60,8 @@ DISPLAY_LABEL = f"""
     FROM stars"""
 
 ELAPSED_SECONDS = f"""
-    SELECT id, repo_id, {seconds("created_at", "merged_at")}::BIGINT AS seconds FROM pull_requests"""
+    SELECT id, repo_id, {seconds("created_at", "merged_at")}::BIGINT AS seconds
+    FROM pull_requests"""
 
 RFC3339 = """
     SELECT repo_id, strftime(fetched_at, '%Y-%m-%dT%H:%M:%SZ') AS stamp, count(*) AS readings
@@ -115,6 +116,10 @@ _LISTS = ", ".join(
     if name != MEAN_HOURS
 )
 
-PACK_SERIES = f"SELECT repo_id, {_LISTS} FROM {metrics.REPORTED_MONTHS} GROUP BY repo_id"
+PACK_SERIES = f"""
+    SELECT repo_id, grain, {_LISTS}
+    FROM (SELECT 'weekly' AS grain, * FROM {metrics.REPORTED_WEEKS}
+          UNION ALL SELECT 'monthly', * FROM {metrics.REPORTED_MONTHS})
+    GROUP BY ALL"""
 
 CHART_SERIES = chart_points(f"(SELECT 'weekly' AS grain, * FROM {metrics.REPORTED_WEEKS})")

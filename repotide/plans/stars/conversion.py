@@ -32,7 +32,8 @@ def stargazer_conversion(tables: Tables) -> DataFrame:
         )
         for name, (rows, time) in sources.items()
     )
-    firsts = events.groupBy("repo_id", "user_id").agg(*[F.min(name).alias(name) for name in sources])
+    earliest = [F.min(name).alias(name) for name in sources]
+    firsts = events.groupBy("repo_id", "user_id").agg(*earliest)
 
     acts = [name for name in sources if name != "starred_at"]
     people = by_humans(firsts.where("starred_at IS NOT NULL"), tables["users"])

@@ -68,7 +68,7 @@ def trending(tables: Tables, calendar: Calendar) -> DataFrame:
     standings = (
         weekly.selectExpr("repo_id AS rival", "period AS previous", "stars_new AS rival_stars")
         .join(F.broadcast(leaders_before), "previous")
-        .where("rival_stars > previous_stars OR (rival_stars = previous_stars AND rival <= repo_id)")
+        .where("if(rival_stars = previous_stars, rival <= repo_id, rival_stars > previous_stars)")
         .groupBy("repo_id", "previous", "previous_stars")
         .agg(F.count("*").alias("previous_place"))
     )

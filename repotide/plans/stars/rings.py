@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.time import SECONDS_PER_HOUR, time_slot
+from repotide.functions.time import SECONDS_PER_HOUR, rfc3339, time_slot
 from repotide.operators.graph import connected_components
 from repotide.operators.joins import lookup
+from repotide.operators.overlap import overlapping_sets
 from repotide.sources.scratch import keep, keep_as_table, watched
 
 _SPREE = ["user_id", "window"]
@@ -35,15 +36,23 @@ class Lockstep:
 
 
 def lockstep_stars(stargazers: DataFrame, rule: Lockstep = Lockstep()) -> DataFrame:
-    """The stars given in campaigns, with the ``ring_id``: its ring's smallest account id.
+    """The stars given in campaigns, each with a ``ring_id`` that names its ring's first star.
 
-    Campaigns that share an account belong to one ring.
+    Crowds belong to one ring if they have a whole crowd's worth of accounts in common, so an
+    account that serves two rings does not merge them.
     """
-    core = _dense_core(stargazers, rule).withColumn("node", F.col("user_id").cast("string"))
-    edges = core.selectExpr("node AS a", "concat(repo_id, '@', window) AS b")
-    stars = keep(lookup(core.drop("window").distinct(), connected_components(edges), "node"))
-    rings = stars.groupBy("component").agg(F.min("user_id").alias("ring_id"))
-    return lookup(stars, rings, "component").select("ring_id", "user_id", "repo_id", "starred_at")
+    core = _dense_core(stargazers, rule).withColumn("node", F.concat_ws("@", *_CROWD))
+    memberships = core.selectExpr("node AS set_id", "user_id AS member")
+    kindred = overlapping_sets(memberships, min_shared=rule.min_accounts)
+    components = connected_components(keep_as_table(kindred.selectExpr("set_a a", "set_b b")))
+    stars = keep(
+        lookup(core, components, "node", "left")
+        .selectExpr("coalesce(component, node) AS ring", "user_id", "repo_id", "starred_at")
+        .distinct()
+    )
+    first = F.min(F.struct("starred_at", "repo_id"))
+    ring_id = F.concat_ws("/", rfc3339(first["starred_at"]), first["repo_id"])
+    return lookup(stars, stars.groupBy("ring").agg(ring_id.alias("ring_id")), "ring").drop("ring")
 
 
 def ring_members(lockstep: DataFrame) -> DataFrame:
@@ -56,12 +65,13 @@ def restated_totals(stargazers: DataFrame, lockstep: DataFrame) -> DataFrame:
 
     All stars of a ring account are taken off, also those that it gave elsewhere as camouflage.
     """
+    accounts = lockstep.selectExpr("user_id", "true AS in_ring").distinct()
     return (
-        lookup(stargazers, ring_members(lockstep), "user_id", "left")
+        lookup(stargazers, accounts, "user_id", "left")
         .groupBy("repo_id")
         .agg(
             F.expr("count(*) AS stars_total"),
-            F.expr("count_if(ring_id IS NULL) AS stars_restated"),
+            F.expr("count_if(in_ring IS NULL) AS stars_restated"),
         )
     )
 

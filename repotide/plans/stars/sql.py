@@ -15,7 +15,8 @@ STAR_BURSTS = f"""
     SELECT *, 28 * stars / nullif(previous_28, 0) AS lift
     FROM (
         SELECT *, (SELECT coalesce(sum(stars), 0) FROM daily
-                   WHERE repo_id = d.repo_id AND d.day - day BETWEEN 1 AND 28)::BIGINT AS previous_28
+                   WHERE repo_id = d.repo_id AND d.day - day BETWEEN 1 AND 28
+                  )::BIGINT AS previous_28
         FROM daily d)
     WHERE stars >= 5 AND 28 * stars >= 5 * previous_28"""
 
@@ -35,12 +36,14 @@ TRENDING_REPOSITORIES = f"""
 
 STARGAZER_CONVERSION = f"""
     WITH acts AS (
-        SELECT repo_id, user_id, 'issue' AS act, created_at AS acted FROM issues WHERE type = 'issue'
+        SELECT repo_id, user_id, 'issue' AS act, created_at AS acted
+        FROM issues WHERE type = 'issue'
         UNION ALL SELECT repo_id, user_id, 'pr', created_at FROM pull_requests
         UNION ALL SELECT repo_id, user_id, 'commit', author_date FROM commits),
     people AS (
         SELECT repo_id, user_id, starred_at, count(*) FILTER (acted < starred_at) > 0 AS veteran,
-               list(act) FILTER (acted >= starred_at AND acted < starred_at + INTERVAL 90 DAY) AS did
+               list(act) FILTER (acted >= starred_at AND acted < starred_at + INTERVAL 90 DAY)
+                   AS did
         FROM {STARGAZERS} LEFT JOIN acts USING (repo_id, user_id) GROUP BY ALL)
     SELECT repo_id, strftime(starred_at, '{MONTH}') AS month, count(*) AS stargazers,
            count(*) FILTER (veteran) AS already_active,

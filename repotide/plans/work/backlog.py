@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.time import ONE_DAY, elapsed_days, instant, midnight
+from repotide.functions.time import ONE_DAY, elapsed_days, midnight, up_to
 from repotide.operators.calendar import DAILY, MONTHLY, months
 from repotide.operators.intervals import interval_flow, with_lifecycle
 from repotide.operators.series import assemble_metrics, running_total, stack
@@ -91,7 +91,7 @@ def backlog_reconciliation(pull_requests: DataFrame, start: date, as_of: date) -
         .otherwise("flow")
     )
     reasons = ("undated", "out_of_range", "drafts", "unflagged", "flow")
-    in_stock = F.least("created_at", "closed_at") < instant(calendar.last_day + ONE_DAY)
+    in_stock = up_to(F.least("created_at", "closed_at"), calendar.last_day)
     return (
         pull_requests.where(in_stock)
         .groupBy("repo_id", "id", reason.alias("reason"))

@@ -97,7 +97,8 @@ ISSUE_SURVIVAL = """
             AND (closed_at IS NULL OR closed_at >= created_at)),
     steps AS (
         SELECT repo_id, step,
-               1 - count(*) FILTER (ended AND days = step) / count(*) FILTER (days >= step) AS factor
+               1 - count(*) FILTER (ended AND days = step) / count(*) FILTER (days >= step)
+                   AS factor
         FROM (SELECT DISTINCT repo_id, days AS step FROM observed WHERE ended)
         JOIN observed USING (repo_id) GROUP BY ALL),
     counts AS (
@@ -117,7 +118,8 @@ ISSUE_STATE_HISTORY = f"""
         WHERE type = 'issue' AND updated_at IS NOT NULL
         ORDER BY fetched_at DESC NULLS LAST, line_id DESC),
     changes AS (
-        FROM seen QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY updated_at))
+        FROM seen
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY updated_at))
     SELECT id, (row_number() OVER life)::INT AS spell, repo_id, state, updated_at AS valid_from,
            lead(updated_at) OVER life AS valid_to, state = 'open' AND spell > 1 AS reopened
     FROM changes WINDOW life AS (PARTITION BY id ORDER BY updated_at)"""
@@ -141,6 +143,7 @@ SORTED_LATENCIES = f"""
         SELECT DISTINCT 'pr' AS kind, id, strftime(created_at, '{MONTH}') AS month,
                {_MERGE_SECONDS} AS took
         FROM pull_requests
-        UNION SELECT 'issue', id, strftime(created_at, '{MONTH}'), {seconds("created_at", "closed_at")}
+        UNION
+        SELECT 'issue', id, strftime(created_at, '{MONTH}'), {seconds("created_at", "closed_at")}
         FROM issues WHERE type = 'issue')
     WHERE took IS NOT NULL GROUP BY GROUPING SETS ((kind, month), (kind))"""

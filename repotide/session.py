@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results never depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -58,7 +58,7 @@ class Table:
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been completed."""
-        return tag is not None and any(write.tag == tag for write in _completed(self.spark, self.path))
+        return bool(tag) and any(write.tag == tag for write in _completed(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""

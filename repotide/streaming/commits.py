@@ -50,7 +50,8 @@ def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar = WEE
     metrics = store.table("live/committer_metrics", schema, ["repo_id", "period"])
 
     def weekly(presence: DataFrame) -> DataFrame:
-        return assemble_metrics([committer_flags(presence, Scope(calendar), "commits")], ["repo_id"])
+        scope = Scope(calendar)
+        return assemble_metrics([committer_flags(presence, scope, "commits")], scope.keys)
 
     return follow_aggregate(updates, author_weeks, View(metrics, ["repo_id"], weekly))
 
@@ -74,7 +75,9 @@ def commit_sessions(
             F.count("*").alias("commits"),
         )
     )
-    schema = record(repo_id=LONG, raw_author=TEXT, session_start=TIME, session_end=TIME, commits=LONG)
+    schema = record(
+        repo_id=LONG, raw_author=TEXT, session_start=TIME, session_end=TIME, commits=LONG
+    )
     slots = store.table("live/author_slots", extended(schema, slot=LONG), [*_AUTHOR, "slot"])
     sessions = store.table("live/commit_sessions", schema, [*_AUTHOR, "session_start"])
 

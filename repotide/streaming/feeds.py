@@ -4,6 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repotide.session import SHUFFLE_PARTITIONS
 from repotide.sources import files
 from repotide.sources.schemas import SCHEMAS
 from repotide.sources.scratch import scratch_folder
@@ -13,6 +14,8 @@ from repotide.sources.store import Store
 FILES_PER_BATCH = 1_000
 
 _REPLAY_FILE_BYTES = 128 * 2**20
+_DUMP_BYTES_PER_STATE_PARTITION = 2 * 2**20
+_MIN_STATE_PARTITIONS = 4
 
 
 def read_feed(
@@ -37,3 +40,10 @@ def replay(store: Store, name: str, batches: int = 3) -> DataFrame:
         folder = scratch_folder(store.spark, name)
         dump.repartition(file_count).write.parquet(folder)
     return read_feed(store.spark, name, folder, min(ceil(file_count / batches), FILES_PER_BATCH))
+
+
+def replay_partitions(store: Store, *names: str) -> int:
+    """State partitions for replaying dumps: the session's, unless the dumps are too small."""
+    size = sum(files.size_in_bytes(store.spark, store.dump_path(name)) for name in names)
+    needed = max(_MIN_STATE_PARTITIONS, ceil(size / _DUMP_BYTES_PER_STATE_PARTITION))
+    return min(needed, int(store.spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -4,6 +4,7 @@ Each replays its tables as streams of several batches into a new store below the
 folder, and returns the result table as it stands at the end.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,61 +13,61 @@ from repotide.defaults import AS_OF, START, WEEKS
 from repotide.operators.calendar import WEEKLY, Calendar
 from repotide.sources.store import trial_store
 from repotide.streaming import commits, crawls, responses, stars
-from repotide.streaming.feeds import replay
+from repotide.streaming.feeds import replay, replay_partitions
+from repotide.streaming.views import LiveTable
 
 
 def stream_download_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly download totals, kept current while release responses are appended to the log."""
-    store = trial_store(spark, folder)
-    live = responses.download_snapshots(replay(store, "api_responses"), store)
-    return WEEKLY.relabel(live.catch_up(), "week")
+    totals = _replayed(spark, folder, responses.download_snapshots, ["api_responses"])
+    return WEEKLY.relabel(totals, "week")
 
 
 def stream_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The failure rate of the release fetches in sliding windows."""
-    store = trial_store(spark, folder)
-    return responses.fetch_failures(replay(store, "api_responses"), store).catch_up()
+    return _replayed(spark, folder, responses.fetch_failures, ["api_responses"])
 
 
 def stream_committer_metrics(
     spark: SparkSession, folder: str, calendar: Calendar = WEEKS
 ) -> DataFrame:
     """Weekly commits and committers, kept current while commits arrive out of order."""
-    store = trial_store(spark, folder)
-    live = commits.committer_metrics(replay(store, "commits"), store, calendar)
-    return calendar.grain.relabel(live.catch_up(), "week")
+    metrics = _replayed(spark, folder, commits.committer_metrics, ["commits"], calendar)
+    return calendar.grain.relabel(metrics, "week")
 
 
 def stream_commit_sessions(
     spark: SparkSession, folder: str, start: date = START, as_of: date = AS_OF
 ) -> DataFrame:
     """Each author's arriving commits, grouped into working sessions."""
-    store = trial_store(spark, folder)
-    return commits.commit_sessions(replay(store, "commits"), store, start, as_of).catch_up()
+    return _replayed(spark, folder, commits.commit_sessions, ["commits"], start, as_of)
 
 
 def stream_merge_commit_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each merge in the pull request feed, checked against the commit feed."""
-    store = trial_store(spark, folder)
-    feeds = replay(store, "pull_requests"), replay(store, "commits")
-    return commits.merge_commit_match(*feeds, store).catch_up()
+    return _replayed(spark, folder, commits.merge_commit_match, ["pull_requests", "commits"])
 
 
 def stream_issue_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Open and closed issue counts, kept current from a stream of crawled changes."""
-    store = trial_store(spark, folder)
-    return crawls.issue_backlog(replay(store, "activity_exports"), store).catch_up()
+    return _replayed(spark, folder, crawls.issue_backlog, ["activity_exports"])
 
 
 def stream_merge_times(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly merge counts and times, revised as crawls report merges of old pull requests."""
-    store = trial_store(spark, folder)
-    live = crawls.merge_times(replay(store, "activity_exports"), store)
-    return WEEKLY.relabel(live.catch_up(), "week")
+    merges = _replayed(spark, folder, crawls.merge_times, ["activity_exports"])
+    return WEEKLY.relabel(merges, "week")
 
 
 def stream_star_totals(spark: SparkSession, folder: str, calendar: Calendar = WEEKS) -> DataFrame:
     """Weekly new and total stars, kept current from a stream of stars."""
+    totals = _replayed(spark, folder, stars.star_totals, ["stars"], calendar)
+    return calendar.grain.relabel(totals, "week")
+
+
+def _replayed(
+    spark: SparkSession, folder: str, job: Callable[..., LiveTable], feeds: list[str], *settings
+) -> DataFrame:
     store = trial_store(spark, folder)
-    live = stars.star_totals(replay(store, "stars"), store, calendar)
-    return calendar.grain.relabel(live.catch_up(), "week")
+    live = job(*[replay(store, name) for name in feeds], store, *settings)
+    return live.catch_up(replay_partitions(store, *feeds))

@@ -54,6 +54,7 @@ STREAM_ISSUE_BACKLOG = f"""
 STREAM_MERGE_TIMES = f"""
     SELECT repo_id, strftime(created_at, '{WEEK}') AS week, count(*) AS pr_merged,
            avg({seconds("created_at", "merged_at")}) / 3600 AS mean_hours
-    FROM ({LOAD_PULL_REQUESTS}) WHERE created_at IS NOT NULL AND merged_at IS NOT NULL GROUP BY ALL"""
+    FROM ({LOAD_PULL_REQUESTS})
+    WHERE created_at IS NOT NULL AND merged_at IS NOT NULL GROUP BY ALL"""
 
 STREAM_STAR_TOTALS = f"SELECT repo_id, date AS week, stars_new, stars_total FROM ({STARS_TOTAL})"

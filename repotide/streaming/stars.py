@@ -1,7 +1,6 @@
 """A stream of stars."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from repotide.defaults import WEEKS
 from repotide.operators.calendar import Calendar

@@ -1,26 +1,46 @@
 """Result tables that follow a stream, group by group."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repotide.operators.changes import changed_rows
 from repotide.operators.joins import lookup
+from repotide.session import SHUFFLE_PARTITIONS
 from repotide.sources.table import Table
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A result table and the stream that keeps it current once ``writer`` is started."""
+    """A result table and the stream that keeps it current."""
 
     table: Table
     writer: DataStreamWriter
 
-    def catch_up(self) -> DataFrame:
+    def start(self, state_partitions: int | None = None) -> StreamingQuery:
+        """Start the stream.
+
+        A stream's state keeps the number of partitions that it first started with, and adaptive
+        execution never merges or splits them. By default it is the session's shuffle partitions.
+        """
+        conf = self.table.spark.conf
+        with _STARTING:
+            usual = conf.get(SHUFFLE_PARTITIONS)
+            conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+            try:
+                return self.writer.start()
+            finally:
+                conf.set(SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and read the table."""
-        query = self.writer.trigger(availableNow=True).start()
+        self.writer.trigger(availableNow=True)
+        query = self.start(state_partitions)
         try:
             query.awaitTermination()
         finally:
@@ -29,7 +49,10 @@ class LiveTable:
 
 
 def follow(
-    stream: DataFrame, table: Table, on_batch: Callable[[DataFrame, str], None], mode: str = "append"
+    stream: DataFrame,
+    table: Table,
+    on_batch: Callable[[DataFrame, str], None],
+    mode: str = "append",
 ) -> LiveTable:
     """Hand each batch to ``on_batch`` with a tag that stays the same if the batch is retried."""
     name = table.path.rpartition("/")[2]

@@ -31,19 +31,22 @@ _ACCOUNTS = [*range(1, 19), 404]
 _NAMES = ["Ana Bellwether", "Ana Bellwether", "ana bellwether", "Aná Bellwether", "Ana  Bellwether"]
 _NAMES += ["root", "", " ", "\t", None, "Bo 😀 Lindqvist", "Bo 😁 Lindqvist", "Cy", "Di", "Ed"]
 _EMAILS = ["a@acme.example", "A@ACME.example", "b@ANVIL.Example", "b@anvil.example ", "É@x.example"]
-_EMAILS += ["é@x.example", "", " ", None, "no-at", "ends@", "two@ats@Mail.example", "c@mail.example"]
+_EMAILS += ["é@x.example", "", " ", None, "no-at", "ends@", "two@ats@Mail.example"]
+_EMAILS += ["c@mail.example"]
 _MESSAGES = ["Fixes #1", "fix  #2, CLOSED #3 and fix #2", "prefix #1 _fix #2", "fixes #01", None]
 _MESSAGES += ["éresolves #4x", "fix\t#1", "fix #" + "9" * 30, "word " * 20_000 + "Resolved #5", ""]
 _FILES = ["t_linux_amd64.tgz", "t_ARM64-Darwin.zip", "t_darwin_linux_arm.zip", "t_linuxé386", ""]
 _FILES += ["t_SHA256SUMS", "t_sha256sums.sig", "t_ſha256sums", "t_armv7_windows10"]
-_BROKEN_PAYLOADS = [None, "", "null", "[]", "5", '"text"', "{}", '{"id":1', "{'id':1}", '{"id":1} x']
+_BROKEN_PAYLOADS = [None, "", "null", "[]", "5", '"text"', "{}"]
+_BROKEN_PAYLOADS += ['{"id":1', "{'id':1}", '{"id":1} x']
 _BROKEN_PAYLOADS += ['{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', '[{"id":1}]']
 _BROKEN_PAYLOADS += ['{"id":"7","sha":7,"user_id":"7"}', '{"id":7.0,"user_id":true}', '{"ID":7}']
 _BROKEN_PAYLOADS += ['{"id":null}', '{"links":{"id":7}}', '{"id":' + "9" * 25 + "}"]
 _ODD_BODIES = [None, "", "<html></html>", "[]", "{}", '{"data":null}', '{"data":{}}', '{"data":[]}']
 _ODD_BODIES += ['{"data":{"repository":null}}', '{"data":{"repository":{"releases":{"nodes":{}}}}}']
 _ODD_BODIES += ['{"data":{},"errors":[]}', '{"data":{},"errors":[{}]}', '{"data":{},"errors":"x"}']
-_ODD_BODIES += ['{"errors":[{"message":"one"},{"message":"two"}]}', '{"errors":[1]}', '{"data":{}}}']
+_ODD_BODIES += ['{"errors":[{"message":"one"},{"message":"two"}]}']
+_ODD_BODIES += ['{"errors":[1]}', '{"data":{}}}']
 _ODD_RELEASES = [None, {}, {"name": 5}, "v1", {"releaseAssets": None}]
 _ODD_ASSETS = [None, {}, {"name": None, "downloadCount": 3}, {"downloadCount": "3"}, {"name": []}]
 
@@ -51,7 +54,8 @@ _ODD_ASSETS = [None, {}, {"name": None, "downloadCount": 3}, {"downloadCount": "
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Rows for every table, the same for the same seed."""
     dice = _Dice(seed)
-    commits = list({(row["repo_id"], row["sha"]): row for row in dice.many(dice.commit, 500)}.values())
+    by_key = {(row["repo_id"], row["sha"]): row for row in dice.many(dice.commit, 500)}
+    commits = list(by_key.values())
     issues = [dice.issue(number) for number in range(150)]
     pull_requests = [dice.pull_request(number, commits) for number in range(150)]
     families = [(_BIG + 1, None), (2, _BIG + 1), (3, 2), (4, 99), (5, 6), (6, 5), (8, 8), (9, 5)]

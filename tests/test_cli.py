@@ -78,5 +78,6 @@ def test_refresh_replaces_the_report_and_later_queries_see_the_load(run, folder,
 
 def test_a_stream_catches_up_with_its_landing_folder(run, folder, tmp_path):
     write_table(tmp_path / "landing" / "stars" / "1.parquet", "stars", STARS)
-    shown = run(f"stream star_totals --landing {tmp_path}/landing --store {folder} --start 2024-06-01")
+    folders = f"--landing {tmp_path}/landing --store {folder}"
+    shown = run(f"stream star_totals {folders} --start 2024-06-01")
     assert "2024-06-03" in shown and "2024-04-29" not in shown

@@ -32,7 +32,8 @@ def test_distinct_estimates_have_exact_rows_and_close_counts(spark, folder, name
 
 
 def test_latency_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
-    values = {(kind, month): hours for kind, month, hours in rows_of(run_sql(folder, SORTED_LATENCIES))}
+    listed = rows_of(run_sql(folder, SORTED_LATENCIES))
+    values = {(kind, month): hours for kind, month, hours in listed}
     found = rows_of(QUERIES["approx_latency_quantiles"](spark, folder))
     assert [row[:3] for row in found] == [(*key, p) for key in values for p in (50, 90, 99)]
     for kind, month, percent, count, hours in found:

@@ -112,6 +112,6 @@ def test_nested_values_conform_unless_mistyped(check):
     good = ["{}", '{"items": null}', '{"items": [null, {"n": 1, "extra": "x"}]}']
     bad = ["[]", '{"items": {}}', '{"items": [1]}', '{"items": [{"n": "1"}]}']
     good += ['{"items": [], "unknown": {"n": "not the declared one"}}']
-    bad += [f'{{"items": [{{"n": 1}}, {{"n": {other}}}]}}' for other in ("1.0", "1e2", "true", "{}")]
+    bad += [f'{{"items": [{{"n": 1}}, {{"n": {n}}}]}}' for n in ("1.0", "1e2", "true", "{}")]
     cases = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
     check(json.conforms(F.parse_json("value"), schema), cases)

@@ -48,7 +48,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_tangle(spark):
     dice = random.Random(5)
     edges = [*pairwise(range(1_000)), *[(2_000, 2_001 + n) for n in range(500)]]
     edges += [tuple(dice.sample(range(3_000, 3_300), 2)) for _ in range(170)]
-    frame = spark.createDataFrame([*edges, edges[0], (9_000, 9_000), (9_001, None)], "a long, b long")
+    odd_edges = [edges[0], (9_000, 9_000), (9_001, None)]
+    frame = spark.createDataFrame(edges + odd_edges, "a long, b long")
     expected, waiting = set(), {node for edge in edges for node in edge}
     while waiting:
         component = frozenset(distances(edges, waiting.pop()))
@@ -59,8 +60,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_tangle(spark):
 
 def test_nearest_source_ties_go_to_the_smallest(spark):
     dice = random.Random(6)
-    edges = [tuple(dice.sample(range(100), 2)) for _ in range(110)] + [*pairwise(range(200, 221))]
-    starts = [(3, "m"), (3, "c"), (40, "b"), (200, "z"), (220, "y"), (999, "alone")]
+    edges = [tuple(dice.sample(range(100), 2)) for _ in range(110)] + [*pairwise(range(200, 241))]
+    starts = [(3, "m"), (3, "c"), (40, "b"), (200, "z"), (240, "y"), (999, "alone")]
     best = {}
     for start, source in starts:
         for node, hops in distances(edges, start).items():

@@ -42,9 +42,10 @@ def test_json_lines_land_and_read_back_unchanged(spark, store, tmp_path):
 
 
 def test_ingest_accounts_for_every_line_of_a_plain_file_and_can_be_rerun(spark, tmp_path):
+    with_offset = "2025-03-01T01:00:00+02:00"
     # The cut-off payload is made up for the test.
     crawled = lines(
-        (1, "stars", "2025-04-01T00:00:00Z", {"user_id": 5, "starred_at": "2025-03-01T01:00:00+02:00"}),
+        (1, "stars", "2025-04-01T00:00:00Z", {"user_id": 5, "starred_at": with_offset}),
         (1, "stars", "2025-04-01T00:00:00Z", {"user_id": 5, "starred_at": "unknown"}),
         (1, "stars", "2025-04-01T00:00:00Z", {"user_id": "5"}),
         (1, "stars", "2025-04-01T00:00:00Z", '{"user_id": 5'),
@@ -68,7 +69,7 @@ def test_stale_lines_lose_and_reopenings_win(spark, tmp_path):
     def issue(number, updated, closed=None):
         return {"id": number, "updated_at": f"{updated}T00:00:00Z", "closed_at": closed}
 
-    stored = records("id updated_at closed_at", *[(n, "2025-03-10", "2025-03-10") for n in (1, 2, 3)])
+    stored = records("id", (1,), (2,), (3,), updated_at="2025-03-10", closed_at="2025-03-10")
     crawled = lines(
         (7, "issues", "2025-04-09", issue(1, "2025-03-01")),
         (7, "issues", "2025-04-01", issue(2, "2025-03-20")),
@@ -113,7 +114,8 @@ def test_responses_unwrap_to_their_data_or_their_first_error(spark, tmp_path):
         (200, good.replace("0}", '"many"}')),
     ]
     responses = records("response_id status body", *[(n, *row) for n, row in enumerate(answers)])
-    found = rows_of(stages.unwrap_api_responses(spark, write_store(tmp_path, api_responses=responses)))
+    folder = write_store(tmp_path, api_responses=responses)
+    found = rows_of(stages.unwrap_api_responses(spark, folder))
     unwrapped = [data and json.loads(data) for _, data, _ in found]
     assert unwrapped == [json.loads(good)["data"], *[None] * 5]
     errors = [None, "bad_status", "undecodable", "api_error: first", "no_data", "bad_data"]
@@ -128,7 +130,8 @@ def test_each_response_reaches_the_log_once_under_new_ids(store, awkward):
     assert_same(log.dropna().drop("id", "response_id"), expected)
     assert rows_of(log, "id") == [(number,) for number in range(expected.num_rows)]
     failed = stages.unwrap_api_responses(store.spark, awkward).where("error IS NOT NULL")
-    assert rows_of(store.response_quarantine().read(), "response_id") == rows_of(failed, "response_id")
+    quarantined = store.response_quarantine().read()
+    assert rows_of(quarantined, "response_id") == rows_of(failed, "response_id")
 
 
 def test_compaction_keeps_every_peak_and_is_final(store):
@@ -171,7 +174,8 @@ def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_unbroken_one(
 
 def test_incremental_refresh_follows_every_indirect_cause(spark, tmp_path):
     def issue(updated):
-        return {"id": 1, "type": "issue", "created_at": "2024-05-01T00:00:00Z", "updated_at": updated}
+        created = "2024-05-01T00:00:00Z"
+        return {"id": 1, "type": "issue", "created_at": created, "updated_at": updated}
 
     old_stars = [(repo_id, 1, "2024-05-01") for repo_id in (1, 2, 3, 7)]
     folder = write_store(

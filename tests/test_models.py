@@ -23,7 +23,8 @@ FACTS = {
         FROM pull_requests WHERE created_at >= '2025-01-01'""",
     "merge_time_prediction": """
         SELECT DISTINCT id, repo_id, CASE WHEN took >= 0 THEN took / 3600 END
-        FROM (SELECT *, floor(epoch(merged_at)) - floor(epoch(created_at)) AS took FROM pull_requests)
+        FROM (SELECT *, floor(epoch(merged_at)) - floor(epoch(created_at)) AS took
+              FROM pull_requests)
         WHERE created_at >= '2025-01-01'""",
     "committer_churn_prediction": """
         SELECT repo_id, raw_author, count(DISTINCT sha) FILTER (quarter = '2024-10-01') AS recent,
@@ -98,7 +99,8 @@ def test_classifiers_rank_held_out_rows(spark, large_sample, name, label, least)
 
 def test_merge_times_beat_the_training_median(spark, large_sample):
     median_sql = """
-        SELECT median(epoch(merged_at - created_at) / 3600) FROM (SELECT DISTINCT * FROM pull_requests)
+        SELECT median(epoch(merged_at - created_at) / 3600)
+        FROM (SELECT DISTINCT * FROM pull_requests)
         WHERE merged_at >= created_at AND merged_at < '2025-01-01'"""
     [(median,)] = rows_of(run_sql(large_sample, median_sql))
     merged = queries.merge_time_prediction(spark, large_sample).dropna()
@@ -155,7 +157,8 @@ def test_identities_whose_links_are_removed_find_their_accounts(spark, large_sam
     is_held_out = F.col("raw_author") < "2"
     linked = tables["commits"].where(is_held_out & F.isnotnull("user_id"))
     truth = dict(rows_of(linked.select("raw_author", "user_id").distinct()))
-    tables["commits"] = tables["commits"].withColumn("user_id", F.when(~is_held_out, F.col("user_id")))
+    remaining_link = F.when(~is_held_out, F.col("user_id"))
+    tables["commits"] = tables["commits"].withColumn("user_id", remaining_link)
     found = dict(rows_of(account_matching.match_accounts(tables), "raw_author", "user_id"))
     verdicts = [found[author] == account for author, account in truth.items() if found[author]]
     assert sum(verdicts) >= 0.9 * len(truth)
@@ -192,4 +195,5 @@ def test_an_accounts_own_label_does_not_sway_its_bot_score(spark, sample):
     bot = scores.where("is_bot").first().user_id
     disguised = store["users"].withColumn("type", F.expr(f"if(id = {bot}, 'User', type)"))
     results = [scores, bots.bot_probability(store["commits"], disguised)]
-    assert_same_predictions(*[r.where(f"user_id = {bot}") for r in results], "user_id", "probability")
+    own_scores = [result.where(f"user_id = {bot}") for result in results]
+    assert_same_predictions(*own_scores, "user_id", "probability")

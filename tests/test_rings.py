@@ -2,13 +2,15 @@
 
 import random
 from datetime import timedelta
+from itertools import groupby
 
 import pytest
 
 from repotide.plans.stars import queries
 from tests.helpers import at, records, rows_of, write_store
 
-FIRST_RING, SECOND_RING = range(1_000, 1_020), range(2_000, 2_010)
+# Account 1,019 serves both rings.
+FIRST_RING, SECOND_RING = range(1_000, 1_020), range(1_019, 1_029)
 POPULAR = (1, 2, 3)
 
 
@@ -40,25 +42,32 @@ def folder(tmp_path_factory) -> str:
         (7, 11, None),
         (9_999, 10, "2024-03-01T20:00"),
     ]
-    people = records("id", *zip([*range(400), *FIRST_RING, *SECOND_RING]), type="User")
+    people = records("id", *zip({*range(400), *FIRST_RING, *SECOND_RING}), type="User")
     planted = records("user_id repo_id starred_at", *stars)
     return write_store(tmp_path_factory.mktemp("rings"), users=people, stars=planted)
 
 
+def by_ring(result) -> list[list[tuple]]:
+    rings = groupby(rows_of(result), lambda row: row[0])
+    return sorted([row[1:] for row in rows] for _, rows in rings)
+
+
 def test_exactly_the_planted_accounts_are_ring_members(spark, folder):
-    assert rows_of(queries.star_ring_members(spark, folder)) == [
-        *[(1_000, account, 3 if account < 1_008 else 6) for account in FIRST_RING],
-        *[(2_000, account, 3) for account in SECOND_RING],
+    assert by_ring(queries.star_ring_members(spark, folder)) == [
+        [(account, 3 if account < 1_008 else 6) for account in FIRST_RING],
+        [(account, 3) for account in SECOND_RING],
     ]
 
 
 def test_targets_are_restated_without_the_ring(spark, folder):
     targets = queries.coordinated_star_groups(spark, folder).drop("first_star", "last_star")
-    assert rows_of(targets) == [
-        (1_000, 20, 10, 20, 21, 1),
-        *[(1_000, 20, repo_id, 20, 20, 0) for repo_id in (11, 12)],
-        *[(1_000, 20, repo_id, 12, 12, 0) for repo_id in (13, 14, 15)],
-        *[(2_000, 10, repo_id, 10, 10, 0) for repo_id in (20, 21, 22)],
+    assert by_ring(targets) == [
+        [(10, repo_id, 10, 10, 0) for repo_id in (20, 21, 22)],
+        [
+            (20, 10, 20, 21, 1),
+            *[(20, repo_id, 20, 20, 0) for repo_id in (11, 12)],
+            *[(20, repo_id, 12, 12, 0) for repo_id in (13, 14, 15)],
+        ],
     ]
 
 

@@ -48,7 +48,8 @@ def test_overlaps_are_exact_with_several_wide_members(spark, min_shared, min_jac
         if min(len(sets[a]), len(sets[b])) >= min_size
         and len(sets[a] & sets[b]) >= max(min_shared, min_jaccard * len(sets[a] | sets[b]))
     ]
-    frame = spark.createDataFrame([(s, m) for s in sets for m in sets[s]], "set_id long, member long")
+    memberships = [(set_id, member) for set_id in sets for member in sets[set_id]]
+    frame = spark.createDataFrame(memberships, "set_id long, member long")
     found = overlapping_sets(frame, min_shared, min_jaccard, min_size)
     assert expected
     assert rows_of(found, "set_a", "set_b", "shared") == expected
@@ -68,7 +69,8 @@ def test_near_texts_miss_no_pair_of_short_or_long_texts(spark):
             letters = list(original)
             for _ in range(dice.randrange(4)):
                 place = dice.randrange(len(letters) + 1)
-                letters[place : place + dice.randrange(2)] = dice.sample(alphabet, dice.randrange(2))
+                inserted = dice.sample(alphabet, dice.randrange(2))
+                letters[place : place + dice.randrange(2)] = inserted
             texts.add("".join(letters))
     found = near_texts(spark.createDataFrame([(text,) for text in texts], "text string"))
     assert rows_of(found) == all_near(texts)

@@ -25,7 +25,7 @@ from tests.helpers import (
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land one more file per feed, start a stream afresh, and read its table once it has caught up."""
+    """Land one more file per feed, restart a stream, and read its table once it has caught up."""
     numbers = iter(range(100))
 
     def deliver(stream: str, dumps: str | None = None, **arrivals: list[dict]):
@@ -43,7 +43,8 @@ def deliver(spark, tmp_path):
 def test_a_stopped_stream_neither_loses_nor_recounts(deliver, awkward, stream):
     tables = awkward_tables()
     feeds = {
-        name: random.Random(9).sample(tables[name], len(tables[name])) for name in STREAMS[stream][1]
+        name: random.Random(9).sample(tables[name], len(tables[name]))
+        for name in STREAMS[stream][1]
     }
     deliver(stream, awkward, **{name: rows[::2] for name, rows in feeds.items()})
     result_table = "weekly_downloads" if stream == "download_snapshots" else stream
