@@ -1,5 +1,13 @@
-"""Exact search for sets that overlap, without comparing every set with every other."""
+"""Exact search for sets that overlap, without comparing every set with every other.
 
+Sets meet through common members, and one member of a million sets would make them all meet. But a
+set that needs k shared members can hold back k − 1 of its own and still meet every true partner
+(prefix filtering; Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
+Detection", 2008). So each set holds back its widest members as a reserve, and those are looked up
+afterwards for the pairs that met through others.
+"""
+
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -9,11 +17,11 @@ from repotide.operators.joins import lookup
 from repotide.operators.series import sum_parts
 from repotide.sources.scratch import keep
 
-# A member of at most this many sets adds only a bounded number of candidates per row.
+# A member of at most this many sets adds so few candidates that it is never held back.
 NARROW_REACH = 32
 
 _TILE_SIZE = 256
-_PAIR = ["set_a", "set_b", "size_a", "size_b"]
+_PAIR = ["small", "large", "small_size", "large_size"]
 
 
 def overlapping_sets(
@@ -26,21 +34,64 @@ def overlapping_sets(
 
     ``memberships`` holds distinct pairs of ``set_id`` and ``member``. The result has ``set_a``
     below ``set_b``, their sizes, and their ``jaccard`` ratio.
-
-    Sets meet through common members, and one member of a million sets would make them all meet.
-    But a set that needs k shared members can hold back k − 1 of its own and still meet every true
-    partner (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). So each set holds back its
-    widest members, and those are looked up afterwards for the pairs that met through others.
     """
+    threshold = _Threshold(min_shared, min_jaccard)
+    entries = _with_reserves(_entries(memberships, max(min_size, min_shared)), threshold)
+
+    # A common member that the meeting missed is in whichever of the two reserves starts at the
+    # lower reach, so only that one has to be looked up.
+    at_best = "(shared + zeroifnull(reserve.held))"
+    met = keep(
+        _meetings(entries)
+        .where(threshold.is_met("small_size", "large_size"))
+        .groupBy(*_PAIR, F.least("small_reserve", "large_reserve").alias("reserve"))
+        .agg(F.count("*").alias("shared"))
+        .where(threshold.is_met(at_best, f"small_size + large_size - {at_best}"))
+    )
+    union = "small_size + large_size - shared"
+    return (
+        sum_parts([met.drop("reserve"), _shared_reserves(met, entries)], _PAIR)
+        .where(threshold.is_met("shared", union))
+        .selectExpr(
+            "least(small, large) AS set_a",
+            "greatest(small, large) AS set_b",
+            "if(small < large, small_size, large_size) AS size_a",
+            "if(small < large, large_size, small_size) AS size_b",
+            "shared",
+            f"shared / ({union}) AS jaccard",
+        )
+    )
+
+
+@dataclass(frozen=True)
+class _Threshold:
+    shared: int
+    jaccard: Fraction
+
+    def is_met(self, shared: str, union: str) -> str:
+        """A condition in whole numbers, so that no pair is lost to rounding."""
+        ratio = f"{self.jaccard.denominator} * {shared} >= {self.jaccard.numerator} * ({union})"
+        return f"({shared} >= {self.shared} AND {ratio})"
+
+
+def _entries(memberships: DataFrame, min_size: int) -> DataFrame:
+    """The memberships that can matter, with their set's ``size`` and their member's ``reach``."""
     memberships = keep(memberships)
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    reach = memberships.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1")
-    large = lookup(memberships, sizes.where(f"size >= {max(min_size, min_shared)}"), "set_id")
-    entries = keep(lookup(large, reach, "member"))
+    reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
+    in_large_sets = lookup(memberships, sizes.where(f"size >= {min_size}"), "set_id")
+    return keep(lookup(in_large_sets, reach.where("reach > 1"), "member"))
 
-    def enough(shared: str, union: str) -> str:
-        ratio = f"{min_jaccard.denominator} * ({shared}) >= {min_jaccard.numerator} * ({union})"
-        return f"({shared} >= {min_shared} AND {ratio})"
+
+def _with_reserves(entries: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Add from which reach on a set holds members back, as a pair's smaller and its larger set.
+
+    The smaller can hold back more, since its partner is known to be at least as large.
+    """
+
+    def reserve(least_union: str) -> str:
+        too_few = f"NOT {threshold.is_met('held', least_union)}"
+        return f"min(struct(reach, held, set_id)) FILTER (WHERE {too_few})"
 
     widest_first = Window.partitionBy("set_id").orderBy(F.desc("reach"))
     reserves = (
@@ -48,54 +99,56 @@ def overlapping_sets(
         .groupBy("set_id", "size", "reach")
         .count()
         .withColumn("held", F.sum("count").over(widest_first))
-        .where(f"NOT {enough('held', 'size')}")
         .groupBy("set_id")
-        .agg(F.min(F.struct("reach", "held", "set_id")).alias("reserve"))
-    )
-    entries = lookup(entries, reserves, "set_id", "left")
-    is_held = F.expr("(reach >= reserve.reach) IS TRUE")
-
-    # Any common member that the meeting missed is held back by the set that holds back from the
-    # lower reach on, so only that set's reserve has to be looked up.
-    at_best = "shared + zeroifnull(reserve.held)"
-    met = keep(
-        _meetings(entries.where(~is_held))
-        .where(enough("least(size_a, size_b)", "greatest(size_a, size_b)"))
-        .groupBy(*_PAIR, F.least("reserve_a", "reserve_b").alias("reserve"))
-        .agg(F.count("*").alias("shared"))
-        .where(enough(at_best, f"size_a + size_b - ({at_best})"))
-    )
-    asking = met.selectExpr(
-        *_PAIR, "reserve.set_id AS holder", "if(reserve.set_id = set_a, set_b, set_a) AS set_id"
-    )
-    held = entries.where(is_held).selectExpr("set_id AS holder", "member")
-    wide = entries.where(f"reach > {NARROW_REACH}").select("set_id", "member")
-    confirmed = lookup(lookup(asking, held, "holder"), wide, ["set_id", "member"], "left_semi")
-    union = "size_a + size_b - shared"
-    return (
-        sum_parts([met.drop("reserve"), confirmed.selectExpr(*_PAIR, "1 AS shared")], _PAIR)
-        .where(enough("shared", union))
-        .withColumn("jaccard", F.expr(f"shared / ({union})"))
+        .agg(
+            F.expr(reserve("2 * size - held")).alias("small_reserve"),
+            F.expr(reserve("size")).alias("large_reserve"),
+        )
     )
+    return lookup(entries, reserves, "set_id", "left")
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
-    """One row per pair of sets and common member.
+    """One row per pair of sets and common member that neither holds back.
 
     A wide member that could not be held back is cut into tiles, each of which is a join key of its
     own, so its sets meet in many tasks.
     """
-    tiles = f"ceil(reach / {_TILE_SIZE})"
-
-    def side(name: str, fixed: str, every: str) -> DataFrame:
-        return entries.selectExpr(
+    roles = ("small", "large")
+    attends = {role: f"(reach >= {role}_reserve.reach) IS NOT TRUE" for role in roles}
+    tile_counts = [
+        F.expr(f"ceil(count_if({attends[role]}) / {_TILE_SIZE}) AS {role}_tiles") for role in roles
+    ]
+    grids = entries.where(f"reach > {_TILE_SIZE}").groupBy("member").agg(*tile_counts)
+    tiled = keep(lookup(entries.where(attends["large"]), grids, "member", "left"))
+
+    def side(role: str, other: str) -> DataFrame:
+        return tiled.where(attends[role]).selectExpr(
             "member",
-            f"set_id AS set_{name}",
-            f"size AS size_{name}",
-            f"reserve AS reserve_{name}",
-            f"pmod(xxhash64(set_id), {tiles}) AS {fixed}",
-            f"explode(sequence(0, {tiles} - 1)) AS {every}",
+            f"set_id AS {role}",
+            f"size AS {role}_size",
+            f"{role}_reserve",
+            f"pmod(xxhash64(set_id), greatest({role}_tiles, 1)) AS {role}_tile",
+            f"explode(sequence(0, greatest({other}_tiles, 1) - 1)) AS {other}_tile",
         )
 
-    rows, columns = side("a", "tile_row", "tile_column"), side("b", "tile_column", "tile_row")
-    return rows.join(columns, ["member", "tile_row", "tile_column"]).where("set_a < set_b")
+    # Spark's size estimates ignore the tiling, so it must not choose a broadcast from them.
+    small, large = side("small", "large"), side("large", "small").hint("merge")
+    return small.join(large, ["member", "small_tile", "large_tile"]).where(
+        "if(small_size = large_size, small < large, small_size < large_size)"
+    )
+
+
+def _shared_reserves(met: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per pair and member of its reserve that the partner has too."""
+    asking = met.where("reserve IS NOT NULL").selectExpr(
+        *_PAIR,
+        "reserve.reach AS from_reach",
+        "reserve.set_id AS holder",
+        "if(reserve.set_id = small, large, small) AS set_id",
+    )
+    wide = entries.where(f"reach > {NARROW_REACH}")
+    held = wide.where("reach >= small_reserve.reach").selectExpr("set_id holder", "member", "reach")
+    sought = lookup(asking, held, "holder").where("reach >= from_reach")
+    found = lookup(sought, wide.select("set_id", "member"), ["set_id", "member"], "left_semi")
+    return found.selectExpr(*_PAIR, "1 AS shared")

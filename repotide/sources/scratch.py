@@ -16,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured and configured.rpartition("://")[2].strip("/") not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="repotide-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="repotide-"))
     return context.getCheckpointDir()
 
 

@@ -60,6 +60,13 @@ def test_a_member_of_every_set_does_not_make_them_all_meet(spark):
     assert overlapping_sets(sets, min_shared=2).count() == 150_000
 
 
+def test_nor_do_as_many_such_members_as_a_pair_needs_to_share(spark):
+    own = "transform(sequence(0, 5), n -> 6 * (id div 2) + n)"
+    members = f"explode(concat(array(-1L, -2L, -3L, -4L), {own})) AS member"
+    sets = spark.range(60_000).selectExpr("id AS set_id", members)
+    assert overlapping_sets(sets, min_jaccard=Fraction(3, 10)).count() == 30_000
+
+
 def test_near_texts_miss_no_pair_of_short_or_long_texts(spark):
     dice, alphabet = random.Random(8), "ab é😀"
     texts = {"", "a"}
