@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.time import instant
 from repotide.operators.communities import shared_member_communities
+from repotide.operators.expand import repeat_rows
 from repotide.operators.joins import lookup
 from repotide.operators.ranking import top_per_key, with_preceding_total
 from repotide.sources.scratch import keep, keep_counted
@@ -39,9 +40,8 @@ def recommendations(stargazers: DataFrame, cutoff: date) -> DataFrame:
     ranked = _ranked_lists(lookup(stars, people, "user_id"))
 
     # Whoever has starred n repositories finds ten new ones among a list's first n + 10.
-    reach = people.selectExpr("user_id", "starred", _LISTS).withColumn(
-        "position", F.expr(f"explode(sequence(0, starred + {PLACES - 1}))")
-    )
+    readers = people.selectExpr("user_id", f"starred + {PLACES} AS depth", _LISTS)
+    reach = repeat_rows(readers, "depth").withColumnRenamed("copy", "position")
     offers = (
         lookup(reach, ranked, [*_LIST, "position"])
         .groupBy("user_id", "repo_id")

@@ -88,6 +88,11 @@ class Calendar:
         days = map(date.fromordinal, range(self.first.toordinal(), self.last_day.toordinal() + 1))
         return tuple(filter(self.grain.begins_on, days))
 
+    @property
+    def length(self) -> int:
+        """The number of periods."""
+        return len(self.periods)
+
     @property
     def last(self) -> date:
         """The last period."""
@@ -102,10 +107,6 @@ class Calendar:
         """The period that holds a time, on the calendar or not."""
         return self.grain.period_of(timestamp)
 
-    def previous(self, period: ColumnOrName) -> Column:
-        """The period just before on the calendar; the first period has none."""
-        return F.when(as_column(period) > self.first, self.grain.previous(period))
-
     def covers(self, timestamp: ColumnOrName) -> Column:
         """Whether a time falls in one of the periods."""
         return on_days(timestamp, self.first, self.last_day)
@@ -128,9 +129,13 @@ class Calendar:
         return F.expr(f"array({dates})")
 
     def frame(self, period: ColumnOrName) -> Column:
-        """A period's position on the calendar, from 1."""
+        """A period's position on the calendar, from 1; 0 if it is not on it."""
         return F.array_position(self.period_array(), as_column(period)).cast("int")
 
+    def period_at(self, frame: ColumnOrName) -> Column:
+        """The period at a position."""
+        return F.element_at(self.period_array(), as_column(frame))
+
 
 @dataclass(frozen=True)
 class Calendars:
@@ -154,6 +159,11 @@ class Calendars:
         """The last day of any of the calendars."""
         return max(calendar.last_day for calendar in self.members)
 
+    @property
+    def length(self) -> int:
+        """The number of periods of the longest calendar."""
+        return max(calendar.length for calendar in self.members)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every grain, with the grain's position as ``grain``."""
         return rows.withColumn("grain", F.explode(F.lit(list(range(len(self.grains))))))
@@ -172,9 +182,6 @@ class Calendars:
     def period_of(self, timestamp: ColumnOrName) -> Column:
         return self.each(lambda calendar: calendar.period_of(timestamp))
 
-    def previous(self, period: ColumnOrName) -> Column:
-        return self.each(lambda calendar: calendar.previous(period))
-
     def covers(self, timestamp: ColumnOrName) -> Column:
         # The overall range does not depend on the grain, so it reaches the scan.
         in_any = on_days(timestamp, min(member.first for member in self.members), self.last_day)
@@ -189,10 +196,16 @@ class Calendars:
     def fold_history(self, period: ColumnOrName) -> Column:
         return F.greatest(period, self.each(lambda calendar: F.lit(calendar.opening)))
 
+    def frame(self, period: ColumnOrName) -> Column:
+        return self.each(lambda calendar: calendar.frame(period))
+
+    def period_at(self, frame: ColumnOrName) -> Column:
+        return self.each(lambda calendar: calendar.period_at(frame))
+
 
 AnyCalendar = Calendar | Calendars
 
-# Whatever can tell the period of a time and the period before another.
+# Whatever can tell the period of a time.
 Periods = Grain | AnyCalendar
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.session import SHUFFLE_PARTITIONS
+from repotide.operators.expand import spread_out
 
 MAX_EDITS = 2
 
@@ -38,9 +38,8 @@ def _by_deletions(texts: DataFrame) -> DataFrame:
     def without(text: str, position: str) -> str:
         return f"if({position} = 0, {text}, overlay({text} PLACING '' FROM {position} FOR 1))"
 
-    # The expansion is a hundredfold or more, so its input is spread over all cores first.
     keys = (
-        texts.repartition(int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "text")
+        spread_out(texts)
         .selectExpr("text", "explode(sequence(0, length(text))) AS later")
         .selectExpr(
             "text",

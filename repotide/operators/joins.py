@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
-_REPEAT_CHUNK = 4_096
 
 
 def lookup(
@@ -29,14 +28,3 @@ def lookup(
     route = F.xxhash64(*keys)
     routed = dimension.withColumn(_ROUTE, route)
     return facts.withColumn(_ROUTE, route).join(routed, [*keys, _ROUTE], how).drop(_ROUTE)
-
-
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row as often as its positive ``times`` column says, and drop that column.
-
-    Rows are expanded in chunks, so a large count never becomes one large array.
-    """
-    chunks = F.expr(f"explode(sequence(0, {times} - 1, {_REPEAT_CHUNK}))")
-    copies = F.expr(f"explode(sequence(1, least({times} - _emitted, {_REPEAT_CHUNK})))")
-    expanded = rows.withColumn("_emitted", chunks).withColumn("_copy", copies)
-    return expanded.drop(times, "_emitted", "_copy")

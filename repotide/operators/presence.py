@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.operators.calendar import Periods
+from repotide.operators.calendar import AnyCalendar, Grain
 
 
 def actor_presence(events: DataFrame, keys: Sequence[str], actor: str) -> DataFrame:
@@ -18,9 +18,7 @@ def first_seen_period(events: DataFrame, keys: Sequence[str], actor: str) -> Dat
     return events.groupBy(*keys, actor).agg(F.min("period").alias("period"))
 
 
-def with_standing(
-    presence: DataFrame, keys: Sequence[str], actor: str, periods: Periods
-) -> DataFrame:
+def with_standing(presence: DataFrame, keys: Sequence[str], actor: str, grain: Grain) -> DataFrame:
     """Add ``first_period``, ``is_new`` and ``is_recurrent`` to one row per key, actor and period.
 
     An actor is recurrent if they were also active in the period just before. The null actor is
@@ -29,7 +27,7 @@ def with_standing(
     """
     history = Window.partitionBy(*keys, actor).orderBy("period")
     last_seen = F.lag("period").over(history)
-    seen_just_before = (last_seen == periods.previous("period")).eqNullSafe(True)
+    seen_just_before = (last_seen == grain.previous("period")).eqNullSafe(True)
     return presence.withColumns(
         {
             "first_period": F.first("period").over(history),
@@ -39,9 +37,48 @@ def with_standing(
     )
 
 
+def calendar_standing(
+    events: DataFrame, keys: Sequence[str], actor: str, calendar: AnyCalendar
+) -> DataFrame:
+    """``is_new`` and ``is_recurrent`` of each actor's active calendar periods, from raw events.
+
+    Each actor's periods are packed into a bitmap, so one row per actor is shuffled, once, and
+    nothing is sorted. Bit 0 stands for all events before the calendar: they keep an actor from
+    being new, but make nobody recurrent.
+    """
+    words = [
+        f"bit_or(if(frame div 64 = {word}, shiftleft(1L, frame % 64), 0))"
+        for word in range(calendar.length // 64 + 1)
+    ]
+
+    def is_active(frame: str) -> str:
+        return f"bit_get(active[int(({frame}) div 64)], ({frame}) % 64) = 1"
+
+    is_recurrent = f"{actor} IS NOT NULL AND frame > 1 AND {is_active('frame - 1')}"
+    return (
+        events.where(calendar.has_reached("period"))
+        .withColumn("frame", calendar.frame("period"))
+        .groupBy(*keys, actor)
+        .agg(
+            F.expr(f"array({', '.join(words)}) AS active"),
+            F.min("frame").alias("first_frame"),
+            F.max("frame").alias("last_frame"),
+        )
+        .selectExpr("*", "explode(sequence(first_frame, last_frame)) AS frame")
+        .where(f"frame > 0 AND {is_active('frame')}")
+        .select(
+            *keys,
+            actor,
+            calendar.period_at("frame").alias("period"),
+            F.expr("frame = first_frame AS is_new"),
+            F.expr(is_recurrent).alias("is_recurrent"),
+        )
+    )
+
+
 def recurrent_actors(
-    presence: DataFrame, keys: Sequence[str], actor: str, periods: Periods
+    presence: DataFrame, keys: Sequence[str], actor: str, grain: Grain
 ) -> DataFrame:
     """The presence rows whose actor was also active in the period just before."""
-    standing = with_standing(presence, keys, actor, periods)
+    standing = with_standing(presence, keys, actor, grain)
     return standing.where("is_recurrent").select(presence.columns)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from repotide.functions.text import email_domain, like_any
 from repotide.operators.calendar import MONTHLY
+from repotide.operators.expand import repeat_rows
 from repotide.operators.graph import nearest_sources
-from repotide.operators.joins import lookup, repeat_rows
+from repotide.operators.joins import lookup
 from repotide.plans.committers.activity import commits_by_author
 from repotide.plans.identities.people import link_edges, with_links
 from repotide.plans.selections import commits_between

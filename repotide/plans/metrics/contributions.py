@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repotide.functions.time import elapsed_seconds
 from repotide.operators.calendar import AnyCalendar
 from repotide.operators.intervals import interval_flow, with_lifecycle
-from repotide.operators.presence import actor_presence, with_standing
+from repotide.operators.presence import actor_presence, calendar_standing
 from repotide.plans.selections import (
     calendar_commits,
     human_stars,
@@ -24,6 +24,13 @@ from repotide.plans.selections import (
 )
 from repotide.sources.store import Tables
 
+# What one author's active period adds to the three committer counts.
+COMMITTER_COUNTS = (
+    "int(raw_author IS NOT NULL) AS committers",
+    "int(is_new) AS committers_new",
+    "int(is_recurrent) AS committers_recurrent",
+)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -49,23 +56,8 @@ def commit_counts(tables: Tables, scope: Scope) -> DataFrame:
 def committer_counts(tables: Tables, scope: Scope) -> DataFrame:
     """Active, new and recurrent authors."""
     commits = calendar_commits(tables["commits"], scope.calendar, scope.since)
-    folded = commits.withColumn("period", scope.calendar.fold_history("period"))
-    return committer_flags(actor_presence(folded, scope.keys, "raw_author"), scope)
-
-
-def committer_flags(presence: DataFrame, scope: Scope, *carried: str) -> DataFrame:
-    """What each author and period adds to the three committer counts.
-
-    Nobody is recurrent in the calendar's first period, even if older history is known.
-    """
-    return with_standing(presence, scope.keys, "raw_author", scope.calendar).selectExpr(
-        *scope.keys,
-        "period",
-        *carried,
-        "int(raw_author IS NOT NULL) AS committers",
-        "int(is_new) AS committers_new",
-        "int(is_recurrent) AS committers_recurrent",
-    )
+    standing = calendar_standing(commits, scope.keys, "raw_author", scope.calendar)
+    return standing.selectExpr(*scope.keys, "period", *COMMITTER_COUNTS)
 
 
 def issue_flow(tables: Tables, scope: Scope) -> DataFrame:

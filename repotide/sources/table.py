@@ -68,11 +68,12 @@ class Table:
         if not changes:
             return stored
         edits = self._scan(changes, self._change_schema)
+        same_key = [stored[name].eqNullSafe(edits[name]) for name in self.key]
+        untouched = stored.join(edits, same_key, "left_anti")
         if len(changes) > 1:
+            # Paths begin with the number of their write, so the greatest path is the latest edit.
             edits = edits.withColumn("_file", F.col("_metadata.file_path"))
             edits = first_per_key(edits, self.key, [F.desc("_file")]).drop("_file")
-        same_key = [stored[name].eqNullSafe(edits[name]) for name in self.key]
-        untouched = stored.join(edits, same_key, "left_anti")
         return untouched.unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
 
     def versions(self) -> DataFrame:

@@ -9,10 +9,11 @@ from repotide.defaults import AS_OF, START, WEEKS
 from repotide.functions.time import SECONDS_PER_HOUR, elapsed_seconds, time_slot
 from repotide.operators.calendar import DAILY, Calendar
 from repotide.operators.intervals import completed_items
+from repotide.operators.presence import with_standing
 from repotide.operators.ranking import first_per_key
 from repotide.operators.runs import merge_sessions
 from repotide.operators.series import assemble_metrics, stack
-from repotide.plans.metrics.contributions import Scope, committer_flags
+from repotide.plans.metrics.contributions import COMMITTER_COUNTS
 from repotide.plans.selections import authored_commits, calendar_commits
 from repotide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, extended, record
 from repotide.sources.store import Store
@@ -50,8 +51,9 @@ def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar = WEE
     metrics = store.table("live/committer_metrics", schema, ["repo_id", "period"])
 
     def weekly(presence: DataFrame) -> DataFrame:
-        scope = Scope(calendar)
-        return assemble_metrics([committer_flags(presence, scope, "commits")], scope.keys)
+        standing = with_standing(presence, ["repo_id"], "raw_author", calendar.grain)
+        counted = standing.selectExpr("repo_id", "period", "commits", *COMMITTER_COUNTS)
+        return assemble_metrics([counted], ["repo_id"])
 
     return follow_aggregate(updates, author_weeks, View(metrics, ["repo_id"], weekly))
 

@@ -10,13 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repotide.operators.calendar import GRAINS, WEEKLY, Calendar, day_spine, weeks
+from repotide.operators.calendar import DAILY, GRAINS, WEEKLY, Calendar, day_spine, weeks
 from repotide.operators.changes import changed_rows
+from repotide.operators.expand import repeat_rows
 from repotide.operators.intervals import interval_stock, with_lifecycle
-from repotide.operators.joins import lookup, repeat_rows
+from repotide.operators.joins import lookup
+from repotide.operators.presence import actor_presence, calendar_standing, with_standing
 from repotide.operators.ranking import exact_percentiles
 from repotide.operators.runs import merge_sessions, state_spells
-from tests.helpers import at, in_order, rows_of
+from tests.helpers import assert_same, at, in_order, rows_of
 
 NEW_YEAR = at("2025-01-01")
 DAYS = st.dates(date(2016, 1, 1), date(2030, 12, 31))
@@ -66,6 +68,21 @@ def test_interval_stock_equals_direct_counting(spark, items):
     ]
 
 
+def test_bitmaps_and_windows_give_the_same_standing(spark):
+    calendar = Calendar(DAILY, date(2024, 1, 1), date(2024, 7, 10))
+    events = spark.range(3_000).selectExpr(
+        "nullif(id % 9, 0) AS actor",
+        "date_add(DATE '2024-01-01', int(pmod(xxhash64(id), 200) - id % 9 + 4)) AS period",
+    )
+    by_window = (
+        with_standing(actor_presence(events, [], "actor"), [], "actor", DAILY)
+        .where(calendar.holds("period"))
+        .withColumn("is_recurrent", F.col("is_recurrent") & (F.col("period") > calendar.first))
+    )
+    assert calendar.length == 3 * 64
+    assert_same(calendar_standing(events, [], "actor", calendar), by_window.drop("first_period"))
+
+
 def test_exact_percentiles_equal_numpy_across_blocks_and_ties(spark):
     dice = random.Random(3)
     groups = {
@@ -128,7 +145,8 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 def test_rows_repeat_exactly_around_the_chunk_size(spark):
     counts = [1, 4_095, 4_096, 4_097, 10_000]
     frame = spark.createDataFrame([(n, n) for n in counts], "k long, times long")
-    assert rows_of(repeat_rows(frame, "times").groupBy("k").count()) == [(n, n) for n in counts]
+    expected = [(n, copy) for n in counts for copy in range(n)]
+    assert rows_of(repeat_rows(frame, "times"), "k", "copy") == expected
 
 
 def test_changed_rows_tell_null_values_from_missing_rows(spark):
