@@ -1,4 +1,4 @@
-"""Every query that runs over a store folder, by name."""
+"""Every query that runs over a store folder, and every stream, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -16,6 +16,10 @@ from repotide.plans.stages import queries as stages
 from repotide.plans.stars import queries as stars
 from repotide.plans.work import queries as work
 from repotide.streaming import queries as streaming
+from repotide.streaming.commits import commit_sessions, committer_metrics, merge_commit_match
+from repotide.streaming.crawls import issue_backlog, merge_times
+from repotide.streaming.responses import download_snapshots, fetch_failures
+from repotide.streaming.stars import star_totals
 
 _SUBJECTS = (
     metrics,
@@ -37,3 +41,15 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# Each stream with the feeds that it reads.
+STREAMS = {
+    "commit_sessions": (commit_sessions, ["commits"]),
+    "committer_metrics": (committer_metrics, ["commits"]),
+    "download_snapshots": (download_snapshots, ["api_responses"]),
+    "fetch_failures": (fetch_failures, ["api_responses"]),
+    "issue_backlog": (issue_backlog, ["activity_exports"]),
+    "merge_commit_match": (merge_commit_match, ["pull_requests", "commits"]),
+    "merge_times": (merge_times, ["activity_exports"]),
+    "star_totals": (star_totals, ["stars"]),
+}

@@ -10,28 +10,15 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from repotide import defaults
-from repotide.catalog import QUERIES
+from repotide.catalog import QUERIES, STREAMS
 from repotide.functions.time import as_utc
 from repotide.jobs import download_log, incremental, ingest, publish, refresh
 from repotide.operators.calendar import GRAINS, weeks
 from repotide.session import build_session
 from repotide.sources.store import MissingTableError, Store
 from repotide.sources.table import superseded_folders
-from repotide.streaming import commits, crawls, responses, stars
 from repotide.streaming.feeds import read_feed
 
-# Each stream with the feeds that it reads.
-STREAMS = {
-    "commit_sessions": (commits.commit_sessions, ["commits"]),
-    "committer_metrics": (commits.committer_metrics, ["commits"]),
-    "download_snapshots": (responses.download_snapshots, ["api_responses"]),
-    "fetch_failures": (responses.fetch_failures, ["api_responses"]),
-    "issue_backlog": (crawls.issue_backlog, ["activity_exports"]),
-    "merge_commit_match": (commits.merge_commit_match, ["pull_requests", "commits"]),
-    "merge_times": (crawls.merge_times, ["activity_exports"]),
-    "star_totals": (stars.star_totals, ["stars"]),
-}
-
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the activity tables"},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repotide.functions.time import SECONDS_PER_DAY, instant, time_slot, whole_seconds
 from repotide.operators.calendar import MONTHLY, WEEKLY
 from repotide.operators.ranking import first_per_key, with_preceding_total
+from repotide.scratch import keep
 from repotide.session import run_together
 from repotide.sources.responses import (
     OK,
@@ -15,7 +16,6 @@ from repotide.sources.responses import (
     unwrap_api_responses,
     with_release_counts,
 )
-from repotide.sources.scratch import keep
 from repotide.sources.store import Store
 
 # The response_id of readings that came with the dump; the log holds no nulls.
@@ -96,7 +96,11 @@ def surviving_readings(readings: DataFrame, before: date) -> DataFrame:
 
 
 def compact_log(store: Store, before: date) -> None:
-    """Replace the log by its surviving readings; until that is complete the old log stands."""
+    """Replace the log by its surviving readings; until that is complete the old log stands.
+
+    Responses from before the cutoff must have left the landing folder by then, since the log no
+    longer shows that all of them were appended.
+    """
     start_log(store)
     log = store.loaded("assets")
     log.replace(surviving_readings(log.read(), before))

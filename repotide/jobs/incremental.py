@@ -16,7 +16,7 @@ from repotide.jobs.load import INSERTED, load_records, touched_rows
 from repotide.operators.calendar import Calendar
 from repotide.operators.changes import changed_rows
 from repotide.operators.joins import lookup
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.plans.metrics.contributions import Scope
 from repotide.plans.metrics.table import (
     INPUT_TABLES,
@@ -26,9 +26,9 @@ from repotide.plans.metrics.table import (
     reported_metrics,
 )
 from repotide.plans.selections import HUMAN
+from repotide.scratch import keep, keep_as_table
 from repotide.session import run_together
 from repotide.sources.schemas import DATE, DOUBLE, KINDS, LONG, TEXT, record
-from repotide.sources.scratch import keep, keep_as_table
 from repotide.sources.store import Store
 from repotide.sources.table import Table
 
@@ -57,7 +57,8 @@ def refresh_weekly_metrics(
     """Load a batch of landed rows and merge its effects into :func:`stored_metrics`.
 
     The first call computes the whole table. From then on the calendar must keep its start, its
-    end may only move forward, and all loads into the store must go through this function.
+    end may only move forward, and all loads into the store must go through this function. A call
+    that was stopped has to be repeated with the same batch and ``tag`` before the next one.
     """
     *records, accounts, usable = run_together(
         store.spark,
@@ -81,7 +82,7 @@ def refresh_weekly_metrics(
         lookup(tables["stars"], _reclassified(store, accounts), "user_id", "left_semi"),
         _stars_in_added_weeks(tables["stars"], old, calendar),
     ]
-    affected = keep_as_table(stack(rows.select("repo_id") for rows in causes).distinct())
+    affected = keep_as_table(union(rows.select("repo_id") for rows in causes).distinct())
 
     def narrowed(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, "repo_id", "left_semi") if "repo_id" in rows.columns else rows

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import KINDS, LONG, TIME, RecordKind, extended
@@ -40,7 +40,7 @@ def ingest_activity_json(store: Store, landing: str) -> None:
 
     rejected = run_together(store.spark, *[partial(ingest, kind) for kind in KINDS.values()])
     unknown = exports.unknown_lines(section(exports.UNKNOWN_KIND))
-    ingest_quarantine(store).replace(stack([*rejected, unknown]))
+    ingest_quarantine(store).replace(union([*rejected, unknown]))
 
 
 def line_ledger(store: Store) -> DataFrame:
@@ -58,7 +58,7 @@ def line_ledger(store: Store) -> DataFrame:
     ]
     rejected = ingest_quarantine(store).read().select("repo_id", "kind", "outcome")
     return (
-        stack([*accepted, rejected])
+        union([*accepted, rejected])
         .groupBy("repo_id", "kind", "outcome")
         .agg(F.count("*").alias("line_count"), F.count_distinct("key").alias("key_count"))
     )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.ranking import first_per_key
+from repotide.scratch import keep
 from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import RecordKind
-from repotide.sources.scratch import keep
 from repotide.sources.store import Store
 
 # A row's origin: untouched since the dump, replaced by a crawl, or unknown to the dump.

@@ -16,10 +16,10 @@ from repotide.jobs import download_log, incremental, ingest, load, publish, refr
 from repotide.operators.calendar import weeks
 from repotide.operators.joins import lookup
 from repotide.plans.metrics import report
+from repotide.scratch import scratch_folder
 from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import KINDS, SCHEMAS
-from repotide.sources.scratch import scratch_folder
 from repotide.sources.store import Store, trial_store
 
 

@@ -15,8 +15,8 @@ from repotide.functions.time import clock_angle
 from repotide.models.linear import fit_logistic
 from repotide.operators.joins import lookup
 from repotide.operators.ranking import first_per_key
-from repotide.operators.series import stack
-from repotide.sources.scratch import keep, keep_as_table
+from repotide.operators.series import union
+from repotide.scratch import keep, keep_as_table
 from repotide.sources.store import Tables
 
 _CLUES = ("address", "name", "mailbox")
@@ -76,7 +76,7 @@ def _candidates(clues: DataFrame, users: DataFrame) -> DataFrame:
     )
     sole_source = "if(min(raw_author) = max(raw_author), min(raw_author), '')"
     holders = (
-        stack([clues.where("account IS NOT NULL"), logins])
+        union([clues.where("account IS NOT NULL"), logins])
         .groupBy("clue", "account")
         .agg(F.expr(f"struct(account AS user_id, {sole_source} AS source) AS holder"))
         .groupBy("clue")

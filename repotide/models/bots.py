@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from repotide.functions.time import SECONDS_PER_HOUR, clock_angle, elapsed_seconds, utc_day
 from repotide.models.linear import fit_logistic
 from repotide.plans.selections import BOT, HUMAN
+from repotide.scratch import keep
 from repotide.session import run_together
-from repotide.sources.scratch import keep
 
 FOLDS = 4
 
@@ -73,8 +73,8 @@ def _habits(commits: DataFrame) -> DataFrame:
         F.expr("count(*) AS commits"),
         F.expr(f"int(pmod(min(xxhash64(sha)), {FOLDS})) AS fold"),
         F.expr("ln(count(*)) AS log_commits"),
-        F.expr("ln(count(DISTINCT repo_id)) AS log_repositories"),
-        F.expr("ln(count(DISTINCT opening_word)) AS log_opening_words"),
+        F.expr("ln(approx_count_distinct(repo_id, 0.15)) AS log_repositories"),
+        F.expr("ln(approx_count_distinct(opening_word, 0.15)) AS log_opening_words"),
         *[F.avg(name).alias(name) for name in signs],
         *punctuality,
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from repotide.functions.time import utc_day
 from repotide.models.linear import fit_logistic
-from repotide.plans.committers.activity import commits_by_author
-from repotide.sources.scratch import keep
+from repotide.plans.selections import commits_by_author
+from repotide.scratch import keep
 
 TRAINING_QUARTERS = 4
 

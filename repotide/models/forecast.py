@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from repotide.operators.calendar import day_spine
 from repotide.plans.downloads import COUNTER
 from repotide.plans.downloads.counters import daily_values
-from repotide.sources.scratch import keep
+from repotide.scratch import keep
 
 HORIZON_DAYS = 28
 BACKTESTS = 3

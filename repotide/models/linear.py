@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.sources.scratch import keep, watched
+from repotide.scratch import keep, watched
 
 _RIDGE_PENALTY = 0.01
 

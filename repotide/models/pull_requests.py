@@ -13,7 +13,7 @@ from repotide.functions.time import elapsed_hours, instant, utc_day
 from repotide.models.linear import fit_least_squares, fit_logistic
 from repotide.operators.joins import lookup
 from repotide.plans.selections import each_item_once
-from repotide.sources.scratch import keep, watched
+from repotide.scratch import keep, watched
 
 _ASSOCIATIONS = ("OWNER", "MEMBER", "CONTRIBUTOR", "NONE")
 

@@ -16,7 +16,7 @@ from repotide.operators.communities import shared_member_communities
 from repotide.operators.expand import repeat_rows
 from repotide.operators.joins import lookup
 from repotide.operators.ranking import top_per_key, with_preceding_total
-from repotide.sources.scratch import keep, keep_counted
+from repotide.scratch import keep, keep_counted
 
 PLACES = 10
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.operators.series import fill_metric_defaults, sum_parts
 from repotide.plans.selections import true_issues
-from repotide.sources.scratch import keep, watched
+from repotide.scratch import keep, watched
 from repotide.sources.store import Tables
 
 SEGMENTS = 6

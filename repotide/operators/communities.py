@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from repotide.operators.joins import lookup
 from repotide.operators.ranking import top_per_key
 from repotide.operators.series import sum_parts
-from repotide.sources.scratch import keep, keep_as_table, watched
+from repotide.scratch import keep, keep_as_table, watched
 
 
 def shared_member_communities(memberships: DataFrame, passes: int = 6) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
-from repotide.operators.series import stack
-from repotide.sources.scratch import keep, keep_as_table, keep_counted, watched
+from repotide.operators.series import union
+from repotide.scratch import keep, keep_as_table, keep_counted, watched
 
 _MAX_UNION_WIDTH = 16
 
@@ -59,18 +59,18 @@ def nearest_sources(edges: DataFrame, starts: DataFrame) -> DataFrame:
     frontiers = []
     offers = starts.selectExpr("node", "0 AS hops", "source")
     for hops in count():
-        best = stack([offers, *frontiers[-2:]]).groupBy("node")
+        best = union([offers, *frontiers[-2:]]).groupBy("node")
         best = best.agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
         frontier, found = keep_counted(best.where(F.col("hops") == hops))
         frontiers.append(frontier)
         if not found:
             break
         if len(frontiers) > _MAX_UNION_WIDTH:
-            frontiers[:-2] = [keep(stack(frontiers[:-2]))]
+            frontiers[:-2] = [keep(union(frontiers[:-2]))]
         offers = lookup(around, frontier, "node").selectExpr(
             "neighbour AS node", "hops + 1 AS hops", "source"
         )
-    return stack(frontiers)
+    return union(frontiers)
 
 
 def forest_roots(nodes: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        onward = stack([state, *finished]).toDF("ancestor", "next", "further", "settled")
+        onward = union([state, *finished]).toDF("ancestor", "next", "further", "settled")
         jumped = lookup(state.where("NOT settled").drop("settled"), onward, "ancestor").selectExpr(
             "node", "next AS ancestor", "depth + further AS depth", "settled"
         )
@@ -100,7 +100,7 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
         state = keep_as_table(jumped)
         if progress.get["settled"] in (0, progress.get["rows"]):
             break
-    return stack([state, *finished]).selectExpr(
+    return union([state, *finished]).selectExpr(
         "node", "if(settled, ancestor, NULL) AS root", "int(if(settled, depth, NULL)) AS depth"
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
 from repotide.operators.series import sum_parts
-from repotide.sources.scratch import keep
+from repotide.scratch import keep
 
 # A member of at most this many sets adds so few candidates that it is never held back.
 NARROW_REACH = 32

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
-from repotide.operators.series import stack, sum_parts
-from repotide.sources.scratch import keep, keep_as_table, keep_counted, watched
+from repotide.operators.series import sum_parts, union
+from repotide.scratch import keep, keep_as_table, keep_counted, watched
 
 _STEPS_PER_CHECKPOINT = 4
 _PASSES_MIXED = 3
@@ -55,7 +55,7 @@ def pagerank(
         channel(looping, _SELF, "node", "-loops"),
         channel(weights, _EVERYWHERE, "0", f"{even_share!r}D"),
     ]
-    outward, inward = keep_as_table(stack(outward)), keep_as_table(stack(inward))
+    outward, inward = keep_as_table(union(outward)), keep_as_table(union(inward))
     passed_on = F.expr("sum(score * share) AS score")
 
     def advance(scores: DataFrame) -> DataFrame:

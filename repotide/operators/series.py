@@ -13,7 +13,7 @@ from repotide.operators.calendar import Calendar, period_ordinal
 from repotide.operators.ranking import first_per_key
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
+def union(parts: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
@@ -23,7 +23,7 @@ def sum_parts(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
 
     This gives what a chain of full outer joins would, in one pre-aggregated shuffle.
     """
-    rows = stack(parts)
+    rows = union(parts)
     sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
 

@@ -19,6 +19,7 @@ from repotide.plans.selections import (
     HUMAN,
     authored_commits,
     calendar_commits,
+    commits_by_author,
     each_commit_once,
 )
 
@@ -26,15 +27,6 @@ _REPO = ["repo_id"]
 _AUTHOR = ["repo_id", "raw_author"]
 
 
-def commits_by_author(commits: DataFrame, period: str = "period") -> DataFrame:
-    """Distinct ``commits`` per repository, author and value of the ``period`` column."""
-    return (
-        each_commit_once(commits, "raw_author", period)
-        .groupBy(*_AUTHOR, period)
-        .agg(F.count("*").alias("commits"))
-    )
-
-
 def week_status(commits: DataFrame, calendar: Calendar) -> DataFrame:
     """Each author's active weeks: ``new``, ``recurrent``, or ``returning`` after a break."""
     active = commits_by_author(calendar_commits(commits, calendar).where("raw_author IS NOT NULL"))

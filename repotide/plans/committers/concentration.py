@@ -9,8 +9,7 @@ from repotide.functions.time import month_label
 from repotide.operators.calendar import DAILY, MONTHLY
 from repotide.operators.joins import lookup
 from repotide.operators.ranking import top_per_key
-from repotide.plans.committers.activity import commits_by_author
-from repotide.plans.selections import authored_commits
+from repotide.plans.selections import authored_commits, commits_by_author
 
 
 def top_committers(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repotide.defaults import AS_OF, HISTORY_SINCE, START, WEEKS
 from repotide.operators.calendar import Calendar
 from repotide.plans.committers import activity, concentration, retention, sketches
-from repotide.sources.scratch import scratch_folder
+from repotide.scratch import scratch_folder
 from repotide.sources.store import Store
 from repotide.sources.table import Table
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from repotide.operators.calendar import DAILY
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.plans.selections import authored_commits
 from repotide.sources.schemas import DATE, LONG, record
 
@@ -43,7 +43,7 @@ def committer_rollup(summaries: DataFrame) -> DataFrame:
     """
     pooled = summaries.groupBy("day").agg(F.hll_union_agg("authors").alias("authors"))
     return (
-        stack([summaries, pooled])
+        union([summaries, pooled])
         .selectExpr("repo_id", "authors", _PERIODS)
         .groupBy("repo_id", "grain", "period")
         .agg(

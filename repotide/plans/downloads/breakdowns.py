@@ -11,7 +11,7 @@ from repotide.operators.calendar import MONTHLY, WEEKLY
 from repotide.operators.joins import lookup
 from repotide.plans.downloads import COUNTER
 from repotide.plans.selections import payload_assets
-from repotide.sources.scratch import keep
+from repotide.scratch import keep
 
 # Operating systems and processors as release file names spell them.
 SYSTEMS = ("linux", "darwin", "windows", "freebsd")

@@ -11,10 +11,9 @@ from repotide.operators.calendar import MONTHLY
 from repotide.operators.expand import repeat_rows
 from repotide.operators.graph import nearest_sources
 from repotide.operators.joins import lookup
-from repotide.plans.committers.activity import commits_by_author
 from repotide.plans.identities.people import link_edges, with_links
-from repotide.plans.selections import commits_between
-from repotide.sources.scratch import keep
+from repotide.plans.selections import commits_between, commits_by_author
+from repotide.scratch import keep
 
 # A domain is frequent if at least one in this many commit rows comes from it.
 FREQUENT_ONE_IN = 200

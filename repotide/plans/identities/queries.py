@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.defaults import AS_OF, COMPANY_EMAILS, START
 from repotide.plans.identities import company, people
-from repotide.sources.scratch import keep
+from repotide.scratch import keep
 from repotide.sources.store import Store
 
 

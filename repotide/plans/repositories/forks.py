@@ -7,7 +7,7 @@ from repotide.operators.graph import forest_roots
 from repotide.operators.joins import lookup
 from repotide.operators.series import fill_metric_defaults, sum_parts
 from repotide.plans.selections import each_commit_once
-from repotide.sources.scratch import keep, keep_as_table
+from repotide.scratch import keep, keep_as_table
 
 
 def upstream_comparison(repos: DataFrame, commits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from repotide.operators.communities import shared_member_communities
 from repotide.operators.joins import lookup
 from repotide.operators.overlap import overlapping_sets
 from repotide.operators.pagerank import pagerank
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.plans.selections import by_humans, people_by_repository
 from repotide.sources.store import Tables
 
@@ -45,7 +45,7 @@ def influence(tables: Tables) -> DataFrame:
     nodes = tables["repos"].selectExpr("id AS node")
     roles = {"commits": ("1 AS leaves", "0 AS arrives"), "stars": ("0 AS leaves", "1 AS arrives")}
     ties = (
-        stack(tables[name].selectExpr("repo_id AS node", "user_id", *roles[name]) for name in roles)
+        union(tables[name].selectExpr("repo_id AS node", "user_id", *roles[name]) for name in roles)
         .groupBy("node", "user_id")
         .agg(F.max("leaves").alias("leaves"), F.max("arrives").alias("arrives"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repotide.functions.time import up_to
 from repotide.operators.calendar import MONTHLY, months
 from repotide.operators.joins import lookup
-from repotide.operators.series import fill_periods, stack, to_date
+from repotide.operators.series import fill_periods, to_date, union
 from repotide.plans.committers.sketches import SKETCH_PRECISION
 from repotide.plans.selections import (
     by_humans,
@@ -37,7 +37,7 @@ def activity_rollup(tables: Tables, start: date, as_of: date) -> DataFrame:
 
     commits = calendar_commits(tables["commits"], calendar)
     stars = human_stars(tables["stars"], tables["users"])
-    things = stack(
+    things = union(
         [
             counted(commits, "author_date", commits="sha", committers="raw_author"),
             counted(true_issues(tables["issues"]), "created_at", issues_new="id"),
@@ -72,7 +72,7 @@ def audience_growth(tables: Tables, start: date, as_of: date) -> DataFrame:
         "pull_requests": "created_at",
         "commits": "author_date",
     }
-    acts = stack(
+    acts = union(
         tables[name].selectExpr("repo_id", "user_id", f"{time} AS acted_at")
         for name, time in times.items()
     ).where(F.isnotnull("user_id") & up_to("acted_at", calendar.last_day))

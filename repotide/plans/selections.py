@@ -50,6 +50,15 @@ def each_commit_once(commits: DataFrame, *columns: str) -> DataFrame:
     return commits.select("repo_id", "sha", *columns).distinct()
 
 
+def commits_by_author(commits: DataFrame, period: str = "period") -> DataFrame:
+    """Distinct ``commits`` per repository, author and value of the ``period`` column."""
+    return (
+        each_commit_once(commits, "raw_author", period)
+        .groupBy("repo_id", "raw_author", period)
+        .agg(F.count("*").alias("commits"))
+    )
+
+
 def each_item_once(items: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each issue or pull request, without the copies that crawls leave."""
     return items.select("id", "repo_id", *columns).distinct()

@@ -34,7 +34,7 @@ def scan_activity_tables(spark: SparkSession, folder: str) -> DataFrame:
             "row_count",
         )
 
-    return series.stack(map(inventory, (*table.INPUT_TABLES, "raw_authors")))
+    return series.union(map(inventory, (*table.INPUT_TABLES, "raw_authors")))
 
 
 def unwrap_api_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def completed_items(spark: SparkSession, folder: str) -> DataFrame:
         "issue": (selections.true_issues(store["issues"]), "closed_at"),
         "pr": (store["pull_requests"], "merged_at"),
     }
-    return series.stack(
+    return series.union(
         intervals.completed_items(items, end).selectExpr(
             f"'{kind}' AS kind", "id", "repo_id", f"{end} AS completed_at"
         )
@@ -154,7 +154,7 @@ def actor_presence(spark: SparkSession, folder: str, calendar: Calendar = WEEKS)
     active = lookup(_author_presence(spark, folder, calendar), known, "repo_id", "left_semi")
     seen = active.selectExpr(*_REPO, "period", "1 AS seen")
     parts = [seen, calendars.period_spine(known, calendar)]
-    rows = series.stack([active, series.assemble_metrics(parts, _REPO).where("seen IS NULL")])
+    rows = series.union([active, series.assemble_metrics(parts, _REPO).where("seen IS NULL")])
     return rows.select("repo_id", "period", calendar.frame("period").alias("frame"), "raw_author")
 
 

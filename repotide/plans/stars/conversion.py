@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.time import elapsed_days
 from repotide.operators.calendar import MONTHLY
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.plans.selections import by_humans, true_issues
 from repotide.sources.store import Tables
 
@@ -26,7 +26,7 @@ def stargazer_conversion(tables: Tables) -> DataFrame:
         "opened_pr": (tables["pull_requests"], "created_at"),
         "committed": (tables["commits"], "author_date"),
     }
-    events = stack(
+    events = union(
         rows.where(f"user_id IS NOT NULL AND {time} IS NOT NULL").selectExpr(
             "repo_id", "user_id", f"{time} AS {name}"
         )

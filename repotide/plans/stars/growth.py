@@ -8,7 +8,7 @@ from repotide.operators.calendar import Calendar
 from repotide.operators.ranking import top_per_key
 from repotide.operators.series import assemble_metrics, fill_periods, running_total
 from repotide.plans.metrics.contributions import Scope, star_counts
-from repotide.sources.scratch import keep
+from repotide.scratch import keep
 from repotide.sources.store import Tables
 
 # A burst has at least this many stars, and this many times the daily mean of the days before.

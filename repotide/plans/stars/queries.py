@@ -6,7 +6,7 @@ from repotide.defaults import WEEKS
 from repotide.operators.calendar import Calendar
 from repotide.plans.selections import stargazers
 from repotide.plans.stars import conversion, growth, rings
-from repotide.sources.scratch import keep
+from repotide.scratch import keep
 from repotide.sources.store import Store
 
 

@@ -16,7 +16,7 @@ from repotide.functions.time import SECONDS_PER_HOUR, rfc3339, time_slot
 from repotide.operators.graph import connected_components
 from repotide.operators.joins import lookup
 from repotide.operators.overlap import overlapping_sets
-from repotide.sources.scratch import keep, keep_as_table, watched
+from repotide.scratch import keep, keep_as_table, watched
 
 _SPREE = ["user_id", "window"]
 _CROWD = ["repo_id", "window"]

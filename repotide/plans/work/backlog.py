@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repotide.functions.time import ONE_DAY, elapsed_days, midnight, up_to
 from repotide.operators.calendar import DAILY, MONTHLY, months
 from repotide.operators.intervals import interval_flow, with_lifecycle
-from repotide.operators.series import assemble_metrics, running_total, stack
+from repotide.operators.series import assemble_metrics, running_total, union
 from repotide.plans.selections import true_issues
 
 # Age bands of open items, in whole days with both bounds included.
@@ -23,7 +23,7 @@ _AGE_BANDS = {
 def work_items(issues: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """Issues proper and all pull requests in one table, told apart by ``kind``."""
     kinds = {"issue": true_issues(issues), "pr": pull_requests}
-    return stack(
+    return union(
         items.selectExpr("repo_id", f"'{kind}' AS kind", "id", "created_at", "closed_at")
         for kind, items in kinds.items()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repotide.functions.time import ONE_DAY, elapsed_days, elapsed_hours, instant
 from repotide.operators.ranking import first_per_key
 from repotide.operators.runs import state_spells
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.plans.selections import each_item_once, true_issues
 
 # A closing keyword, spaces and an issue number, as in "Fixes #12".
@@ -62,7 +62,7 @@ def state_history(stored: DataFrame, crawled: DataFrame) -> DataFrame:
 
     The stored table keeps one close time per issue, so only this shows reopenings.
     """
-    sightings = true_issues(stack([stored, crawled])).where("updated_at IS NOT NULL")
+    sightings = true_issues(union([stored, crawled])).where("updated_at IS NOT NULL")
     states = sightings.selectExpr(
         "id",
         "repo_id",

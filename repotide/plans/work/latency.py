@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repotide.functions.time import elapsed_hours, month_label
 from repotide.operators.calendar import MONTHLY
 from repotide.operators.intervals import completed_items
-from repotide.operators.series import stack
+from repotide.operators.series import union
 from repotide.plans.selections import true_issues
 
 # A reported value's rank is off by at most one part in this many.
@@ -23,7 +23,7 @@ def latency_quantiles(
     Each task summarises its rows in bounded memory, and only the summaries are shuffled.
     """
     ends = (("pr", pull_requests, "merged_at"), ("issue", true_issues(issues), "closed_at"))
-    waits = stack(
+    waits = union(
         completed_items(items.where("created_at IS NOT NULL"), end).select(
             F.lit(kind).alias("kind"),
             "id",

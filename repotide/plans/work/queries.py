@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.defaults import AS_OF, START
 from repotide.plans.work import backlog, issues, latency, pull_requests
+from repotide.scratch import scratch_folder
 from repotide.sources.exports import accepted_records, decode_lines
 from repotide.sources.schemas import KINDS
-from repotide.sources.scratch import scratch_folder
 from repotide.sources.store import Store
 from repotide.sources.table import Table
 

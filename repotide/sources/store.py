@@ -5,9 +5,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from repotide.scratch import scratch_folder
 from repotide.sources import files
 from repotide.sources.schemas import KINDS, LONG, SCHEMAS, TEXT, TIME, extended
-from repotide.sources.scratch import scratch_folder
 from repotide.sources.table import Table
 
 # What the plans read: a Store, or any mapping from table name to DataFrame.

@@ -1,4 +1,4 @@
-"""Output tables that can be replaced, appended to and upserted without a moment of damage.
+"""Output tables that can be replaced, appended to and upserted atomically.
 
 Overwriting a folder deletes it before the new files exist, and Spark cannot overwrite what it is
 reading. So every write goes to a new numbered subfolder and counts only once Spark has put its

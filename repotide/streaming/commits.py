@@ -12,7 +12,7 @@ from repotide.operators.intervals import completed_items
 from repotide.operators.presence import with_standing
 from repotide.operators.ranking import first_per_key
 from repotide.operators.runs import merge_sessions
-from repotide.operators.series import assemble_metrics, stack
+from repotide.operators.series import assemble_metrics, union
 from repotide.plans.metrics.contributions import COMMITTER_COUNTS
 from repotide.plans.selections import authored_commits, calendar_commits
 from repotide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, extended, record
@@ -113,5 +113,5 @@ def merge_commit_match(pull_requests: DataFrame, commits: DataFrame, store: Stor
         # A repeated merge comes with its match again, so it never undoes one.
         checked.upsert(first_per_key(batch, ["id"], [F.desc("matched")]))
 
-    verdicts = stack([merges, matches]).withColumn("matched", F.isnotnull("lag_seconds"))
+    verdicts = union([merges, matches]).withColumn("matched", F.isnotnull("lag_seconds"))
     return follow(verdicts, checked, on_batch)

@@ -4,10 +4,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repotide.scratch import scratch_folder
 from repotide.session import SHUFFLE_PARTITIONS
 from repotide.sources import files
 from repotide.sources.schemas import SCHEMAS
-from repotide.sources.scratch import scratch_folder
 from repotide.sources.store import Store
 
 # Bounds the work of one batch, however large the backlog of files is.

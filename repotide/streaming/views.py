@@ -55,11 +55,16 @@ def follow(
     mode: str = "append",
 ) -> LiveTable:
     """Hand each batch to ``on_batch`` with a tag that stays the same if the batch is retried."""
-    name = table.path.rpartition("/")[2]
+
+    def tagged(batch: DataFrame, number: int) -> None:
+        # Batch numbers start over with a new progress folder, but the query id changes with it.
+        query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        on_batch(batch, f"batch-{number}-{query_id}")
+
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{table.path}/_progress")
-        .foreachBatch(lambda batch, number: on_batch(batch, f"{name}-{number}"))
+        .foreachBatch(tagged)
     )
     return LiveTable(table, writer)
 

@@ -1,4 +1,4 @@
-"""Column expressions for times, text and JSON."""
+"""Column expressions for times, text and JSON. Names and addresses are made up for the tests."""
 
 from datetime import date
 

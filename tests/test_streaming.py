@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from repotide.cli import STREAMS
+from repotide.catalog import STREAMS
 from repotide.operators.calendar import WEEKLY
 from repotide.sources.store import Store
 from repotide.streaming.feeds import read_feed
+from repotide.streaming.views import follow
 from tests.awkward import awkward_tables
 from tests.helpers import (
     assert_same,
@@ -80,3 +81,13 @@ def test_a_repository_whose_only_issue_moves_away_loses_its_row(deliver):
 
     assert rows_of(deliver("issue_backlog", activity_exports=crawl(1))) == [(1, 1, 0, None)]
     assert rows_of(deliver("issue_backlog", activity_exports=crawl(2))) == [(2, 1, 0, None)]
+
+
+def test_batches_of_a_new_stream_are_not_taken_for_those_of_an_old_one(spark, tmp_path):
+    write_table(tmp_path / "users" / "1.parquet", "users", records("id", (1,)))
+    feed, tags = read_feed(spark, "users", str(tmp_path / "users")), []
+    for name in ("old", "new"):
+        table = Store(spark, tmp_path).table(name, feed.schema)
+        follow(feed, table, lambda batch, tag: tags.append(tag)).catch_up(state_partitions=2)
+    assert len(set(tags)) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from repotide.scratch import scratch_folder, shared_folder
 from repotide.sources import table as table_module
 from repotide.sources.schemas import LONG, TEXT, record
-from repotide.sources.scratch import scratch_folder, shared_folder
 from repotide.sources.store import MissingTableError, Store
 from repotide.sources.table import REMOVED, Table, superseded_folders
 from tests.helpers import records, rows_of, write_table
