@@ -16,15 +16,11 @@ def lookup(
     Adaptive execution spreads an oversized join partition over many tasks, but only if both sides
     are freshly shuffled for the join and nothing after it relies on the join's partitioning. It
     therefore leaves the commonest cases alone: joining to an aggregate on the same key, or
-    grouping by that key afterwards. Joining on a hash of the key as well gives the join a
-    partitioning of its own, so the split always applies. A dimension that Spark measures as small
-    is still broadcast.
+    grouping by that key afterwards. One more join key gives the join a partitioning of its own, so
+    the split always applies. That key is always 0, in a form that Catalyst does not fold away, so
+    it changes no result and compresses to nothing. A small dimension is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
-    unlike = [key for key in keys if fact_types[key] != dimension_types[key]]
-    if unlike:
-        raise TypeError(f"lookup keys must have the same type on both sides: {unlike}")
-    route = F.xxhash64(*keys)
+    route = F.expr(f"hash(`{keys[0]}`) & 0")
     routed = dimension.withColumn(_ROUTE, route)
     return facts.withColumn(_ROUTE, route).join(routed, [*keys, _ROUTE], how).drop(_ROUTE)

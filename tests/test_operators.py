@@ -137,9 +137,9 @@ def test_lookup_is_a_plain_join(spark, how):
     assert rows_of(lookup(facts, dimension, "k", how)) == rows_of(facts.join(dimension, "k", how))
 
 
-def test_lookup_refuses_keys_that_would_hash_differently(spark):
-    with pytest.raises(TypeError, match="id"):
-        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+def test_lookup_matches_keys_of_different_widths(spark):
+    narrow = spark.range(2).selectExpr("int(id) AS id")
+    assert rows_of(lookup(spark.range(3), narrow, "id")) == [(0,), (1,)]
 
 
 def test_rows_repeat_exactly_around_the_chunk_size(spark):
