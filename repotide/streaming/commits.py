@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.defaults import AS_OF, START, WEEKS
-from repotide.functions.time import SECONDS_PER_HOUR, elapsed_seconds, time_slot
+from repotide.functions.time import SECONDS_PER_HOUR, elapsed_seconds
 from repotide.operators.calendar import DAILY, Calendar
 from repotide.operators.intervals import completed_items
 from repotide.operators.presence import with_standing
@@ -15,9 +15,10 @@ from repotide.operators.runs import merge_sessions
 from repotide.operators.series import assemble_metrics, union
 from repotide.plans.metrics.contributions import COMMITTER_COUNTS
 from repotide.plans.selections import authored_commits, calendar_commits
-from repotide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, extended, record
+from repotide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, record
 from repotide.sources.store import Store
-from repotide.streaming.views import LiveTable, View, follow, follow_aggregate
+from repotide.streaming.copies import first_arrivals, thinned
+from repotide.streaming.views import LiveTable, View, follow, follow_additions, follow_aggregate
 
 # A longer pause between two of an author's commits starts a new session.
 SESSION_GAP_SECONDS = 2 * SECONDS_PER_HOUR
@@ -34,13 +35,8 @@ def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar = WEE
 
     A late commit can move its author's first week or make the week after it recurrent.
     """
-    updates = (
-        calendar_commits(commits, calendar)
-        .select(*_COMMIT, "raw_author", "period")
-        .dropDuplicates(_COMMIT)
-        .groupBy(*_AUTHOR, "period")
-        .agg(F.count("*").alias("commits"))
-    )
+    counted = calendar_commits(commits, calendar).select(*_COMMIT, "raw_author", "period")
+    updates = first_arrivals(counted).groupBy(*_AUTHOR, "period").agg(F.count("*").alias("commits"))
     author_weeks = store.table(
         "live/author_weeks",
         record(repo_id=LONG, raw_author=TEXT, period=DATE, commits=LONG),
@@ -52,8 +48,8 @@ def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar = WEE
 
     def weekly(presence: DataFrame) -> DataFrame:
         standing = with_standing(presence, ["repo_id"], "raw_author", calendar.grain)
-        counted = standing.selectExpr("repo_id", "period", "commits", *COMMITTER_COUNTS)
-        return assemble_metrics([counted], ["repo_id"])
+        figures = standing.selectExpr("repo_id", "period", "commits", *COMMITTER_COUNTS)
+        return assemble_metrics([figures], ["repo_id"])
 
     return follow_aggregate(updates, author_weeks, View(metrics, ["repo_id"], weekly))
 
@@ -63,30 +59,22 @@ def commit_sessions(
 ) -> LiveTable:
     """Each author's working sessions, open ones included; a late commit may join two into one.
 
-    ``session_window`` would hold a session back until a watermark closes it. Here the state is the
-    commits per gap-long slot, which always lie in one session, and the slots are merged afterwards.
+    ``session_window`` would hold a session back until a watermark closes it. Here each new commit
+    is a session of its own, and is merged with its author's stored ones.
     """
-    updates = (
-        authored_commits(commits, start, as_of, DAILY)
-        .select(*_COMMIT, "raw_author", "author_date")
-        .dropDuplicates(_COMMIT)
-        .groupBy(*_AUTHOR, time_slot("author_date", SESSION_GAP_SECONDS).alias("slot"))
-        .agg(
-            F.min("author_date").alias("session_start"),
-            F.max("author_date").alias("session_end"),
-            F.count("*").alias("commits"),
-        )
+    authored = authored_commits(commits, start, as_of, DAILY)
+    arrivals = first_arrivals(authored.select(*_COMMIT, "raw_author", "author_date")).selectExpr(
+        *_AUTHOR, "author_date AS session_start", "author_date AS session_end", "1 AS commits"
     )
     schema = record(
         repo_id=LONG, raw_author=TEXT, session_start=TIME, session_end=TIME, commits=LONG
     )
-    slots = store.table("live/author_slots", extended(schema, slot=LONG), [*_AUTHOR, "slot"])
     sessions = store.table("live/commit_sessions", schema, [*_AUTHOR, "session_start"])
 
-    def merged(pieces: DataFrame) -> DataFrame:
-        return merge_sessions(pieces, _AUTHOR, SESSION_GAP_SECONDS, "commits")
+    def absorb(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return merge_sessions(union([stored, arrived]), _AUTHOR, SESSION_GAP_SECONDS, "commits")
 
-    return follow_aggregate(updates, slots, View(sessions, _AUTHOR, merged))
+    return follow_additions(arrivals, sessions, _AUTHOR, absorb)
 
 
 def merge_commit_match(pull_requests: DataFrame, commits: DataFrame, store: Store) -> LiveTable:
@@ -95,10 +83,9 @@ def merge_commit_match(pull_requests: DataFrame, commits: DataFrame, store: Stor
     A merge is written as unmatched when it arrives and is overwritten whenever its commit turns
     up. An outer join could report it only after a watermark had given up on the commit.
     """
-    merges = completed_items(pull_requests, "merged_at").selectExpr(
-        "id", "repo_id", "merged_at", "merge_commit_sha AS sha"
-    )
-    applied = commits.select(*_COMMIT, "raw_author", "committer_date").dropDuplicates(_COMMIT)
+    merged = completed_items(pull_requests, "merged_at")
+    merges = thinned(merged.selectExpr("id", "repo_id", "merged_at", "merge_commit_sha AS sha"))
+    applied = first_arrivals(commits.select(*_COMMIT, "raw_author", "committer_date"))
     matches = (
         merges.join(applied, _COMMIT)
         .withColumn("lag_seconds", elapsed_seconds("committer_date", "merged_at"))

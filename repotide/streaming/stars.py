@@ -5,23 +5,29 @@ from pyspark.sql import DataFrame
 from repotide.defaults import WEEKS
 from repotide.operators.calendar import Calendar
 from repotide.operators.series import assemble_metrics, running_total
-from repotide.plans.metrics.contributions import Scope, star_counts
-from repotide.sources.schemas import DATE, LONG, extended, record
+from repotide.plans.selections import human_stars
+from repotide.sources.schemas import DATE, LONG, record
 from repotide.sources.store import Store
-from repotide.streaming.views import LiveTable, View, follow_aggregate
+from repotide.streaming.copies import first_arrivals
+from repotide.streaming.views import LiveTable, follow_additions
 
 
 def star_totals(stars: DataFrame, store: Store, calendar: Calendar = WEEKS) -> LiveTable:
-    """Weekly new and total stars from people; a late star raises all later totals."""
-    tables = {"stars": stars, "users": store["users"]}
-    updates = assemble_metrics([star_counts(tables, Scope(calendar))], ["repo_id"])
+    """Weekly new and total stars from people; a late star raises all later totals.
 
-    key = ["repo_id", "period"]
-    schema = record(repo_id=LONG, period=DATE, stars_new=LONG)
-    weekly = store.table("live/star_weeks", schema, key)
-    totals = store.table("live/star_totals", extended(schema, stars_total=LONG), key)
+    Accounts are looked up batch by batch and not in the stream, where adaptive execution is off
+    and could not split an account that stars very widely.
+    """
+    users, repo = store["users"], ["repo_id"]
+    dated = stars.where(calendar.covers("starred_at")).select(
+        "repo_id", "user_id", calendar.period_of("starred_at").alias("period")
+    )
+    schema = record(repo_id=LONG, period=DATE, stars_new=LONG, stars_total=LONG)
+    totals = store.table("live/star_totals", schema, ["repo_id", "period"])
 
-    def accumulated(weeks: DataFrame) -> DataFrame:
-        return weeks.withColumn("stars_total", running_total("stars_new", ["repo_id"]))
+    def absorb(weeks: DataFrame, arrived: DataFrame) -> DataFrame:
+        added = human_stars(arrived, users).selectExpr("repo_id", "period", "1 AS stars_new")
+        counts = assemble_metrics([weeks.drop("stars_total"), added], repo)
+        return counts.withColumn("stars_total", running_total("stars_new", repo))
 
-    return follow_aggregate(updates, weekly, View(totals, ["repo_id"], accumulated))
+    return follow_additions(first_arrivals(dated), totals, repo, absorb)

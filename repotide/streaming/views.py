@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repotide.operators.changes import changed_rows
 from repotide.operators.joins import lookup
+from repotide.scratch import keep
 from repotide.session import SHUFFLE_PARTITIONS
 from repotide.sources.table import Table
 
@@ -110,3 +111,23 @@ def follow_aggregate(updates: DataFrame, facts: Table, view: View) -> LiveTable:
         view.refresh(facts.read(), facts.last_written())
 
     return follow(updates, view.table, on_batch, "update")
+
+
+def follow_additions(
+    additions: DataFrame,
+    table: Table,
+    group: Sequence[str],
+    absorb: Callable[[DataFrame, DataFrame], DataFrame],
+) -> LiveTable:
+    """Keep a table current whose rows are all that is needed to take in more.
+
+    ``absorb`` makes the new rows of the touched groups from their old rows and a batch. Doing that
+    twice would count the batch twice, which the tag prevents.
+    """
+
+    def on_batch(batch: DataFrame, tag: str) -> None:
+        added = keep(batch)
+        old = lookup(table.read(), added.select(*group).distinct(), group, "left_semi")
+        table.apply(changed_rows(old, absorb(old, added), table.key), tag)
+
+    return follow(additions, table, on_batch)

@@ -139,15 +139,18 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(path_end: str) -> Iterator[None]:
-    """Make writes to one table die halfway, leaving an unfinished folder with a broken file."""
+def stopping_at(path_end: str, after_writing: bool = False) -> Iterator[None]:
+    """Make a job die when it writes one table: halfway, leaving a broken file, or just after."""
     save = DataFrameWriter.save
 
     def save_or_stop(writer: DataFrameWriter, folder: str) -> None:
         if not str(Path(folder).parent).endswith(path_end):
             return save(writer, folder)
-        Path(folder).mkdir(parents=True)
-        Path(folder, "part-00000").write_text("cut off on purpose")
+        if after_writing:
+            save(writer, folder)
+        else:
+            Path(folder).mkdir(parents=True)
+            Path(folder, "part-00000").write_text("cut off on purpose")
         raise Stopped(folder)
 
     with patch.object(DataFrameWriter, "save", save_or_stop):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from repotide.catalog import STREAMS
 from repotide.operators.calendar import WEEKLY
 from repotide.sources.store import Store
+from repotide.streaming.copies import thinned
 from repotide.streaming.feeds import read_feed
 from repotide.streaming.views import follow
 from tests.awkward import awkward_tables
@@ -24,6 +25,10 @@ from tests.helpers import (
 )
 
 
+def result_table(stream: str) -> str:
+    return "weekly_downloads" if stream == "download_snapshots" else stream
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land one more file per feed, restart a stream, and read its table once it has caught up."""
@@ -48,12 +53,30 @@ def test_a_stopped_stream_neither_loses_nor_recounts(deliver, awkward, stream):
         for name in STREAMS[stream][1]
     }
     deliver(stream, awkward, **{name: rows[::2] for name, rows in feeds.items()})
-    result_table = "weekly_downloads" if stream == "download_snapshots" else stream
-    with stopping_at(result_table), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_at(result_table(stream)), pytest.raises(StreamingQueryException, match="Stopped"):
         deliver(stream, awkward, **{name: rows[1::2] for name, rows in feeds.items()})
     assert_same(deliver(stream, awkward), run_sql(awkward, sql_for(f"stream_{stream}")))
 
 
+@pytest.mark.parametrize("stream", ["star_totals", "download_snapshots"])
+def test_a_batch_that_was_written_but_not_confirmed_counts_once(deliver, awkward, tmp_path, stream):
+    [feed] = STREAMS[stream][1]
+    deliver(stream, awkward, **{feed: []})
+    stop = stopping_at(result_table(stream), after_writing=True)
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver(stream, awkward, **{feed: awkward_tables()[feed]})
+    assert_same(deliver(stream, awkward), run_sql(awkward, sql_for(f"stream_{stream}")))
+
+
+def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
+    rows = spark.range(0, 90_000, 1, 3).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS k", "timestamp_micros(id % 3) AS time"
+    )
+    kept = thinned(rows)
+    assert kept.where("k IS NULL").count() < 20
+    assert_same(kept.distinct(), rows.distinct())
+
+
 def test_a_late_commit_joins_two_sessions(deliver):
     def commits(*times):
         return records("sha author_date", *zip(times, times), repo_id=1, raw_author="a")
