@@ -20,11 +20,8 @@ def upstream_comparison(repos: DataFrame, commits: DataFrame) -> DataFrame:
         "id AS repo_id", "parent_id", "created_at"
     )
     involved = forks.selectExpr("explode(array(repo_id, parent_id)) AS repo_id").distinct()
-    listed = keep_as_table(
-        each_commit_once(
-            lookup(commits, involved, "repo_id", "left_semi"), "raw_author", "author_date"
-        )
-    )
+    distinct = each_commit_once(commits, "raw_author", "author_date")
+    listed = keep_as_table(lookup(distinct, involved, "repo_id", "left_semi"))
     upstream = listed.withColumnRenamed("repo_id", "parent_id")
     upstream_authors = upstream.groupBy("parent_id", "raw_author").agg(
         F.min("author_date").alias("first_upstream"), F.max("author_date").alias("last_upstream")
@@ -65,15 +62,18 @@ def fork_networks(repos: DataFrame, commits: DataFrame) -> DataFrame:
     lineage = forest_roots(repos.selectExpr("id AS node", "parent_id AS parent"))
     lineage = keep(lineage.toDF("repo_id", "root_id", "depth"))
     members = lineage.where("root_id IS NOT NULL").select("repo_id", "root_id")
-    work = (
-        lookup(commits, members, "repo_id")
-        .groupBy("root_id")
-        .agg(
-            F.count_distinct("sha").alias("network_commits"),
-            F.count_distinct("raw_author").alias("network_committers"),
-        )
-    )
-    networks = sum_parts([members.selectExpr("root_id", "1 AS network_repos"), work], ["root_id"])
+
+    def counted(column: str, name: str) -> DataFrame:
+        in_repository = commits.select("repo_id", column).dropna().distinct()
+        in_network = lookup(in_repository, members, "repo_id").select("root_id", column).distinct()
+        return in_network.selectExpr("root_id", f"1 AS {name}")
+
+    parts = [
+        members.selectExpr("root_id", "1 AS network_repos"),
+        counted("sha", "network_commits"),
+        counted("raw_author", "network_committers"),
+    ]
+    networks = sum_parts(parts, ["root_id"])
     figures = networks.columns[1:]
     return lookup(lineage, fill_metric_defaults(networks, figures), "root_id", "left").select(
         *lineage.columns, *figures

@@ -23,39 +23,44 @@ from repotide.sources.store import Tables
 def activity_rollup(tables: Tables, start: date, as_of: date) -> DataFrame:
     """Monthly distinct counts per repository, per owner and overall.
 
-    A commit or a person in two of an owner's repositories counts once for the owner. All five
-    counts at all three levels share one shuffle, keyed by the thing that is counted.
+    A commit or a person in two of an owner's repositories counts once for the owner. The five
+    counts travel as one long table of things, so that they share their shuffles.
     """
     calendar = months(start, as_of)
 
-    def counted(rows: DataFrame, time: str, **things: str) -> DataFrame:
-        pairs = ", ".join(f"'{metric}', string({thing})" for metric, thing in things.items())
-        dated = rows.where(calendar.covers(time)).withColumn("period", MONTHLY.period_of(time))
-        return dated.selectExpr(
-            "repo_id", "period", f"stack({len(things)}, {pairs}) AS (metric, thing)"
-        )
+    def distinct(rows: DataFrame, time: str, thing: str) -> DataFrame:
+        dated = rows.where(calendar.covers(time) & F.isnotnull(thing))
+        return dated.select("repo_id", MONTHLY.period_of(time).alias("period"), thing).distinct()
 
     commits = calendar_commits(tables["commits"], calendar)
-    stars = human_stars(tables["stars"], tables["users"])
+    stars = distinct(tables["stars"], "starred_at", "user_id")
+    counted = {
+        "commits": distinct(commits, "author_date", "sha"),
+        "committers": distinct(commits, "author_date", "raw_author"),
+        "issues_new": distinct(true_issues(tables["issues"]), "created_at", "id"),
+        "pr_new": distinct(ready_pull_requests(tables["pull_requests"]), "created_at", "id"),
+        "stargazers": human_stars(stars, tables["users"]),
+    }
     things = union(
-        [
-            counted(commits, "author_date", commits="sha", committers="raw_author"),
-            counted(true_issues(tables["issues"]), "created_at", issues_new="id"),
-            counted(ready_pull_requests(tables["pull_requests"]), "created_at", pr_new="id"),
-            counted(stars, "starred_at", stargazers="user_id"),
-        ]
-    ).where("thing IS NOT NULL")
-    levels = """stack(3,
-        'repository', owner_id, repo_id,
-        'owner', owner_id, NULL,
-        'all', NULL, NULL) AS (scope, owner_id, repo_id)"""
-    metrics = ("commits", "committers", "issues_new", "pr_new", "stargazers")
-    return (
-        lookup(things, _owners(tables), "repo_id")
-        .selectExpr(levels, "period", "metric", "thing")
+        rows.toDF("repo_id", "period", "thing").selectExpr(
+            "repo_id", "period", f"{number} AS metric", "string(thing) AS thing"
+        )
+        for number, rows in enumerate(counted.values())
+    )
+    counts = [F.expr(f"count_if(metric = {n}) AS {name}") for n, name in enumerate(counted)]
+    owners = _owners(tables)
+    by_repository = lookup(things.groupBy("repo_id", "period").agg(*counts), owners, "repo_id")
+    by_owner_and_overall = (
+        lookup(things, owners, "repo_id")
+        .selectExpr("explode(array(owner_id, NULL)) AS owner_id", "period", "metric", "thing")
         .distinct()
-        .groupBy("scope", "owner_id", "repo_id", "period")
-        .agg(*[F.expr(f"count_if(metric = '{name}') AS {name}") for name in metrics])
+        .groupBy("owner_id", "period")
+        .agg(*counts)
+    )
+    scope = "nvl2(repo_id, 'repository', nvl2(owner_id, 'owner', 'all')) AS scope"
+    return (
+        union([by_repository, by_owner_and_overall])
+        .selectExpr(scope, "owner_id", "repo_id", "period", *counted)
         .transform(MONTHLY.relabel, "month")
     )
 
