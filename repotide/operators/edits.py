@@ -8,7 +8,7 @@ from repotide.operators.expand import spread_out
 MAX_EDITS = 2
 
 # Deletion keys grow with the square of the length, so longer texts are matched by their thirds.
-SHORT_TEXT = 40
+SHORT_TEXT = 64
 
 
 def near_texts(texts: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
 from repotide.operators.series import union
-from repotide.scratch import keep, keep_as_table, keep_counted, watched
+from repotide.scratch import keep_as_table, keep_counted, watched
 
-_MAX_UNION_WIDTH = 16
+_PASSES_BEFORE_SHORTCUTS = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,26 +51,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``hops`` to, and ``source`` of, the nearest start for every ``node`` that can reach one.
 
-    ``starts`` pairs nodes with sources; among equally near ones the smallest source wins. In an
-    undirected graph a frontier touches only itself and the frontiers beside it, so a pass never
-    looks at more than the last two.
+    ``starts`` pairs nodes with sources; among equally near ones the smallest source wins. In each
+    pass the nodes that have just improved make offers to their neighbours. A search that turns out
+    to be deep goes on over shortcuts, on which a whole unbranched chain takes a single pass.
     """
-    around = keep_as_table(_both_ways(edges.where("a <> b")).toDF("node", "neighbour"))
-    frontiers = []
-    offers = starts.selectExpr("node", "0 AS hops", "source")
-    for hops in count():
-        best = union([offers, *frontiers[-2:]]).groupBy("node")
-        best = best.agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
-        frontier, found = keep_counted(best.where(F.col("hops") == hops))
-        frontiers.append(frontier)
-        if not found:
-            break
-        if len(frontiers) > _MAX_UNION_WIDTH:
-            frontiers[:-2] = [keep(union(frontiers[:-2]))]
-        offers = lookup(around, frontier, "node").selectExpr(
-            "neighbour AS node", "hops + 1 AS hops", "source"
+    links = _both_ways(edges.where("a <> b")).distinct()
+    links = keep_as_table(links.selectExpr("a AS node", "b AS neighbour", "1 AS length"))
+    offers, known = starts.selectExpr("node", "0 AS hops", "source", "true AS improved"), []
+    for step in count():
+        best, progress = watched(
+            union([offers, *known])
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
+            .select("node", "best.*"),
+            improved=F.count_if("improved"),
+        )
+        best = keep_as_table(best)
+        if not progress.get["improved"]:
+            return best.drop("improved")
+        offering = best.where("improved")
+        if step == _PASSES_BEFORE_SHORTCUTS:
+            links, offering = keep_as_table(_chain_shortcuts(links, starts)), best
+        known = [best.withColumn("improved", F.lit(False))]
+        offers = lookup(links, offering, "node").selectExpr(
+            "neighbour AS node", "hops + length AS hops", "source", "true AS improved"
         )
-    return union(frontiers)
 
 
 def forest_roots(nodes: DataFrame) -> DataFrame:
@@ -105,5 +110,26 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _chain_shortcuts(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Links from both ends of every chain to all its nodes; chains end at branches and starts.
+
+    A step onto a node with two neighbours has exactly one way on. So the steps form a forest, and
+    a step's root is the last one of its chain.
+    """
+    on_chains = (
+        links.groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("neighbour"), F.max("neighbour"))
+        .where("degree = 2")
+        .join(starts.select("node").distinct(), "node", "left_anti")
+        .toDF("neighbour", "degree", "one", "other")
+    )
+    steps = lookup(links, on_chains, "neighbour", "left").selectExpr(
+        "array(node, neighbour) AS step",
+        "if(degree = 2, array(neighbour, if(node = one, other, one)), NULL) AS next_step",
+    )
+    ends = forest_roots(steps.toDF("node", "parent")).where("root IS NOT NULL")
+    return ends.selectExpr("root[1]", "node[0]", "depth + 1").toDF(*links.columns)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")

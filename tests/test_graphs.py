@@ -58,10 +58,14 @@ def test_components_of_a_long_chain_a_hub_and_a_random_tangle(spark):
     assert grouped(rows_of(connected_components(frame), "node", "component")) == expected
 
 
-def test_nearest_source_ties_go_to_the_smallest(spark):
-    dice = random.Random(6)
-    edges = [tuple(dice.sample(range(100), 2)) for _ in range(110)] + [*pairwise(range(200, 241))]
-    starts = [(3, "m"), (3, "c"), (40, "b"), (200, "z"), (240, "y"), (999, "alone")]
+@pytest.mark.parametrize("length", [6, 2_000])
+def test_nearest_source_ties_go_to_the_smallest(spark, length):
+    dice, far_end = random.Random(6), 200 + length
+    edges = [tuple(dice.sample(range(100), 2)) for _ in range(110)]
+    edges += [*pairwise(range(200, far_end + 1)), (201, 200), (-1, -2), (-2, -3), (-3, -1)]
+    bypass = [200 + length // 4, *range(5_000, 5_000 + length // 5), far_end - length // 3]
+    edges += pairwise(bypass)
+    starts = [(3, "m"), (3, "c"), (40, "b"), (202, "z"), (far_end, "y"), (9_999, "alone")]
     best = {}
     for start, source in starts:
         for node, hops in distances(edges, start).items():
