@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are narrow: the default 64 MB would merge millions of them into one task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # INT96, the default, has no row-group statistics, so time filters could not skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams drop no late row, so their state has to live on disk and not on the heap.
