@@ -7,8 +7,10 @@ is the product of a few small softmaxes on its way down a Huffman tree.
 """
 
 import heapq
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -17,8 +19,10 @@ from repotide.llm.batches import bounds_of, owners, ranges
 
 _TOKENS_PER_STEP = 8_192
 _LEARNING_RATE = 0.15
-# Logits are clipped to this before exp, which is cheaper than subtracting their maximum.
-_MAX_LOGIT = 25.0
+# Logits are in bits, and are clipped to this, which is cheaper than subtracting their maximum.
+_MAX_LOGIT = 36.0
+# BLAS multiplies narrow matrices several times faster in blocks that need no repacking.
+_ROWS_PER_PRODUCT = 512
 
 # By the name of a parameter, the rows that it changes in and the gradient for them.
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -60,7 +64,7 @@ class OutputTree:
         for first, end, depth, below in zip(self.firsts, self.ends, self.depths, children):
             self.branch[depth, first:end] = owners(bounds_of(sizes[below]))
         shares = np.array(weights)[children]
-        self.log_shares = np.log(shares / shares.sum(axis=1, keepdims=True))
+        self.log_shares = np.log2(shares / shares.sum(axis=1, keepdims=True))
 
 
 class AttentionModel:
@@ -77,16 +81,15 @@ class AttentionModel:
             "embedding": (len(self.tree.leaf_of_id), width),
             "distance": (architecture.context,),
             "query": (width, width),
-            "from_token": (width, hidden),
-            "from_context": (width, hidden),
+            "feed_forward": (2 * width, hidden),
             "output": (len(self.tree.firsts), hidden, architecture.branches),
         }
         self._bounds = bounds_of([np.prod(shape) for shape in self._shapes.values()])
         self.state = np.repeat(np.float32([0, 1]), self._bounds[-1])
         random, weights = np.random.default_rng(0), self.weights
-        for name in ("embedding", "query", "from_token", "from_context"):
+        for name in ("embedding", "query", "feed_forward"):
             weights[name][:] = random.normal(0, width**-0.5, self._shapes[name])
-        weights["distance"][:] = -np.log1p(np.arange(architecture.context))
+        weights["distance"][:] = -np.log2(1 + np.arange(architecture.context))
         # The first hidden unit is always 1, so its weights are the biases.
         weights["output"][:, 0] = self.tree.log_shares
 
@@ -102,16 +105,21 @@ class AttentionModel:
         for start in range(0, len(windows), step):
             some = slice(start, start + step)
             totals[some] = self.forward(windows[some], scored[some])[0].sum(axis=1)
-        return np.bincount(document, totals) / np.log(10)
+        return np.bincount(document, totals) * math.log10(2)
 
-    def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
-        """Take Adagrad steps that use every id of these documents once, in shuffled windows."""
+    def learn(self, ids: np.ndarray, bounds: np.ndarray, deep_every: int = 1) -> None:
+        """Take Adagrad steps that use every id of these documents once, in shuffled windows.
+
+        Every step trains the output tree, which has most of the parameters and sees each of them
+        rarely. One step in ``deep_every`` also goes on through the layers below.
+        """
         windows, scored, _ = self.windows(ids, bounds, overlap=0)
         weights, squares = self.weights, self._views(self.state[self._bounds[-1] :])
         order = np.random.default_rng(len(ids)).permutation(len(windows))
-        for some in np.array_split(order, -(-scored.size // _TOKENS_PER_STEP)):
+        step = _TOKENS_PER_STEP // self.architecture.context
+        for number, some in enumerate(np.split(order, range(step, len(order), step))):
             _, backward = self.forward(windows[some], scored[some])
-            for name, (rows, gradient) in backward().items():
+            for name, (rows, gradient) in backward(number % deep_every == 0).items():
                 squares[name][rows] = summed = squares[name][rows] + gradient**2
                 weights[name][rows] -= _LEARNING_RATE * gradient / np.sqrt(summed)
 
@@ -134,8 +142,8 @@ class AttentionModel:
 
     def forward(
         self, windows: np.ndarray, scored: np.ndarray
-    ) -> tuple[np.ndarray, Callable[[], Gradients]]:
-        """The log probabilities of the scored places, and a function for the gradients of the loss."""
+    ) -> tuple[np.ndarray, Callable[[bool], Gradients]]:
+        """The log2 probabilities of the scored places, and a function for the loss's gradients."""
         weights, (count, places) = self.weights, scored.shape
         context, width = self.architecture.context, self.architecture.width
         inputs, targets = windows[:, :-1], windows[:, -places:]
@@ -144,42 +152,43 @@ class AttentionModel:
         keys = weights["embedding"].take(inputs, axis=0)
         across = np.ascontiguousarray(keys.transpose(0, 2, 1))
         tokens = keys[:, -places:].reshape(-1, width)
-        queries = (tokens @ weights["query"]).reshape(count, places, width)
+        queries = _times(tokens, weights["query"]).reshape(count, places, width)
         attention = _clipped_exp(queries @ across)
-        attention *= np.exp(weights["distance"])[distance] * (distance >= 0)
+        attention *= np.exp2(weights["distance"])[distance] * (distance >= 0)
         norm = 1 / _row_sums(attention.reshape(-1, context))[:, None]
         seen = (attention @ keys).reshape(-1, width)
         seen *= norm
-        hidden = tokens @ weights["from_token"]
-        hidden += seen @ weights["from_context"]
+        both = np.hstack([tokens, seen])
+        hidden = _times(both, weights["feed_forward"])
         np.clip(hidden, 0, np.inf, out=hidden)
         hidden[:, 0] = 1
         log_probabilities, descend = self._predict(hidden, targets.ravel(), scored.ravel())
 
-        def backward() -> Gradients:
-            d_hidden, d_output = descend()
+        def backward(deep: bool) -> Gradients:
+            d_output, further = descend()
+            if not deep:
+                return {"output": d_output}
+            d_hidden = further()
             d_hidden *= hidden > 0
             d_hidden[:, 0] = 0
-            d_seen = d_hidden @ weights["from_context"].T
+            d_seen = _times(d_hidden, weights["feed_forward"][width:].T)
             d_seen *= norm
-            d_mean = np.einsum("ij,ij->i", d_seen, seen).reshape(count, places, 1)
-            d_seen = d_seen.reshape(queries.shape)
-            d_logits = d_seen @ across
-            d_logits -= d_mean
+            d_keys = attention.transpose(0, 2, 1) @ d_seen.reshape(queries.shape)
+            d_seen *= math.log(2)
+            d_logits = d_seen.reshape(queries.shape) @ across
+            d_logits -= _row_sums(d_seen * seen).reshape(count, places, 1)
             d_logits *= attention
             d_queries = (d_logits @ keys).reshape(-1, width)
-            d_keys = attention.transpose(0, 2, 1) @ d_seen
             d_keys += d_logits.transpose(0, 2, 1) @ queries
-            d_tokens = d_hidden @ weights["from_token"].T
-            d_tokens += d_queries @ weights["query"].T
+            d_tokens = _times(d_hidden, weights["feed_forward"][:width].T)
+            d_tokens += _times(d_queries, weights["query"].T)
             d_keys[:, -places:] += d_tokens.reshape(queries.shape)
             d_distance = np.bincount(distance.clip(0).ravel(), d_logits.sum(axis=0).ravel())
             return {
                 "embedding": _sums_by_key(inputs.ravel(), d_keys.reshape(-1, width)),
                 "distance": (slice(None), d_distance),
-                "query": (slice(None), tokens.T @ d_queries),
-                "from_token": (slice(None), tokens.T @ d_hidden),
-                "from_context": (slice(None), seen.T @ d_hidden),
+                "query": (slice(None), _summed_products(tokens, d_queries)),
+                "feed_forward": (slice(None), _summed_products(both, d_hidden)),
                 "output": d_output,
             }
 
@@ -199,23 +208,29 @@ class AttentionModel:
 
         odds = np.empty((len(target), output.shape[2]), hidden.dtype)
         for node, rows, steps in zip(nodes.tolist(), below, choices):
-            np.dot(states[rows], output[node], out=odds[steps])
+            states[rows].dot(output[node], odds[steps])
         totals = _row_sums(_clipped_exp(odds))
-        branch = tree.branch[np.repeat(tree.depths[nodes], ends - firsts), leaves[target]]
+        levels = np.repeat(tree.depths[nodes] * tree.branch.shape[1], ends - firsts)
+        branch = tree.branch.take(levels + leaves.take(target))
         taken = np.arange(0, odds.size, odds.shape[1]) + branch
-        logs = np.bincount(order[target], np.log(odds.take(taken) / totals), len(hidden))
+        logs = np.bincount(order[target], np.log2(odds.take(taken) / totals), len(hidden))
 
         def descend():
             d_logits = np.divide(odds, totals[:, None], out=odds)
             d_logits.ravel()[taken] -= 1
-            d_states = np.zeros((len(states) + 1, states.shape[1]), hidden.dtype)
             d_output = np.empty((len(nodes), *output.shape[1:]), hidden.dtype)
-            for node, gradient, rows, steps in zip(nodes.tolist(), d_output, below, choices):
-                np.dot(states[rows].T, d_logits[steps], out=gradient)
-                d_states[rows] += d_logits[steps] @ output[node].T
+            for gradient, rows, steps in zip(d_output, below, choices):
+                states[rows].T.dot(d_logits[steps], gradient)
+            return (nodes, d_output), partial(to_hidden, d_logits)
+
+        def to_hidden(d_logits: np.ndarray) -> np.ndarray:
+            d_states = np.zeros((len(states) + 1, states.shape[1]), hidden.dtype)
+            transposed = np.ascontiguousarray(output[nodes].transpose(0, 2, 1))
+            for weights, rows, steps in zip(transposed, below, choices):
+                d_states[rows] += d_logits[steps].dot(weights)
             row_of_place = np.full(len(hidden), len(states))
             row_of_place[order] = np.arange(len(states))
-            return d_states.take(row_of_place, axis=0), (nodes, d_output)
+            return d_states.take(row_of_place, axis=0)
 
         return logs, descend
 
@@ -225,7 +240,21 @@ class AttentionModel:
 
 
 def _clipped_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    return np.exp2(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, math.gcd(len(rows), _ROWS_PER_PRODUCT), rows.shape[1])
+
+
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``"""
+    return (_blocks(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``"""
+    return (_blocks(left).transpose(0, 2, 1) @ _blocks(right)).sum(axis=0)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -234,7 +263,7 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 def _sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     slots = np.bincount(keys)
-    present = np.flatnonzero(slots)
+    present = np.flatnonzero(slots > 0)
     slots[present] = np.arange(len(present))
     slots = slots.take(keys)
     return present, np.stack([np.bincount(slots, axis) for axis in rows.T], 1, dtype=rows.dtype)

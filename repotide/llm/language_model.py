@@ -37,6 +37,7 @@ _IDS_PER_SHUFFLE = 1 << 19
 _VALUES_PER_CHUNK = 1_024
 _GROWTH = 8
 _MAX_PASSES = 4
+_STEPS_PER_DEEP_STEP = 8
 
 
 def score_documents(
@@ -205,7 +206,8 @@ def _train(
     """Go through all training documents in rounds, each several times as large as the one before.
 
     Copies can only be averaged once they agree on what their units mean, so the first round is a
-    single shard. A corpus smaller than that is gone through several times.
+    single shard. A corpus smaller than that is gone through several times. In later rounds the
+    lower layers move more slowly than the output, which keeps the copies from drifting apart.
     """
     counts = corpus.id_counts()
     model, total = AttentionModel(counts, architecture), int(counts.sum())
@@ -216,13 +218,14 @@ def _train(
             rows = corpus.training.where(F.col("turn") >= done / total)
             rows = rows.where(F.col("turn") < end / total)
             shards = min(-(-(end - done) // ids_per_shard), max_shards)
-            model.state += _mean_change(rows, shards, model, corpus.reader)
+            deep_every = _STEPS_PER_DEEP_STEP if done else 1
+            model.state += _mean_change(rows, shards, model, corpus.reader, deep_every)
             done, size = end, size * _GROWTH
     return model
 
 
 def _mean_change(
-    rows: DataFrame, shards: int, model: AttentionModel, reader: _Reader
+    rows: DataFrame, shards: int, model: AttentionModel, reader: _Reader, deep_every: int
 ) -> np.ndarray:
     """Train a copy of the model on each shard, and average how their states have changed."""
     start = rows.sparkSession.sparkContext.broadcast(model)
@@ -233,7 +236,7 @@ def _mean_change(
         encoded = map(reader.ids, batches)
         texts = (text for ids, bounds in encoded for text in np.split(ids, bounds[1:-1]))
         for some in _gathered(texts, _IDS_PER_SHUFFLE):
-            learner.learn(np.concatenate(some), bounds_of([len(text) for text in some]))
+            learner.learn(np.concatenate(some), bounds_of([len(text) for text in some]), deep_every)
         change = np.pad(learner.state - start.value.state, (0, -size % _VALUES_PER_CHUNK))
         change = change.reshape(-1, _VALUES_PER_CHUNK)
         touched = np.flatnonzero(change.any(axis=1))

@@ -2,7 +2,7 @@
 
 import os
 from functools import lru_cache
-from itertools import pairwise, repeat
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -47,10 +47,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds; null is empty."""
-        data, offsets = flat_values(texts)
         if not self.byte_level:
-            whole = [self._ids_of([data[a:b].tobytes()]) + [end_id] for a, b in pairwise(offsets)]
+            whole = [self._ids_of([text or ""]) + [end_id] for text in texts.to_pylist()]
             return np.concatenate(whole).astype(np.uint32), bounds_of(list(map(len, whole)))
+        data, offsets = flat_values(texts)
         cuts = _safe_cuts(data, offsets)
         return self.encode_pieces(binaries(data, cuts), np.searchsorted(cuts, offsets), end_id)
 
@@ -70,11 +70,11 @@ class Encoder:
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
     def _learn(self, pieces: list[bytes]) -> np.ndarray:
-        ids = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            ids += self._ids_of(pieces[start : start + _PIECES_PER_CALL])
+        texts, ids = [piece.decode("utf-8", "replace") for piece in pieces], []
+        for start in range(0, len(texts), _PIECES_PER_CALL):
+            ids += self._ids_of(texts[start : start + _PIECES_PER_CALL])
         ids = np.array(ids, np.uint32)
-        sizes = [len(piece.decode(errors="replace").encode()) for piece in pieces]
+        sizes = np.fromiter(map(len, map(str.encode, texts)), np.int64)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), side="right")
         slots = np.arange(len(pieces)) + len(self._slots)
         self._slots.update(zip(pieces, slots.tolist()))
@@ -82,8 +82,7 @@ class Encoder:
         self._ids = np.append(self._ids, ids)
         return slots
 
-    def _ids_of(self, pieces: list[bytes]) -> list[int]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
+    def _ids_of(self, texts: list[str]) -> list[int]:
         options = {"is_pretokenized": True, "add_special_tokens": False}
         return self._tokenizer.encode_batch_fast([texts], **options)[0].ids
 
