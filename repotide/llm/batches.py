@@ -81,7 +81,9 @@ def computed(
         parts = _bounded(pa.RecordBatch.from_struct_array(rows))
         return pa.concat_arrays([work(part) for part in parts])
 
-    return F.arrow_udf(run, kind)(F.struct(*(value.alias(name) for name, value in inputs.items())))
+    # Otherwise Catalyst copies the call into every filter on its result.
+    once = F.arrow_udf(run, kind).asNondeterministic()
+    return once(F.struct(*(value.alias(name) for name, value in inputs.items())))
 
 
 def column(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
