@@ -31,9 +31,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_passages(docs.select("doc_id", "text", others.alias("document")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    # As a generator, the filter is not pushed below the rewriting, which would then run twice.
-    left = F.when(F.expr("n_removed = 0 OR n_removed < n_words"), F.array(document))
-    return cut.select(F.inline(left))
+    left = cut.where("n_removed = 0 OR n_removed < n_words")
+    return left.select(document.alias("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
