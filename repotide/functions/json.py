@@ -6,7 +6,7 @@ of every value, so a mistyped field can be told from a good one.
 """
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,23 +18,45 @@ from repotide.functions.time import parse_rfc3339
 
 _END_MARK = "_end_of_document"
 
+# Standard JSON only, but of any size.
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "failure",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+# A string as its first 500 characters and its rest. No option lifts the parser's limit on the
+# length of a name, so the rest of a name is matched but not captured.
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_STRING = rf"""(?s)"({_CHARACTER}{{0,500}}+)(?:{_CHARACTER}*+(?="\s*+:))?((?:[^"\\]|\\.)*+"?)"""
+# Stands for any value of the wrong type, since no schema declares a fraction.
+_MISTYPED = "0.5::variant"
+
+
+def parse_object(text: ColumnOrName, schema: StructType) -> Column:
+    """A generator of one struct per row, with the declared members of a JSON object as variants.
+
+    The struct is null unless the text is exactly one object. The parser stops after the first
+    value, so the text is parsed inside a list that ends with its own hash: anything trailing the
+    object breaks that list or displaces the hash. Members that the schema does not declare never
+    matter, whatever their size, and of a repeated member the last counts. Being a generator keeps
+    Catalyst from copying the parse into every filter on the result.
+    """
+    text = as_column(text)
+    members = ", ".join(f"`{name}`: variant" for name in schema.names)
 
-def parse_object(text: ColumnOrName, members: Sequence[str]) -> Column:
-    """A generator of one struct per row, with the named members of a JSON object as variants.
+    def parse(mark: Column) -> Column:
+        framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+        shape = f"array<struct<{members}, {_END_MARK}: string>>"
 
-    The struct is null unless the text is exactly one object; one that repeats a key is ambiguous
-    and does not count. The parser stops after the first value, so the text is parsed inside a list
-    that ends with a mark: anything trailing the object breaks that list or displaces the mark.
-    Being a generator keeps Catalyst from copying the parse into every filter on the result.
-    """
-    framed = F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_END_MARK}":true}}]'))
-    fields = ", ".join(f"`{name}`: variant" for name in (*members, _END_MARK))
-    items = F.try_variant_get(F.try_parse_json(framed), "$", f"array<struct<{fields}>>")
+        def sole_object(items: Column) -> Column:
+            ends_there = F.get(items, 1)[_END_MARK] == mark
+            found = F.when(ends_there, F.get(items, 0).dropFields(_END_MARK))
+            return found.when(F.isnull(items), _declared_members(framed, mark, schema))
 
-    def sole_object(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)[_END_MARK].isNotNull(), F.get(parsed, 0))
+        return _with(F.try_variant_get(F.try_parse_json(framed), "$", shape), sole_object)
 
-    return F.explode(F.transform(F.array(items), sole_object))
+    return F.explode(F.transform(F.array(F.sha2(text, 256)), parse))
 
 
 def member(value: Column, name: str) -> Column:
@@ -79,6 +101,74 @@ def conforms(value: Column, schema: DataType) -> Column:
     return F.when(plainly_fits, True).otherwise(_fits(value, schema))
 
 
+def _declared_members(framed: Column, mark: Column, schema: StructType) -> Column:
+    """Parse a framed object that is too large or deep for a variant, or that repeats a key.
+
+    ``from_json`` skips what it is not asked for. It reads every plain value as text here, and an
+    apostrophe put at the start of each string keeps strings apart from other values.
+    """
+
+    def parse(marked: Column) -> Column:
+        def read(members: str) -> Column:
+            shape = f"items array<struct<{members}>>, failure string"
+            return F.from_json(marked, shape, _STRICT_AND_UNLIMITED)
+
+        def nested(field: StructField) -> Column:
+            def rebuilt(found: Column) -> Column:
+                value = _rebuilt(F.get(found["items"], 0)[f"'{field.name}"], field.dataType)
+                return F.nvl2(found["failure"], F.expr(_MISTYPED), F.to_variant_object(value))
+
+            return _with(read(_as_text(field)), rebuilt)
+
+        def members(texts: Column) -> Column:
+            values = [_scalar(texts[f"'{f.name}"]) if f in plain else nested(f) for f in schema]
+            return F.struct(*[value.alias(name) for value, name in zip(values, schema.names)])
+
+        def is_sole_object(found: Column) -> Column:
+            ends_there = F.get(found["items"], 1)[f"'{_END_MARK}"].endswith(mark)
+            return F.isnull(found["failure"]) & F.isnotnull(F.get(found["items"], 0)) & ends_there
+
+        end = f"`'{_END_MARK}`: string"
+        texts = F.get(read(", ".join([*map(_as_text, plain), end]))["items"], 0)
+        return F.when(_with(read(end), is_sole_object), _with(texts, members))
+
+    plain = [field for field in schema if not isinstance(field.dataType, StructType | ArrayType)]
+    marked = F.regexp_replace(framed, _STRING, "\"'$1$2")
+    return _with(F.concat(F.lit('{"items":'), marked, F.lit("}")), parse)
+
+
+def _as_text(declared: DataType) -> str:
+    """A declaration as :func:`_declared_members` reads it."""
+    if isinstance(declared, StructField):
+        return f"`'{declared.name}`: {_as_text(declared.dataType)}"
+    if isinstance(declared, StructType):
+        return f"struct<{', '.join(map(_as_text, declared))}>"
+    is_list = isinstance(declared, ArrayType)
+    return f"array<{_as_text(declared.elementType)}>" if is_list else "string"
+
+
+def _rebuilt(value: Column, declared: DataType) -> Column:
+    if isinstance(declared, ArrayType):
+        return F.transform(value, lambda item: _rebuilt(item, declared.elementType))
+    if isinstance(declared, StructType):
+        members = [_rebuilt(value[f"'{f.name}"], f.dataType).alias(f.name) for f in declared]
+        return F.when(F.isnotnull(value), F.struct(*members))
+    return _scalar(value)
+
+
+def _scalar(text: Column) -> Column:
+    typed_again = f"""text -> CASE
+        WHEN startswith(text, chr(39)) THEN substr(text, 2)::variant
+        WHEN text IN ('true', 'false') THEN text::boolean::variant
+        WHEN text IS NOT NULL THEN coalesce(try_cast(text AS bigint)::variant, {_MISTYPED}) END"""
+    return F.call_function("transform", F.array(text), F.expr(typed_again))[0]
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _fits(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         fields = [_fits(member(value, field.name), field.dataType) for field in data_type]

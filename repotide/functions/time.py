@@ -127,8 +127,12 @@ def rfc3339(timestamp: ColumnOrName) -> Column:
 
 
 def parse_rfc3339(text: ColumnOrName) -> Column:
-    """The instant that RFC 3339 text names; null for other text, such as a time with no offset."""
-    return F.upper(F.regexp_substr(text, F.lit(_RFC3339))).try_cast("timestamp")
+    """The instant that RFC 3339 text names; null for other text, such as a time with no offset.
+
+    Timestamps have no leap seconds, so one is read as the second before it.
+    """
+    valid = F.upper(F.regexp_substr(text, F.lit(_RFC3339)))
+    return F.regexp_replace(valid, r"^(.{17})60", "$159").try_cast("timestamp")
 
 
 def _year_and_number(day: ColumnOrName, separator: str, number: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.series import union
+from repotide.scratch import keep
 from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import KINDS, LONG, TIME, RecordKind, extended
@@ -34,7 +35,7 @@ def ingest_activity_json(store: Store, landing: str) -> None:
         return lines.where(F.isnull("section") | (F.col("section") == name))
 
     def ingest(kind: RecordKind) -> DataFrame:
-        decoded = exports.decode_lines(section(kind.name), kind)
+        decoded = keep(exports.decode_lines(section(kind.name), kind))
         ingested(store, kind).replace(decoded.where(F.col("outcome") == exports.ACCEPTED))
         return exports.rejected_lines(decoded)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repotide.functions.json import parse_object, typed
 from repotide.sources.schemas import KINDS, SCHEMAS, TEXT, RecordKind, extended
@@ -36,11 +37,8 @@ def decode_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
     key field is absent, null or mistyped, and is otherwise ``accepted``: any other field that
     cannot be read just becomes null. Only rejected lines keep their payload text.
     """
-    fields = {
-        field.name: typed(F.col(f"_record.{field.name}"), field.dataType)
-        for field in kind.schema
-        if field.name != "repo_id"
-    }
+    members = StructType([field for field in kind.schema if field.name != "repo_id"])
+    fields = {each.name: typed(F.col(f"_record.{each.name}"), each.dataType) for each in members}
     outcome = (
         F.when(F.isnull("_record"), "malformed")
         .when(F.isnull(kind.key_field.name), "no_key")
@@ -48,7 +46,7 @@ def decode_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
     )
     return (
         lines.where(F.col("kind") == kind.name)
-        .select(*_LINE_COLUMNS, parse_object("payload", list(fields)).alias("_record"))
+        .select(*_LINE_COLUMNS, parse_object("payload", members).alias("_record"))
         .withColumns(fields)
         .withColumns({"outcome": outcome, "payload": F.when(outcome != ACCEPTED, F.col("payload"))})
         .drop("_record")

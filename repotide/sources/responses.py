@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from repotide.functions import json
-from repotide.sources.schemas import RELEASE_DATA, TEXT
+from repotide.sources.schemas import RELEASE_DATA, TEXT, record
 
 OK = "ok"
 HTTP_OK = 200
 
+_ENVELOPE = record(data=RELEASE_DATA, errors=ArrayType(record(message=TEXT)))
 _RELEASES = "data.repository.releases.nodes"
 
 
@@ -37,7 +39,7 @@ def unwrap_api_responses(responses: DataFrame) -> DataFrame:
     )
     message = F.coalesce(json.typed(json.member(F.get(error_list, 0), "message"), TEXT), F.lit(""))
     return (
-        responses.withColumn("_envelope", json.parse_object("body", ["data", "errors"]))
+        responses.withColumn("_envelope", json.parse_object("body", _ENVELOPE))
         # As a generator the outcome is worked out once, however often later steps filter on it.
         .withColumn("outcome", F.explode(F.array(outcome)))
         .withColumns(

@@ -62,6 +62,9 @@ def test_only_rfc3339_text_is_read_as_a_time(check):
         "2025-04-01T10:00:00Z": at("2025-04-01T10:00:00"),
         "2025-04-01t10:00:00.25z": at("2025-04-01T10:00:00.25"),
         "2025-04-01T01:00:00+05:30": at("2025-03-31T19:30:00"),
+        "2016-12-31T23:59:60Z": at("2016-12-31T23:59:59"),
+        "2017-01-01T05:29:60.5+05:30": at("2016-12-31T23:59:59.5"),
+        "2016-12-31T23:60:00Z": None,
         "0000-00-00T00:00:00Z": None,
         **dict.fromkeys(unreadable),
     }
@@ -93,8 +96,10 @@ def test_first_token_takes_the_leftmost_whole_token(check):
 def test_only_one_complete_object_parses(spark):
     # Corrupted on purpose for the test.
     broken = [None, "", "null", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}']
+    broken += ['{"a":3},{"_end_of_document":0}] junk', '{"x":1,"x":2} x', '{"x":1,"x":2},{}']
+    broken += ['{"x":1,"x":2}],"items":[{}', '{"x":1,"x":"\\q"}', '{"x":1,"x":[1 2],"a":1}']
     texts = spark.createDataFrame([(t,) for t in [*broken, " {\n} "]], "text string")
-    parsed = texts.select("text", json.parse_object("text", ["a"]).alias("parsed"))
+    parsed = texts.select("text", json.parse_object("text", record(a=LONG)).alias("parsed"))
     assert parsed.count() == len(broken) + 1
     assert rows_of(parsed.where("parsed IS NOT NULL").select("text")) == [(" {\n} ",)]
 
