@@ -20,7 +20,8 @@ from repotide.scratch import keep, keep_counted
 
 PLACES = 10
 
-_COMMUNITY_PASSES = 2
+# Circles need only be roughly right, so their search ends at a larger gain in modularity.
+_MIN_GAIN = 0.02
 _TIE_BLOCKS = 64
 
 # Every stargazer reads two lists: that of their own circle, and the one that all share.
@@ -54,7 +55,7 @@ def recommendations(stargazers: DataFrame, cutoff: date) -> DataFrame:
 
 def _circles(stars: DataFrame, star_count: int) -> DataFrame:
     """Each person's ``circle``: the community in which they star most above chance."""
-    grouped = shared_member_communities(stars.toDF("member", "node"), _COMMUNITY_PASSES)
+    grouped = shared_member_communities(stars.toDF("member", "node"), _MIN_GAIN)
     leanings = (
         lookup(stars, grouped.selectExpr("node AS repo_id", "community"), "repo_id", "left")
         .groupBy("user_id", F.coalesce("community", "repo_id").alias("circle"))

@@ -5,21 +5,31 @@ listed: a node's weight towards a community is the sum, over its members, of how
 member has there. A pass is therefore linear in the memberships, however wide a member is.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import lookup
-from repotide.operators.ranking import top_per_key
-from repotide.operators.series import sum_parts
 from repotide.scratch import keep, keep_as_table, watched
 
+_NODE = ["node", "strength", "community"]
+
 
-def shared_member_communities(memberships: DataFrame, passes: int = 6) -> DataFrame:
+def shared_member_communities(memberships: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """The ``strength`` (summed edge weight) and ``community`` of every ``node`` with an edge.
 
     ``memberships`` holds distinct pairs of ``node`` and ``member``. Communities spread only along
     edges, so none holds two nodes that no path joins. The outcome is deterministic.
     """
+    return max(community_passes(memberships, min_gain), key=lambda outcome: outcome[1])[0]
+
+
+def community_passes(
+    memberships: DataFrame, min_gain: float = 0.002
+) -> Iterator[tuple[DataFrame, float]]:
+    """The nodes before each pass, and their modularity, until two passes add under ``min_gain``."""
     memberships = keep(memberships)
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1")
     links = keep_as_table(lookup(memberships, reach, "member"))
@@ -27,53 +37,59 @@ def shared_member_communities(memberships: DataFrame, passes: int = 6) -> DataFr
     nodes, whole = watched(
         strengths.withColumn("community", F.col("node")), weight=F.sum("strength")
     )
-    nodes = keep_as_table(nodes)
-    total = whole.get["weight"]
-    for step in range(passes if total else 0):
-        nodes = keep_as_table(_moved(nodes, links, total, step))
-    return nodes
+    nodes, history = keep_as_table(nodes), []
+    total = whole.get["weight"] or 1
+    for step in count():
+        moved, before = watched(_moved(nodes, links, total, step), gain=F.sum("staying"))
+        moved = keep_as_table(moved).select(_NODE)
+        history.append(round((before.get["gain"] or 0) / total, 9))
+        yield nodes, history[-1]
+        if step >= 2 and max(history[-2:]) < max(history[:-2]) + min_gain:
+            return
+        nodes = moved
 
 
 def _moved(nodes: DataFrame, links: DataFrame, total: int, step: int) -> DataFrame:
-    """Move every node to the community that gains it most modularity.
+    """Move every node to a community that gains it modularity, and tell what ``staying`` is worth.
 
-    Each member speaks for the community, other than the node's own, in which they are most at
-    home. That understates the pull of other communities and states the node's own in full, so a
-    node moves only if the gain is certain. All nodes move at once; to keep two from swapping
-    places for ever, every second pass allows moves to larger communities only.
+    Each member proposes the community in which they are most at home, and one drawn afresh from all
+    of theirs. A node weighs the strongest proposal of each sort against its own community, with the
+    full pull of all its members. All nodes move at once; to keep two from swapping places for ever,
+    every second pass allows moves to larger communities only.
     """
     volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
     placed = keep(lookup(links, lookup(nodes, volumes, "community"), "node"))
-    footholds = placed.groupBy("member", "community").agg(
-        F.count("*").alias("pull"), F.max("volume").alias("volume"), F.max("reach").alias("reach")
-    )
-    coin = f"pmod(xxhash64(community, {step}), 1000) / 2000"
-    at_home = F.expr(f"pull - reach * (volume / {total}) + {coin}")
-    foothold = "struct(community AS target, volume AS target_volume, pull)"
-    favourites = (
-        top_per_key(footholds, ["member"], [at_home.desc(), "community"], 2)
-        .groupBy("member")
-        .agg(
-            F.expr(f"min_by({foothold}, place) AS best"),
-            F.expr(f"max_by({foothold}, place) AS second"),
-        )
+    footholds = placed.groupBy("member", F.col("community").alias("target")).agg(
+        F.count("*").alias("pull"), F.max("volume").alias("size"), F.max("reach").alias("reach")
     )
+    coin = f"xxhash64(target, {step})"
+    sorts = [f"struct(pull - reach * (size / {total}) + {coin} / 4e19, target)", coin]
+    chosen = ", ".join(f"max_by(struct(target, size, pull), {merit})" for merit in sorts)
+    proposals = footholds.groupBy("member").agg(F.expr(f"array({chosen}) AS proposals"))
 
-    standing = ["node", "strength", "community", "volume"]
-    elsewhere = (
-        lookup(placed, favourites, "member")
-        .selectExpr(*standing, "if(best.target = community, second, best) AS offer")
-        .select(*standing, "offer.*")
-        .where("target <> community")
-    )
-    if step % 2 == 0:
-        elsewhere = elsewhere.where("struct(target_volume, target) > struct(volume, community)")
-    staying = lookup(placed, footholds.drop("volume", "reach"), ["member", "community"]).selectExpr(
-        *standing, "community AS target", "volume - strength AS target_volume", "pull - 1 AS pull"
+    gain = f"pull - strength * (size / {total})"
+    larger = "struct(size, target) > struct(volume, community)"
+    allowed = "target <> community" if step % 2 else larger
+    stay = "struct(community AS target, volume - strength AS size, 0L AS pull)"
+    options = (
+        lookup(placed, proposals, "member")
+        .selectExpr("*", f"posexplode(array_prepend(proposals, {stay})) AS (sort, way)")
+        .select(*_NODE, "volume", "sort", "way.*")
+        .where(f"sort = 0 OR {allowed}")
+        .groupBy(*_NODE, "sort", "target", "size")
+        .agg(F.sum("pull").alias("pull"))
+        .groupBy(*_NODE, "sort")
+        .agg(F.expr(f"max_by(struct(target, size), struct({gain}, target)) AS way"))
+        .select(*_NODE, "sort", "way.*")
     )
-    gain = f"pull - strength * (target_volume / {total})"
+    pulls = footholds.select("member", "target", "pull")
     return (
-        sum_parts([elsewhere, staying], [*standing, "target", "target_volume"])
+        lookup(lookup(links, options, "node"), pulls, ["member", "target"])
+        .groupBy(options.columns)
+        .agg(F.expr("sum(pull - int(sort = 0)) AS pull"))
         .groupBy("node", "strength")
-        .agg(F.expr(f"max_by(target, struct({gain}, target = community, target)) AS community"))
+        .agg(
+            F.expr(f"max_by(target, struct({gain}, -sort)) AS community"),
+            F.expr(f"max(if(sort = 0, {gain}, NULL)) AS staying"),
+        )
     )

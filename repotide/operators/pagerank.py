@@ -19,9 +19,9 @@ from repotide.scratch import keep, keep_as_table, keep_counted, watched
 _STEPS_PER_CHECKPOINT = 4
 _PASSES_MIXED = 3
 
-# Scores flow through three kinds of channel: the real intermediaries; one per node that takes back
-# what they would return to that same node; and a single one that spreads evenly over all nodes.
-_REAL, _SELF, _EVERYWHERE = range(3)
+# Scores flow through two kinds of channel: the real intermediaries, and one per node that takes
+# back what they would return to that same node.
+_REAL, _SELF = range(2)
 _CHANNEL = ["kind", "via"]
 
 
@@ -34,6 +34,9 @@ def pagerank(
     or 1. An edge weighs the number of intermediaries that make it. A node with no outgoing edge
     passes its score to all nodes alike. Iteration ends once the scores together move by less than
     ``tolerance`` between two checkpoints.
+
+    What all nodes get alike only scales the solution. So each step adds a constant in its place,
+    and the scores are brought to a sum of 1 at the end.
     """
     links = _with_fan(keep(links))
     weights, node_count = keep_counted(_node_weights(nodes, links))
@@ -48,24 +51,26 @@ def pagerank(
     outward = [
         channel(lookup(links.where("leaves = 1"), senders, "node"), _REAL, "via", per_edge),
         channel(looping, _SELF, "node", per_edge),
-        channel(weights, _EVERYWHERE, "0", f"if(out_weight > 0, 1 - {damping}D, 1)"),
     ]
     inward = [
         channel(links.where("arrives = 1"), _REAL, "via", "1D"),
         channel(looping, _SELF, "node", "-loops"),
-        channel(weights, _EVERYWHERE, "0", f"{even_share!r}D"),
     ]
     outward, inward = keep_as_table(union(outward)), keep_as_table(union(inward))
     passed_on = F.expr("sum(score * share) AS score")
+    even = weights.select("node", F.lit(even_share).alias("score"))
+    constant = even.withColumn("share", F.lit(1.0))
 
     def advance(scores: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_CHECKPOINT):
             in_transit = lookup(outward, scores, "node").groupBy(_CHANNEL).agg(passed_on)
-            scores = lookup(inward, in_transit, _CHANNEL).groupBy("node").agg(passed_on)
+            arriving = union([lookup(inward, in_transit, _CHANNEL), constant])
+            scores = arriving.groupBy("node").agg(passed_on)
         return scores
 
-    even = weights.select("node", F.lit(even_share).alias("score"))
-    return weights.select("node", "in_weight").join(_fixed_point(even, advance, tolerance), "node")
+    scores = _fixed_point(even, advance, tolerance)
+    scores = scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+    return weights.select("node", "in_weight").join(scores, "node")
 
 
 def _fixed_point(
