@@ -14,7 +14,7 @@ from repotide.operators.joins import lookup
 from repotide.operators.series import union
 from repotide.scratch import keep_as_table, keep_counted, watched
 
-_PASSES_BEFORE_SHORTCUTS = 12
+_HOPS_PER_CONTRACTION = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,34 +52,36 @@ def nearest_sources(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``hops`` to, and ``source`` of, the nearest start for every ``node`` that can reach one.
 
     ``starts`` pairs nodes with sources; among equally near ones the smallest source wins. In each
-    pass the nodes that have just improved make offers to their neighbours. A search that turns out
-    to be deep goes on over shortcuts, on which a whole unbranched chain takes a single pass.
+    pass the nodes that have just improved make offers to their neighbours, and only the accepted
+    offers are written. Every few passes the graph is contracted: its leaves are peeled off and its
+    chains become single links. A tree of any depth so takes a logarithmic number of contractions.
+    What was taken out is reached at the end, in one pass per contraction.
     """
     links = _both_ways(edges.where("a <> b")).distinct()
     links = keep_as_table(links.selectExpr("a AS node", "b AS neighbour", "1 AS length"))
-    offers, known = starts.selectExpr("node", "0 AS hops", "source", "true AS improved"), []
-    for step in count():
-        best, progress = watched(
-            union([offers, *known])
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
-            .select("node", "best.*"),
-            improved=F.count_if("improved"),
-        )
-        best = keep_as_table(best)
-        if not progress.get["improved"]:
-            return best.drop("improved")
-        offering = best.where("improved")
-        if step == _PASSES_BEFORE_SHORTCUTS:
-            links, offering = keep_as_table(_chain_shortcuts(links, starts)), best
-        known = [best.withColumn("improved", F.lit(False))]
-        offers = lookup(links, offering, "node").selectExpr(
-            "neighbour AS node", "hops + length AS hops", "source", "true AS improved"
-        )
+    front = keep_as_table(_nearest([starts.selectExpr("node", "0 AS hops", "source")]))
+    reached, ways_out = [front], []
+    for step in count(1):
+        known = union(reached).selectExpr("node AS settled", "struct(hops, source) AS known")
+        beaten = F.expr("node = settled AND known <= struct(hops, source)")
+        accepted = _nearest([_offers(links, front)]).join(known, beaten, "left_anti")
+        front, progress = watched(accepted, nodes=F.count("*"))
+        front = keep_as_table(front)
+        if not progress.get["nodes"]:
+            break
+        reached.append(front)
+        if step % _HOPS_PER_CONTRACTION == 0:
+            reached = [keep_as_table(_nearest(reached))]
+            links, to_leaves = _without_leaves(links, front)
+            links, along_chains = _without_chains(links, front)
+            ways_out += [to_leaves, along_chains]
+    for way_out in reversed(ways_out):
+        reached.append(keep_as_table(_nearest([_offers(way_out, _nearest(reached))])))
+    return _nearest(reached)
 
 
-def forest_roots(nodes: DataFrame) -> DataFrame:
-    """The ``root`` and ``depth`` of every ``node``, following ``parent`` any number of steps.
+def forest_roots(nodes: DataFrame, length: str = "1") -> DataFrame:
+    """The ``root`` and ``depth`` of every ``node``, following ``parent`` in steps of ``length``.
 
     A root's parent is null or unknown. Each pass jumps to the ancestor's ancestor, which halves
     the remaining distance. Once a pass settles nothing, what is left hangs on a cycle and gets
@@ -90,7 +92,7 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
         lookup(nodes, known, "parent", "left").selectExpr(
             "node",
             "if(has_parent, parent, node) AS ancestor",
-            "if(has_parent, 1L, 0L) AS depth",
+            f"if(has_parent, {length}, 0L) AS depth",
             "has_parent IS NULL AS settled",
         )
     )
@@ -110,25 +112,56 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _chain_shortcuts(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Links from both ends of every chain to all its nodes; chains end at branches and starts.
+def _nearest(offers: list[DataFrame]) -> DataFrame:
+    best = F.min(F.struct("hops", "source")).alias("best")
+    return union(offers).groupBy("node").agg(best).select("node", "best.*")
 
-    A step onto a node with two neighbours has exactly one way on. So the steps form a forest, and
-    a step's root is the last one of its chain.
-    """
-    on_chains = (
+
+def _offers(links: DataFrame, senders: DataFrame) -> DataFrame:
+    return lookup(links, senders, "node").selectExpr(
+        "neighbour AS node", "hops + length AS hops", "source"
+    )
+
+
+def _with_degree(links: DataFrame, degree: int, spared: DataFrame) -> DataFrame:
+    """The nodes with one or two links, as ``neighbour``, with those at the links' other ends."""
+    return (
         links.groupBy("node")
         .agg(F.count("*").alias("degree"), F.min("neighbour"), F.max("neighbour"))
-        .where("degree = 2")
-        .join(starts.select("node").distinct(), "node", "left_anti")
+        .where(F.col("degree") == degree)
+        .join(spared.select("node"), "node", "left_anti")
         .toDF("neighbour", "degree", "one", "other")
     )
-    steps = lookup(links, on_chains, "neighbour", "left").selectExpr(
-        "array(node, neighbour) AS step",
-        "if(degree = 2, array(neighbour, if(node = one, other, one)), NULL) AS next_step",
+
+
+def _without_leaves(links: DataFrame, spared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links between inner nodes, and those from them to the leaves."""
+    leaves = keep_as_table(_with_degree(links, 1, spared).select("neighbour"))
+    outward = lookup(links, leaves.toDF("node"), "node", "left_anti")
+    inner = lookup(outward, leaves, "neighbour", "left_anti")
+    return keep_as_table(inner), lookup(outward, leaves, "neighbour", "left_semi")
+
+
+def _without_chains(links: DataFrame, spared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links with each chain as one, and links from both ends of a chain to all its nodes.
+
+    A step onto a node with two neighbours has exactly one way on. So the steps form a forest, whose
+    roots are the nodes at which chains end.
+    """
+    inside = _with_degree(links, 2, spared)
+    onward = "array(neighbour, if(node = one, other, one))"
+    steps = lookup(links, inside, "neighbour", "left").selectExpr(
+        "array(node, neighbour)", f"if(degree = 2, {onward}, array(neighbour))", "length"
+    )
+    ends = links.selectExpr("array(node) AS node").distinct()
+    shortcuts = keep_as_table(
+        forest_roots(union([steps.toDF("node", "parent", "length"), ends]), "length")
+        .where("root[0] <> node[0]")
+        .groupBy(F.expr("root[0] AS node"), F.expr("node[0] AS neighbour"))
+        .agg(F.min("depth").alias("length"))
+        .transform(lookup, inside.select("neighbour", "degree"), "neighbour", "left")
     )
-    ends = forest_roots(steps.toDF("node", "parent")).where("root IS NOT NULL")
-    return ends.selectExpr("root[1]", "node[0]", "depth + 1").toDF(*links.columns)
+    return shortcuts.where("degree IS NULL").drop("degree"), shortcuts.where("degree = 2")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from repotide.operators.communities import shared_member_communities
+from repotide.operators import graph
+from repotide.operators.communities import community_passes, shared_member_communities
 from repotide.operators.graph import connected_components, forest_roots, nearest_sources
 from repotide.operators.pagerank import pagerank
 from repotide.plans.repositories import queries, sql
@@ -77,6 +79,19 @@ def test_nearest_source_ties_go_to_the_smallest(spark, length):
     assert rows_of(found) == sorted((node, *nearest) for node, nearest in best.items())
 
 
+def test_a_long_chain_with_a_leaf_on_every_node_takes_few_passes(spark):
+    edges = [*pairwise(range(2_001)), *[(node, 10_000 + node) for node in range(2_001)]]
+    with patch.object(graph, "keep_as_table", wraps=graph.keep_as_table) as writes:
+        found = nearest_sources(
+            spark.createDataFrame(edges, "a long, b long"),
+            spark.createDataFrame([(0, "b"), (2_000, "a")], "node long, source string"),
+        )
+    chain = [(node, *min((node, "b"), (2_000 - node, "a"))) for node in range(2_001)]
+    leaves = [(10_000 + node, hops + 1, source) for node, hops, source in chain]
+    assert rows_of(found) == chain + leaves
+    assert writes.call_count <= 32
+
+
 def test_forest_roots_of_a_deep_chain_an_orphan_and_cycles(spark):
     chain = [(0, None), *[(child, parent) for parent, child in pairwise(range(300))]]
     others = [(400, 999), (401, 400), (500, 501), (501, 500), (502, 500), (600, 600)]
@@ -116,6 +131,14 @@ def test_communities_recover_teams_that_one_member_bridges(spark):
     assert grouped(rows_of(found, "node", "community")) == set(map(frozenset, teams))
 
 
+def test_communities_grow_for_as_long_as_that_pays(spark):
+    ring = [((member + step) % 600, member) for member in range(600) for step in range(16)]
+    passes = community_passes(spark.createDataFrame(ring, "node long, member long"))
+    modularity = [value for _, value in passes]
+    assert modularity[-1] > modularity[6] + 0.01
+    assert modularity[-1] - modularity[-3] < 0.002
+
+
 def test_repository_communities_are_connected_and_modular(spark, sample):
     edges = rows_of(run_sql(sample, sql.COMMITTER_EDGES))
     found = rows_of(queries.repository_communities(spark, sample))
