@@ -1,12 +1,14 @@
 """Which account an identity belongs to when none of its commits is linked to one.
 
 Candidates come from clues: an address, or a name or mailbox reduced to its letters, that also
-occurs in an account's login or linked identities. A clue counts only where it singles out one
-account, everywhere or within one repository, so a placeholder like ``root`` proposes nobody. A
-model then weighs the clues, the shared repositories and the working hours. It learns from the
-linked identities, each of which is looked up as if its own link were unknown.
+occurs in an account's login or linked identities, anywhere or within one repository. A model weighs
+how rare the clues are, the shared repositories and the working hours. It learns from the linked
+identities, each looked up twice: as if its own link were unknown, and as if its account did not
+exist. So it also knows what the namesakes of someone without an account look like.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,39 +16,53 @@ from repotide.functions.text import ascii_lower, bare_letters, blank_to_null
 from repotide.functions.time import clock_angle
 from repotide.models.linear import fit_logistic
 from repotide.operators.joins import lookup
-from repotide.operators.ranking import first_per_key
+from repotide.operators.ranking import first_per_key, top_per_key
 from repotide.operators.series import union
+from repotide.plans.selections import each_commit_once
 from repotide.scratch import keep, keep_as_table
 from repotide.sources.store import Tables
 
+MIN_PROBABILITY = 0.5
+
 _CLUES = ("address", "name", "mailbox")
-_FEATURES = [*[f"same_{clue}" for clue in _CLUES], "shared_repositories", "same_hours"]
+_FEATURES = [
+    *[f"{aspect}_{clue}" for aspect in ("same", "rare") for clue in _CLUES],
+    "rare_here",
+    "shared_repositories",
+    "same_hours",
+]
 _WORK = ("commits", "clock_x", "clock_y")
+_SHIFTS_PER_DAY = 12
 
 
 def match_accounts(tables: Tables) -> DataFrame:
-    """One row per unlinked identity with its likeliest account, or nulls if no clue gives one."""
+    """One row per unlinked identity with its likeliest account, or nulls if none is likely."""
     angle = clock_angle("author_date")
-    work = keep_as_table(
-        tables["commits"]
-        .where("raw_author IS NOT NULL")
-        .groupBy("raw_author", "repo_id")
+    authored = tables["commits"].where("raw_author IS NOT NULL")
+    links = keep_as_table(
+        each_commit_once(authored, "raw_author", "user_id", "author_date")
+        .groupBy("raw_author", "repo_id", F.col("user_id").alias("account"))
         .agg(
-            F.min("user_id").alias("account"),
             F.count("*").alias("commits"),
             F.sum(F.cos(angle)).alias("clock_x"),
             F.sum(F.sin(angle)).alias("clock_y"),
         )
     )
-    accounts = work.groupBy("raw_author").agg(F.min("account").alias("account"))
+    votes = _work(links.where("account IS NOT NULL"), "raw_author", "account")
+    accounts = first_per_key(votes, ["raw_author"], [F.desc("commits"), "account"]).drop(*_WORK)
+    work = _work(links, "raw_author", "repo_id")
+    work = keep_as_table(lookup(work, accounts, "raw_author", "left"))
     identities = tables["raw_authors"].withColumnRenamed("id", "raw_author")
-    identities = keep_as_table(identities.join(accounts, "raw_author", "full"))
+    authors = work.select("raw_author", "account").distinct()
+    identities = keep_as_table(identities.join(authors, "raw_author", "full"))
     users = tables["users"].selectExpr("id AS user_id", "login")
 
-    candidates = keep(_with_habits(keep(_candidates(_clues(identities, work), users)), work))
+    candidates = keep(_with_habits(keep(_candidates(_clues(identities, work), users, work)), work))
     model = fit_logistic(candidates.where("account IS NOT NULL"), "account = user_id", _FEATURES)
     scored = candidates.where("account IS NULL").withColumn("probability", model.probability())
-    best = first_per_key(scored, ["raw_author"], [F.desc("probability"), "user_id"])
+    likely = scored.where(F.col("probability") >= MIN_PROBABILITY)
+    order = [F.desc("probability"), F.desc("same_hours"), "user_id"]
+    best = first_per_key(likely, ["raw_author"], order)
     evidence = F.concat_ws(", ", *[F.when(F.col(f"same_{clue}"), clue) for clue in _CLUES])
     matches = lookup(best, users, "user_id", "left").select(
         "raw_author", "user_id", "login", "probability", evidence.alias("evidence")
@@ -54,6 +70,10 @@ def match_accounts(tables: Tables) -> DataFrame:
     return identities.where("account IS NULL").drop("account").join(matches, "raw_author", "left")
 
 
+def _work(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _WORK])
+
+
 def _clues(identities: DataFrame, work: DataFrame) -> DataFrame:
     """Each identity's clues on their own, and again tied to each repository that it works in."""
     mailbox = F.substring_index(F.substring_index("email", "@", 1), "+", 1)
@@ -64,33 +84,54 @@ def _clues(identities: DataFrame, work: DataFrame) -> DataFrame:
     local = lookup(work.select("raw_author", "repo_id"), general, "raw_author").withColumn(
         "clue", F.concat_ws(" in ", "clue", "repo_id")
     )
-    return general.unionByName(local.drop("repo_id"))
+    return union([general, local])
+
 
+def _candidates(clues: DataFrame, users: DataFrame, work: DataFrame) -> DataFrame:
+    """The accounts that an identity's clues point to, leaving aside what only it vouches for.
 
-def _candidates(clues: DataFrame, users: DataFrame) -> DataFrame:
-    """The accounts that an identity's clues single out, leaving aside what only it vouches for."""
+    A clue's rarity is one over the number of accounts that hold it. Among its holders who work the
+    same shift, it cannot prefer any, so the two busiest stand for the rest. That keeps a
+    placeholder like ``root`` from pairing all its users with each other.
+    """
     logins = users.select(
         F.col("user_id").alias("account"),
         F.lit("").alias("raw_author"),
         bare_letters("login").alias("clue"),
     )
-    sole_source = "if(min(raw_author) = max(raw_author), min(raw_author), '')"
-    holders = (
+    holders = keep_as_table(
         union([clues.where("account IS NOT NULL"), logins])
         .groupBy("clue", "account")
-        .agg(F.expr(f"struct(account AS user_id, {sole_source} AS source) AS holder"))
-        .groupBy("clue")
-        .agg(F.expr("count(*) AS count"), F.expr("array(min(holder), max(holder)) AS held_by"))
-        # With a third holder a clue stays ambiguous whichever identity is left aside.
-        .where("count <= 2")
+        .agg(F.expr("if(min(raw_author) = max(raw_author), min(raw_author), '') AS source"))
     )
-    others = "filter(array_distinct(held_by), holder -> holder.source <> raw_author) AS others"
+    shift = F.floor(F.atan2("clock_y", "clock_x") / math.tau * _SHIFTS_PER_DAY + 0.25)
+    habits = _work(work, "account").select("account", "commits", shift.alias("shift"))
+    proposed = top_per_key(
+        lookup(holders, habits, "account", "left"),
+        ["clue", "shift"],
+        [F.desc("commits"), "account"],
+        2,
+    )
+    proposed = lookup(proposed, holders.groupBy("clue").count(), "clue").selectExpr(
+        "clue", "account AS user_id", "source", "count AS holders"
+    )
+    # An identity's own account does not count as a holder if it holds the clue only through it.
+    sought = lookup(clues, holders, ["clue", "account"], "left")
+    sought = sought.withColumn("alone", F.expr("source <=> raw_author")).drop("source")
+    rarity = "1 / (holders - int(hidden OR alone))"
     return (
-        lookup(clues, holders, "clue")
-        .selectExpr("*", others)
-        .where("array_size(others) = 1")
-        .groupBy("raw_author", "account", F.expr("others[0].user_id AS user_id"))
-        .agg(*[F.expr(f"bool_or(kind = '{clue}') AS same_{clue}") for clue in _CLUES])
+        lookup(sought, proposed, "clue")
+        .where("source <> raw_author")
+        .selectExpr("*", "explode(if(account <> user_id, array(false, true), array(false))) hidden")
+        .groupBy("raw_author", "account", "user_id", "hidden")
+        .agg(
+            *[F.expr(f"bool_or(kind = '{clue}') AS same_{clue}") for clue in _CLUES],
+            *[
+                F.expr(f"max(if(kind = '{clue}' AND repo_id IS NULL, {rarity}, 0)) AS rare_{clue}")
+                for clue in _CLUES
+            ],
+            F.expr(f"max(if(repo_id IS NULL, 0, {rarity})) AS rare_here"),
+        )
     )
 
 
@@ -102,7 +143,7 @@ def _with_habits(candidates: DataFrame, work: DataFrame) -> DataFrame:
     pair = ["raw_author", "user_id"]
     rest = [f"all_{name} - if(account = user_id, {name}, 0) AS other_{name}" for name in _WORK]
     agreement = "try_divide(clock_x * other_clock_x + clock_y * other_clock_y, other_commits)"
-    own_work = lookup(work, candidates.select(pair), "raw_author")
+    own_work = lookup(work, candidates.select(pair).distinct(), "raw_author")
     likeness = (
         lookup(own_work, accounts_work, ["user_id", "repo_id"], "left")
         .selectExpr("*", *rest)

@@ -13,7 +13,7 @@ from repotide.functions.time import instant
 from repotide.models import account_matching, bots, churn, forecast, pull_requests, queries
 from repotide.plans.sql import PAYLOAD_ASSETS, STARGAZERS
 from repotide.sources.store import Store
-from tests.helpers import at, rows_of, run_sql, sql_for
+from tests.helpers import at, records, rows_of, run_sql, sql_for, write_store
 
 # The columns of each model's result that are facts and not predictions.
 FACTS = {
@@ -165,6 +165,36 @@ def test_identities_whose_links_are_removed_find_their_accounts(spark, large_sam
     assert sum(verdicts) >= 0.98 * len(verdicts)
 
 
+def test_majorities_namesakes_and_strangers(spark, tmp_path):
+    # The people are made up for the test.
+    authors, commits = [], []
+
+    def works(identity: str, name: str, repo_id: int, hour: int, accounts: list) -> None:
+        authors.append({"id": identity, "name": name})
+        time = f"2024-05-01T{hour:02d}:00"
+        rows = [(f"{identity}-{n}", account) for n, account in enumerate(accounts)]
+        shared = {"raw_author": identity, "repo_id": repo_id, "author_date": time}
+        commits.extend(records("sha user_id", *rows, **shared))
+
+    for repo_id, letter in enumerate("abcdefghijkl"):
+        for account, hour in ((100 + repo_id, 3), (200 + repo_id, 15)):
+            for machine in ("home", "office"):
+                works(f"{account} at {machine}", f"Sam {letter}", repo_id, hour, [account] * 3)
+    works("early", "Sam a", 0, 4, [None] * 2)
+    works("late", "Sam a", 0, 14, [None] * 2)
+    works("linked", "Robin Oak", 50, 9, [9] * 99 + [1])
+    commits.extend(commits[-1:] * 500)
+    works("twin", "Robin Oak", 50, 9, [None])
+    works("stranger", "Kim Elm", 50, 9, [None])
+    for number in range(300):
+        works(f"root {number}", "root", 1_000 + number, number % 24, [1_000 + number])
+    works("some root", "root", 60, 9, [None])
+
+    store = Store(spark, write_store(tmp_path, raw_authors=authors, commits=commits))
+    found = dict(rows_of(account_matching.match_accounts(store), "raw_author", "user_id"))
+    assert found == {"early": 100, "late": 200, "twin": 9, "stranger": None, "some root": None}
+
+
 @pytest.mark.parametrize("model", [pull_requests.merge_probability, pull_requests.merge_hours])
 def test_a_pull_requests_fate_does_not_sway_its_prediction(spark, sample, model):
     real = Store(spark, sample)["pull_requests"]
