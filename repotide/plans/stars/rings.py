@@ -1,10 +1,10 @@
 """Rings of accounts that star the same repositories in lockstep.
 
-A campaign shows as a dense block within one day: many accounts that each star several
-repositories, and repositories that get most of that day's stars from such accounts. The block is
-found by peeling away whatever fails either test until nothing does. An ordinary burst falls away
-because its people star nothing else together, and a popular repository because lockstep accounts
-are a small part of its day. Accounts are never compared in pairs.
+A campaign shows as crowds: many accounts that star one repository within a day. The accounts of a
+ring turn up together in the crowds of several repositories, on one day or on many, and make up most
+of each. They are found by peeling away whatever fails either test until nothing does. An ordinary
+burst falls away because its people star nothing else together, and a popular repository because
+lockstep accounts are a small part of its day. Accounts are never compared in pairs.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,6 @@ from repotide.operators.joins import lookup
 from repotide.operators.overlap import overlapping_sets
 from repotide.scratch import keep, keep_as_table, watched
 
-_SPREE = ["user_id", "window"]
 _CROWD = ["repo_id", "window"]
 
 
@@ -39,17 +38,17 @@ def lockstep_stars(stargazers: DataFrame, rule: Lockstep = Lockstep()) -> DataFr
     """The stars given in campaigns, each with a ``ring_id`` that names its ring's first star.
 
     Crowds belong to one ring if they have a whole crowd's worth of accounts in common, so an
-    account that serves two rings does not merge them.
+    account that serves two rings does not merge them. Each ring must then pass the tests on its
+    own, which eager people who meet in unrelated crowds do not.
     """
-    core = _dense_core(stargazers, rule).withColumn("node", F.concat_ws("@", *_CROWD))
+    core = _dense_core(_crowds(stargazers, rule), ["user_id"], rule)
+    core = core.withColumn("node", F.concat_ws("@", *_CROWD))
     memberships = core.selectExpr("node AS set_id", "user_id AS member")
     kindred = overlapping_sets(memberships, min_shared=rule.min_accounts)
     components = connected_components(keep_as_table(kindred.selectExpr("set_a a", "set_b b")))
-    stars = keep(
-        lookup(core, components, "node", "left")
-        .selectExpr("coalesce(component, node) AS ring", "user_id", "repo_id", "starred_at")
-        .distinct()
-    )
+    rings = lookup(core, components, "node").withColumnRenamed("component", "ring")
+    rings = _dense_core(keep_as_table(rings), ["ring", "user_id"], rule)
+    stars = keep(rings.select("ring", "user_id", "repo_id", "starred_at").distinct())
     first = F.min(F.struct("starred_at", "repo_id"))
     ring_id = F.concat_ws("/", rfc3339(first["starred_at"]), first["repo_id"])
     return lookup(stars, stars.groupBy("ring").agg(ring_id.alias("ring_id")), "ring").drop("ring")
@@ -90,19 +89,24 @@ def ring_targets(stargazers: DataFrame, lockstep: DataFrame) -> DataFrame:
     )
 
 
-def _dense_core(stargazers: DataFrame, rule: Lockstep) -> DataFrame:
+def _crowds(stargazers: DataFrame, rule: Lockstep) -> DataFrame:
+    """The stars of every repository and window that has enough of them, with their number."""
     half = time_slot("starred_at", rule.window_hours * SECONDS_PER_HOUR // 2)
     stars = stargazers.withColumn("window", F.explode(F.array(half - 1, half)))
     busy = stars.groupBy(_CROWD).agg(F.count("*").alias("all_stars"))
-    core = keep(lookup(stars, busy.where(F.col("all_stars") >= rule.min_accounts), _CROWD))
+    return keep(lookup(stars, busy.where(F.col("all_stars") >= rule.min_accounts), _CROWD))
+
+
+def _dense_core(core: DataFrame, account: list[str], rule: Lockstep) -> DataFrame:
     needed = f"greatest({rule.min_accounts}, {rule.min_share} * all_stars)"
     size_before = None
     while True:
-        sprees = core.groupBy(_SPREE).count().where(f"count >= {rule.min_repositories}")
-        core = lookup(core, sprees, _SPREE, "left_semi")
+        targets = core.groupBy(account).agg(F.count_distinct("repo_id").alias("count"))
+        sprees = targets.where(f"count >= {rule.min_repositories}")
+        core = lookup(core, sprees, account, "left_semi")
         crowds = core.groupBy(*_CROWD, "all_stars").count().where(f"count >= {needed}")
         core, left = watched(lookup(core, crowds, _CROWD, "left_semi"), size=F.count("*"))
         core = keep_as_table(core)
         if left.get["size"] in (0, size_before):
-            return core.drop("all_stars")
+            return core
         size_before = left.get["size"]

@@ -74,3 +74,13 @@ def test_targets_are_restated_without_the_ring(spark, folder):
 def test_camouflage_is_taken_off_and_honest_totals_stand(spark, folder):
     totals = queries.restated_star_totals(spark, folder).where("repo_id IN (1, 2, 30, 31)")
     assert rows_of(totals) == [(1, 55, 50), (2, 50, 50), (30, 200, 200), (31, 40, 40)]
+
+
+def test_a_ring_that_stars_one_repository_a_day_is_found(spark, tmp_path):
+    stars = [(user, day, f"2024-03-{day}T12:00") for user in range(50) for day in range(10, 20)]
+    folder = write_store(
+        tmp_path,
+        users=records("id", *zip(range(50)), type="User"),
+        stars=records("user_id repo_id starred_at", *stars),
+    )
+    assert by_ring(queries.star_ring_members(spark, folder)) == [[(user, 10) for user in range(50)]]
