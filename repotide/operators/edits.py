@@ -1,78 +1,80 @@
-"""Exact search for texts that are one or two edits apart, by equi-joins on derived keys."""
+"""Exact search for texts that are one or two edits apart, by an equi-join on derived keys.
 
-from pyspark.sql import DataFrame
+Two such texts become equal if each loses at most the character at which they first differ and the
+one at which they last do. So a text needs keys only for the places where it parts from some other
+text, read from the front or from the back. Those are few however long it is and however much the
+texts have in common, and a key stands for nearly the whole text, so only near texts meet.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.operators.expand import spread_out
+from repotide.operators.joins import lookup
+from repotide.scratch import keep_as_table
 
 MAX_EDITS = 2
 
-# Deletion keys grow with the square of the length, so longer texts are matched by their thirds.
-SHORT_TEXT = 64
-
 
 def near_texts(texts: DataFrame) -> DataFrame:
     """All pairs ``text_a`` < ``text_b`` of ``text`` values at an edit ``distance`` of 1 or 2.
 
-    Edits insert, delete or replace one code point. Both candidate searches miss no pair, and every
-    candidate is checked on the whole text.
+    Edits insert, delete or replace one code point. Every candidate is checked on the whole text.
     """
-    short = texts.where(f"length(text) <= {SHORT_TEXT + MAX_EDITS}")
-    long = texts.where(f"length(text) > {SHORT_TEXT}")
+
+    def without(text: str, place: str) -> str:
+        return f"if({place} = 0, {text}, overlay({text} PLACING '' FROM {place} FOR 1))"
+
+    texts = spread_out(texts.select("text").distinct()).withColumn("id", F.xxhash64("text"))
+    # Place 0 deletes nothing, and two inserted characters may also stand side by side.
+    later_places = "filter(array_union(lasts, array(first + 1)), place -> place > first)"
+    keys = keep_as_table(
+        texts.join(_partings(texts), "id", "left")
+        .selectExpr("text", "nvl(firsts, array()) AS firsts", "nvl(lasts, array()) AS lasts")
+        .selectExpr("text", "lasts", "explode(array_append(firsts, 0)) AS first")
+        .selectExpr("text", "first", f"explode(array_append({later_places}, 0)) AS last")
+        .selectExpr(f"xxhash64({without(without('text', 'last'), 'first')}) AS key", "text")
+    )
+    # Compressed, the keys look far smaller than they are, so Spark must not broadcast them.
     return (
-        _by_deletions(short)
-        .unionByName(_by_thirds(long))
+        keys.toDF("key", "text_a")
+        .join(keys.toDF("key", "text_b").hint("merge"), "key")
         .where("text_a < text_b")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .select("text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
         .where("distance > 0")
         .distinct()
     )
 
 
-def _by_deletions(texts: DataFrame) -> DataFrame:
-    """Texts within two edits become equal once at most two characters are deleted from each.
-
-    Only nearly equal texts share such a key, so a common first name or suffix makes no hot key.
-    """
-
-    def without(text: str, position: str) -> str:
-        return f"if({position} = 0, {text}, overlay({text} PLACING '' FROM {position} FOR 1))"
-
-    keys = (
-        spread_out(texts)
-        .selectExpr("text", "explode(sequence(0, length(text))) AS later")
+def _partings(texts: DataFrame) -> DataFrame:
+    """The places where each text first differs from some other one, and where it last does."""
+    letters = (
+        texts.selectExpr("id", "stack(2, true, text, false, reverse(text)) AS (forward, text)")
         .selectExpr(
-            "text",
-            f"{without('text', 'later')} AS shorter",
-            "explode(sequence(0, greatest(later - 1, 0))) AS earlier",
+            "id",
+            "forward",
+            "length(text) AS size",
+            "posexplode(regexp_extract_all(text, '(?s).?', 0)) AS (read, letter)",
         )
-        .selectExpr(f"xxhash64({without('shorter', 'earlier')}) AS key", "text")
+        .withColumn("step", F.xxhash64("forward", "read", "letter"))
     )
-    return _sharing_a_key(keys, keys)
-
-
-def _by_thirds(texts: DataFrame) -> DataFrame:
-    """Two edits leave a third of the shorter text intact, at most two places off in the other."""
-
-    def key(shift: str) -> str:
-        start, end = "size * part div 3", "size * (part + 1) div 3"
-        third = f"substr(text, int({start}) + 1 + {shift}, int({end} - {start}))"
-        return f"xxhash64(size, part, {third}) AS key"
-
-    parts = texts.selectExpr("text", "explode(array(0, 1, 2)) AS part")
-    length = F.length("text")
-    own = parts.withColumn("size", length).selectExpr(key("0"), "text")
-    sought = (
-        parts.withColumn("size", F.explode(F.sequence(length - MAX_EDITS, length)))
-        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
-        .selectExpr(key("shift"), "text")
+    so_far = Window.partitionBy("id", "forward").orderBy("read")
+    route = F.bit_xor("step").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    steps = keep_as_table(
+        letters.select(
+            "id",
+            "forward",
+            F.expr("if(read = size, NULL, if(forward, read + 1, size - read)) AS place"),
+            F.nvl(route, F.col("forward").cast("long")).alias("route"),
+            F.expr("if(read = size, -1, ascii(letter)) AS letter"),
+        )
     )
-    return _sharing_a_key(own, sought).selectExpr(
-        "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b"
+    forks = steps.groupBy("route").agg(F.expr("min(letter) < max(letter) AS forks")).where("forks")
+    return (
+        lookup(steps, forks, "route", "left_semi")
+        .groupBy("id")
+        .agg(
+            F.expr("collect_list(place) FILTER (WHERE forward) AS firsts"),
+            F.expr("collect_list(place) FILTER (WHERE NOT forward) AS lasts"),
+        )
     )
-
-
-def _sharing_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Spark's size estimates ignore the expansion, so it must not choose a broadcast from them.
-    pairs = left.toDF("key", "text_a").join(right.toDF("key", "text_b").hint("merge"), "key")
-    return pairs.drop("key")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from repotide.operators.edits import SHORT_TEXT, near_texts
+from repotide.operators.edits import near_texts
 from repotide.operators.overlap import overlapping_sets
 from repotide.plans.identities import queries
 from tests.helpers import rows_of, run_sql
@@ -70,7 +70,7 @@ def test_nor_do_as_many_such_members_as_a_pair_needs_to_share(spark):
 def test_near_texts_miss_no_pair_of_short_or_long_texts(spark):
     dice, alphabet = random.Random(8), "ab é😀"
     texts = {"", "a"}
-    for length in [3, 10, 17, *range(SHORT_TEXT - 2, SHORT_TEXT + 5), 300]:
+    for length in [3, 10, 17, *range(62, 69), 300]:
         original = dice.choices(alphabet, k=length)
         for _ in range(14):
             letters = list(original)
@@ -83,6 +83,12 @@ def test_near_texts_miss_no_pair_of_short_or_long_texts(spark):
     assert rows_of(found) == all_near(texts)
 
 
+def test_long_texts_with_a_common_beginning_and_end_do_not_all_meet(spark):
+    own = "left(md5(string(id div 2)), 20 + 2 * (id % 2))"
+    texts = spark.range(20_000).selectExpr(f"concat(repeat('a', 32), {own}, repeat('z', 20)) text")
+    assert near_texts(texts).groupBy("distance").count().collect() == [(2, 10_000)]
+
+
 @pytest.mark.parametrize("store", ["sample", "awkward"])
 def test_similar_author_names_equal_a_comparison_of_all_names(spark, request, store):
     folder = request.getfixturevalue(store)
