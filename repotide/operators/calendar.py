@@ -22,12 +22,17 @@ from repotide.functions.time import (
 
 @dataclass(frozen=True)
 class Grain:
-    """A way to cut time into periods of whole UTC days."""
+    """A way to cut time into periods of whole UTC days.
+
+    Within a year, the ``serial`` of a period's first day is one more than that of the period
+    before.
+    """
 
     name: str
     start: Callable[[ColumnOrName], Column]
     label: Callable[[ColumnOrName], Column]
     begins_on: Callable[[date], bool]
+    serial: Callable[[ColumnOrName], Column]
 
     def period_of(self, timestamp: ColumnOrName) -> Column:
         """The period that holds a time."""
@@ -42,14 +47,17 @@ class Grain:
         return rows.withColumn("period", self.label("period")).withColumnRenamed("period", name)
 
 
-DAILY = Grain("daily", as_column, lambda day: as_column(day).cast("string"), lambda day: True)
+DAILY = Grain(
+    "daily", as_column, lambda day: as_column(day).cast("string"), lambda day: True, F.unix_date
+)
 WEEKLY = Grain(
     "weekly",
     week_start,
     week_label,
     lambda day: day.weekday() == 0 or (day.month, day.day) == (1, 1),
+    lambda day: F.floor((F.unix_date(day) + date(1970, 1, 1).weekday()) / 7),
 )
-MONTHLY = Grain("monthly", month_start, month_label, lambda day: day.day == 1)
+MONTHLY = Grain("monthly", month_start, month_label, lambda day: day.day == 1, F.month)
 
 GRAINS = {grain.name: grain for grain in (DAILY, WEEKLY, MONTHLY)}
 
@@ -130,7 +138,11 @@ class Calendar:
 
     def frame(self, period: ColumnOrName) -> Column:
         """A period's position on the calendar, from 1; 0 if it is not on it."""
-        return F.array_position(self.period_array(), as_column(period)).cast("int")
+        last_of_year = {day.year: (frame, day) for frame, day in enumerate(self.periods, 1)}
+        shifts = [frame - self.grain.serial(F.lit(day)) for frame, day in last_of_year.values()]
+        shift = F.get(F.array(*shifts), F.year(period) - self.first.year)
+        frame = F.when(self.holds(period), self.grain.serial(period) + shift)
+        return frame.otherwise(0).cast("int")
 
     def period_at(self, frame: ColumnOrName) -> Column:
         """The period at a position."""

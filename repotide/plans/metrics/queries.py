@@ -57,13 +57,12 @@ def metrics_by_repository(
 
 def report_summary(spark: SparkSession, folder: str, calendar: Calendar = WEEKS) -> DataFrame:
     """The six headline figures of each repository's dashboard."""
-    return report.summary(table.reported_metrics(Store(spark, folder), Scope(calendar)))
+    return _summary(Store(spark, folder), Scope(calendar))
 
 
 def summary(spark: SparkSession, folder: str, calendar: Calendar = WEEKS) -> DataFrame:
     """The six headline figures of all repositories taken as one."""
-    pooled = table.reported_metrics(Store(spark, folder), Scope(calendar, keys=()))
-    return report.summary(pooled, keys=())
+    return _summary(Store(spark, folder), Scope(calendar, keys=()))
 
 
 def starless_week_activity(
@@ -170,3 +169,8 @@ def _where_present(
 
 def _every_period(spark: SparkSession, folder: str, calendar: Calendar, metric: str) -> DataFrame:
     return table.metrics_by_repository(Store(spark, folder), Scope(calendar), [metric])
+
+
+def _summary(store: Store, scope: Scope) -> DataFrame:
+    weekly = table.reported_metrics(store, scope, metrics=report.HEADLINE_METRICS)
+    return report.summary(weekly, scope.keys)

@@ -20,15 +20,17 @@ from repotide.plans.metrics.table import (
 from repotide.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from repotide.sources.store import Tables
 
-# The headline figures, as aggregates over a repository's reported weeks.
+# The headline figures: the metric behind each, and its aggregate over the reported weeks.
+_LATEST, _SUM = "max_by({}, period)", "sum({})"
 _HEADLINES = {
-    "stars": "max_by(stars_total, period)",
-    "downloads": "max_by(downloads_total, period)",
-    "pr_open": "max_by(pr_open_total, period)",
-    "issues_open": "max_by(issues_open_total, period)",
-    "committers": "sum(committers_new)",
-    "committers_recurrent": "max_by(committers_recurrent, period)",
+    "stars": ("stars_total", _LATEST),
+    "downloads": ("downloads_total", _LATEST),
+    "pr_open": ("pr_open_total", _LATEST),
+    "issues_open": ("issues_open_total", _LATEST),
+    "committers": ("committers_new", _SUM),
+    "committers_recurrent": ("committers_recurrent", _LATEST),
 }
+HEADLINE_METRICS = tuple(metric for metric, _ in _HEADLINES.values())
 
 # What the dashboard plots: chart, series, and the metric behind it.
 CHART_SERIES = (
@@ -42,6 +44,7 @@ CHART_SERIES = (
     ("committers", "new", "committers_new"),
     ("commits", "total", "commits"),
 )
+CHART_METRICS = tuple(metric for _, _, metric in CHART_SERIES)
 
 SERIES_SCHEMA = record(
     date=ArrayType(TEXT),
@@ -152,4 +155,4 @@ def chart_series(rows: DataFrame) -> DataFrame:
 
 
 def _headlines() -> list[Column]:
-    return [F.expr(f"{figure} AS {name}") for name, figure in _HEADLINES.items()]
+    return [F.expr(how.format(metric)).alias(name) for name, (metric, how) in _HEADLINES.items()]

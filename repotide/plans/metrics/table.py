@@ -73,13 +73,16 @@ def metric_table(
     )
 
 
-def reported_metrics(tables: Tables, scope: Scope, fill: bool = True) -> DataFrame:
+def reported_metrics(
+    tables: Tables, scope: Scope, fill: bool = True, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """The metric table as the report shows it: only periods in which a person gave a star.
 
     With ``fill``, missing figures read 0, so a period without merges shows 0 hours to merge.
     """
-    starred = require_activity(metric_table(tables, scope), "stars_new")
-    return fill_metric_defaults(starred, METRICS) if fill else starred
+    metrics = list(dict.fromkeys([*metrics, "stars_new"]))
+    starred = require_activity(metric_table(tables, scope, metrics), "stars_new")
+    return fill_metric_defaults(starred, metrics) if fill else starred
 
 
 def period_label(grain: Grain) -> Column:

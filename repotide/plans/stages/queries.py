@@ -133,8 +133,9 @@ def day_spine(
     spark: SparkSession, folder: str, start: date = START, as_of: date = AS_OF
 ) -> DataFrame:
     """Every reportable day of each repository: from the start, or its creation, to the run."""
+    existing = _repositories(spark, folder).where(F.col("created") <= as_of)
     first = F.greatest("created", F.lit(start))
-    return calendars.day_spine(_repositories(spark, folder), first, F.lit(as_of)).drop("created")
+    return calendars.day_spine(existing, first, F.lit(as_of)).drop("created")
 
 
 def period_spine(spark: SparkSession, folder: str, calendar: Calendar = WEEKS) -> DataFrame:
@@ -212,11 +213,9 @@ def latest_period(spark: SparkSession, folder: str, calendar: Calendar = WEEKS)
 def pack_series(
     spark: SparkSession, folder: str, start: date = START, as_of: date = AS_OF
 ) -> DataFrame:
-    """Each repository's labels and counts as aligned comma-separated lists, for sparklines."""
+    """Each repository's labels and seventeen metrics as aligned arrays in time order."""
     packed = report.packed_series(Store(spark, folder), Calendars((WEEKLY, MONTHLY), start, as_of))
-    names = [name for name in report.SERIES_SCHEMA.names if name != table.MEAN_HOURS]
-    lists = [f"array_join(CAST(series.{name} AS array<string>), ',') AS {name}" for name in names]
-    return packed.selectExpr("repo_id", "grain", *lists)
+    return packed.select("repo_id", "grain", "series.*")
 
 
 def report_document(
@@ -229,7 +228,9 @@ def report_document(
 
 def chart_series(spark: SparkSession, folder: str, calendar: Calendar = WEEKS) -> DataFrame:
     """The nine plotted series at one grain, straight from the stored tables."""
-    periods = order_periods(spark, folder, calendar)
+    scope = Scope(calendar)
+    plotted = table.reported_metrics(Store(spark, folder), scope, metrics=report.CHART_METRICS)
+    periods = table.labelled(series.order_periods(plotted, _REPO), scope)
     return report.chart_series(periods.withColumn("grain", F.lit(calendar.grain.name)))
 
 

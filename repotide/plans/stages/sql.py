@@ -3,7 +3,7 @@
 from repotide.jobs.sql import chart_points
 from repotide.plans.committers.sql import COMMITTER_WEEK_STATUS, WEEKLY_COMMITS
 from repotide.plans.metrics import sql as metrics
-from repotide.plans.metrics.table import INPUT_TABLES, MEAN_HOURS, METRICS
+from repotide.plans.metrics.table import INPUT_TABLES, METRICS
 from repotide.plans.sql import HUMANS, MONTH, WEEK, WORK_ITEMS, periods, seconds
 from repotide.sources.schemas import SCHEMAS
 from repotide.sources.sql import LANDED_READINGS
@@ -68,9 +68,9 @@ RFC3339 = """
     FROM assets GROUP BY repo_id, fetched_at"""
 
 DAY_SPINE = """
-    SELECT id AS repo_id, unnest(generate_series(
-        first_day, greatest(first_day, DATE '2025-03-31'), INTERVAL 1 DAY))::DATE AS day
-    FROM (SELECT id, greatest(created_at::DATE, DATE '2023-08-16') AS first_day FROM repos)"""
+    SELECT id AS repo_id, day::DATE AS day
+    FROM repos JOIN generate_series(DATE '2023-08-16', DATE '2025-03-31', INTERVAL 1 DAY) days(day)
+    ON created_at::DATE <= day"""
 
 PERIOD_SPINE = f"""
     SELECT id AS repo_id, first_day AS period, label AS date
@@ -110,11 +110,7 @@ ORDER_PERIODS = f"SELECT * FROM {metrics.REPORTED_MONTHS}"
 LATEST_PERIOD = f"""
     SELECT DISTINCT ON (repo_id) * FROM ({metrics.WEEKLY_METRICS}) ORDER BY date DESC"""
 
-_LISTS = ", ".join(
-    f"string_agg({name}, ',' ORDER BY ordinal) AS {name}"
-    for name in ("date", *METRICS)
-    if name != MEAN_HOURS
-)
+_LISTS = ", ".join(f"list({name} ORDER BY ordinal) AS {name}" for name in ("date", *METRICS))
 
 PACK_SERIES = f"""
     SELECT repo_id, grain, {_LISTS}

@@ -158,10 +158,16 @@ def stopping_at(path_end: str, after_writing: bool = False) -> Iterator[None]:
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    def spelled(kind: pa.DataType) -> str:
+        is_list = pa.types.is_list(kind)
+        return f"list of {spelled(kind.value_type)}" if is_list else str(kind).partition("[")[0]
+
+    return [(field.name, spelled(field.type)) for field in table.schema]
 
 
 def _close(found, wanted) -> bool:
+    if isinstance(found, list) and isinstance(wanted, list):
+        return len(found) == len(wanted) and all(map(_close, found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted

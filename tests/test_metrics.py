@@ -177,3 +177,10 @@ def test_one_run_for_all_equals_a_run_for_one(spark, awkward, repo_id):
         table.weekly_metrics(store, START, AS_OF).where(is_chosen).drop("repo_id"),
         table.weekly_metrics(alone, START, AS_OF, keys=()),
     )
+
+
+def test_a_repository_has_no_days_before_it_exists_or_after_the_run(spark, tmp_path):
+    repos = records("id created_at", (1, "2020-01-01"), (2, "2024-01-02T23:00"), (3, "2024-01-03"))
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    days = stages.day_spine(spark, write_store(tmp_path, repos=repos), first, second)
+    assert rows_of(days) == [(1, first), (1, second), (2, second)]
