@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.defaults import AS_OF, WEEKS
 from repotide.operators.calendar import Calendar
-from repotide.plans.downloads import breakdowns, counters
+from repotide.plans.downloads import breakdowns, counters, releases
 from repotide.sources.responses import unwrap_api_responses, with_release_counts
 from repotide.sources.store import Store
 
@@ -34,6 +34,13 @@ def release_adoption(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.release_adoption(Store(spark, folder)["assets"])
 
 
+def release_impact(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 14
+) -> DataFrame:
+    """New stars, issues and pull requests in the two weeks before and after each release."""
+    return releases.release_impact(Store(spark, folder), as_of, days)
+
+
 def download_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads per day, from lifetime counters that may start over."""
     return counters.download_increments(Store(spark, folder)["assets"])

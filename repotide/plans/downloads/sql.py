@@ -1,6 +1,6 @@
 """The download analyses in DuckDB SQL."""
 
-from repotide.plans.sql import MONTH, PAYLOAD_ASSETS, WEEK, ascii_lower, periods
+from repotide.plans.sql import HUMANS, MONTH, PAYLOAD_ASSETS, WEEK, ascii_lower, periods
 from repotide.sources.sql import TRIAGED_RESPONSES
 
 API_RESPONSE_TRIAGE = f"""
@@ -95,3 +95,21 @@ SNAPSHOT_GAPS = """
     SELECT repo_id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS gap_days,
            max(day) = '2025-03-31' AS ongoing
     FROM days WHERE last_seen < day GROUP BY repo_id, last_seen HAVING count(*) >= 7"""
+
+_AROUND_RELEASES = ", ".join(
+    f"""(SELECT count(DISTINCT {item}) FROM {rows} AND repo_id = r.repo_id
+         AND {time} >= first_seen + to_days({day}) AND {time} < first_seen + to_days({day} + 14)
+        ) AS {kind}_{side}"""
+    for kind, item, rows, time in (
+        ("stars", "user_id", f"stars WHERE user_id IN {HUMANS}", "starred_at"),
+        ("issues", "id", "issues WHERE type = 'issue'", "created_at"),
+        ("pr", "id", "pull_requests WHERE NOT draft", "created_at"),
+    )
+    for side, day in (("before", -14), ("after", 0))
+)
+
+RELEASE_IMPACT = f"""
+    SELECT *, {_AROUND_RELEASES}, first_seen + to_days(14) <= '2025-04-01' AS complete
+    FROM (SELECT repo_id, release_name, min(fetched_at) AS first_seen
+          FROM {PAYLOAD_ASSETS} GROUP BY ALL) AS r
+    WHERE first_seen > (SELECT min(fetched_at) FROM {PAYLOAD_ASSETS} WHERE repo_id = r.repo_id)"""
