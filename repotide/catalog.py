@@ -18,6 +18,7 @@ from repotide.plans.work import queries as work
 from repotide.streaming import queries as streaming
 from repotide.streaming.commits import commit_sessions, committer_metrics, merge_commit_match
 from repotide.streaming.crawls import issue_backlog, merge_times
+from repotide.streaming.metrics import live_metrics
 from repotide.streaming.responses import download_snapshots, fetch_failures
 from repotide.streaming.stars import star_totals
 
@@ -49,6 +50,7 @@ STREAMS = {
     "download_snapshots": (download_snapshots, ["api_responses"]),
     "fetch_failures": (fetch_failures, ["api_responses"]),
     "issue_backlog": (issue_backlog, ["activity_exports"]),
+    "live_metrics": (live_metrics, ["activity_exports", "api_responses"]),
     "merge_commit_match": (merge_commit_match, ["pull_requests", "commits"]),
     "merge_times": (merge_times, ["activity_exports"]),
     "star_totals": (star_totals, ["stars"]),

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,7 @@ _OPTIONS = {
     "run-time": {"type": datetime.fromisoformat, "required": True, "help": "RFC 3339 time"},
     "grain": {"choices": list(GRAINS), "help": "length of a period"},
     "patterns": {"nargs": "+", "help": "LIKE patterns of the company's addresses"},
+    "repository": {"metavar": "OWNER/NAME", "help": "work on this repository alone"},
 }
 _SETTINGS = ("start", "as_of", "since", "cutoff", "before", "run_time", "grain", "patterns")
 
@@ -63,7 +65,14 @@ def _query(args: argparse.Namespace) -> None:
     """Run a query, and show its first rows or write all of them to a new folder."""
     query = QUERIES[args.name]
     settings = _settings_for(query, args)
-    result = query(_session(), args.store, **settings)
+    folder = args.store
+    if args.repository and "repository" in inspect.signature(query).parameters:
+        settings["repository"] = args.repository
+    elif args.repository and query.__module__.startswith("repotide.plans"):
+        folder = _store(args).only(args.repository)
+    elif args.repository:
+        raise UsageError(f"{args.name} does not take --repository")
+    result = query(_session(), folder, **settings)
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
@@ -90,17 +99,23 @@ def _load(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Publish the JSON reports and the chart feed from the store as it is."""
-    store = _store(args)
-    reports = publish.write_report_json(store, args.output, _start(args), args.run_time)
-    publish.write_chart_feed(store.spark, args.output)
+    store, output = _store(args), args.output
+    if args.repository:
+        store = store.only(args.repository)
+        output = publish.repository_output(output, args.repository)
+        if not store.repo_ids:
+            raise UsageError(f"no repository is named {args.repository}")
+    reports = publish.write_report_json(store, output, _start(args), args.run_time)
+    publish.write_chart_feed(store.spark, output)
     print(*reports.current_folders())
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Load and then publish; run it again with the same options to resume after a stop."""
     landing = Store(_session(), args.landing)
-    reports = refresh.full_refresh(landing, _store(args), args.output, _start(args), args.run_time)
-    print(*reports.current_folders())
+    run = partial(refresh.refresh_repository, args.repository)
+    run = run if args.repository else refresh.full_refresh
+    print(*run(landing, _store(args), args.output, _start(args), args.run_time).current_folders())
 
 
 def _revise(args: argparse.Namespace) -> None:
@@ -157,15 +172,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list)
     query = command(
-        _query, "store start as-of since cutoff grain patterns", optional="before run-time output"
+        _query,
+        "store start as-of since cutoff grain patterns repository",
+        optional="before run-time output",
     )
     query.add_argument("name", choices=list(QUERIES), metavar="name", help="see the list command")
     query.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
     command(_import, "store").add_argument("databases", nargs="+", help="SQLite files")
     command(_ingest, "landing store")
     command(_load, "landing store dumps")
-    command(_report, "store dumps output start run-time")
-    command(_refresh, "landing store dumps output start run-time")
+    command(_report, "store dumps output start run-time repository")
+    command(_refresh, "landing store dumps output start run-time repository")
     command(_revise, "landing store dumps start run-time")
     command(_compact, "store dumps before")
     stream = command(_stream, "landing store dumps start as-of")

@@ -13,6 +13,10 @@ AS_OF = date(2025, 3, 31)
 WEEKS = weeks(START, AS_OF)
 MONTHS = months(START, AS_OF)
 
+# The end of a calendar that has none, for streams that keep running.
+NO_END = date(9999, 1, 1)
+OPEN_WEEKS = weeks(START, NO_END)
+
 # How far back commits count where history decides who is new.
 HISTORY_SINCE = date(2015, 1, 1)
 
@@ -20,6 +24,10 @@ HISTORY_SINCE = date(2015, 1, 1)
 REPORT_TIME = datetime(2025, 3, 31, 23, 59, 59, tzinfo=UTC)
 REFRESH_TIME = datetime(2025, 4, 28, 23, 59, 59, tzinfo=UTC)
 
+# The report that a trial of the fixed address publishes first, and the repository to refresh alone.
+EARLIER_REPORT_TIME = datetime(2024, 12, 31, 23, 59, 59, tzinfo=UTC)
+REPOSITORY = "quorvane/tessolith"
+
 # Download readings older than this are thinned out by compaction.
 COMPACT_BEFORE = date(2025, 1, 1)
 

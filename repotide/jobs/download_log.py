@@ -16,19 +16,35 @@ from repotide.sources.responses import (
     unwrap_api_responses,
     with_release_counts,
 )
+from repotide.sources.schemas import LONG, record
 from repotide.sources.store import Store
 
-# The response_id of readings that came with the dump; the log holds no nulls.
-NO_RESPONSE = -(2**63)
-
 _NUMBERING_BLOCKS_PER_DAY = 1_024
 
 
 def start_log(store: Store) -> None:
     """Create the log from its dump, unless it exists already."""
     log = store.loaded("assets")
-    if not log.exists() and store.has_dump("assets"):
-        log.replace(store.dump("assets").withColumn("response_id", F.lit(NO_RESPONSE)))
+    if store.repo_ids is None and not log.has_snapshot() and store.has_dump("assets"):
+        if log.exists():
+            appended_responses(store)
+        log.replace(log.read())
+
+
+def appended_responses(store: Store) -> DataFrame:
+    """Every ``response_id`` that ever reached the log, with the ``last_id`` of its readings.
+
+    This ledger is kept apart from the readings, which compaction thins out. It takes in the log's
+    latest write before each further one, so no stop can come between a write and its entry.
+    """
+    log = store.loaded("assets")
+    ledger = store.table("appended_responses", record(response_id=LONG, last_id=LONG))
+    unrecorded = log.last_written() if ledger.exists() else log.read()
+    entries = unrecorded.groupBy("response_id").agg(F.max("id").alias("last_id"))
+    if not log.exists():
+        return entries
+    ledger.append(entries, f"log-{log.version()}")
+    return ledger.read()
 
 
 def append_snapshot(
@@ -48,27 +64,30 @@ def append_snapshot(
     )
     if log.has(tag) and quarantine.has(tag):
         return unwrapping.where("asset_count > 0")
+    appended = appended_responses(store)
     unwrapped, _ = run_together(store.spark, lambda: keep(unwrapping), lambda: start_log(store))
     usable = unwrapped.where("asset_count > 0")
     run_together(
         store.spark,
-        lambda: log.append(new_readings(log.read(), usable), tag),
+        lambda: log.append(new_readings(appended, usable), tag),
         lambda: quarantine.upsert(unwrapped.where(F.col("outcome") != OK), tag),
     )
     return usable
 
 
-def new_readings(logged: DataFrame, usable: DataFrame) -> DataFrame:
-    """The readings of the responses that the log lacks, with ids that continue the log's.
+def new_readings(appended: DataFrame, usable: DataFrame) -> DataFrame:
+    """The readings of the responses not yet appended, with ids that continue the log's.
 
     Ids come from a prefix sum over the responses' asset counts, so they grow with the day of the
     fetch and do not depend on partitioning: a retried task or a restarted run gives the same ones.
     """
-    fresh = usable.join(logged.select("response_id").distinct(), "response_id", "left_anti")
+    # The bound lets the scan skip the ledger's older part, as long as response ids grow.
+    rivals = appended.where(F.col("response_id") >= usable.agg(F.min("response_id")).scalar())
+    fresh = usable.join(rivals, "response_id", "left_anti")
     spread = F.pmod(F.xxhash64("response_id"), F.lit(_NUMBERING_BLOCKS_PER_DAY))
     block = time_slot("fetched_at", SECONDS_PER_DAY) * _NUMBERING_BLOCKS_PER_DAY + spread
     numbered = with_preceding_total(fresh, [], block, ["fetched_at", "response_id"], "asset_count")
-    last_id = F.zeroifnull(logged.agg(F.max("id")).scalar())
+    last_id = F.zeroifnull(appended.agg(F.max("last_id")).scalar())
     return flatten_release_assets(numbered).select(
         (last_id + F.col("preceding") + F.col("position") + 1).alias("id"),
         "repo_id",
@@ -96,11 +115,7 @@ def surviving_readings(readings: DataFrame, before: date) -> DataFrame:
 
 
 def compact_log(store: Store, before: date) -> None:
-    """Replace the log by its surviving readings; until that is complete the old log stands.
-
-    Responses from before the cutoff must have left the landing folder by then, since the log no
-    longer shows that all of them were appended.
-    """
-    start_log(store)
+    """Replace the log by its surviving readings; until that is complete the old log stands."""
+    appended_responses(store)
     log = store.loaded("assets")
     log.replace(surviving_readings(log.read(), before))

@@ -14,24 +14,27 @@ from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import RecordKind
 from repotide.sources.store import Store
+from repotide.sources.table import MAX_WRITES_PER_SNAPSHOT
 
-# A row's origin: untouched since the dump, replaced by a crawl, or unknown to the dump.
-KEPT = "kept"
+# The origin of a row that a crawl has replaced, and of one that is unknown to the dump.
 REPLACED = "replaced"
 INSERTED = "inserted"
 
 
 def start_table(store: Store, kind: RecordKind) -> None:
-    """Create a loaded table from its dump, with one row per key, unless it exists already."""
+    """Give a table that still rests on its dump one row per key.
+
+    A store that is narrowed to one repository does so for that repository's rows alone, until so
+    many such runs have piled up that the table needs a snapshot anyway.
+    """
     table = store.loaded(kind.name)
-    if table.exists() or not store.has_dump(kind.name):
+    if table.has_snapshot() or not store.has_dump(kind.name):
         return
-    dump = store.dump(kind.name)
-    if kind.version:
-        rows = first_per_key(dump, kind.key, [F.desc(name) for name in kind.version])
+    order = [F.desc(name) for name in kind.precedence]
+    if store.repo_ids is None or len(table.current_folders()) + 2 > MAX_WRITES_PER_SNAPSHOT:
+        table.replace(first_per_key(table.read(), kind.key, order))
     else:
-        rows = dump.dropDuplicates(list(kind.key))
-    table.replace(rows.withColumn("origin", F.lit(KEPT)))
+        table.upsert(first_per_key(store.own(table.read()), kind.key, order))
 
 
 def load_records(
@@ -47,9 +50,11 @@ def load_records(
         return exports.accepted_records(decoding, kind)
     decoded, _ = run_together(store.spark, lambda: keep(decoding), lambda: start_table(store, kind))
     records = exports.accepted_records(decoded, kind)
+    # A record that is keyed by its id alone may be stored under another repository.
+    stored = store.own(table.read()) if "repo_id" in kind.key else table.read()
     run_together(
         store.spark,
-        lambda: table.upsert(winning_records(table.read(), records, kind), tag),
+        lambda: table.upsert(winning_records(stored, records, kind), tag),
         lambda: quarantine.upsert(exports.rejected_lines(decoded), tag),
     )
     return records

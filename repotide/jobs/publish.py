@@ -1,14 +1,25 @@
-"""Publish the JSON reports and the chart feed."""
+"""Publish the JSON reports and the chart feed.
 
+``<output>/current.json`` is the fixed address of the reports. It names the folder of the latest
+complete run, relative to itself, and every ``part-*.json`` file there is plain JSON Lines::
+
+    {"folder": "reports/00000007.snapshot", "files": ["part-00000-….json", …]}
+"""
+
+import json
 from datetime import date, datetime
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from repotide.plans.metrics import report
 from repotide.plans.metrics.table import INPUT_TABLES
+from repotide.sources import files
 from repotide.sources.store import MissingTableError, Store
 from repotide.sources.table import Table
 
+ADDRESS = "current.json"
+
 
 def published_reports(spark: SparkSession, output: str) -> Table:
     """The reports in an output folder: JSON Lines, one document per repository."""
@@ -28,9 +39,27 @@ def write_report_json(
     reports = published_reports(store.spark, output)
     if not reports.has(tag):
         reports.replace(report.report_document(store, start, run_time), tag)
+    [folder] = reports.current_folders()
+    parts = [path.rpartition("/")[2] for path in files.matching(store.spark, f"{folder}/part-*")]
+    address = {"folder": folder.removeprefix(f"{output}/"), "files": parts}
+    files.replace_text(store.spark, f"{output}/{ADDRESS}", json.dumps(address))
     return reports
 
 
+def current_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The documents that the fixed address leads to, found as any outside reader would."""
+    address = files.read_text(spark, f"{output}/{ADDRESS}")
+    if address is None:
+        raise MissingTableError(f"no report has been published in {output}")
+    reader = spark.read.schema(report.REPORT_SCHEMA).option("mode", "FAILFAST")
+    return reader.json(f"{output}/{json.loads(address)['folder']}")
+
+
+def repository_output(output: str, full_name: str) -> str:
+    """The output folder of a repository that is published on its own."""
+    return f"{output}/repositories/{quote(full_name, safe='').replace('.', '%2E')}"
+
+
 def write_chart_feed(spark: SparkSession, output: str, tag: str | None = None) -> Table:
     """Replace the chart feed by that of the published reports, so the two always agree."""
     reports, feed = published_reports(spark, output), published_feed(spark, output)

@@ -10,17 +10,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.defaults import COMPACT_BEFORE, REFRESH_TIME, REPORT_TIME, START
+from repotide.defaults import (
+    COMPACT_BEFORE,
+    EARLIER_REPORT_TIME,
+    REFRESH_TIME,
+    REPORT_TIME,
+    REPOSITORY,
+    START,
+)
 from repotide.functions.time import ONE_DAY, as_utc, instant
-from repotide.jobs import download_log, incremental, ingest, load, publish, refresh
+from repotide.jobs import backfill, download_log, incremental, ingest, load, publish, refresh
 from repotide.operators.calendar import weeks
 from repotide.operators.joins import lookup
+from repotide.operators.series import union
 from repotide.plans.metrics import report
 from repotide.scratch import scratch_folder
 from repotide.session import run_together
 from repotide.sources import exports
 from repotide.sources.schemas import KINDS, SCHEMAS
-from repotide.sources.store import Store, trial_store
+from repotide.sources.store import NO_RESPONSE, Store, trial_store
 
 
 def activity_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +36,13 @@ def activity_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.line_ledger(_ingested(spark, folder))
 
 
-def ingest_activity_json(spark: SparkSession, folder: str, kind: str = "issues") -> DataFrame:
-    """The typed table that ingestion makes from the exported lines of one kind."""
-    return ingest.ingested(_ingested(spark, folder), KINDS[kind]).read()
+def ingest_activity_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all typed tables that ingestion makes; a column that a kind lacks is null."""
+    store = _ingested(spark, folder)
+    tables = {name: ingest.ingested(store, kind).read() for name, kind in KINDS.items()}
+    # An identity's id is text, so it goes in the column by which commits refer to it.
+    tables["raw_authors"] = tables["raw_authors"].withColumnRenamed("id", "raw_author")
+    return union(rows.select(F.lit(name).alias("kind"), "*") for name, rows in tables.items())
 
 
 def load_commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,16 +82,16 @@ def extract_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The download log after the readings of the landed responses have been appended."""
     store = trial_store(spark, folder)
     download_log.append_snapshot(store, store["api_responses"])
-    appended = F.col("response_id") != download_log.NO_RESPONSE
+    appended = F.col("response_id") != NO_RESPONSE
     return store.loaded("assets").read().withColumn("appended", appended).drop("id", "response_id")
 
 
 def append_snapshot(
     spark: SparkSession, folder: str, run_time: datetime = REFRESH_TIME
 ) -> DataFrame:
-    """A new download log that holds all landed readings as one snapshot under one stamp."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    download_log.append_snapshot(store, Store(spark, folder)["api_responses"], fetched_at=run_time)
+    """The download log after all landed readings were appended as one snapshot under one stamp."""
+    store = trial_store(spark, folder)
+    download_log.append_snapshot(store, store["api_responses"], fetched_at=run_time)
     return store["assets"].drop("id")
 
 
@@ -128,6 +140,38 @@ def full_refresh(
     return report.report_overview(reports.read())
 
 
+def repository_refresh(
+    spark: SparkSession,
+    folder: str,
+    repository: str = REPOSITORY,
+    start: date = START,
+    run_time: datetime = REFRESH_TIME,
+) -> DataFrame:
+    """Every point of the report that a run for one named repository publishes."""
+    landing, store = Store(spark, folder), trial_store(spark, folder)
+    output = scratch_folder(spark, "output")
+    reports = refresh.refresh_repository(repository, landing, store, output, start, run_time)
+    return report.report_rows(reports.read())
+
+
+def publish_current_report(
+    spark: SparkSession, folder: str, start: date = START, run_time: datetime = REPORT_TIME
+) -> DataFrame:
+    """One line about each report found at the fixed address after each of two runs."""
+    output, readings = scratch_folder(spark, "output"), []
+    for run, moment in enumerate((EARLIER_REPORT_TIME, run_time), 1):
+        publish.write_report_json(Store(spark, folder), output, start, moment)
+        found = report.report_overview(publish.current_reports(spark, output))
+        readings.append(found.select(F.lit(run).alias("run"), "*"))
+    return union(readings)
+
+
+def crawl_backfill_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts, identities, commits and pull requests that the loaded store names but lacks."""
+    store = _loaded(spark, folder, *KINDS.keys() - {"contributors"})
+    return backfill.write_backfill_list(store).read()
+
+
 def incremental_metrics_refresh(
     spark: SparkSession,
     folder: str,

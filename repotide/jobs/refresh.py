@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from repotide.functions.time import as_utc
 from repotide.jobs.download_log import append_snapshot
 from repotide.jobs.load import load_records
-from repotide.jobs.publish import write_chart_feed, write_report_json
+from repotide.jobs.publish import (
+    published_reports,
+    repository_output,
+    write_chart_feed,
+    write_report_json,
+)
 from repotide.session import run_together
 from repotide.sources import exports, files
 from repotide.sources.schemas import KINDS
@@ -53,9 +58,26 @@ def full_refresh(
     return reports
 
 
+def refresh_repository(
+    full_name: str, landing: Store, store: Store, output: str, start: date, run_time: datetime
+) -> Table:
+    """:func:`full_refresh` for one repository, into an output folder of its own below ``output``.
+
+    Accounts and identities are shared, so all their lines are loaded. Other repositories keep their
+    stored rows and reports, and their landed rows wait for a later run. An unknown name writes
+    nothing.
+    """
+    store, output = store.only(full_name), repository_output(output, full_name)
+    if not store.repo_ids:
+        return published_reports(store.spark, output)
+    landing = Store(landing.spark, landing)
+    landing.repo_ids = store.repo_ids
+    return full_refresh(landing, store, output, start, run_time)
+
+
 def run_tag(landing: Store, start: date, run_time: datetime) -> str:
     """A name for one run. It changes with the landed files, so a restart misses no late arrival."""
-    digest = hashlib.sha256(f"{start} {as_utc(run_time)}".encode())
+    digest = hashlib.sha256(f"{start} {as_utc(run_time)} {landing.repo_ids}".encode())
     for name in LANDED_TABLES:
         size = files.size_in_bytes(landing.spark, landing.dump_path(name))
         digest.update(repr((size, sorted(landing.dump(name).inputFiles()))).encode())

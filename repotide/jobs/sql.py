@@ -9,6 +9,7 @@ from repotide.plans.metrics.sql import (
 )
 from repotide.plans.metrics.table import METRICS
 from repotide.plans.sql import MONTH, WEEK
+from repotide.sources.schemas import KINDS
 from repotide.sources.sql import LANDED_READINGS, PARSED_LINES, crawled, field
 
 
@@ -38,7 +39,7 @@ def chart_points(rows: str) -> str:
     ) AS points(chart, series, value)"""
 
 
-def _after_loading(pattern: str, end: str, landed: str = "true") -> str:
+def after_loading(pattern: str, end: str, landed: str = "true") -> str:
     return f"""(
     WITH loaded_commits AS {merged("commits", "repo_id, sha", landed=landed)},
     loaded_issues AS {merged("issues", "id", "updated_at", landed)},
@@ -58,6 +59,18 @@ def _overview(weeks: str, months: str, stamp: str) -> str:
     FROM {headlines("w")} AS h"""
 
 
+def _points(weeks: str, months: str, stamp: str) -> str:
+    return f"""
+    WITH w AS MATERIALIZED {weeks}, m AS MATERIALIZED {months}
+    SELECT repo_id, grain, ordinal, date, {", ".join(f"points.{name}" for name in METRICS)},
+           h.stars AS summary_stars, h.downloads AS summary_downloads,
+           h.pr_open AS summary_pr_open, h.issues_open AS summary_issues_open,
+           h.committers AS summary_committers,
+           h.committers_recurrent AS summary_committers_recurrent, '{stamp}' AS updated_at
+    FROM (SELECT 'weekly' AS grain, * FROM w UNION ALL SELECT 'monthly', * FROM m) AS points
+    JOIN {headlines("w")} AS h USING (repo_id)"""
+
+
 ACTIVITY_INGEST = f"""
     SELECT repo_id, kind,
            CASE WHEN kind NOT IN ('commits', 'issues', 'pull_requests', 'stars', 'users',
@@ -75,7 +88,11 @@ ACTIVITY_INGEST = f"""
         FROM {PARSED_LINES})
     GROUP BY ALL"""
 
-INGEST_ACTIVITY_JSON = f"SELECT * FROM {crawled('issues')}"
+_INGESTED_COLUMNS = dict.fromkeys(KINDS, "*") | {"raw_authors": "id AS raw_author, * EXCLUDE (id)"}
+INGEST_ACTIVITY_JSON = " UNION ALL BY NAME ".join(
+    f"SELECT '{kind}' AS kind, {columns} FROM {crawled(kind)}"
+    for kind, columns in _INGESTED_COLUMNS.items()
+)
 
 LOAD_COMMITS = f"SELECT * FROM {merged('commits', 'repo_id, sha')}"
 LOAD_ISSUES = f"SELECT * FROM {merged('issues', 'id', 'updated_at')}"
@@ -99,6 +116,7 @@ EXTRACT_DOWNLOADS = f"""
     UNION ALL SELECT * EXCLUDE (response_id), true FROM {LANDED_READINGS}"""
 
 APPEND_SNAPSHOT = f"""
+    SELECT repo_id, release_name, asset_name, download_count, fetched_at FROM assets UNION ALL
     SELECT * EXCLUDE (response_id) REPLACE (TIMESTAMPTZ '2025-04-28 23:59:59+00' AS fetched_at)
     FROM {LANDED_READINGS}"""
 
@@ -109,24 +127,43 @@ SNAPSHOT_LOG_COMPACTION = """
                      date_trunc('month', fetched_at), date_trunc('week', fetched_at)
         ORDER BY download_count DESC, fetched_at DESC, id DESC)"""
 
-METRICS_REPORT = f"""
-    WITH w AS MATERIALIZED {REPORTED_WEEKS}, m AS MATERIALIZED {REPORTED_MONTHS}
-    SELECT repo_id, grain, ordinal, date, {", ".join(f"points.{name}" for name in METRICS)},
-           h.stars AS summary_stars, h.downloads AS summary_downloads,
-           h.pr_open AS summary_pr_open, h.issues_open AS summary_issues_open,
-           h.committers AS summary_committers,
-           h.committers_recurrent AS summary_committers_recurrent,
-           '2025-03-31T23:59:59Z' AS updated_at
-    FROM (SELECT 'weekly' AS grain, * FROM w UNION ALL SELECT 'monthly', * FROM m) AS points
-    JOIN {headlines("w")} AS h USING (repo_id)"""
+METRICS_REPORT = _points(REPORTED_WEEKS, REPORTED_MONTHS, "2025-03-31T23:59:59Z")
 
 WRITE_REPORT_JSON = _overview(REPORTED_WEEKS, REPORTED_MONTHS, "2025-03-31T23:59:59Z")
 
 DASHBOARD_CHART_FEED = chart_points(f"({METRICS_REPORT})")
 
-FULL_REFRESH = _overview(
-    _after_loading(WEEK, "2025-04-28"), _after_loading(MONTH, "2025-04-28"), "2025-04-28T23:59:59Z"
-)
+_YEAR_END = [reported(metric_grid(pattern, "2024-12-31")) for pattern in (WEEK, MONTH)]
+PUBLISH_CURRENT_REPORT = f"""
+    SELECT 1 AS run, * FROM ({_overview(*_YEAR_END, "2024-12-31T23:59:59Z")})
+    UNION ALL SELECT 2, * FROM ({WRITE_REPORT_JSON})"""
+
+_REFRESHED = [after_loading(pattern, "2025-04-28") for pattern in (WEEK, MONTH)]
+FULL_REFRESH = _overview(*_REFRESHED, "2025-04-28T23:59:59Z")
+
+REPOSITORY_REFRESH = f"""
+    SELECT * FROM ({_points(*_REFRESHED, "2025-04-28T23:59:59Z")})
+    WHERE repo_id IN (SELECT id FROM repos WHERE full_name = 'quorvane/tessolith')"""
+
+CRAWL_BACKFILL_LIST = f"""
+    WITH c AS MATERIALIZED ({LOAD_COMMITS}), i AS MATERIALIZED ({LOAD_ISSUES}),
+    p AS MATERIALIZED ({LOAD_PULL_REQUESTS}),
+    dangling(kind, repo_id, record_key, origin, is_star) AS (
+        SELECT 'users', NULL::BIGINT, user_id::VARCHAR, repo_id, is_star
+        FROM (SELECT repo_id, user_id, true AS is_star FROM ({LOAD_STARGAZERS})
+              UNION ALL SELECT repo_id, user_id, false FROM c
+              UNION ALL SELECT repo_id, user_id, false FROM i
+              UNION ALL SELECT repo_id, user_id, false FROM p)
+        ANTI JOIN {merged("users", "id")} ON id = user_id
+        UNION ALL SELECT 'raw_authors', NULL, raw_author, repo_id, false
+        FROM c ANTI JOIN {merged("raw_authors", "id")} ON id = raw_author
+        UNION ALL SELECT 'commits', repo_id, merge_commit_sha, repo_id, false
+        FROM p ANTI JOIN c ON c.repo_id = p.repo_id AND sha = merge_commit_sha
+        UNION ALL SELECT 'pull_requests', repo_id, number::VARCHAR, repo_id, false
+        FROM i ANTI JOIN p USING (repo_id, number) WHERE type = 'pull')
+    SELECT kind, repo_id, record_key, count(*) AS referrers, count(DISTINCT origin) AS repositories,
+           count(*) FILTER (is_star) AS stars
+    FROM dangling WHERE record_key IS NOT NULL GROUP BY ALL"""
 
 _FIGURES = f"""
     repo_id, date, unnest({list(METRICS)}) AS metric,
@@ -135,7 +172,7 @@ _FIGURES = f"""
 INCREMENTAL_METRICS_REFRESH = f"""
     SELECT repo_id, date, metric, old_value, new_value
     FROM (SELECT {_FIGURES} AS old_value
-          FROM {_after_loading(WEEK, "2025-04-21", "fetched_at < '2025-04-22'")})
-    FULL JOIN (SELECT {_FIGURES} AS new_value FROM {_after_loading(WEEK, "2025-04-28")})
+          FROM {after_loading(WEEK, "2025-04-21", "fetched_at < '2025-04-22'")})
+    FULL JOIN (SELECT {_FIGURES} AS new_value FROM {after_loading(WEEK, "2025-04-28")})
     USING (repo_id, date, metric)
     WHERE old_value IS NULL OR new_value IS NULL OR abs(new_value - old_value) > 0.000001"""

@@ -12,5 +12,8 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     The struct ``old`` is null for an inserted row and ``new`` is null for a deleted one.
     """
     values = F.struct(*[name for name in old.columns if name not in key])
-    before, after = old.select(*key, values.alias("old")), new.select(*key, values.alias("new"))
-    return before.join(after, list(key), "full").where("old IS DISTINCT FROM new")
+    whole_key = F.struct(*key).alias("key")
+    # As a struct, a key with a null in it still equals itself.
+    before, after = (rows.select(whole_key, values) for rows in (old, new))
+    pairs = before.toDF("key", "old").join(after.toDF("key", "new"), "key", "full")
+    return pairs.where("old IS DISTINCT FROM new").select("key.*", "old", "new")

@@ -3,6 +3,7 @@
 They go through the session's Hadoop configuration, so they reach whatever storage Spark does.
 """
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,34 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content, so that a reader sees either all of it or the old one."""
+    file_system, location = _locate(spark, path)
+    is_local = file_system.getScheme() == "file"
+    # A local file's checksum is a second file, which could not be swapped in the same instant.
+    file_system = file_system.getRawFileSystem() if is_local else file_system
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not is_local:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
+    elif not file_system.rename(draft, location):
+        raise OSError(f"could not replace {path}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,10 @@
 """The folder that holds the activity tables."""
 
+import copy
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repotide.scratch import scratch_folder
@@ -13,6 +15,12 @@ from repotide.sources.table import Table
 # What the plans read: a Store, or any mapping from table name to DataFrame.
 Tables = Mapping[str, DataFrame]
 
+# The origin of rows, and the response_id of download readings, that are as the dump has them.
+KEPT = "kept"
+NO_RESPONSE = -(2**63)
+
+_SHARED_KINDS = [name for name in KINDS if "repo_id" not in SCHEMAS[name].names]
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs is not in the store."""
@@ -22,19 +30,26 @@ class Store(Mapping[str, DataFrame]):
     """Activity tables by name, always read with their declared schemas.
 
     A table starts as a plain Parquet dump, ``<dumps>/<name>.parquet``, which is never written to.
-    Once a loader has run, the table at ``<folder>/<name>`` takes its place.
+    Once a loader has run, the table at ``<folder>/<name>`` takes its place. A dumps folder that is
+    named must therefore hold dumps: a load that started from nothing would hide them for good.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dumps: str | None = None):
+    def __init__(self, spark: SparkSession, folder: "str | Store", dumps: str | None = None):
         self.spark = spark
+        if isinstance(folder, Store):
+            self.folder, self.dumps, self.repo_ids = folder.folder, folder.dumps, folder.repo_ids
+            return
         self.folder = str(folder).rstrip("/")
         self.dumps = str(dumps or folder).rstrip("/")
+        self.repo_ids: list[int] | None = None
+        if dumps and not any(map(self.has_dump, SCHEMAS)):
+            raise MissingTableError(f"no dumps in {self.dumps}")
 
     def __getitem__(self, name: str) -> DataFrame:
         loaded = self.loaded(name)
         if loaded.exists():
-            return loaded.read().select(SCHEMAS[name].names)
-        return self.dump(name)
+            return self.own(loaded.read().select(SCHEMAS[name].names))
+        return self.own(self.dump(name))
 
     def __contains__(self, name: object) -> bool:
         return name in SCHEMAS and (self.has_dump(name) or self.loaded(name).exists())
@@ -45,6 +60,24 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def only(self, full_name: str) -> "Store":
+        """The store as one repository sees it. It can stand in for the folder of an analysis."""
+        named = self["repos"].where(F.col("full_name") == full_name)
+        narrowed = copy.copy(self)
+        narrowed.repo_ids = sorted(named.agg(F.collect_set("id")).first()[0])
+        return narrowed
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen repository, if any; accounts and identities are shared."""
+        if self.repo_ids is None:
+            return rows
+        if "full_name" in rows.columns:
+            return rows.where(F.col("id").isin(self.repo_ids))
+        if "repo_id" not in rows.columns:
+            return rows
+        is_shared = F.col("kind").isin(_SHARED_KINDS) if "kind" in rows.columns else F.lit(False)
+        return rows.where(F.col("repo_id").isin(self.repo_ids) | is_shared)
+
     def require(self, *names: str) -> None:
         """Fail, naming them all, if any of the tables is missing."""
         missing = [name for name in names if name not in self]
@@ -67,12 +100,18 @@ class Store(Mapping[str, DataFrame]):
 
     def loaded(self, name: str) -> Table:
         """The table that loaders write. Its rows also tell which crawl they came from."""
+        schema, key, marks = SCHEMAS[name], (), {}
         if name in KINDS:
-            schema = extended(SCHEMAS[name], fetched_at=TIME, line_id=LONG, origin=TEXT)
-            return self.table(name, schema, KINDS[name].key)
-        if name == "assets":
-            return self.table(name, extended(SCHEMAS[name], response_id=LONG))
-        return self.table(name, SCHEMAS[name])
+            schema = extended(schema, fetched_at=TIME, line_id=LONG, origin=TEXT)
+            key, marks = KINDS[name].key, {"origin": F.lit(KEPT)}
+        elif name == "assets":
+            schema, marks = extended(schema, response_id=LONG), {"response_id": F.lit(NO_RESPONSE)}
+
+        def dumped() -> DataFrame | None:
+            return self.dump(name).withColumns(marks) if self.has_dump(name) else None
+
+        group = ["repo_id"] if "repo_id" in schema.names else []
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, group, base=dumped)
 
     def line_quarantine(self, name: str) -> Table:
         """Export lines that a loader set aside, each with the ``outcome`` that says why."""
@@ -84,9 +123,11 @@ class Store(Mapping[str, DataFrame]):
         schema = extended(SCHEMAS["api_responses"], outcome=TEXT, message=TEXT)
         return self.table("quarantine/api_responses", schema, ["response_id"])
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), group: Sequence[str] = ()
+    ) -> Table:
         """A writable table in the store's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, key)
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, group)
 
 
 def trial_store(spark: SparkSession, dumps: str) -> Store:

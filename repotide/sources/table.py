@@ -2,39 +2,47 @@
 
 Overwriting a folder deletes it before the new files exist, and Spark cannot overwrite what it is
 reading. So every write goes to a new numbered subfolder and counts only once Spark has put its
-``_SUCCESS`` marker there. A stopped write is invisible, and nothing is ever deleted or renamed::
+``_SUCCESS`` marker there. A stopped write is invisible, and no data is ever deleted or moved::
 
     issues/00000001.snapshot            all rows
     issues/00000002.changes.run-7f3a    rows that replace or remove those with the same key
+    issues/_recent                      the names of the last writes, so that nobody lists them all
 
 A table has one writer at a time and any number of readers.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repotide.operators.joins import lookup
 from repotide.operators.ranking import first_per_key
 from repotide.sources import files
-from repotide.sources.schemas import BOOLEAN, extended
+from repotide.sources.schemas import BOOLEAN, INT, extended
 
 REMOVED = "_removed"
 
 # After this many writes on top of a snapshot they are folded into a new one.
 MAX_WRITES_PER_SNAPSHOT = 32
 
-_FOLDER_NAME = re.compile(r"(\d{8})\.(snapshot|append|changes)(?:\.([\w-]+))?")
+BYTES_PER_BUCKET = 32 * 2**20
+
+_MAX_BUCKETS = 16_384
+_BUCKET = "_bucket"
+_RECENT_WRITES = 128
+_FOLDER_NAME = re.compile(r"(\d{8})\.(snapshot|append|changes)(?:-(\d+))?(?:\.([\w-]+))?")
 
 
 class _Write(NamedTuple):
-    folder: str
+    name: str
     number: int
     mode: str
+    buckets: int
     tag: str | None
 
 
@@ -42,60 +50,83 @@ class _Write(NamedTuple):
 class Table:
     """A folder of numbered writes. Upsert into a table that has a ``key``; append to one without.
 
-    A write may carry a ``tag``, such as a run or batch number. A second write with the same tag
-    is skipped, which makes retries and restarts exactly-once.
+    A write may carry a ``tag``, such as a run or batch number. It is skipped if a recent write has
+    the same tag, which makes retries and restarts exactly-once. Snapshots of a table that has grown
+    large are laid out in buckets by the hash of its ``group`` columns. Until its first snapshot, a
+    table starts from the rows that ``base`` gives, if any.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    group: Sequence[str] = ()
     file_format: str = "parquet"
+    base: Callable[[], DataFrame | None] = lambda: None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(_completed(self.spark, self.path))
+        return bool(self._live())
 
-    def has(self, tag: str | None) -> bool:
-        """Whether a write with this tag has been completed."""
-        return bool(tag) and any(write.tag == tag for write in _completed(self.spark, self.path))
+    def has_snapshot(self) -> bool:
+        """Whether the table has all its rows in its own folder."""
+        return any(write.mode == "snapshot" for write in self._live())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        live = _live(self.spark, self.path)
-        stored = self._scan([write for write in live if write.mode != "changes"], self.schema)
-        changes = [write for write in live if write.mode == "changes"]
-        if not changes:
-            return stored
-        edits = self._scan(changes, self._change_schema)
-        same_key = [stored[name].eqNullSafe(edits[name]) for name in self.key]
-        untouched = stored.join(edits, same_key, "left_anti")
-        if len(changes) > 1:
-            # Paths begin with the number of their write, so the greatest path is the latest edit.
-            edits = edits.withColumn("_file", F.col("_metadata.file_path"))
-            edits = first_per_key(edits, self.key, [F.desc("_file")]).drop("_file")
-        return untouched.unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
+    def has(self, tag: str | None) -> bool:
+        """Whether a recent write with this tag has been completed."""
+        return bool(tag) and any(write.tag == tag for write in _history(self.spark, self.path)[0])
+
+    def version(self) -> int:
+        """The number of the last completed write, or 0."""
+        return max((write.number for write in self._live()), default=0)
+
+    def read(self, groups: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned DataFrame.
+
+        Given ``groups``, only the rows of the groups that occur there, read from their buckets.
+        """
+        live = self._live()
+        groups = None if groups is None else groups.select(*self.group).distinct()
+        rows = self._stored(live, groups)
+        if changes := [write for write in live if write.mode == "changes"]:
+            edits = self._scan(changes, self._change_schema)
+            same_key = [rows[name].eqNullSafe(edits[name]) for name in self.key]
+            untouched = rows.join(edits, same_key, "left_anti")
+            if len(changes) > 1:
+                # Paths begin with the number of their write, so the greatest is the latest edit.
+                edits = edits.withColumn("_file", F.col("_metadata.file_path"))
+                edits = first_per_key(edits, self.key, [F.desc("_file")]).drop("_file")
+            rows = untouched.unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
+        if groups is None:
+            return rows
+        return lookup(rows, groups, self.group, "left_semi").select(self.schema.names)
 
     def versions(self) -> DataFrame:
         """The current rows and the rows that they replaced, at least those of the last upsert."""
-        rows = self._scan(_live(self.spark, self.path), self._change_schema)
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        live = self._live()
+        changes = [write for write in live if write.mode == "changes"]
+        edits = self._scan(changes, self._change_schema)
+        return self._stored(live).unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._scan(_live(self.spark, self.path)[-1:], self.schema)
+        return self._scan(self._live()[-1:], self.schema).drop(_BUCKET)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table; they may be computed from its present content."""
-        if not self.has(tag):
-            self._write(rows.to(self.schema), "snapshot", tag)
+        if self.has(tag):
+            return
+        folders = self.current_folders() if self.group else []
+        size = sum(files.size_in_bytes(self.spark, folder) for folder in folders)
+        buckets = min(size // BYTES_PER_BUCKET, _MAX_BUCKETS)
+        self._write(rows.to(self.schema), "snapshot", tag, buckets)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows without touching earlier ones."""
+        """Add rows without changing earlier ones."""
         if self.key:
             raise ValueError(f"{self.path} has a key: upsert into it")
         if not self.has(tag):
-            self._write(rows.to(self.schema), "append", tag)
+            self._add(rows.to(self.schema), "append", tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace one row per key; a row whose ``REMOVED`` column is true deletes it."""
@@ -105,13 +136,10 @@ class Table:
             return
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        live = _live(self.spark, self.path)
-        if not live:
+        if self.exists() or self.base() is not None:
+            self._add(rows.to(self._change_schema), "changes", tag)
+        else:
             self.replace(rows.where(f"NOT {REMOVED}"), tag)
-            return
-        if len(live) > MAX_WRITES_PER_SNAPSHOT:
-            self.replace(self.read())
-        self._write(rows.to(self._change_schema), "changes", tag)
 
     def apply(self, changes: DataFrame, tag: str | None = None) -> None:
         """Upsert the result of :func:`repotide.operators.changes.changed_rows`."""
@@ -119,52 +147,91 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The subfolders that make up the table now."""
-        return [write.folder for write in _live(self.spark, self.path)]
+        return [f"{self.path}/{write.name}" for write in self._live()]
 
     @property
     def _change_schema(self) -> StructType:
         return extended(self.schema, **{REMOVED: BOOLEAN})
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
-        number = max((write.number for write in _started(self.spark, self.path)), default=0) + 1
-        name = f"{number:08d}.{mode}" + (f".{tag}" if tag else "")
+    def _live(self) -> list[_Write]:
+        return _since_snapshot(_history(self.spark, self.path)[0])
+
+    def _bucket(self, buckets: int) -> Column:
+        group = [F.col(name).cast(self.schema[name].dataType) for name in self.group]
+        return F.pmod(F.xxhash64(*group), F.lit(buckets)).cast("int")
+
+    def _stored(self, live: list[_Write], groups: DataFrame | None = None) -> DataFrame:
+        """The rows before any changes; with ``groups``, those in the buckets that these lie in."""
+        if not live or live[0].mode != "snapshot":
+            base = self.base()
+            start = self._scan([], self.schema) if base is None else base.to(self.schema)
+        elif live[0].buckets and groups is not None:
+            touched = groups.agg(F.collect_set(self._bucket(live[0].buckets))).first()[0]
+            start = self._scan(live[:1], extended(self.schema, **{_BUCKET: INT}))
+            start = start.where(f"{_BUCKET} IN ({', '.join(map(str, [-1, *touched]))})")
+        else:
+            start = self._scan(live[:1], self.schema)
+        start, appends = start.drop(_BUCKET), [write for write in live if write.mode == "append"]
+        return start.unionByName(self._scan(appends, self.schema)) if appends else start
+
+    def _add(self, rows: DataFrame, mode: str, tag: str | None) -> None:
+        if len(self._live()) > MAX_WRITES_PER_SNAPSHOT:
+            self.replace(self.read())
+        self._write(rows, mode, tag)
+
+    def _write(self, rows: DataFrame, mode: str, tag: str | None, buckets: int = 0) -> None:
+        completed, last_number = _history(self.spark, self.path)
+        layout = f"{mode}-{buckets}" if buckets else mode
+        name = f"{last_number + 1:08d}.{layout}" + (f".{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        (
-            rows.write.format(self.file_format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{name}")
-        )
+        recent = max(completed[-_RECENT_WRITES:], _since_snapshot(completed), key=len)
+        names = "\n".join([*(write.name for write in recent), name])
+        files.replace_text(self.spark, f"{self.path}/_recent", names)
+        if buckets:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        writer = rows.write.partitionBy(_BUCKET) if buckets else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.format(self.file_format).save(f"{self.path}/{name}")
 
     def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
         if not writes:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).option("mode", "FAILFAST")
-        return reader.load([write.folder for write in writes])
+        return reader.load([f"{self.path}/{write.name}" for write in writes])
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The subfolders of a table that no new reader needs, for a retention policy to clear."""
-    oldest_needed = min((write.number for write in _live(spark, path)), default=0)
-    return [write.folder for write in _started(spark, path) if write.number < oldest_needed]
+    live = _since_snapshot(_history(spark, path)[0])
+    oldest_needed = min((write.number for write in live), default=0)
+    started = _writes_among(files.matching(spark, f"{path}/*"))
+    return [f"{path}/{write.name}" for write in started if write.number < oldest_needed]
+
 
+def _history(spark: SparkSession, path: str) -> tuple[list[_Write], int]:
+    """The recent completed writes, and the number of the last one that was started.
 
-def _live(spark: SparkSession, path: str) -> list[_Write]:
-    completed = _completed(spark, path)
+    A write enters the record before it starts, so only the last entry can be incomplete. The folder
+    is listed only if it has no record.
+    """
+    record = files.read_text(spark, f"{path}/_recent")
+    if record is None:
+        started = doubtful = _writes_among(files.matching(spark, f"{path}/*"))
+    else:
+        started = _writes_among(record.split())
+        doubtful = started[-1:]
+    stopped = {w for w in doubtful if not files.exists(spark, f"{path}/{w.name}/_SUCCESS")}
+    completed = [write for write in started if write not in stopped]
+    return completed, started[-1].number if started else 0
+
+
+def _since_snapshot(completed: list[_Write]) -> list[_Write]:
     snapshots = [index for index, write in enumerate(completed) if write.mode == "snapshot"]
     return completed[max(snapshots, default=0) :]
 
 
-def _completed(spark: SparkSession, path: str) -> list[_Write]:
-    markers = files.matching(spark, f"{path}/*/_SUCCESS")
-    return _writes_among([marker.removesuffix("/_SUCCESS") for marker in markers])
-
-
-def _started(spark: SparkSession, path: str) -> list[_Write]:
-    return _writes_among(files.matching(spark, f"{path}/*"))
-
-
 def _writes_among(folders: Sequence[str]) -> list[_Write]:
-    names = [(folder, _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])) for folder in folders]
-    return [_Write(folder, int(name[1]), name[2], name[3]) for folder, name in names if name]
+    names = [_FOLDER_NAME.fullmatch(folder.rpartition("/")[2]) for folder in folders]
+    return [_Write(n[0], int(n[1]), n[2], int(n[3] or 0), n[4]) for n in names if n]

@@ -5,20 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.defaults import AS_OF, START, WEEKS
+from repotide.defaults import NO_END, OPEN_WEEKS, START
 from repotide.functions.time import SECONDS_PER_HOUR, elapsed_seconds
 from repotide.operators.calendar import DAILY, Calendar
 from repotide.operators.intervals import completed_items
+from repotide.operators.joins import lookup
 from repotide.operators.presence import with_standing
-from repotide.operators.ranking import first_per_key
 from repotide.operators.runs import merge_sessions
 from repotide.operators.series import assemble_metrics, union
 from repotide.plans.metrics.contributions import COMMITTER_COUNTS
 from repotide.plans.selections import authored_commits, calendar_commits
+from repotide.scratch import keep
 from repotide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, record
 from repotide.sources.store import Store
-from repotide.streaming.copies import first_arrivals, thinned
-from repotide.streaming.views import LiveTable, View, follow, follow_additions, follow_aggregate
+from repotide.sources.table import REMOVED
+from repotide.streaming.copies import first_arrivals
+from repotide.streaming.views import LiveTable, View, follow, follow_additions
 
 # A longer pause between two of an author's commits starts a new session.
 SESSION_GAP_SECONDS = 2 * SECONDS_PER_HOUR
@@ -30,32 +32,38 @@ _COMMIT = ["repo_id", "sha"]
 _AUTHOR = ["repo_id", "raw_author"]
 
 
-def committer_metrics(commits: DataFrame, store: Store, calendar: Calendar = WEEKS) -> LiveTable:
+def committer_metrics(
+    commits: DataFrame, store: Store, calendar: Calendar = OPEN_WEEKS
+) -> LiveTable:
     """Weekly commits and active, new and recurrent committers.
 
     A late commit can move its author's first week or make the week after it recurrent.
     """
     counted = calendar_commits(commits, calendar).select(*_COMMIT, "raw_author", "period")
-    updates = first_arrivals(counted).groupBy(*_AUTHOR, "period").agg(F.count("*").alias("commits"))
     author_weeks = store.table(
         "live/author_weeks",
         record(repo_id=LONG, raw_author=TEXT, period=DATE, commits=LONG),
         [*_AUTHOR, "period"],
+        ["repo_id"],
     )
     counts = ("commits", "committers", "committers_new", "committers_recurrent")
     schema = record(repo_id=LONG, period=DATE, **dict.fromkeys(counts, LONG))
-    metrics = store.table("live/committer_metrics", schema, ["repo_id", "period"])
+    metrics = store.table("live/committer_metrics", schema, ["repo_id", "period"], ["repo_id"])
 
     def weekly(presence: DataFrame) -> DataFrame:
         standing = with_standing(presence, ["repo_id"], "raw_author", calendar.grain)
         figures = standing.selectExpr("repo_id", "period", "commits", *COMMITTER_COUNTS)
         return assemble_metrics([figures], ["repo_id"])
 
-    return follow_aggregate(updates, author_weeks, View(metrics, ["repo_id"], weekly))
+    def absorb(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        added = arrived.selectExpr(*_AUTHOR, "period", "1 AS commits")
+        return assemble_metrics([stored, added], _AUTHOR)
+
+    return follow_additions(first_arrivals(counted), author_weeks, absorb, View(metrics, weekly))
 
 
 def commit_sessions(
-    commits: DataFrame, store: Store, start: date = START, as_of: date = AS_OF
+    commits: DataFrame, store: Store, start: date = START, as_of: date = NO_END
 ) -> LiveTable:
     """Each author's working sessions, open ones included; a late commit may join two into one.
 
@@ -69,36 +77,49 @@ def commit_sessions(
     schema = record(
         repo_id=LONG, raw_author=TEXT, session_start=TIME, session_end=TIME, commits=LONG
     )
-    sessions = store.table("live/commit_sessions", schema, [*_AUTHOR, "session_start"])
+    sessions = store.table("live/commit_sessions", schema, [*_AUTHOR, "session_start"], _AUTHOR)
 
     def absorb(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return merge_sessions(union([stored, arrived]), _AUTHOR, SESSION_GAP_SECONDS, "commits")
 
-    return follow_additions(arrivals, sessions, _AUTHOR, absorb)
+    return follow_additions(arrivals, sessions, absorb)
 
 
 def merge_commit_match(pull_requests: DataFrame, commits: DataFrame, store: Store) -> LiveTable:
     """Every merge, and whether the commit feed has its merge commit at about the same time.
 
     A merge is written as unmatched when it arrives and is overwritten whenever its commit turns
-    up. An outer join could report it only after a watermark had given up on the commit.
+    up. The feeds meet in an aggregation and not in a join of two streams, which could not split a
+    hash that many merges name. Its state holds each commit once, and an arriving merge makes the
+    batch show that commit again. Merges whose commit has not come yet wait in a table.
     """
     merged = completed_items(pull_requests, "merged_at")
-    merges = thinned(merged.selectExpr("id", "repo_id", "merged_at", "merge_commit_sha AS sha"))
-    applied = first_arrivals(commits.select(*_COMMIT, "raw_author", "committer_date"))
-    matches = (
-        merges.join(applied, _COMMIT)
-        .withColumn("lag_seconds", elapsed_seconds("committer_date", "merged_at"))
-        .where(F.abs("lag_seconds") <= MERGE_TOLERANCE_SECONDS)
+    merges = merged.selectExpr("id", "repo_id", "merged_at", "merge_commit_sha AS sha")
+    applied = commits.selectExpr(*_COMMIT, "raw_author", "committer_date", "true AS arrived")
+    updates = (
+        union([merges, merges.select(_COMMIT), applied])
+        .groupBy(merges.columns)
+        .agg(*[F.max(name).alias(name) for name in ("raw_author", "committer_date", "arrived")])
     )
     schema = record(
         id=LONG, repo_id=LONG, merged_at=TIME, matched=BOOLEAN, raw_author=TEXT, lag_seconds=LONG
     )
     checked = store.table("live/merge_commit_match", schema, ["id"])
+    waiting = store.table("live/waiting_merges", merges.schema, ["id"], _COMMIT)
+    lag = elapsed_seconds("committer_date", "merged_at")
+    matched = (F.abs(lag) <= MERGE_TOLERANCE_SECONDS).eqNullSafe(True)
+    verdict = {
+        "matched": matched,
+        "raw_author": F.when(matched, F.col("raw_author")),
+        "lag_seconds": F.when(matched, lag),
+    }
 
     def on_batch(batch: DataFrame, tag: str) -> None:
-        # A repeated merge comes with its match again, so it never undoes one.
-        checked.upsert(first_per_key(batch, ["id"], [F.desc("matched")]))
-
-    verdicts = union([merges, matches]).withColumn("matched", F.isnotnull("lag_seconds"))
-    return follow(verdicts, checked, on_batch)
+        batch = keep(batch)
+        known = batch.where("arrived").select(applied.columns)
+        due = union([batch.where("merged_at IS NOT NULL"), waiting.read(known)])
+        paired = lookup(due.select(merges.columns).distinct(), known, _COMMIT, "left")
+        checked.upsert(paired.withColumns(verdict), tag)
+        waiting.upsert(paired.withColumn(REMOVED, F.isnotnull("arrived") | F.isnull("sha")), tag)
+
+    return follow(updates, checked, on_batch, "update")

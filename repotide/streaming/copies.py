@@ -1,26 +1,16 @@
 """Removing repeated rows from a stream."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie in one Arrow batch, before any shuffle.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that it first arrives in; for a stream in update mode.
 
-    Streaming deduplication and joins have no map-side step, so a row that is repeated a billion
-    times would send every copy to one task.
+    ``dropDuplicates`` has no map-side step in a stream, so a row that is repeated a billion times
+    would send every copy to one task. An aggregation has one. A batch's timestamp only serves as
+    its name here: Spark logs it before the batch runs, and a retried batch has the same one.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that it first arrives in."""
-    return thinned(rows).dropDuplicates()
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(rows.columns).agg(is_new).where("_is_new").drop("_is_new")

@@ -14,6 +14,7 @@ from repotide.jobs.load import load_records, start_table, touched_rows
 from repotide.operators.calendar import WEEKLY
 from repotide.plans.selections import true_issues
 from repotide.plans.work.pull_requests import timed_merges
+from repotide.scratch import keep
 from repotide.sources.schemas import DATE, DOUBLE, KINDS, LONG, TIME, RecordKind, record
 from repotide.sources.store import Store
 from repotide.streaming.views import LiveTable, View, follow
@@ -31,7 +32,7 @@ def issue_backlog(lines: DataFrame, store: Store) -> LiveTable:
 
     schema = record(repo_id=LONG, issues_open=LONG, issues_closed=LONG, oldest_open=TIME)
     key = ["repo_id"]
-    view = View(store.table("live/issue_backlog", schema, key), key, counted)
+    view = View(store.table("live/issue_backlog", schema, key, key), counted)
     return _follow_records(lines, store, KINDS["issues"], true_issues, view)
 
 
@@ -49,7 +50,7 @@ def merge_times(lines: DataFrame, store: Store) -> LiveTable:
 
     schema = record(repo_id=LONG, period=DATE, pr_merged=LONG, mean_hours=DOUBLE)
     key = ["repo_id", "period"]
-    view = View(store.table("live/merge_times", schema, key), key, averaged)
+    view = View(store.table("live/merge_times", schema, key, key), averaged)
     return _follow_records(lines, store, KINDS["pull_requests"], merges, view)
 
 
@@ -66,6 +67,6 @@ def _follow_records(
 
     def on_batch(batch: DataFrame, tag: str) -> None:
         records = load_records(store, kind, batch, tag)
-        view.refresh(facts_of(stored.read()), facts_of(touched_rows(store, kind, records)))
+        view.refresh(stored, keep(facts_of(touched_rows(store, kind, records))), facts_of)
 
     return follow(lines.where(F.col("kind") == kind.name), view.table, on_batch)

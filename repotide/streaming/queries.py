@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from repotide.defaults import AS_OF, START, WEEKS
 from repotide.operators.calendar import WEEKLY, Calendar
 from repotide.sources.store import trial_store
-from repotide.streaming import commits, crawls, responses, stars
+from repotide.streaming import commits, crawls, metrics, responses, stars
 from repotide.streaming.feeds import replay, replay_partitions
 from repotide.streaming.views import LiveTable
 
 
+def stream_live_metrics(spark: SparkSession, folder: str, start: date = START) -> DataFrame:
+    """The seventeen weekly metrics, kept current while crawls land and the calendar moves on."""
+    feeds = ["activity_exports", "api_responses"]
+    return _replayed(spark, folder, metrics.live_metrics, feeds, start).drop("period")
+
+
 def stream_download_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly download totals, kept current while release responses are appended to the log."""
     totals = _replayed(spark, folder, responses.download_snapshots, ["api_responses"])
@@ -32,8 +38,8 @@ def stream_committer_metrics(
     spark: SparkSession, folder: str, calendar: Calendar = WEEKS
 ) -> DataFrame:
     """Weekly commits and committers, kept current while commits arrive out of order."""
-    metrics = _replayed(spark, folder, commits.committer_metrics, ["commits"], calendar)
-    return calendar.grain.relabel(metrics, "week")
+    counts = _replayed(spark, folder, commits.committer_metrics, ["commits"], calendar)
+    return calendar.grain.relabel(counts, "week")
 
 
 def stream_commit_sessions(

@@ -32,7 +32,7 @@ def download_snapshots(responses: DataFrame, store: Store) -> LiveTable:
         )
 
     schema = record(repo_id=LONG, period=DATE, readings=LONG, downloads_total=LONG)
-    view = View(store.table("live/weekly_downloads", schema, key), key, totals)
+    view = View(store.table("live/weekly_downloads", schema, key, key), totals)
     start_log(store)
     log = store.loaded("assets")
     view.start(dated(log.read()))
@@ -41,7 +41,7 @@ def download_snapshots(responses: DataFrame, store: Store) -> LiveTable:
         added = dated(append_snapshot(store, batch, tag))
         # The bound lets the scan skip the part of the log that lies before the batch's weeks.
         earliest = added.agg(midnight(F.min("period"))).scalar()
-        view.refresh(dated(log.read().where(F.col("fetched_at") >= earliest)), added)
+        view.refresh(log, added, lambda rows: dated(rows.where(F.col("fetched_at") >= earliest)))
 
     return follow(responses, view.table, on_batch)
 
@@ -60,6 +60,7 @@ def fetch_failures(responses: DataFrame, store: Store) -> LiveTable:
         "live/fetch_outcomes",
         record(window_start=TIME, failed_repo=LONG, responses=LONG),
         ["window_start", "failed_repo"],
+        ["window_start"],
     )
 
     def rates(counts: DataFrame) -> DataFrame:
@@ -77,5 +78,5 @@ def fetch_failures(responses: DataFrame, store: Store) -> LiveTable:
         window_start=TIME, responses=LONG, failures=LONG, failed_repos=LONG, failure_rate=DOUBLE
     )
     key = ["window_start"]
-    view = View(store.table("live/fetch_failures", schema, key), key, rates)
+    view = View(store.table("live/fetch_failures", schema, key, key), rates)
     return follow_aggregate(updates, outcomes, view)

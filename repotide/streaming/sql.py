@@ -1,10 +1,18 @@
 """What the streaming jobs hold once everything has arrived, in DuckDB SQL."""
 
-from repotide.jobs.sql import EXTRACT_DOWNLOADS, LOAD_ISSUES, LOAD_PULL_REQUESTS
+from repotide.jobs.sql import EXTRACT_DOWNLOADS, LOAD_ISSUES, LOAD_PULL_REQUESTS, after_loading
 from repotide.plans.metrics.sql import STARS_TOTAL, metric_grid
 from repotide.plans.sql import WEEK, authored, seconds
 from repotide.sources.sql import TRIAGED_RESPONSES
 
+# No week depends on a later one, so this holds for any crawls up to the end of 2026.
+STREAM_LIVE_METRICS = f"""
+    SELECT * EXCLUDE (ordinal) FROM {after_loading(WEEK, "2026-12-31")}
+    WHERE date <= (
+        SELECT strftime(greatest(max(fetched_at)::DATE, DATE '2025-03-31'), '{WEEK}')
+        FROM (SELECT fetched_at FROM activity_exports
+              UNION SELECT fetched_at FROM api_responses))"""
+
 STREAM_DOWNLOAD_SNAPSHOTS = f"""
     SELECT repo_id, week, sum(readings)::BIGINT AS readings,
            sum(if(contains(lower(asset_name), 'sha256sums'), 0, peak))::BIGINT AS downloads_total

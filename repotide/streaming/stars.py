@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from repotide.defaults import WEEKS
+from repotide.defaults import OPEN_WEEKS
 from repotide.operators.calendar import Calendar
 from repotide.operators.series import assemble_metrics, running_total
 from repotide.plans.selections import human_stars
@@ -12,7 +12,7 @@ from repotide.streaming.copies import first_arrivals
 from repotide.streaming.views import LiveTable, follow_additions
 
 
-def star_totals(stars: DataFrame, store: Store, calendar: Calendar = WEEKS) -> LiveTable:
+def star_totals(stars: DataFrame, store: Store, calendar: Calendar = OPEN_WEEKS) -> LiveTable:
     """Weekly new and total stars from people; a late star raises all later totals.
 
     Accounts are looked up batch by batch and not in the stream, where adaptive execution is off
@@ -23,11 +23,11 @@ def star_totals(stars: DataFrame, store: Store, calendar: Calendar = WEEKS) -> L
         "repo_id", "user_id", calendar.period_of("starred_at").alias("period")
     )
     schema = record(repo_id=LONG, period=DATE, stars_new=LONG, stars_total=LONG)
-    totals = store.table("live/star_totals", schema, ["repo_id", "period"])
+    totals = store.table("live/star_totals", schema, ["repo_id", "period"], repo)
 
     def absorb(weeks: DataFrame, arrived: DataFrame) -> DataFrame:
         added = human_stars(arrived, users).selectExpr("repo_id", "period", "1 AS stars_new")
         counts = assemble_metrics([weeks.drop("stars_total"), added], repo)
         return counts.withColumn("stars_total", running_total("stars_new", repo))
 
-    return follow_additions(first_arrivals(dated), totals, repo, absorb)
+    return follow_additions(first_arrivals(dated), totals, absorb)

@@ -1,7 +1,7 @@
 """Result tables that follow a stream, group by group."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from repotide.operators.changes import changed_rows
 from repotide.operators.joins import lookup
 from repotide.scratch import keep
-from repotide.session import SHUFFLE_PARTITIONS
+from repotide.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
 from repotide.sources.table import Table
 
 _STARTING = threading.Lock()
@@ -24,19 +24,25 @@ class LiveTable:
     writer: DataStreamWriter
 
     def start(self, state_partitions: int | None = None) -> StreamingQuery:
-        """Start the stream.
+        """Start the stream, with its state in RocksDB unless the session has chosen otherwise.
 
         A stream's state keeps the number of partitions that it first started with, and adaptive
         execution never merges or splits them. By default it is the session's shuffle partitions.
         """
         conf = self.table.spark.conf
         with _STARTING:
-            usual = conf.get(SHUFFLE_PARTITIONS)
-            conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+            usual = {name: conf.get(name, None) for name in (SHUFFLE_PARTITIONS, *STATE_ON_DISK)}
+            conf.set(SHUFFLE_PARTITIONS, state_partitions or conf.get(SHUFFLE_PARTITIONS))
+            for name, value in STATE_ON_DISK.items():
+                conf.set(name, usual[name] or value)
             try:
                 return self.writer.start()
             finally:
-                conf.set(SHUFFLE_PARTITIONS, usual)
+                for name, value in usual.items():
+                    if value is None:
+                        conf.unset(name)
+                    else:
+                        conf.set(name, value)
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and read the table."""
@@ -72,14 +78,13 @@ def follow(
 
 @dataclass(frozen=True)
 class View:
-    """A table that ``compute`` derives from facts, each ``group`` from that group's facts alone.
+    """A table that ``compute`` derives from facts, each of its groups from that group's alone.
 
     A refresh recomputes whole groups and writes only the rows that came out different, so
     repeating it after a failure does no harm.
     """
 
     table: Table
-    group: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
 
     def start(self, facts: DataFrame) -> None:
@@ -87,14 +92,21 @@ class View:
         if not self.table.exists():
             self.table.replace(self.compute(facts))
 
-    def refresh(self, facts: DataFrame, changed: DataFrame) -> None:
-        """Bring the groups that occur in ``changed`` up to date with ``facts``."""
+    def refresh(
+        self,
+        facts: Table,
+        changed: DataFrame,
+        prepared: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Bring the groups that occur in ``changed`` up to date with the ``prepared`` facts."""
         if not self.table.exists():
-            self.start(facts)
+            self.start(prepared(facts.read()))
             return
-        groups = changed.select(*self.group).distinct()
-        old = lookup(self.table.read(), groups, self.group, "left_semi")
-        new = self.compute(lookup(facts, groups, self.group, "left_semi"))
+        relevant = prepared(facts.read(changed))
+        if facts.group != self.table.group:
+            groups = changed.select(*self.table.group).distinct()
+            relevant = lookup(relevant, groups, self.table.group, "left_semi")
+        old, new = self.table.read(changed), self.compute(relevant)
         self.table.apply(changed_rows(old, new, self.table.key))
 
 
@@ -108,7 +120,7 @@ def follow_aggregate(updates: DataFrame, facts: Table, view: View) -> LiveTable:
     def on_batch(batch: DataFrame, tag: str) -> None:
         # Updates carry totals, so a retry may write them again; it must, or no state is saved.
         facts.upsert(batch)
-        view.refresh(facts.read(), facts.last_written())
+        view.refresh(facts, facts.last_written())
 
     return follow(updates, view.table, on_batch, "update")
 
@@ -116,10 +128,10 @@ def follow_aggregate(updates: DataFrame, facts: Table, view: View) -> LiveTable:
 def follow_additions(
     additions: DataFrame,
     table: Table,
-    group: Sequence[str],
     absorb: Callable[[DataFrame, DataFrame], DataFrame],
+    view: View | None = None,
 ) -> LiveTable:
-    """Keep a table current whose rows are all that is needed to take in more.
+    """Keep a table current whose rows are all that is needed to take in more, and a view of it.
 
     ``absorb`` makes the new rows of the touched groups from their old rows and a batch. Doing that
     twice would count the batch twice, which the tag prevents.
@@ -127,7 +139,9 @@ def follow_additions(
 
     def on_batch(batch: DataFrame, tag: str) -> None:
         added = keep(batch)
-        old = lookup(table.read(), added.select(*group).distinct(), group, "left_semi")
+        old = table.read(added)
         table.apply(changed_rows(old, absorb(old, added), table.key), tag)
+        if view:
+            view.refresh(table, added)
 
-    return follow(additions, table, on_batch)
+    return follow(additions, view.table if view else table, on_batch, "update")

@@ -70,12 +70,33 @@ def test_refresh_replaces_the_report_and_later_queries_see_the_load(run, folder,
     first = run(f"report {target} --run-time 2025-03-31T12:00:00Z")
     second = run(f"refresh --landing {folder} {target} --run-time 2025-04-04T01:00:00+02:00")
     assert documents(first).keys() == {1}
+    address = json.loads((tmp_path / "site" / "current.json").read_text())
+    current = [tmp_path / "site" / address["folder"] / name for name in address["files"]]
+    assert current == sorted(Path(second.strip()).glob("part-*.json"))
     assert documents(second)[2]["summary"]["downloads"] == 40
     assert documents(second)[2]["updated_at"] == "2025-04-03T23:00:00Z"
     assert run(f"superseded {tmp_path}/site/reports") == first
     assert "2025-W13" in run(f"query stars_new --store {folder}")
 
 
+def test_a_mistyped_dumps_folder_fails_before_any_write(run, folder, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run(f"load --landing {folder} --store {tmp_path}/new --dumps {folder}x")
+    assert "no dumps in" in capsys.readouterr().err
+    assert not (tmp_path / "new").exists()
+
+
+def test_a_query_can_be_narrowed_to_one_repository(run, tmp_path):
+    folder = write_store(
+        tmp_path,
+        repos=records("id full_name", (1, "a/one"), (2, "a/two")),
+        users=records("id type", (1, "User")),
+        stars=STARS + records("repo_id user_id starred_at", (2, 1, "2025-01-08")),
+    )
+    shown = run(f"query stars_new --store {folder} --repository a/two")
+    assert "2025-W01" in shown and "2024" not in shown
+
+
 def test_a_stream_catches_up_with_its_landing_folder(run, folder, tmp_path):
     write_table(tmp_path / "landing" / "stars" / "1.parquet", "stars", STARS)
     folders = f"--landing {tmp_path}/landing --store {folder}"

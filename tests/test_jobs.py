@@ -122,6 +122,39 @@ def test_responses_unwrap_to_their_data_or_their_first_error(spark, tmp_path):
     assert [error for _, _, error in found] == errors
 
 
+def test_unknown_members_never_matter(spark, tmp_path):
+    # Oversized members made up for the test.
+    unknown = [
+        '"x": 1, "x": 2',
+        '"labels": {"a": 1, "a": 1}',
+        f'"x": "{"a" * 21_000_000}"',
+        f'"x": {"[" * 20_000}{"]" * 20_000}',
+        f'"x": {"1" * 1_100}',
+        f'"{"k" * 60_000}": 1',
+    ]
+    known = '"number": "5", "title": "\'a\\": \\u00e9", "user_id": 5.0, "draft": false'
+    payloads = [f'{{{extra}, "id": {n}, {known}}}' for n, extra in enumerate(unknown)]
+    good = release_body(v1={"a.zip": 2**40, "b.zip": 7})
+    bodies = [good.replace('"name": "a.zip"', f'{extra}, "name": "a.zip"') for extra in unknown]
+    bodies += [bodies[0].replace("7}", '"7"}'), '{"x": 1, "x": 2, "data": {"repository": []}}']
+    bodies += ['{"errors": [{"x": 1, "x": 2, "message": "slow down"}]}', '{"x": 1, "x": 2}']
+    bodies += ['{"x": 1, "x": 2, "errors": [1]}']
+    folder = write_store(
+        tmp_path,
+        activity_exports=lines(*[(1, "pull_requests", "2025-04-01", text) for text in payloads]),
+        api_responses=records("response_id body", *enumerate(bodies), status=200),
+    )
+    loaded = queries.load_pull_requests(spark, folder)
+    assert rows_of(loaded, "id", "number", "title", "user_id", "draft") == [
+        (n, None, "'a\": é", None, False) for n in range(6)
+    ]
+    found = rows_of(stages.unwrap_api_responses(spark, folder))
+    assert [error or json.loads(data) for _, data, error in found] == [
+        *[json.loads(good)["data"]] * 6,
+        *["bad_data", "bad_data", "api_error: slow down", "no_data", "undecodable"],
+    ]
+
+
 def test_each_response_reaches_the_log_once_under_new_ids(store, awkward):
     for batch in ("response_id < 70", "response_id > 40", "true"):
         download_log.append_snapshot(store, store["api_responses"].where(batch))
@@ -144,6 +177,49 @@ def test_compaction_keeps_every_peak_and_is_final(store):
     assert_same(*[asset_peak_downloads(rows).drop("release_name") for rows in (once, readings)])
 
 
+def test_a_compacted_log_still_knows_its_responses(spark, tmp_path):
+    answers = [(n, f"2024-05-0{n}", release_body(v1={"a.zip": 10 - n})) for n in (1, 2, 3)]
+    responses = records("response_id fetched_at body", *answers, repo_id=1, status=200)
+    store = Store(spark, write_store(tmp_path, api_responses=responses))
+    download_log.append_snapshot(store, store["api_responses"].where("response_id < 3"))
+    download_log.compact_log(store, COMPACT_BEFORE)
+    download_log.append_snapshot(store, store["api_responses"])
+    assert rows_of(store["assets"], "id", "download_count") == [(1, 9), (3, 7)]
+
+
+def test_one_repository_is_refreshed_and_the_others_wait(spark, tmp_path):
+    new_star = {"user_id": 2, "starred_at": "2025-04-02T00:00:00Z"}
+    body = release_body(v1={"a.zip": 40})
+    folder = write_store(
+        tmp_path / "dumps",
+        repos=records("id full_name", (1, "a/one"), (2, "a/two")),
+        users=records("id type", (1, "User")),
+        stars=records("repo_id", (1,), (2,), user_id=1, starred_at="2024-05-01"),
+        issues=records("id repo_id", (1, 1), (2, 2), type="issue", created_at="2024-01-01") * 2,
+        activity_exports=lines(
+            *[(repo_id, "stars", "2025-04-03", new_star) for repo_id in (1, 2)],
+            (2, "users", "2025-04-03", {"id": 2, "type": "User"}),
+        ),
+        api_responses=records(
+            "response_id repo_id", (1, 1), (2, 2), fetched_at="2025-04-03", status=200, body=body
+        ),
+    )
+    landing, store = Store(spark, folder), Store(spark, tmp_path / "store", dumps=folder)
+    run = (landing, store, str(tmp_path / "output"), START, REFRESH_TIME)
+
+    def figures(reports) -> list[tuple]:
+        overview = report.report_overview(reports.read())
+        return rows_of(overview, "repo_id", "stars", "downloads", "issues_open")
+
+    assert figures(refresh.refresh_repository("no/such", *run)) == []
+    assert [path.name for path in tmp_path.iterdir()] == ["dumps"]
+    for _ in range(2):
+        assert figures(refresh.refresh_repository("a/one", *run)) == [(1, 2, 40, 1)]
+    for name in ("issues", "stars", "assets"):
+        assert_same(store[name].where("repo_id = 2"), landing[name].where("repo_id = 2"))
+    assert figures(refresh.full_refresh(*run)) == [(1, 2, 40, 1), (2, 2, 40, 1)]
+
+
 def test_a_missing_table_fails_the_report_before_it_writes(spark, tmp_path):
     with pytest.raises(MissingTableError, match="commits"):
         publish.write_report_json(Store(spark, tmp_path), str(tmp_path / "out"), START, REPORT_TIME)
@@ -157,7 +233,8 @@ def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_unbroken_one(
     earlier = publish.write_report_json(landing, output, START, REPORT_TIME)
     earlier_rows = rows_of(report.report_overview(earlier.read()))
     for stage in ("store/assets", "output/reports", "output/chart_feed"):
-        assert rows_of(report.report_overview(earlier.read())) == earlier_rows
+        for documents in (earlier.read(), publish.current_reports(spark, output)):
+            assert rows_of(report.report_overview(documents)) == earlier_rows
         with stopping_at(stage), pytest.raises(Stopped):
             refresh.full_refresh(landing, store, output, START, REFRESH_TIME)
     reports = refresh.full_refresh(landing, store, output, START, REFRESH_TIME)

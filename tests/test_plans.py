@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.catalog import QUERIES
+from repotide.defaults import REPOSITORY
 from repotide.operators.joins import lookup
+from repotide.sources.store import Store
 from tests.helpers import settings
 
 NOTHING_IS_SMALL = {
@@ -50,6 +52,21 @@ def test_weekly_metrics_read_only_the_columns_and_times_they_need(plan_of):
         assert f"GreaterThanOrEqual({time}" in pushed and f"LessThan({time}" in pushed
 
 
+@pytest.mark.parametrize(
+    ("name", "unneeded"), [("report_summary", "sha"), ("summary", "sha"), ("chart_series", "asset")]
+)
+def test_summaries_and_charts_read_only_what_they_show(plan_of, name, unneeded):
+    assert unneeded not in " ".join(re.findall(r"ReadSchema: \S+", plan_of(name)))
+
+
+def test_a_repository_filter_reaches_every_scan_of_activity(spark, sample, capsys):
+    store = Store(spark, sample).only(REPOSITORY)
+    with settings(spark, NOTHING_IS_SMALL):
+        QUERIES["weekly_metrics"](spark, store).explain()
+    scans = re.findall(r"FileScan.*repo_id.*", capsys.readouterr().out)
+    assert len(scans) == 6 and all(f"EqualTo(repo_id,{store.repo_ids[0]})" in s for s in scans)
+
+
 @pytest.mark.parametrize("name", ["top_committers", "newcomer_pull_request_outcomes"])
 def test_top_rows_are_picked_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))

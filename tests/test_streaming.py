@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repotide.catalog import STREAMS
+from repotide.defaults import AS_OF, WEEKS
 from repotide.operators.calendar import WEEKLY
+from repotide.sources import table as table_module
 from repotide.sources.store import Store
-from repotide.streaming.copies import thinned
 from repotide.streaming.feeds import read_feed
 from repotide.streaming.views import follow
 from tests.awkward import awkward_tables
@@ -24,9 +25,17 @@ from tests.helpers import (
     write_table,
 )
 
+# The streams' SQL is stated for the default calendar, while their own has no end.
+CALENDARS = {
+    "committer_metrics": {"calendar": WEEKS},
+    "commit_sessions": {"as_of": AS_OF},
+    "star_totals": {"calendar": WEEKS},
+}
+
 
 def result_table(stream: str) -> str:
-    return "weekly_downloads" if stream == "download_snapshots" else stream
+    other_names = {"download_snapshots": "weekly_downloads", "live_metrics": "weekly_metrics"}
+    return other_names.get(stream, stream)
 
 
 @pytest.fixture
@@ -39,7 +48,10 @@ def deliver(spark, tmp_path):
         for name, rows in arrivals.items():
             write_table(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
         feeds = [read_feed(spark, name, str(tmp_path / name)) for name in feed_names]
-        result = job(*feeds, Store(spark, tmp_path / "store", dumps)).catch_up()
+        calendar = CALENDARS.get(stream, {}) if dumps else {}
+        result = job(*feeds, Store(spark, tmp_path / "store", dumps), **calendar).catch_up()
+        if "date" in result.columns:
+            return result.drop("period")
         return WEEKLY.relabel(result, "week") if "period" in result.columns else result
 
     return deliver
@@ -68,13 +80,38 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(deliver, awkward
     assert_same(deliver(stream, awkward), run_sql(awkward, sql_for(f"stream_{stream}")))
 
 
-def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
-    rows = spark.range(0, 90_000, 1, 3).selectExpr(
-        "if(id % 3 = 0, NULL, id) AS k", "timestamp_micros(id % 3) AS time"
-    )
-    kept = thinned(rows)
-    assert kept.where("k IS NULL").count() < 20
-    assert_same(kept.distinct(), rows.distinct())
+def test_copies_are_merged_before_the_shuffle_and_state_is_on_disk(spark, tmp_path, capsys):
+    commit = records("repo_id sha raw_author author_date", (1, "a", "a", "2024-05-01"))
+    write_table(tmp_path / "commits" / "1.parquet", "commits", commit * 30_000)
+    job, _ = STREAMS["commit_sessions"]
+    live = job(read_feed(spark, "commits", str(tmp_path / "commits")), Store(spark, tmp_path / "s"))
+    live.writer.trigger(availableNow=True)
+    query = live.start(state_partitions=2)
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    assert rows_of(live.table.read(), "commits") == [(1,)]
+    assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_live_streams_have_no_last_day(deliver, tmp_path):
+    write_table(tmp_path / "store" / "users.parquet", "users", records("id type", (1, "User")))
+    stars = records("repo_id user_id starred_at", (1, 1, "2026-02-03"))
+    commits = records("repo_id sha raw_author author_date", (1, "a", "a", "2031-01-01"))
+    assert rows_of(deliver("star_totals", stars=stars)) == [(1, "2026-W05", 1, 1)]
+    assert rows_of(deliver("committer_metrics", commits=commits)) == [(1, "2031-W00", 1, 1, 1, 0)]
+    assert deliver("commit_sessions").count() == 1
+
+
+@pytest.mark.parametrize("stream", ["committer_metrics", "download_snapshots"])
+def test_folding_tables_into_buckets_changes_no_result(deliver, awkward, monkeypatch, stream):
+    monkeypatch.setattr(table_module, "MAX_WRITES_PER_SNAPSHOT", 0)
+    monkeypatch.setattr(table_module, "BYTES_PER_BUCKET", 1_000)
+    [feed] = STREAMS[stream][1]
+    for part in range(3):
+        result = deliver(stream, awkward, **{feed: awkward_tables()[feed][part::3]})
+    assert_same(result, run_sql(awkward, sql_for(f"stream_{stream}")))
 
 
 def test_a_late_commit_joins_two_sessions(deliver):

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
 from repotide.scratch import scratch_folder, shared_folder
+from repotide.sources import files
 from repotide.sources import table as table_module
 from repotide.sources.schemas import LONG, TEXT, record
 from repotide.sources.store import MissingTableError, Store
@@ -64,6 +66,46 @@ def test_many_upserts_are_folded_into_a_snapshot(spark, keyed, frame, monkeypatc
     assert len(superseded_folders(spark, keyed.path)) == 3
 
 
+def test_many_appends_are_folded_too(log, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_WRITES_PER_SNAPSHOT", 2)
+    for number in (0, 1, 2, 3, 0):
+        log.append(frame((number, "a")), f"batch-{number}")
+    assert rows_of(log.read(), "k") == [(0,), (1,), (2,), (3,)]
+    assert len(log.current_folders()) == 2
+
+
+@pytest.mark.parametrize("versions", [50, 5_000])
+def test_a_write_costs_the_same_after_any_number_of_versions(keyed, frame, tmp_path, versions):
+    for number in range(1, versions + 1):
+        (tmp_path / f"{number:08d}.snapshot").mkdir()
+        (tmp_path / f"{number:08d}.snapshot" / "_SUCCESS").touch()
+    keyed.replace(frame((1, "a")))
+    with (
+        patch.object(files, "matching", side_effect=AssertionError("listed the folder")),
+        patch.object(files, "exists", wraps=files.exists) as probes,
+    ):
+        keyed.upsert(frame((1, "b")), "batch")
+        assert rows_of(keyed.read()) == [(1, "b")]
+    assert probes.call_count == 5
+    assert keyed.version() == versions + 2
+    assert (tmp_path / "_recent").stat().st_size < 3_000
+
+
+def test_groups_are_read_from_their_buckets_alone(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "BYTES_PER_BUCKET", 100)
+    table = Table(spark, str(tmp_path), SCHEMA, key=["k"], group=["k"])
+    table.replace(frame(*[(k, "a") for k in range(100)]))
+    table.replace(table.read())
+    table.upsert(frame((7, "b"), (9, "b")))
+    buckets = spark.read.parquet(table.current_folders()[0]).where("k IN (7, 8)")
+    needed = {f"_bucket={bucket}" for (bucket,) in rows_of(buckets, "_bucket")}
+    others = [part for part in tmp_path.glob("*/*/part-*") if part.parent.name not in needed]
+    for part in others:
+        part.write_text("corrupted on purpose, so that reading it would fail")
+    assert len(others) > 5
+    assert rows_of(table.read(frame((7, None), (8, None)))) == [(7, "b"), (8, "a")]
+
+
 def test_a_failed_write_is_invisible_and_nothing_is_deleted(log, frame, tmp_path):
     log.replace(frame((1, "old")))
     files_before = set(tmp_path.rglob("*"))
