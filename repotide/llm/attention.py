@@ -2,8 +2,8 @@
 
 With a single head, the key projection merges into the query's and the value projection into the
 feed-forward layer, so keys and values are the embeddings themselves. Order enters as a learnt bias
-for each distance. A softmax over all ids would cost a hundred times the rest, so an id's probability
-is the product of a few small softmaxes on its way down a Huffman tree.
+for each distance. A softmax over all ids would cost a hundred times the rest, so an id's
+probability is the product of a few small softmaxes on its way down a Huffman tree.
 """
 
 import heapq

@@ -63,20 +63,23 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, the ``count`` rows found with the largest inner product, except its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``,
-    the exact ``score``, and the ``audited_recall`` of the window. Ties go to the smaller id, so of
-    equal vectors only the first ``count + 1`` can be answers, and they stand for the others.
-
-    Vectors that are null, empty or zero, or have a null or non-finite component, take no part, nor do
-    null ids. Shorter vectors are padded with zeros, and rows with one id are one vector. A query gets
-    all rows if there are too few, and none from an empty table. Other columns are ignored.
+    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
+    ``vec_id``, the exact ``score``, and the ``audited_recall`` of the window. Ties go to the
+    smaller id, so of equal vectors only the first ``count + 1`` can be answers, and they stand for
+    the others.
+
+    Vectors that are null, empty or zero, or have a null or non-finite component, take no part, nor
+    do null ids. Shorter vectors are padded with zeros, and rows with one id are one vector. A query
+    gets all rows if there are too few, and none from an empty table. Other columns are ignored.
     """
     rows = checked_vectors(embeddings).where("vector IS NOT NULL")
-    rows = top_per_key(rows, ["vector"], ["id"], count + 1).selectExpr("id", "vector", "1 AS indexed")
-    asked = checked_vectors(queries).where("vector IS NOT NULL").selectExpr("*", "0 AS indexed")
+    rows = top_per_key(rows, ["vector"], ["id"], count + 1).drop("place")
+    asked = checked_vectors(queries).where("vector IS NOT NULL")
     length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
     points, figures = watched(
-        rows.union(asked), width=F.max(F.size("vector")), longest=F.max(F.when(F.expr("indexed = 1"), length))
+        rows.selectExpr("*", "1 AS indexed").union(asked.selectExpr("*", "0 AS indexed")),
+        width=F.max(F.size("vector")),
+        longest=F.max(F.when(F.col("indexed") == 1, length)),
     )
     points = keep_as_table(points)
     width, longest = figures.get["width"] or 1, figures.get["longest"] or 1.0
@@ -151,7 +154,8 @@ def _fit_window(
     points: DataFrame, places: DataFrame, width: int, count: int, curves: Curves
 ) -> tuple[int, float]:
     """How many places a window must reach to either side, and its recall on the audited queries."""
-    sample = points.where("indexed = 0").orderBy(F.xxhash64("id")).limit(curves.audit_size).toArrow()
+    shuffled = points.where("indexed = 0").orderBy(F.xxhash64("id"))
+    sample = shuffled.limit(curves.audit_size).toArrow()
     audited = points.sparkSession.sparkContext.broadcast(
         (column(sample, "id"), as_matrix(sample["vector"].combine_chunks(), width))
     )
@@ -184,10 +188,9 @@ def _tiles(places: DataFrame, reach: int) -> DataFrame:
     """
     size = int(np.clip(reach // 2, *_ROWS_PER_CELL))
     first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, total - 1)"
-    visits = places.where("indexed = 0 AND total > 0").selectExpr(
-        "id", "indexed", "curve", f"explode(sequence({first} div {size}, {last} div {size})) AS cell"
-    )
-    rows = places.where("indexed = 1").selectExpr("id", "indexed", "curve", f"place div {size} cell")
+    touched = f"explode(sequence({first} div {size}, {last} div {size})) AS cell"
+    visits = places.where("indexed = 0 AND total > 0").selectExpr("*", touched)
+    rows = places.where("indexed = 1").selectExpr("*", f"place div {size} AS cell")
     shares = F.ceil(F.count("*") / _QUERIES_PER_TILE).alias("shares")
     share = "explode(if(indexed = 1, sequence(0, shares - 1), array(pmod(hash(id), shares))))"
     cells = visits.groupBy("curve", "cell").agg(shares)
@@ -227,5 +230,5 @@ def _best(
 def _merged(found: DataFrame, count: int) -> DataFrame:
     """Rank the finds of each query. A row that several curves found has one dense rank."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.dense_rank().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= count).distinct()
+    best = found.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= count)
+    return best.select("query_id", "rank", "vec_id", "score").distinct()

@@ -53,15 +53,15 @@ def score_documents(
     """Learn from the rows that are not ``held_out``, and give every row two log10 probabilities.
 
     A text is its words, with A to Z in lower case, and then an end; these are its ``n_tokens``.
-    ``score`` is the attention model's, over their ``n_subwords`` ids. ``base_score`` takes each token
-    at its smoothed share of the ``train_tokens``, among which ``n_known`` of them occur. Counts of at
-    most ``common_words`` words are broadcast, and the others are joined. Words are told apart by
-    64-bit hashes. The tokenizer must be byte-level.
-
-    A null or empty text is just the end. Long texts are scored whole, window by window. Every row is
-    a document of its own, repeated or not, and a row for which ``held_out`` is null is held out.
-    Without training rows, all ids are equally likely and ``base_score`` is 0. An empty table gives no
-    rows. Other columns are ignored. The model does not depend on how the rows are partitioned.
+    ``score`` is the attention model's, over their ``n_subwords`` ids. ``base_score`` takes each
+    token at its smoothed share of the ``train_tokens``, among which ``n_known`` of them occur.
+    Counts of at most ``common_words`` words are broadcast, and the others are joined. Words are
+    told apart by 64-bit hashes. The tokenizer must be byte-level.
+
+    A null or empty text is just the end. Long texts are scored whole, window by window. Every row
+    is a document of its own, repeated or not, and a row for which ``held_out`` is null is held out.
+    Without training rows, all ids are equally likely and ``base_score`` is 0. An empty table gives
+    no rows. Other columns are ignored. The model does not depend on how the rows are partitioned.
     """
     corpus = _Corpus(documents, held_out, tokenizer_path)
     model = _train(corpus, architecture, ids_per_shard, max_shards)
@@ -250,7 +250,8 @@ def _mean_change(
 
     schema = "chunk long, change binary"
     dealt = rows.repartitionById(shards, F.hash("turn")).sortWithinPartitions("turn")
-    means = map_groups(map_partitions(dealt, train, schema), ["chunk"], [], average, schema).toArrow()
+    changes = map_partitions(dealt, train, schema)
+    means = map_groups(changes, ["chunk"], [], average, schema).toArrow()
     start.destroy()
     change = np.zeros((-(-size // _VALUES_PER_CHUNK), _VALUES_PER_CHUNK), np.float32)
     values, _ = flat_values(means["change"].combine_chunks(), np.float32)

@@ -42,7 +42,8 @@ def _version(number: str) -> str:
 def _gnu(name: str, short: str, number: str) -> str:
     publisher = "(?: as published by the free software foundation)?(?: either)?"
     later = "(?: of the license)?(?: only| or(?: at your option)?(?: any)? later(?: version)?)?"
-    return f"(?:gnu )?(?:{name} public license(?: {short})?|{short}){publisher}{_version(number)}{later}"
+    title = f"(?:gnu )?(?:{name} public license(?: {short})?|{short})"
+    return f"{title}{publisher}{_version(number)}{later}"
 
 
 def _creative_commons(short: str, name: str) -> str:
@@ -92,7 +93,9 @@ _SENTENCES = {
     },
     "copyright": r"copyright(?: c)? \d{4}.*",
     "rights-reserved": r"(?:(?:copyright|c|\d{4}) .*?)?all rights reserved",
-    "public-domain": f"{_SUBJECT}(?:(?:released|placed|dedicated) )?(?:in|into|to) the public domain",
+    "public-domain": (
+        f"{_SUBJECT}(?:(?:released|placed|dedicated) )?(?:in|into|to) the public domain"
+    ),
     "unlicense-release": "this is free and unencumbered software released into the public domain",
     "unlicense-freedoms": "anyone is free to copy modify publish use compile sell or distribute …",
     "mit-grant": (
@@ -111,16 +114,20 @@ _SENTENCES = {
     "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright …",
     "bsd-advertising": r"(?:\d )?all advertising materials mentioning features or use of …",
     "bsd-endorsement": r"(?:\d )?(?:neither )?the names? of … to endorse or promote … permission",
-    "bsd-warranty": "this software is provided by … as is and any express(?:ed)? or implied warranties …",
+    "bsd-warranty": (
+        "this software is provided by … as is and any express(?:ed)? or implied warranties …"
+    ),
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at(?: …)?",
-    "apache-warranty": "unless required by applicable law or agreed to in writing software distributed …",
+    "apache-warranty": "unless required by applicable law or agreed to in writing software …",
     "gnu-free": r"(?:\w+ ){1,4}is free software",
     "gnu-warranty": "… is distributed in the hope that it will be useful but without any warranty",
     "gnu-implied": "without even the implied warranty of merchantability or fitness …",
     "gnu-details": "see the gnu(?: lesser| affero)? general public license for more details",
     "gnu-copy": "you should have received a copy of the gnu … license along with …",
-    "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-terms": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0"
+    ),
     "mpl-copy": "if a copy of the mpl was not distributed with this file …",
 }
 
@@ -154,6 +161,6 @@ _RULES = (
     Rule("All-Rights-Reserved", "reserved", "copyright? rights-reserved"),
 )
 
-_CUES = ("licen", "right", "distribut", "permission", "warrant", "domain", "software", "advertising")
+_CUES = "licen right distribut permission warrant domain software advertising".split()
 
 RULEBOOK = Rulebook(_CUES, _SENTENCES, _RULES)

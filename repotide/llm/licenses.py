@@ -25,14 +25,14 @@ def scan_licenses(
     """Add the licences that each whole ``text`` states.
 
     ``license_sentences`` lists the known sentences as ``number`` and ``id``. ``license_matches``
-    lists every place where their ids follow a rule, with at most ``max_gap`` other sentences between
-    two of them. ``license`` and ``license_category`` are those of the most restrictive match; "all
-    rights reserved" counts only where nothing is granted, since it often heads a grant.
+    lists every place where their ids follow a rule, with at most ``max_gap`` other sentences
+    between two of them. ``license`` and ``license_category`` are those of the most restrictive
+    match; "all rights reserved" counts only where nothing is granted, since it often heads a grant.
 
     A known sentence must fill whole lines or clauses, so "not licensed under ..." is none. Case,
-    comment markers and line wrapping do not matter. Equally restrictive licences are decided by name.
-    A null or empty text, like any without a licence, has empty lists and nulls. Every row is kept,
-    repeated or not, with all columns except those that the four new ones replace.
+    comment markers and line wrapping do not matter. Equally restrictive licences are decided by
+    name. A null or empty text, like any without a licence, has empty lists and nulls. Every row is
+    kept, repeated or not, with all columns except those that the four new ones replace.
     """
     sentences = _known_sentences(F.col("text"), rulebook)
     scanned = documents.withColumn("license_sentences", sentences)
@@ -67,7 +67,7 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    """Words in lower case, parted by a line feed where a line or clause ends and else by a space."""
+    """Lower-case words, parted by a line feed where a line or clause ends, else by a space."""
     text = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n:;]++", " ")
     text = F.regexp_replace(text, r" ?[\n:;][ \n:;]*+", "\n")
@@ -87,7 +87,7 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
 
 
 def _matches(sentences: Column, rules: Sequence[Rule], max_gap: int) -> Column:
-    """Spell the sentences as `` id@number``, with a bar at wide gaps, and search that for the rules."""
+    """Spell the sentences as `` id@number``, with a bar at wide gaps, and look for the rules."""
 
     def spelled(sentence: Column, index: Column) -> Column:
         gap = sentence["number"] - F.get(sentences, index - 1)["number"] - 1

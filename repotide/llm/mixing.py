@@ -27,11 +27,12 @@ def cycling_weights(cycle: Sequence[float]) -> Column:
 
 
 def source_targets(sizes: DataFrame, weight: Column, volume: float, max_rate: float) -> DataFrame:
-    """Per ``source``: its ``source_size``, its ``target`` and the repetition ``rate`` that meets it.
+    """Per ``source``: its ``source_size``, its ``target`` and the ``rate`` that meets it.
 
     Sources share ``volume`` times the sum of ``size`` by weight. None gets over ``max_rate`` times
-    its own size, and what it cannot take goes to the others. Sources reach that ceiling in the order
-    of ceiling per weight, so one pass over a row per source finds the final share of a unit weight.
+    its own size, and what it cannot take goes to the others. Sources reach that ceiling in the
+    order of ceiling per weight, so one pass over a row per source finds the final share of a unit
+    weight.
     """
     sources = (
         sizes.groupBy("source")
@@ -84,7 +85,8 @@ def mix_sources(
         F.zeroifnull(size).cast("long").alias("size"),
     )
     sizes = keep_as_table(sized.drop("row"))
-    # Read back from a table, these have a known size, and Spark broadcasts them only if it is small.
+    # Read back from a table, these have a known size, and Spark broadcasts them only if it is
+    # small.
     targets = keep_as_table(source_targets(sizes, weight, volume, max_rate))
 
     def miss(seed: int) -> Column:

@@ -45,7 +45,7 @@ from repotide.operators.ranking import top_per_key
 from repotide.operators.series import union
 from repotide.scratch import keep_as_table, watched
 
-# The length of a code. Products of codes stay below 2 ** 24, so single precision gives them exactly.
+# The length of a code. Products of codes stay below 2 ** 24, so float32 holds them exactly.
 _SCALE = 2_048
 _VECTORS_PER_SLICE = 768
 _SIGN_BITS = 64
@@ -73,7 +73,7 @@ class Descent:
 def embedding_duplicates(
     embeddings: DataFrame, threshold: float = 0.9, descent: Descent = Descent()
 ) -> DataFrame:
-    """Per ``vec_id``: ``n_links``, ``component_id``, whether it is ``kept``, and ``audited_recall``.
+    """Per ``vec_id``: ``n_links``, ``component_id``, ``kept`` and the ``audited_recall``.
 
     Vectors are linked if their cosine is at least ``threshold``. A component is named after its
     smallest id, which is the one kept. Exact copies are searched as one vector and all counted.
@@ -144,8 +144,8 @@ def _descend(
         before, linked = linked, figures.get["links"] or 0
         if step and linked - before <= descent.tolerance * linked:
             wanted = F.sum(F.least("expected", F.lit(descent.neighbours)))
-            audit = graph.join(F.broadcast(expected), "id")
-            recall = audit.agg(F.nvl(F.try_divide(F.sum(some_links), wanted), F.lit(1.0))).first()[0]
+            share = F.nvl(F.try_divide(F.sum(some_links), wanted), F.lit(1.0))
+            recall = graph.join(F.broadcast(expected), "id").agg(share).first()[0]
             if recall >= min(descent.min_recall, 1):
                 return keep_as_table(union(edges).distinct()), recall
 
@@ -212,8 +212,8 @@ def _compare(
             "closeness": best[enters].astype(np.int32),
         }
         members, roots = ids[rows.ravel()], ids[first_connected(rows, links)]
-        joined = members != roots
-        yield {"id": members[joined], "neighbour": roots[joined], "closeness": [None] * joined.sum()}
+        tied = members != roots
+        yield {"id": members[tied], "neighbour": roots[tied], "closeness": [None] * tied.sum()}
 
 
 def _merged(graph: DataFrame, found: DataFrame, near: int, descent: Descent) -> DataFrame:
@@ -249,8 +249,8 @@ def _true_link_counts(codes: DataFrame, near: int, audit_size: int) -> DataFrame
 def _links_within(members: DataFrame, width: int, threshold: float) -> DataFrame:
     """Exact numbers of ``links`` for each ``id``, in parts, each with a ``root`` that it reaches.
 
-    Vectors within half the threshold's angle of their group's centre are all linked with each other.
-    This core needs no comparing, so a tight group of any size costs linear time.
+    Vectors within half the threshold's angle of their group's centre are all linked with each
+    other. This core needs no comparing, so a tight group of any size costs linear time.
     """
 
     def sum_directions(batch: pa.RecordBatch) -> Columns:

@@ -75,7 +75,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, padding_id: int) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     content = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (

@@ -70,8 +70,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels``, which give some ``doc_id`` a ``quality`` of 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, chosen by the hash of their id. That bounds
-    what is collected and broadcast. The axes are the leading singular vectors of their TF-IDF matrix.
+    At most ``max_examples`` labelled documents are used, chosen by the hash of their id. That
+    bounds what is collected and broadcast. The axes are the leading singular vectors of their
+    TF-IDF matrix.
 
     Null labels, labels of unknown documents and texts without words are left out. Documents with
     the same terms are one example, whose label is the mean of theirs.
@@ -116,10 +117,10 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on nothing but the whole ``text`` and the model.
 
-    Every document is compared with every example, in blocks and without a shuffle. Examples that tie
-    with the last of the ``neighbours`` vote too. Null texts and texts without words score 0. A model
-    without examples has nothing against any other text, and scores it 1. Every row is kept with all
-    its columns, repeated or not; an existing ``score`` is replaced.
+    Every document is compared with every example, in blocks and without a shuffle. Examples that
+    tie with the last of the ``neighbours`` vote too. Null texts and texts without words score 0. A
+    model without examples has nothing against any other text, and scores it 1. Every row is kept
+    with all its columns, repeated or not; an existing ``score`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -156,7 +157,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _repeat_distances(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bit length of the distance to the last equal hash in the same text; 0 if there is none."""
+    """The bit length of the distance to the last equal hash in the same text, or else 0."""
     text, bits = owners(bounds), len(hashes).bit_length()
     ordered = np.sort(hashes << bits | np.arange(len(hashes), dtype=np.uint64))
     values, places = ordered >> bits, (ordered & (1 << bits) - 1).view(np.int64)

@@ -124,7 +124,7 @@ def remove_repeated_passages(
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
-    """Where the runs lie whose minimiser occurs in several documents, with digests of their words."""
+    """Where the runs lie whose minimiser several documents have, with digests of their words."""
     phrase = min(_MINIMISER_WORDS, (window + 1) // 2)
     counts = map_batches(
         texts.select("text"), partial(_common_phrases, phrase=phrase), "key long, texts long"

@@ -28,8 +28,8 @@ _ANCHOR_LOAD = 1 / 32
 def connect_within(members: DataFrame, details: DataFrame, compare: Comparison) -> DataFrame:
     """Pairs of ``id`` and ``root``, such that any two linked members of a group share a root.
 
-    ``members`` has ``group``, ``id`` and ``load``; ``details`` has what ``compare`` needs to know of
-    each ``id``. A member is connected to each of its roots by links.
+    ``members`` has ``group``, ``id`` and ``load``; ``details`` has what ``compare`` needs to know
+    of each ``id``. A member is connected to each of its roots by links.
 
     First every slice is compared with itself and a few anchors that all slices of its group get.
     That finishes small groups, and connects a large group of near copies in linear time. Members
@@ -39,11 +39,10 @@ def connect_within(members: DataFrame, details: DataFrame, compare: Comparison)
     slices = F.ceil("total")
     is_anchor = F.xxhash64("id") / 2.0**64 + 0.5 < _ANCHOR_LOAD / F.col("total")
     own_slice = F.array(F.pmod(F.xxhash64("id", "group"), slices))
+    every_slice = F.sequence(F.lit(0), slices - 1)
     sliced = (
         lookup(members, sizes.where("size > 1"), "group")
-        .withColumn(
-            "low", F.explode(F.when(is_anchor, F.sequence(F.lit(0), slices - 1)).otherwise(own_slice))
-        )
+        .withColumn("low", F.explode(F.when(is_anchor, every_slice).otherwise(own_slice)))
         .selectExpr("group", "low", "low AS high", "id", "load", "total > 1 AS split")
         .withColumns({"root": F.col("id"), "core": F.lit(False)})
     )
@@ -111,7 +110,7 @@ def first_connected(rows: np.ndarray, links: np.ndarray) -> np.ndarray:
 
 
 def _connect(tiles: DataFrame, details: DataFrame, compare: Comparison) -> DataFrame:
-    """Give each member outside the core the ``root`` of the first member that it reaches in a tile."""
+    """Give each member outside the core the ``root`` of the first one that it reaches in a tile."""
 
     def connect(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         core, first = column(batch, "core"), np.arange(len(batch))

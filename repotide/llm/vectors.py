@@ -32,7 +32,7 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def rescaled(matrix: np.ndarray) -> np.ndarray:
-    """Each row times the power of two that brings it near 1, so that its squares cannot overflow."""
+    """Each row times the power of two that brings it near 1, so that no square overflows."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

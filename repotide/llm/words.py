@@ -63,7 +63,7 @@ class Words:
         return content, bounds
 
     def phrases(self, size: int) -> np.ndarray:
-        """A hash of the ``size`` words from every word on, even where they run into another text."""
+        """A hash of the ``size`` words from every word on, even across the end of a text."""
         count = max(len(self.hashes) - size + 1, 0)
         hashes = self.hashes[:count].copy()
         for offset in range(1, size):

@@ -43,8 +43,8 @@ GRANT, SOURCE, BINARY, ENDORSEMENT, WARRANTY = (
     " met:\n",
     "1. Redistributions of source code must retain the above copyright notice.\n",
     "2. Redistributions in binary form must reproduce the above copyright notice.\n",
-    "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or"
-    " promote products derived from this software without specific prior written permission.\n",
+    "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse"
+    " or promote products derived from this software without specific prior written permission.\n",
     'THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE'
     " DISCLAIMED.\n",
 )
@@ -60,10 +60,12 @@ CASES = {
     GRANT + SOURCE + BINARY + ENDORSEMENT + WARRANTY: "BSD-3-Clause",
     GRANT + BINARY + SOURCE + WARRANTY: "All-Rights-Reserved",
     GRANT + SOURCE + "Other talk. " * 4 + BINARY + WARRANTY: "All-Rights-Reserved",
-    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public\n"
+    "License, v. 2.0.": "MPL-2.0",
     "// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;": "AGPL-3.0",
     "no full stop here\nLICENCED UNDER CC BY-NC-SA 4.0\nnor here": "CC-BY-NC-SA",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY",
+    "This work is licensed under a Creative Commons Attribution 4.0 International"
+    " License.": "CC-BY",
     "Released under the MIT License. Licensed under CC BY-NC 4.0.": "CC-BY-NC",
     "Released under the MIT License. Released under the ISC License.": "ISC",
     "© 2024 Example, all rights reserved": "All-Rights-Reserved",

@@ -31,7 +31,7 @@ def all_pairs(texts: dict[int, str]) -> list[tuple]:
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
     ]
     names = smallest_reachable(sets, links)
-    return sorted((doc_id, len(sets[doc_id]), name, name == doc_id) for doc_id, name in names.items())
+    return sorted((doc, len(sets[doc]), name, name == doc) for doc, name in names.items())
 
 
 def corpus() -> dict[int, str]:

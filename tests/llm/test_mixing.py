@@ -27,7 +27,8 @@ def reshared(sizes: dict) -> dict:
 def test_odd_rows_and_sources(spark):
     rows = [(doc_id, text, "a") for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [(100 + n, " ".join(prose(n, 30)), ("Z", "é", None, "")[n % 4]) for n in range(40)]
-    rows += [(200, None, "void"), (None, "no id", "Z"), *[(300, " ".join(prose(0, 900)), "big")] * 2]
+    rows += [(200, None, "void"), (None, "no id", "Z")]
+    rows += [(300, " ".join(prose(0, 900)), "big")] * 2
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))

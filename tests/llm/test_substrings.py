@@ -30,7 +30,9 @@ def corpus() -> list[tuple]:
     passage, long, draw = prose(1, 120), prose(2, 20_000), random.Random(0)
     texts = [long, long[5_000:9_000] + prose(3, 9), passage * 3, ["echo"] * 700, ["echo"] * 50]
     texts += [prose(4, 70) + long[:size] + prose(5 + size, 30) for size in (49, 50, 51)]
-    texts += [prose(100 + n, n) + passage[n % 9 : 120 - n % 7] + prose(200 + n, 45) for n in range(60)]
+    texts += [
+        prose(100 + n, n) + passage[n % 9 : 120 - n % 7] + prose(200 + n, 45) for n in range(60)
+    ]
     texts += [draw.choices("ab", k=150) for _ in range(20)] + [[word.upper() for word in passage]]
     texts = [draw.choice([" ", "\n", " \t "]).join(words) for words in texts] + ODD_TEXTS * 2
     rows = [(number * 7_919 % 1_000 - 500, text) for number, text in enumerate(texts)]
