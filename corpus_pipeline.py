@@ -36,7 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and omit documents so that each source has its weight; copies keep their ``doc_id``."""
+    """Repeat and omit documents so that each source has its weight; copies keep their id."""
     return recipe.mixed(_boxed(docs)).select("document.*")
 
 
