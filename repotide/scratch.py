@@ -38,14 +38,14 @@ def keep(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def keep_as_table(rows: DataFrame) -> DataFrame:
+def keep_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`keep`, but through Parquet, so that Spark plans on with their real size.
 
     A checkpoint inherits its plan's size estimate, and estimates multiply at every join. In a loop
     that joins a result to itself they grow until planning takes longer than the work.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
