@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.llm.batches import Columns, binaries, bounds_of, map_batches, owners, ranges
+from repotide.llm.batches import (
+    Columns,
+    binaries,
+    bounds_of,
+    column,
+    flat_values,
+    map_batches,
+    owners,
+    ranges,
+)
 from repotide.llm.subwords import shared_encoder, tokenizer_definition
 from repotide.operators.ranking import with_preceding_total
 from repotide.scratch import keep_as_table
@@ -23,6 +32,7 @@ Pattern = tuple[tuple[int, int], ...]
 
 _PIECES_PER_BLOCK = 256
 _MAX_BLOCKS = 1 << 16
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 
@@ -40,9 +50,8 @@ def pack_documents(
     and sends copies to different places. An empty table gives no pieces. Other columns are ignored.
     """
     cut = _cut(documents, capacity, end_id, tokenizer_path)
-    pieces = keep_as_table(
-        cut.withColumns({"piece": F.monotonically_increasing_id(), "content": F.xxhash64("ids")})
-    )
+    names = {"piece": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
+    pieces = keep_as_table(cut.withColumns(names), compression="zstd")
     # At most ``capacity`` rows, and at most that squared in the slots made from them.
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64)
@@ -71,7 +80,8 @@ def pack_documents(
             "first_offset + (rank - first_rank) div packs * length AS offset",
         )
     )
-    return pieces.join(places, "piece").drop("piece", "content")
+    placed = pieces.join(places, "piece").drop("piece", "content")
+    return map_batches(placed, _widen_ids, f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, padding_id: int) -> DataFrame:
@@ -131,10 +141,13 @@ def _slots(patterns: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
 
 
 def _cut(documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None) -> DataFrame:
+    """The pieces, with their ids in the narrowest type that holds them."""
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = shared_encoder(definition.value).encode(batch["text"], end_id)
+        encoder = shared_encoder(definition.value)
+        ids, bounds = encoder.encode(batch["text"], end_id)
+        ids = ids.astype(np.min_scalar_type(max(encoder.vocabulary_size - 1, end_id)))
         sizes = np.diff(bounds)
         counts = -(-sizes // capacity)
         document, starts = owners(bounds_of(counts)), ranges(0, counts) * capacity
@@ -148,5 +161,10 @@ def _cut(documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str |
         }
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_batches(texts, cut, schema)
+    return map_batches(texts, cut, _PIECES)
+
+
+def _widen_ids(batch: pa.RecordBatch) -> Columns:
+    content, bounds = flat_values(batch["ids"])[0], bounds_of(column(batch, "length"))
+    ids = content.view(f"u{len(content) // bounds[-1]}").astype("<u4")
+    return dict(zip(batch.schema.names, batch.columns), ids=binaries(ids, bounds))
