@@ -15,6 +15,7 @@ CATEGORIES = (
     "copyleft",
     "no-derivatives",
     "non-commercial",
+    "unknown",
     "reserved",
 )
 
@@ -85,12 +86,15 @@ _GRANT = "(?:licensed|released|distributed|published|provided|(?:made )?availabl
 _FREE_SOFTWARE = "you can redistribute it and or modify it"
 _UNDER = f"(?:{_SUBJECT}{_GRANT}|{_FREE_SOFTWARE}) under(?: the terms of)?(?: the| an?)?"
 _DECLARATION = f"(?:{_UNDER}|spdx license identifier|license)"
+_CLOSING = "(?: license)?(?: the license)?"
+_NOT_KNOWN = f"(?!{_DECLARATION} (?:{'|'.join(name for _, name in _NAMES.values())}){_CLOSING}$)"
 
 _SENTENCES = {
     **{
-        f"under-{license}": f"{_DECLARATION} {name}(?: license)?(?: the license)?"
+        f"under-{license}": f"{_DECLARATION} {name}{_CLOSING}"
         for license, (_, name) in _NAMES.items()
     },
+    "under-unknown": f"{_NOT_KNOWN}(?:{_SUBJECT}licensed under .+|{_UNDER} .*license.*)",
     "copyright": r"copyright(?: c)? \d{4}.*",
     "rights-reserved": r"(?:(?:copyright|c|\d{4}) .*?)?all rights reserved",
     "public-domain": (
@@ -158,6 +162,7 @@ _RULES = (
         "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement bsd-warranty?",
     ),
     Rule("MPL-2.0", "weak-copyleft", "mpl-terms mpl-copy?"),
+    Rule("Unknown", "unknown", "under-unknown"),
     Rule("All-Rights-Reserved", "reserved", "copyright? rights-reserved"),
 )
 

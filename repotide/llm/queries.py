@@ -76,7 +76,7 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    return with_checksums(recipe.packed(recipe.table(spark, folder, "documents")))
+    return recipe.packed(recipe.table(spark, folder, "documents")).drop("ids")
 
 
 def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,13 +98,6 @@ def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(recipe.table(spark, folder, "documents"), percent=75, shingle_words=5)
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
-
-
 def _single_spaced(text: str) -> Column:
     other_gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
     return F.trim(F.regexp_replace(F.nvl(text, F.lit("")), other_gaps, " "))

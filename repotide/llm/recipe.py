@@ -42,5 +42,14 @@ def mixed(documents: DataFrame, keep_omitted: bool = False) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """The documents' token ids as the pieces of training sequences."""
-    return pack_documents(documents, SEQUENCE_LENGTH, END_ID)
+    """The documents' token ids as the pieces of training sequences, each with a checksum."""
+    return pack_documents(documents, SEQUENCE_LENGTH, END_ID).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
+    )

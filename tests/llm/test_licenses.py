@@ -69,6 +69,7 @@ CASES = {
     "Released under the MIT License. Licensed under CC BY-NC 4.0.": "CC-BY-NC",
     "Released under the MIT License. Released under the ISC License.": "ISC",
     "© 2024 Example, all rights reserved": "All-Rights-Reserved",
+    "Released under the MIT License. The fonts are provided under the Example Licence.": "Unknown",
     "This is not licensed under the MIT License.": None,
     "We argued about whether to be released under the MIT License or not.": None,
     "They lost their driving licence, and all rights with it.": None,
