@@ -6,6 +6,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from repotide.functions.time import as_utc
 from repotide.jobs.download_log import append_snapshot
@@ -17,7 +18,7 @@ from repotide.jobs.publish import (
     write_report_json,
 )
 from repotide.session import run_together
-from repotide.sources import exports, files
+from repotide.sources import exports
 from repotide.sources.schemas import KINDS
 from repotide.sources.store import Store
 from repotide.sources.table import Table
@@ -79,6 +80,7 @@ def run_tag(landing: Store, start: date, run_time: datetime) -> str:
     """A name for one run. It changes with the landed files, so a restart misses no late arrival."""
     digest = hashlib.sha256(f"{start} {as_utc(run_time)} {landing.repo_ids}".encode())
     for name in LANDED_TABLES:
-        size = files.size_in_bytes(landing.spark, landing.dump_path(name))
-        digest.update(repr((size, sorted(landing.dump(name).inputFiles()))).encode())
+        landed = landing.dump(name).select("_metadata.file_path", "_metadata.file_size").distinct()
+        [fingerprint] = landed.agg(F.bit_xor(F.xxhash64("file_path", "file_size"))).first()
+        digest.update(f" {fingerprint}".encode())
     return f"run-{as_utc(run_time):%Y%m%dT%H%M%S}-{digest.hexdigest()[:12]}"

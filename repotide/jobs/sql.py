@@ -89,10 +89,12 @@ ACTIVITY_INGEST = f"""
     GROUP BY ALL"""
 
 _INGESTED_COLUMNS = dict.fromkeys(KINDS, "*") | {"raw_authors": "id AS raw_author, * EXCLUDE (id)"}
-INGEST_ACTIVITY_JSON = " UNION ALL BY NAME ".join(
-    f"SELECT '{kind}' AS kind, {columns} FROM {crawled(kind)}"
-    for kind, columns in _INGESTED_COLUMNS.items()
+_INGESTED = " UNION ALL BY NAME ".join(
+    f"SELECT {columns} FROM {crawled(kind)}" for kind, columns in _INGESTED_COLUMNS.items()
 )
+INGEST_ACTIVITY_JSON = f"""
+    SELECT kind, lines.repo_id, records.* EXCLUDE (repo_id)
+    FROM ({_INGESTED}) AS records JOIN activity_exports AS lines USING (line_id)"""
 
 LOAD_COMMITS = f"SELECT * FROM {merged('commits', 'repo_id, sha')}"
 LOAD_ISSUES = f"SELECT * FROM {merged('issues', 'id', 'updated_at')}"
