@@ -56,7 +56,7 @@ def connect_within(members: DataFrame, details: DataFrame, compare: Comparison)
         marked = lookup(split, largest, "group").withColumn("core", F.expr("root = largest"))
         tiles = deal_into_tiles(keep_as_table(marked.drop("largest")))
         found = found.unionByName(_connect(tiles, details, compare).where("linked"))
-    return found.select("id", "root").distinct()
+    return found.selectExpr("explode(array(id, root)) AS id", "root").distinct()
 
 
 def deal_into_tiles(members: DataFrame) -> DataFrame:
