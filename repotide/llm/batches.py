@@ -1,6 +1,7 @@
 """Running numpy code on bounded Arrow batches inside Spark tasks."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -21,6 +22,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Working arrays are some tens of times larger than the text that they describe.
 _BATCH_BYTES = 2 << 20
 _ARCHIVE = "repotide-library.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_partitions(
@@ -149,12 +151,16 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without installing it, once per application."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+            files.write_bytes(spark, path, _zipped(Path(__file__).resolve().parents[1]))
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    return content.getvalue()

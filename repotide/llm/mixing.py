@@ -42,13 +42,14 @@ def source_targets(sizes: DataFrame, weight: Column, volume: float, max_rate: fl
     )
     filling = Window.orderBy(F.try_divide("ceiling", "weight").asc_nulls_last(), "source")
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    onward = filling.rowsBetween(0, Window.unboundedFollowing)
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     budget = F.sum("source_size").over(everything) * float(volume)
     left = budget - F.zeroifnull(F.sum("ceiling").over(earlier))
+    sharing = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
+    unit_share = F.when(F.col("weight") > 0, left / F.greatest(sharing, "weight"))
     share = F.zeroifnull(F.max("unit_share").over(everything)) * F.col("weight")
     return (
-        sources.withColumn("unit_share", F.try_divide(left, F.sum("weight").over(onward)))
+        sources.withColumn("unit_share", unit_share)
         .select("source", "source_size", F.least("ceiling", share).alias("target"))
         .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
     )

@@ -46,8 +46,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learnt from three quarters of the labels."""
-    documents = recipe.table(spark, folder, "documents")
-    return recipe.rated(documents, recipe.table(spark, folder, "labels")).select(
+    return recipe.rated(recipe.table(spark, folder, "documents"), folder).select(
         "doc_id",
         recipe.label_held_out().alias("held_out"),
         "score",

@@ -30,9 +30,10 @@ def label_held_out() -> Column:
     return fold(4) == 2
 
 
-def rated(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with their quality ``score``."""
-    return score_quality(documents, fit_quality_model(documents, labels.where(~label_held_out())))
+def rated(documents: DataFrame, folder: str) -> DataFrame:
+    """The documents with their quality ``score``, as learnt from the folder's labelled ones."""
+    examples, labels = (table(documents.sparkSession, folder, t) for t in ("documents", "labels"))
+    return score_quality(documents, fit_quality_model(examples, labels.where(~label_held_out())))
 
 
 def mixed(documents: DataFrame, keep_omitted: bool = False) -> DataFrame:

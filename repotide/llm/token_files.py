@@ -54,15 +54,15 @@ def write_token_files(
 
     Returns the manifest, in which ``start`` counts the ids of all earlier files. Each task streams
     one range of documents to storage and gives a file its name only when it is whole, so a repeated
-    task does no harm. A folder that already has a manifest is refused.
+    task does no harm. A folder that is not empty is refused.
 
     A null or empty text is just ``end_id``. A long text spans blocks, but never files. Repeated
     rows are all written; texts with one id are ordered by their hash, and null ids come first. An
     empty table gives an empty manifest. Other columns are ignored.
     """
     spark = documents.sparkSession
-    if files.exists(spark, f"{folder}/manifest"):
-        raise FileExistsError(f"{folder} already holds token files")
+    if files.matching(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
     folder = files.qualified(spark, folder)
     definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
 
