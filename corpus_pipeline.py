@@ -16,7 +16,7 @@ from repotide.scratch import keep_as_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects, among them all without words."""
-    rated = recipe.rated(_boxed(docs), recipe.table(spark, sf_dir, "labels"))
+    rated = recipe.rated(_boxed(docs), sf_dir)
     return rated.where(F.col("score") >= recipe.MIN_QUALITY).select("document.*")
 
 
