@@ -30,13 +30,14 @@ from repotide.llm.batches import (
 from repotide.llm.tiles import connect_within, smallest_reachable
 from repotide.llm.words import Words, scramble, sequence_hashes
 from repotide.operators.joins import lookup
-from repotide.scratch import keep_as_table
+from repotide.scratch import keep_as_table, watched
 
 _SKETCHES_PER_SLICE = 512
 _TEXTS_PER_SLICE = 256
 _SHINGLES_PER_SLICE = 1 << 19
 _SHINGLES_PER_SAMPLING = 256
 _SHINGLES_PER_PRODUCT = 4_096
+_MAX_BROADCAST_IDS = 4_000_000
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, sketch binary, buckets array<long>"
 
 
@@ -104,9 +105,9 @@ def near_duplicates(
     sets are searched as one. Members of a band's bucket whose odd sketches are close become
     candidates, and only links that hold on the full sets count. No bucket is capped.
 
-    A text with too few words is one shingle. A null text or one without words is linked with nothing,
-    and so is a row with a null id, which is kept with a null component. Rows with one id are one
-    document, and each gets a row. An empty table gives none. Other columns are ignored.
+    A text with too few words is one shingle. A null text or one without words is linked with
+    nothing, and so is a row with a null id, which is kept with a null component. Rows with one id
+    are one document, and each gets a row. An empty table gives none. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sign = partial(_sign, shingle_words=shingle_words, sketching=sketching)
@@ -130,7 +131,9 @@ def near_duplicates(
         F.col("root").alias("group"), "id", F.least(load, F.lit(1.0)).alias("load")
     )
     similar = partial(_sets_similar, shingle_words=shingle_words, percent=percent)
-    links = connect_within(keep_as_table(groups), texts.toDF("id", "text"), similar)
+    groups = keep_as_table(groups)
+    needed = _filtered(texts.toDF("id", "text"), groups.select("id").distinct(), "left_semi")
+    links = connect_within(groups, needed, similar)
 
     components = originals.join(smallest_reachable(links), "id", "left").select(
         "digest", F.coalesce("component_id", "id").alias("component_id")
@@ -148,17 +151,20 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Of several rows with one id, one stays. Rows with a null id all stay.
     """
-    kept = near_duplicates(documents, **options).where("kept").groupBy("doc_id").count()
-    kept = keep_as_table(kept)
-    single = documents.join(kept.where("count = 1").select("doc_id"), "doc_id", "left_semi")
+    exceptions = keep_as_table(
+        near_duplicates(documents, **options)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
+    )
+    whole_rows = documents.select("doc_id", F.struct("*").alias("row"))
     repeated = (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(keep_as_table(kept.where("count > 1")), "doc_id", "left_semi")
+        _filtered(whole_rows, exceptions.where("kept").select("doc_id"), "left_semi")
         .groupBy("doc_id")
         .agg(F.max_by("row", F.to_json("row")).alias("row"))
         .select("row.*")
     )
-    return repeated.unionByName(single).unionByName(documents.where(F.isnull("doc_id")))
+    return repeated.unionByName(_filtered(documents, exceptions.select("doc_id"), "left_anti"))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -176,6 +182,14 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def _filtered(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that shuffles the rows only if there are too many ids to broadcast."""
+    ids, figures = watched(ids, count=F.count("*"))
+    ids = keep_as_table(ids)
+    few = figures.get["count"] <= _MAX_BROADCAST_IDS
+    return rows.join(F.broadcast(ids) if few else ids, ids.columns, how)
+
+
 def _sign(batch: pa.RecordBatch, shingle_words: int, sketching: Sketching) -> Columns:
     sets = shingle_sets(batch["text"], shingle_words)
     keys, sketches = sketching.summarise(sets)
