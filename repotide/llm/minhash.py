@@ -124,14 +124,19 @@ def near_duplicates(
         F.explode("buckets").alias("group"), "id", F.lit(1 / _SKETCHES_PER_SLICE).alias("load")
     )
     close = partial(_sketches_close, limit=sketching.allowed_difference(percent / 100))
-    candidates = connect_within(buckets, distinct.select("id", "sketch"), close)
+    candidates = keep_as_table(connect_within(buckets, distinct.select("id", "sketch"), close))
 
+    # Each band finds much the same documents under another root. Handing a root's members on to the
+    # lowest of its own roots merges such groups, without chaining them into one vast component.
+    merged = candidates.groupBy("id").agg(F.min_by("root", F.xxhash64("root")))
     load = F.greatest(F.lit(1 / _TEXTS_PER_SLICE), F.col("n_shingles") / _SHINGLES_PER_SLICE)
-    groups = candidates.join(originals, "id").select(
-        F.col("root").alias("group"), "id", F.least(load, F.lit(1.0)).alias("load")
+    groups = keep_as_table(
+        lookup(candidates, merged.toDF("root", "group"), "root")
+        .join(originals, "id")
+        .select("group", "id", F.least(load, F.lit(1.0)).alias("load"))
+        .distinct()
     )
     similar = partial(_sets_similar, shingle_words=shingle_words, percent=percent)
-    groups = keep_as_table(groups)
     needed = _filtered(texts.toDF("id", "text"), groups.select("id").distinct(), "left_semi")
     links = connect_within(groups, needed, similar)
 
