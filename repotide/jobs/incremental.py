@@ -42,7 +42,7 @@ def stored_metrics(store: Store) -> Table:
     """The reported weekly metrics of every repository, as of the last refresh."""
     figures = {name: DOUBLE if name == MEAN_HOURS else LONG for name in METRICS}
     schema = record(repo_id=LONG, period=DATE, date=TEXT, **figures)
-    return store.table("weekly_metrics", schema, ["repo_id", "period"])
+    return store.table("weekly_metrics", schema, ["repo_id", "period"], ["repo_id"])
 
 
 def last_revisions(store: Store) -> Table:
@@ -75,20 +75,17 @@ def refresh_weekly_metrics(
         metrics.replace(reported_metrics(tables, Scope(calendar)).withColumn("date", label), tag)
         return
 
-    old = metrics.read()
     causes = [
         *[touched_rows(store, kind, rows) for kind, rows in zip(_ACTIVITY_KINDS, records)],
         usable,
         lookup(tables["stars"], _reclassified(store, accounts), "user_id", "left_semi"),
-        _stars_in_added_weeks(tables["stars"], old, calendar),
+        _stars_in_added_weeks(tables["stars"], metrics.read(), calendar),
     ]
     affected = keep_as_table(union(rows.select("repo_id") for rows in causes).distinct())
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return lookup(rows, affected, "repo_id", "left_semi") if "repo_id" in rows.columns else rows
-
-    new = reported_metrics({name: narrowed(rows) for name, rows in tables.items()}, Scope(calendar))
-    changed = keep(changed_rows(narrowed(old), new.withColumn("date", label), metrics.key))
+    for name in tables.keys() - {"users"}:
+        tables[name] = store.loaded(name).read(affected)
+    new = reported_metrics(tables, Scope(calendar)).withColumn("date", label)
+    changed = keep(changed_rows(metrics.read(affected), new, metrics.key))
     # The revisions go first: after the upsert a restarted run could no longer work them out.
     last_revisions(store).replace(changed_figures(changed), tag)
     metrics.apply(changed, tag)

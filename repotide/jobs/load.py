@@ -51,7 +51,7 @@ def load_records(
     decoded, _ = run_together(store.spark, lambda: keep(decoding), lambda: start_table(store, kind))
     records = exports.accepted_records(decoded, kind)
     # A record that is keyed by its id alone may be stored under another repository.
-    stored = store.own(table.read()) if "repo_id" in kind.key else table.read()
+    stored = store.own(table.read_around(records)) if "repo_id" in kind.key else table.read()
     run_together(
         store.spark,
         lambda: table.upsert(winning_records(stored, records, kind), tag),

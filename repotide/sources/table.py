@@ -85,8 +85,15 @@ class Table:
 
         Given ``groups``, only the rows of the groups that occur there, read from their buckets.
         """
+        if groups is None:
+            return self.read_around(None)
+        groups = groups.select(*self.group).distinct()
+        rows = lookup(self.read_around(groups), groups, self.group, "left_semi")
+        return rows.select(self.schema.names)
+
+    def read_around(self, groups: DataFrame | None) -> DataFrame:
+        """The current rows of these groups, and whichever others are stored beside them."""
         live = self._live()
-        groups = None if groups is None else groups.select(*self.group).distinct()
         rows = self._stored(live, groups)
         if changes := [write for write in live if write.mode == "changes"]:
             edits = self._scan(changes, self._change_schema)
@@ -97,9 +104,7 @@ class Table:
                 edits = edits.withColumn("_file", F.col("_metadata.file_path"))
                 edits = first_per_key(edits, self.key, [F.desc("_file")]).drop("_file")
             rows = untouched.unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
-        if groups is None:
-            return rows
-        return lookup(rows, groups, self.group, "left_semi").select(self.schema.names)
+        return rows
 
     def versions(self) -> DataFrame:
         """The current rows and the rows that they replaced, at least those of the last upsert."""

@@ -102,10 +102,8 @@ class View:
         if not self.table.exists():
             self.start(prepared(facts.read()))
             return
-        relevant = prepared(facts.read(changed))
-        if facts.group != self.table.group:
-            groups = changed.select(*self.table.group).distinct()
-            relevant = lookup(relevant, groups, self.table.group, "left_semi")
+        groups = changed.select(*self.table.group).distinct()
+        relevant = lookup(prepared(facts.read_around(changed)), groups, groups.columns, "left_semi")
         old, new = self.table.read(changed), self.compute(relevant)
         self.table.apply(changed_rows(old, new, self.table.key))
 
