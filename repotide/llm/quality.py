@@ -1,6 +1,8 @@
 """A quality classifier: the nearest labelled documents vote, in a latent semantic space."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from repotide.llm.batches import (
     Columns,
     bounds_of,
-    column,
     computed,
     flat_values,
     map_batches,
+    map_partitions,
     owners,
     row_binaries,
 )
@@ -71,8 +73,8 @@ def fit_quality_model(
     """Learn from ``labels``, which give some ``doc_id`` a ``quality`` of 0 or 1.
 
     At most ``max_examples`` labelled documents are used, chosen by the hash of their id. That
-    bounds what is collected and broadcast. The axes are the leading singular vectors of their
-    TF-IDF matrix.
+    bounds the task that fits the model, and the model itself. The axes are the leading singular
+    vectors of the examples' TF-IDF matrix.
 
     Null labels, labels of unknown documents and texts without words are left out. Documents with
     the same terms are one example, whose label is the mean of theirs.
@@ -87,29 +89,27 @@ def fit_quality_model(
     )
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        counts = row_binaries(term_counts(batch["text"]))
+        counts = term_counts(batch["text"])
+        has_words = counts.any(axis=1)
+        batch, counts = batch.filter(has_words), row_binaries(counts[has_words])
         return {"doc_id": batch["doc_id"], "label": batch["label"], "counts": counts}
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     labelled = texts.join(F.broadcast(chosen), "doc_id")
-    sample = (
+    examples = (
         map_batches(labelled, describe, "doc_id long, label double, counts binary")
         .groupBy("doc_id", "label")
         .agg(F.max("counts").alias("counts"))
-        .toArrow()
-        .group_by("counts")
-        .aggregate([("label", "mean")])
-        .sort_by("counts")
+        .repartition(1)
+        .groupBy("counts")
+        .agg(F.avg("label").alias("label"))
+        .sortWithinPartitions("counts")
     )
-    counts, _ = flat_values(sample["counts"].combine_chunks(), np.float32)
-    counts = counts.reshape(-1, _FAMILIES[-1])
-    has_words = counts.any(axis=1)
-    counts = counts[has_words]
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    terms = _weighted(counts, rarity)
-    strengths, axes = np.linalg.eigh(terms.T @ terms)
-    axes = axes[:, strengths > 1e-9][:, -dimensions:].copy()
-    return QualityModel(rarity, axes, _unit(terms @ axes), column(sample, "label_mean")[has_words])
+    fitted = map_partitions(examples, partial(_fit, dimensions=dimensions), "values binary")
+    arrays = [values for (values,) in fitted.collect()] or [b""] * 4
+    rarity, axes, vectors, known = map(np.frombuffer, arrays)
+    axes = axes.reshape(_FAMILIES[-1], -1)
+    return QualityModel(rarity, axes, vectors.reshape(len(known), axes.shape[1]), known)
 
 
 def score_quality(
@@ -156,6 +156,22 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     return np.hstack(families, dtype=np.float32) * (words.counts > 0)[:, None]
 
 
+def _fit(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[Columns]:
+    """The arrays of a :class:`QualityModel`. The TF-IDF matrix exists only a block at a time."""
+    size, blocks, labels = _FAMILIES[-1], [], []
+    for batch in batches:
+        blocks.append(flat_values(batch["counts"], np.float32)[0].reshape(-1, size))
+        labels += batch["label"].to_pylist()
+    holders = sum((np.count_nonzero(counts, axis=0) for counts in blocks), np.zeros(size))
+    rarity, products = 1 + np.log((1 + len(labels)) / (1 + holders)), np.zeros((size, size))
+    for terms in (_weighted(counts, rarity) for counts in blocks):
+        products += terms.T @ terms
+    strengths, axes = np.linalg.eigh(products)
+    axes = axes[:, np.flatnonzero(strengths > 1e-9)[-dimensions:]]
+    vectors = b"".join(_unit(_weighted(counts, rarity) @ axes).tobytes() for counts in blocks)
+    yield {"values": [rarity.tobytes(), axes.tobytes(), vectors, np.array(labels).tobytes()]}
+
+
 def _repeat_distances(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bit length of the distance to the last equal hash in the same text, or else 0."""
     text, bits = owners(bounds), len(hashes).bit_length()
