@@ -6,14 +6,13 @@ of every value, so a mistyped field can be told from a good one.
 """
 
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampType
 
-from repotide.functions import ColumnOrName, as_column
 from repotide.functions.time import parse_rfc3339
 
 _END_MARK = "_end_of_document"
@@ -33,7 +32,7 @@ _STRING = rf"""(?s)"({_CHARACTER}{{0,500}}+)(?:{_CHARACTER}*+(?="\s*+:))?((?:[^"
 _MISTYPED = "0.5::variant"
 
 
-def parse_object(text: ColumnOrName, schema: StructType) -> Column:
+def parse_object(text: str, schema: StructType) -> Column:
     """A generator of one struct per row, with the declared members of a JSON object as variants.
 
     The struct is null unless the text is exactly one object. The parser stops after the first
@@ -42,21 +41,15 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     matter, whatever their size, and of a repeated member the last counts. Being a generator keeps
     Catalyst from copying the parse into every filter on the result.
     """
-    text = as_column(text)
+    framed = f"""concat('[', `{text}`, ',{{"{_END_MARK}":"', mark, '"}}]')"""
     members = ", ".join(f"`{name}`: variant" for name in schema.names)
-
-    def parse(mark: Column) -> Column:
-        framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-        shape = f"array<struct<{members}, {_END_MARK}: string>>"
-
-        def sole_object(items: Column) -> Column:
-            ends_there = F.get(items, 1)[_END_MARK] == mark
-            found = F.when(ends_there, F.get(items, 0).dropFields(_END_MARK))
-            return found.when(F.isnull(items), _declared_members(framed, mark, schema))
-
-        return _with(F.try_variant_get(F.try_parse_json(framed), "$", shape), sole_object)
-
-    return F.explode(F.transform(F.array(F.sha2(text, 256)), parse))
+    shape = f"array<struct<{members}, {_END_MARK}: string>>"
+    parsed = f"try_variant_get(try_parse_json({framed}), '$', '{shape}')"
+    sole_object = f"""CASE
+        WHEN get(items, 1).{_END_MARK} = mark THEN get(items, 0)
+        WHEN items IS NULL THEN {_declared_members(framed, schema)} END"""
+    hashed = _with("mark", f"sha2(`{text}`, 256)", _with("items", parsed, sole_object))
+    return F.expr(f"explode(array({hashed}))")
 
 
 def member(value: Column, name: str) -> Column:
@@ -101,72 +94,63 @@ def conforms(value: Column, schema: DataType) -> Column:
     return F.when(plainly_fits, True).otherwise(_fits(value, schema))
 
 
-def _declared_members(framed: Column, mark: Column, schema: StructType) -> Column:
-    """Parse a framed object that is too large or deep for a variant, or that repeats a key.
+def _declared_members(framed: str, schema: StructType) -> str:
+    """SQL that parses a framed object that is too large or deep for a variant, or repeats a key.
 
     ``from_json`` skips what it is not asked for. It reads every plain value as text here, and an
-    apostrophe put at the start of each string keeps strings apart from other values.
+    underscore put at the start of each string and name keeps strings apart from other values.
     """
+    marked = f"""concat('{{"items":', regexp_replace({framed}, r'{_STRING}', '"_$1$2'), '}}')"""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_AND_UNLIMITED.items())
 
-    def parse(marked: Column) -> Column:
-        def read(members: str) -> Column:
-            shape = f"items array<struct<{members}>>, failure string"
-            return F.from_json(marked, shape, _STRICT_AND_UNLIMITED)
-
-        def nested(field: StructField) -> Column:
-            def rebuilt(found: Column) -> Column:
-                value = _rebuilt(F.get(found["items"], 0)[f"'{field.name}"], field.dataType)
-                return F.nvl2(found["failure"], F.expr(_MISTYPED), F.to_variant_object(value))
-
-            return _with(read(_as_text(field)), rebuilt)
+    def read(*fields: StructField) -> str:
+        members = ", ".join([*map(_as_text, fields), f"_{_END_MARK}: string"])
+        shape = f"items array<struct<{members}>>, failure string"
+        return f"from_json({marked}, '{shape}', map({options}))"
 
-        def members(texts: Column) -> Column:
-            values = [_scalar(texts[f"'{f.name}"]) if f in plain else nested(f) for f in schema]
-            return F.struct(*[value.alias(name) for value, name in zip(values, schema.names)])
-
-        def is_sole_object(found: Column) -> Column:
-            ends_there = F.get(found["items"], 1)[f"'{_END_MARK}"].endswith(mark)
-            return F.isnull(found["failure"]) & F.isnotnull(F.get(found["items"], 0)) & ends_there
-
-        end = f"`'{_END_MARK}`: string"
-        texts = F.get(read(", ".join([*map(_as_text, plain), end]))["items"], 0)
-        return F.when(_with(read(end), is_sole_object), _with(texts, members))
+    def value(field: StructField) -> str:
+        if field in plain:
+            return _rebuilt(f"texts.`_{field.name}`", field.dataType)
+        rebuilt = _rebuilt(f"get(found.items, 0).`_{field.name}`", field.dataType)
+        variant = f"nvl2(found.failure, {_MISTYPED}, to_variant_object({rebuilt}))"
+        return _with("found", read(field), variant)
 
     plain = [field for field in schema if not isinstance(field.dataType, StructType | ArrayType)]
-    marked = F.regexp_replace(framed, _STRING, "\"'$1$2")
-    return _with(F.concat(F.lit('{"items":'), marked, F.lit("}")), parse)
+    is_sole_object = f"""found.failure IS NULL AND get(found.items, 0) IS NOT NULL
+        AND endswith(get(found.items, 1)._{_END_MARK}, mark)"""
+    values = ", ".join(f"{value(field)} AS `{field.name}`" for field in schema)
+    members = f"struct({values}, mark AS {_END_MARK})"
+    members = _with("texts", f"get({read(*plain)}.items, 0)", members) if plain else members
+    return f"if({_with('found', read(), is_sole_object)}, {members}, NULL)"
 
 
 def _as_text(declared: DataType) -> str:
     """A declaration as :func:`_declared_members` reads it."""
     if isinstance(declared, StructField):
-        return f"`'{declared.name}`: {_as_text(declared.dataType)}"
+        return f"`_{declared.name}`: {_as_text(declared.dataType)}"
     if isinstance(declared, StructType):
         return f"struct<{', '.join(map(_as_text, declared))}>"
     is_list = isinstance(declared, ArrayType)
     return f"array<{_as_text(declared.elementType)}>" if is_list else "string"
 
 
-def _rebuilt(value: Column, declared: DataType) -> Column:
+def _rebuilt(value: str, declared: DataType) -> str:
+    """SQL that gives such a value its own names again, and variants in place of its texts."""
     if isinstance(declared, ArrayType):
-        return F.transform(value, lambda item: _rebuilt(item, declared.elementType))
+        return f"transform({value}, item -> {_rebuilt('item', declared.elementType)})"
     if isinstance(declared, StructType):
-        members = [_rebuilt(value[f"'{f.name}"], f.dataType).alias(f.name) for f in declared]
-        return F.when(F.isnotnull(value), F.struct(*members))
-    return _scalar(value)
-
-
-def _scalar(text: Column) -> Column:
-    typed_again = f"""text -> CASE
-        WHEN startswith(text, chr(39)) THEN substr(text, 2)::variant
-        WHEN text IN ('true', 'false') THEN text::boolean::variant
-        WHEN text IS NOT NULL THEN coalesce(try_cast(text AS bigint)::variant, {_MISTYPED}) END"""
-    return F.call_function("transform", F.array(text), F.expr(typed_again))[0]
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+        members = [f"'{f.name}', {_rebuilt(f'{value}.`_{f.name}`', f.dataType)}" for f in declared]
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+    return f"""CASE
+        WHEN startswith({value}, '_') THEN substr({value}, 2)::variant
+        WHEN {value} IN ('true', 'false') THEN {value}::boolean::variant
+        WHEN {value} IS NOT NULL THEN coalesce(try_cast({value} AS long)::variant, {_MISTYPED})
+        END"""
+
+
+def _with(name: str, value: str, use: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``use`` names it."""
+    return f"transform(array({value}), {name} -> {use})[0]"
 
 
 def _fits(value: Column, data_type: DataType) -> Column:
