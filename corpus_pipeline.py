@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given. Nulls, empty tables, repeated rows and columns
-of any other name are accepted; each operator's docstring says what becomes of them.
+but the last return the columns that they were given, whatever their names. Long texts are processed
+whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +15,29 @@ from repotide.scratch import keep_as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, among them all without words."""
+    """Drop the documents that the classifier rejects, among them null and empty texts.
+
+    It learns from the folder's labelled documents. Only the text decides, so repeated rows all stay
+    or all go, and a score exactly at the threshold stays.
+    """
     rated = recipe.rated(_boxed(docs), sf_dir)
     return rated.where(F.col("score") >= recipe.MIN_QUALITY).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies; texts without words are nobody's copies."""
+    """Keep the smallest id of each group of near copies, and one row of that id.
+
+    Null and empty texts are nobody's copies, and rows with a null id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop documents that had nothing else."""
+    """Cut out passages that an earlier document has, and drop documents that had nothing else.
+
+    ``n_chars`` follows the text. Null and empty texts and rows with a null id pass unchanged, and
+    rows with the same id do not cut each other.
+    """
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeated_passages(docs.select("doc_id", "text", others.alias("document")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
@@ -36,12 +47,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and omit documents so that each source has its weight; copies keep their id."""
+    """Repeat and omit documents so that each source has its weight; copies keep their id.
+
+    Null is a source of its own. Null and empty texts weigh nothing and are repeated like the rest
+    of their source. Repeated rows all count, and are taken equally often.
+    """
     return recipe.mixed(_boxed(docs)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, copies included, as pieces with their places in the sequences."""
+    """The token ids of every row, as pieces with their places in the sequences.
+
+    Repeated rows and null ids are packed like any other, and a null or empty text is just the end
+    id. Pieces of equal length are ordered by their hashes.
+    """
     return recipe.packed(docs)
 
 
