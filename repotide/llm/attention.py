@@ -10,7 +10,6 @@ import heapq
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -18,9 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from repotide.llm.batches import bounds_of, owners, ranges
 
 _TOKENS_PER_STEP = 8_192
+# Attention works on so few at a time that its arrays stay in the processor's cache.
+_TOKENS_PER_ATTENTION = 2_048
 _LEARNING_RATE = 0.15
-# Logits are in bits, and are clipped to this, which is cheaper than subtracting their maximum.
-_MAX_LOGIT = 36.0
 # BLAS multiplies narrow matrices several times faster in blocks that need no repacking.
 _ROWS_PER_PRODUCT = 512
 
@@ -104,7 +103,7 @@ class AttentionModel:
         totals, step = np.zeros(len(windows)), _TOKENS_PER_STEP // self.architecture.context
         for start in range(0, len(windows), step):
             some = slice(start, start + step)
-            totals[some] = self.forward(windows[some], scored[some])[0].sum(axis=1)
+            totals[some] = self.forward(windows[some], scored[some])[0]().sum(axis=1)
         return np.bincount(document, totals) * math.log10(2)
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray, deep_every: int = 1) -> None:
@@ -118,10 +117,14 @@ class AttentionModel:
         order = np.random.default_rng(len(ids)).permutation(len(windows))
         step = _TOKENS_PER_STEP // self.architecture.context
         for number, some in enumerate(np.split(order, range(step, len(order), step))):
-            _, backward = self.forward(windows[some], scored[some])
-            for name, (rows, gradient) in backward(number % deep_every == 0).items():
-                squares[name][rows] = summed = squares[name][rows] + gradient**2
-                weights[name][rows] -= _LEARNING_RATE * gradient / np.sqrt(summed)
+            _, backward = self.forward(windows[some], scored[some], number % deep_every == 0)
+            for name, (rows, gradient) in backward().items():
+                summed = np.square(gradient)
+                summed += squares[name][rows]
+                squares[name][rows] = summed
+                gradient /= np.sqrt(summed, out=summed)
+                gradient *= _LEARNING_RATE
+                weights[name][rows] -= gradient
 
     def windows(
         self, ids: np.ndarray, bounds: np.ndarray, overlap: int
@@ -141,106 +144,159 @@ class AttentionModel:
         return sliding_window_view(stream, context + 1)[starts], scored, document
 
     def forward(
-        self, windows: np.ndarray, scored: np.ndarray
-    ) -> tuple[np.ndarray, Callable[[bool], Gradients]]:
-        """The log2 probabilities of the scored places, and a function for the loss's gradients."""
-        weights, (count, places) = self.weights, scored.shape
-        context, width = self.architecture.context, self.architecture.width
+        self, windows: np.ndarray, scored: np.ndarray, deep: bool = False
+    ) -> tuple[Callable[[], np.ndarray], Callable[[], Gradients]]:
+        """Two ways to finish a pass: the scored places' log2 probabilities, or their gradients.
+
+        The gradients are the output tree's, and with ``deep`` also those of the layers below.
+        """
+        weights, places, context = self.weights, scored.shape[1], self.architecture.context
         inputs, targets = windows[:, :-1], windows[:, -places:]
         distance = np.arange(context - places, context)[:, None] - np.arange(context)
-
-        keys = weights["embedding"].take(inputs, axis=0)
-        across = np.ascontiguousarray(keys.transpose(0, 2, 1))
-        tokens = keys[:, -places:].reshape(-1, width)
-        queries = _times(tokens, weights["query"]).reshape(count, places, width)
-        attention = _clipped_exp(queries @ across)
-        attention *= np.exp2(weights["distance"])[distance] * (distance >= 0)
-        norm = 1 / _row_sums(attention.reshape(-1, context))[:, None]
-        seen = (attention @ keys).reshape(-1, width)
-        seen *= norm
-        both = np.hstack([tokens, seen])
-        hidden = _times(both, weights["feed_forward"])
-        np.clip(hidden, 0, np.inf, out=hidden)
-        hidden[:, 0] = 1
+        mask = np.exp2(weights["distance"])[distance] * (distance >= 0)
+
+        hidden = np.empty((scored.size, self.architecture.hidden), self.state.dtype)
+        step, blocks = max(_TOKENS_PER_ATTENTION // context, 1), []
+        for start in range(0, len(inputs), step):
+            rows = slice(start * places, (start + step) * places)
+            retrace = _attend(weights, inputs[start : start + step], mask, hidden[rows])
+            blocks += [(rows, retrace)] if deep else []
         log_probabilities, descend = self._predict(hidden, targets.ravel(), scored.ravel())
 
-        def backward(deep: bool) -> Gradients:
-            d_output, further = descend()
+        def backward() -> Gradients:
+            d_output, d_hidden = descend(deep)
             if not deep:
                 return {"output": d_output}
-            d_hidden = further()
-            d_hidden *= hidden > 0
-            d_hidden[:, 0] = 0
-            d_seen = _times(d_hidden, weights["feed_forward"][width:].T)
-            d_seen *= norm
-            d_keys = attention.transpose(0, 2, 1) @ d_seen.reshape(queries.shape)
-            d_seen *= math.log(2)
-            d_logits = d_seen.reshape(queries.shape) @ across
-            d_logits -= _row_sums(d_seen * seen).reshape(count, places, 1)
-            d_logits *= attention
-            d_queries = (d_logits @ keys).reshape(-1, width)
-            d_keys += d_logits.transpose(0, 2, 1) @ queries
-            d_tokens = _times(d_hidden, weights["feed_forward"][:width].T)
-            d_tokens += _times(d_queries, weights["query"].T)
-            d_keys[:, -places:] += d_tokens.reshape(queries.shape)
-            d_distance = np.bincount(distance.clip(0).ravel(), d_logits.sum(axis=0).ravel())
+            parts = [retrace(d_hidden[rows]) for rows, retrace in blocks]
+            d_keys, d_logits, d_query, d_layer = zip(*parts)
+            d_keys = np.concatenate(d_keys).reshape(inputs.size, -1)
+            d_distance = np.bincount(distance.clip(0).ravel(), sum(d_logits).ravel())
             return {
-                "embedding": _sums_by_key(inputs.ravel(), d_keys.reshape(-1, width)),
+                "embedding": _sums_by_key(inputs.ravel(), d_keys),
                 "distance": (slice(None), d_distance),
-                "query": (slice(None), _summed_products(tokens, d_queries)),
-                "feed_forward": (slice(None), _summed_products(both, d_hidden)),
+                "query": (slice(None), sum(d_query)),
+                "feed_forward": (slice(None), sum(d_layer)),
                 "output": d_output,
             }
 
-        return log_probabilities.reshape(scored.shape), backward
+        return lambda: log_probabilities().reshape(scored.shape), backward
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray, scored: np.ndarray):
         """Walk each target down the tree. Sorted by leaf, the targets below a node lie together."""
         tree, output = self.tree, self.weights["output"]
-        order = np.flatnonzero(scored)[np.argsort(targets[scored], kind="stable")]
-        leaves, states = targets[order], hidden.take(order, axis=0)
+        order = np.flatnonzero(scored)
+        order = order.take(np.argsort(targets.take(order), kind="stable"))
+        leaves, states = targets.take(order), hidden.take(order, axis=0)
         firsts, ends = np.searchsorted(leaves, tree.firsts), np.searchsorted(leaves, tree.ends)
         nodes = np.flatnonzero(ends > firsts)
-        firsts, ends = firsts[nodes], ends[nodes]
-        target, bounds = ranges(firsts, ends - firsts), bounds_of(ends - firsts).tolist()
-        below = list(map(slice, firsts.tolist(), ends.tolist()))
-        choices = list(map(slice, bounds, bounds[1:]))
-
-        odds = np.empty((len(target), output.shape[2]), hidden.dtype)
-        for node, rows, steps in zip(nodes.tolist(), below, choices):
-            states[rows].dot(output[node], odds[steps])
-        totals = _row_sums(_clipped_exp(odds))
-        levels = np.repeat(tree.depths[nodes] * tree.branch.shape[1], ends - firsts)
-        branch = tree.branch.take(levels + leaves.take(target))
-        taken = np.arange(0, odds.size, odds.shape[1]) + branch
-        logs = np.bincount(order[target], np.log2(odds.take(taken) / totals), len(hidden))
-
-        def descend():
-            d_logits = np.divide(odds, totals[:, None], out=odds)
+        firsts, sizes = firsts[nodes], (ends - firsts)[nodes]
+        target = ranges(firsts, sizes)
+
+        # Each block is a visited node, some of the states below it, and their rows of logits.
+        blocks, done = [], 0
+        for visit, (first, size) in enumerate(zip(firsts.tolist(), sizes.tolist())):
+            for start in range(first, first + size, _ROWS_PER_PRODUCT):
+                count = min(first + size - start, _ROWS_PER_PRODUCT)
+                blocks.append((visit, slice(start, start + count), slice(done, done + count)))
+                done += count
+        weights = output[nodes]
+
+        def logits() -> np.ndarray:
+            values = np.empty((len(target), output.shape[2]), hidden.dtype)
+            for visit, rows, choices in blocks:
+                np.matmul(states[rows], weights[visit], values[choices])
+            return values
+
+        odds, totals = _odds(logits)
+        levels = np.repeat(tree.depths[nodes] * tree.branch.shape[1], sizes)
+        taken = np.arange(0, odds.size, odds.shape[1])
+        taken += tree.branch.take(levels + leaves.take(target))
+
+        def log_probabilities() -> np.ndarray:
+            chances = np.maximum(odds.take(taken) / totals, np.finfo(odds.dtype).tiny)
+            return np.bincount(order.take(target), np.log2(chances), len(hidden))
+
+        def descend(deep: bool):
+            d_logits = np.multiply(odds, 1 / totals[:, None], out=odds)
             d_logits.ravel()[taken] -= 1
-            d_output = np.empty((len(nodes), *output.shape[1:]), hidden.dtype)
-            for gradient, rows, steps in zip(d_output, below, choices):
-                states[rows].T.dot(d_logits[steps], gradient)
-            return (nodes, d_output), partial(to_hidden, d_logits)
-
-        def to_hidden(d_logits: np.ndarray) -> np.ndarray:
+            d_weights = np.zeros_like(weights)
+            for visit, rows, choices in blocks:
+                d_weights[visit] += states[rows].T @ d_logits[choices]
+            if not deep:
+                return (nodes, d_weights), None
             d_states = np.zeros((len(states) + 1, states.shape[1]), hidden.dtype)
-            transposed = np.ascontiguousarray(output[nodes].transpose(0, 2, 1))
-            for weights, rows, steps in zip(transposed, below, choices):
-                d_states[rows] += d_logits[steps].dot(weights)
+            transposed = np.ascontiguousarray(weights.transpose(0, 2, 1))
+            for visit, rows, choices in blocks:
+                d_states[rows] += d_logits[choices] @ transposed[visit]
             row_of_place = np.full(len(hidden), len(states))
             row_of_place[order] = np.arange(len(states))
-            return d_states.take(row_of_place, axis=0)
+            return (nodes, d_weights), d_states.take(row_of_place, axis=0)
 
-        return logs, descend
+        return log_probabilities, descend
 
     def _views(self, values: np.ndarray) -> dict[str, np.ndarray]:
         parts = zip(self._shapes.items(), self._bounds, self._bounds[1:])
         return {name: values[start:end].reshape(shape) for (name, shape), start, end in parts}
 
 
-def _clipped_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp2(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+def _attend(weights: dict, inputs: np.ndarray, mask: np.ndarray, hidden: np.ndarray) -> Callable:
+    """Fill in the hidden units of some windows' last places, and return the way back from them."""
+    keys = weights["embedding"].take(inputs, axis=0)
+    (count, _, width), places = keys.shape, len(mask)
+    across = np.ascontiguousarray(keys.transpose(0, 2, 1))
+    tokens = keys[:, -places:].reshape(-1, width)
+    queries = _times(tokens, weights["query"]).reshape(count, places, width)
+    attention, totals = _odds(lambda: queries @ across, mask)
+    seen = (attention @ keys).reshape(-1, width)
+    norm = 1 / totals[:, None]
+    seen *= norm
+    from_token, from_seen = weights["feed_forward"].reshape(2, width, -1)
+    summed = _times(tokens, from_token)
+    summed += _times(seen, from_seen)
+    np.clip(summed, 0, np.inf, out=hidden)
+    hidden[:, 0] = 1
+
+    def retrace(d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        d_hidden *= hidden > 0
+        d_hidden[:, 0] = 0
+        d_seen = _times(d_hidden, from_seen.T)
+        d_seen *= norm
+        d_keys = attention.transpose(0, 2, 1) @ d_seen.reshape(queries.shape)
+        d_seen *= math.log(2)
+        d_logits = d_seen.reshape(queries.shape) @ across
+        d_logits -= _row_sums(d_seen * seen).reshape(count, places, 1)
+        d_logits *= attention
+        d_queries = (d_logits @ keys).reshape(-1, width)
+        d_keys += d_logits.transpose(0, 2, 1) @ queries
+        d_tokens = _times(d_hidden, from_token.T)
+        d_tokens += _times(d_queries, weights["query"].T)
+        d_keys[:, -places:] += d_tokens.reshape(queries.shape)
+        d_layer = np.vstack([_summed_products(tokens, d_hidden), _summed_products(seen, d_hidden)])
+        return d_keys, d_logits.sum(axis=0), _summed_products(tokens, d_queries), d_layer
+
+    return retrace
+
+
+def _odds(
+    logits: Callable[[], np.ndarray], mask: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """2 to the power of some logits, times the mask, and the sums along the last axis.
+
+    Subtracting each row's maximum costs more than all the rest, so it is done only if the sums show
+    that it is needed.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = logits()
+        np.exp2(odds, out=odds)
+        if mask is not None:
+            odds *= mask
+        totals = _row_sums(odds)
+    if 2.0**-50 < totals.min() and totals.max() < 2.0**50:
+        return odds, totals
+    with np.errstate(divide="ignore"):
+        masked = logits() if mask is None else logits() + np.log2(mask)
+    odds = np.exp2(masked - masked.max(axis=-1, keepdims=True))
+    return odds, _row_sums(odds)
 
 
 def _blocks(rows: np.ndarray) -> np.ndarray:
@@ -257,8 +313,8 @@ def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (_blocks(left).transpose(0, 2, 1) @ _blocks(right)).sum(axis=0)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
 def _sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

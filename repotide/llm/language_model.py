@@ -156,9 +156,9 @@ class _Corpus:
 
         def encode(batch: pa.RecordBatch) -> Columns:
             words = Words(batch["text"], lower=True)
-            ids, bounds = shared_encoder(definition.value).encode_pieces(
-                binaries(*words.spaced), words.bounds, reader.end_id
-            )
+            content, word_starts = words.spaced
+            texts = binaries(content, word_starts[words.bounds])
+            ids, bounds = shared_encoder(definition.value).encode(texts, reader.end_id)
             encoded = binaries(ids.astype(reader.id_type), bounds)
             return {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "ids": encoded}
 

@@ -1,6 +1,7 @@
 """Subword ids from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import os
+import string
 from functools import lru_cache
 from itertools import repeat
 from pathlib import Path
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from repotide.llm.batches import binaries, bounds_of, flat_values, ranges
 
-_REMEMBERED_PIECES = 800_000
+_REMEMBERED_PIECES = 600_000
 _PIECES_PER_CALL = 256
 
 
@@ -24,9 +25,9 @@ def tokenizer_definition(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives to whole texts, without adding special tokens.
 
-    A plain byte-level tokenizer never joins white space to the visible character before it. Texts
-    are therefore cut there, and the ids of a bounded number of pieces are remembered. Any other
-    tokenizer is given the texts uncut.
+    A plain byte-level tokenizer never joins white space to the visible character before it, nor
+    punctuation to a letter. Texts are therefore cut there, and the ids of a bounded number of
+    pieces are remembered. Any other tokenizer is given the texts uncut.
     """
 
     def __init__(self, definition: str):
@@ -42,6 +43,9 @@ class Encoder:
         self._token_bytes[ids] = [len(token) for token in vocabulary]
         self.opens_with_space = np.zeros(self.vocabulary_size, bool)
         self.opens_with_space[ids] = [token.startswith("Ġ") for token in vocabulary]
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation) - set(added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
         self._slots: dict[bytes, int] = {}
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -51,22 +55,16 @@ class Encoder:
             whole = [self._ids_of([text or ""]) + [end_id] for text in texts.to_pylist()]
             return np.concatenate(whole).astype(np.uint32), bounds_of(list(map(len, whole)))
         data, offsets = flat_values(texts)
-        cuts = _safe_cuts(data, offsets)
-        return self.encode_pieces(binaries(data, cuts), np.searchsorted(cuts, offsets), end_id)
-
-    def encode_pieces(
-        self, pieces: pa.Array, bounds: np.ndarray, end_id: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`encode` for texts that are already cut; needs a byte-level tokenizer."""
+        cuts = _safe_cuts(data, offsets, self._is_mark)
         self._make_room()
-        coded = pieces.dictionary_encode()
+        coded = binaries(data, cuts).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
         slots[slots < 0] = self._learn(distinct[slots < 0].tolist())
         starts, codes = self._bounds[slots], coded.indices.to_numpy()
         lengths = (self._bounds[slots + 1] - starts).take(codes)
         ids = self._ids.take(ranges(starts.take(codes), lengths))
-        ends = bounds_of(lengths)[bounds]
+        ends = bounds_of(lengths)[np.searchsorted(cuts, offsets)]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
     def _learn(self, pieces: list[bytes]) -> np.ndarray:
@@ -117,12 +115,14 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space or line feed after a certainly visible character."""
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray, is_mark: bytes) -> np.ndarray:
+    """Text bounds, spaces and line feeds after visible characters, and marks after letters."""
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # In UTF-8, white space beyond ASCII is two bytes from C2, or three bytes from E1, E2 or E3.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= data[:-2] - 0xE1 > 2
+    after_letter = (data[:-1] | 32) - ord("a") < 26
+    cut[1:-1] |= after_letter & np.frombuffer(data[1:].tobytes().translate(is_mark), bool)
     cut[offsets] = True
     return np.flatnonzero(cut)

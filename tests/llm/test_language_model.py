@@ -24,10 +24,13 @@ def model():
     return network
 
 
-def test_probabilities_add_up_and_ignore_what_follows(model):
+@pytest.mark.parametrize("sharpness", [1, 1_000])
+def test_probabilities_add_up_and_ignore_what_follows(model, sharpness):
+    model.weights["query"][:] *= sharpness
+    model.weights["output"][:, 0] += sharpness
     windows = np.tile(np.arange(9), (22, 1))
     windows[:, 6] = np.arange(22)
-    logs, _ = model.forward(windows, np.ones((22, 8), bool))
+    logs = model.forward(windows, np.ones((22, 8), bool))[0]()
     assert np.exp2(logs[:, 5]).sum() == pytest.approx(1)
     assert np.allclose(logs[:, :5], logs[0, :5]) and not np.allclose(logs[:, 7], logs[0, 7])
 
@@ -43,13 +46,13 @@ def test_windows_score_each_id_once_and_keep_documents_apart(model):
 def test_gradients_match_finite_differences(model):
     random = np.random.default_rng(1)
     windows, scored, _ = model.windows(random.integers(21, size=50), np.array([0, 13, 50]), 3)
-    gradients = model.forward(windows, scored)[1](deep=True)
+    gradients = model.forward(windows, scored, deep=True)[1]()
     assert gradients.keys() == model.weights.keys()
     for name, (rows, gradient) in gradients.items():
         step, losses = random.normal(0, 1e-6, gradient.shape), []
         for change in (step, -2 * step, step):
             model.weights[name][rows] += change
-            losses.append(-model.forward(windows, scored)[0].sum())
+            losses.append(-model.forward(windows, scored)[0]().sum())
         assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
