@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repotide.operators.changes import changed_rows
 from repotide.operators.joins import lookup
-from repotide.scratch import keep
+from repotide.scratch import keep_as_table
 from repotide.session import SHUFFLE_PARTITIONS, STATE_ON_DISK
 from repotide.sources.table import Table
 
@@ -136,7 +136,7 @@ def follow_additions(
     """
 
     def on_batch(batch: DataFrame, tag: str) -> None:
-        added = keep(batch)
+        added = keep_as_table(batch)
         old = table.read(added)
         table.apply(changed_rows(old, absorb(old, added), table.key), tag)
         if view:
