@@ -45,9 +45,10 @@ def parse_object(text: str, schema: StructType) -> Column:
     members = ", ".join(f"`{name}`: variant" for name in schema.names)
     shape = f"array<struct<{members}, {_END_MARK}: string>>"
     parsed = f"try_variant_get(try_parse_json({framed}), '$', '{shape}')"
+    is_closed = f"endswith(btrim(`{text}`, chr(9) || chr(10) || chr(13) || ' '), '}}')"
     sole_object = f"""CASE
         WHEN get(items, 1).{_END_MARK} = mark THEN get(items, 0)
-        WHEN items IS NULL THEN {_declared_members(framed, schema)} END"""
+        WHEN items IS NULL AND {is_closed} THEN {_declared_members(framed, schema)} END"""
     hashed = _with("mark", f"sha2(`{text}`, 256)", _with("items", parsed, sole_object))
     return F.expr(f"explode(array({hashed}))")
 
