@@ -32,11 +32,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of every document, repeats counted."""
-    documents = recipe.table(spark, folder, "documents").select("doc_id", "source", "text")
+    """How many words the training mix takes of every document, repeats counted.
+
+    A row that the table holds several times is reported as often, each time with its own share.
+    """
+    documents = recipe.table(spark, folder, "documents").select(
+        "doc_id", "source", "text", F.monotonically_increasing_id().alias("row")
+    )
     return (
         recipe.mixed(documents, keep_omitted=True)
-        .groupBy("doc_id", "size", "source_size", "target", "source")
+        .groupBy("row", "doc_id", "size", "source_size", "target", "source")
         .agg(F.count("copy").alias("copies"))
         .selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"

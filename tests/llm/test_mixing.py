@@ -59,6 +59,13 @@ def test_the_extra_copy_has_the_probability_of_the_fraction(spark):
     assert counts == pytest.approx(expected, abs=150)
 
 
+def test_repeated_rows_are_reported_one_by_one(spark, tmp_path):
+    rows = [(1, "ka lo mi", "a")] * 3 + [(None, "ne ru", "a")] * 2 + [(2, prose(0, 26), "b")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.source_mix(spark, str(tmp_path)).where("source = 'a'")
+    assert Counter(rows_of(report, "doc_id", "size", "taken")) == {(1, 3, 6): 3, (None, 2, 4): 2}
+
+
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, []), cycling_weights([1])).isEmpty()
 
