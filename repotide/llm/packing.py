@@ -5,8 +5,10 @@ After Krell, Kosec, Perez and Fitzgibbon, "Efficient Sequence Packing without Cr
 """
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +35,26 @@ Pattern = tuple[tuple[int, int], ...]
 _PIECES_PER_BLOCK = 256
 _MAX_BLOCKS = 1 << 16
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOT = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
+_SLOT = ("length", "first_rank", "end_rank", "repeats", "first_position", "stride")
 
 
 def pack_documents(
-    documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None
+    documents: DataFrame,
+    capacity: int,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    max_padding: float = math.inf,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
-    A document is its ids and ``end_id``. It is cut only if it exceeds ``capacity``, into full
+    A document is its ids and ``end_id``. If it exceeds ``capacity``, it is cut into full
     sequences and a rest. The columns are ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``
     (uint32 bytes), ``sequence_id`` and ``offset``; sequences are numbered and filled without gaps.
 
+    Some lengths fit no plan, such as all just over half a sequence. ``max_padding`` is the padding
+    allowed per id, apart from the last sequence's. To stay within it, the emptiest packs are laid
+    end to end, and a piece that then crosses the end of a sequence is cut there.
+
     A null or empty text is a piece of one id. Every row is a document of its own, so repeated rows
     and null ids are all packed. Pieces of one length are ranked by hashes, which makes reruns agree
     and sends copies to different places. An empty table gives no pieces. Other columns are ignored.
@@ -54,7 +64,9 @@ def pack_documents(
     pieces = keep_as_table(cut.withColumns(names), compression="zstd")
     # At most ``capacity`` rows, and at most that squared in the slots made from them.
     histogram = dict(pieces.groupBy("length").count().collect())
-    slots = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64)
+    padding = max_padding * sum(length * count for length, count in histogram.items())
+    patterns = shortest_pack_first(histogram, capacity)
+    slots = np.array(list(_slots(patterns, capacity, padding)), np.int64)
     slots = documents.sparkSession.createDataFrame(
         pa.table(list(slots.reshape(-1, len(_SLOT)).T), names=_SLOT)
     )
@@ -76,12 +88,13 @@ def pack_documents(
         .withColumn("packs", F.expr("(end_rank - first_rank) div repeats"))
         .selectExpr(
             "piece",
-            "first_sequence + (rank - first_rank) % packs AS sequence_id",
-            "first_offset + (rank - first_rank) div packs * length AS offset",
+            "first_position + (rank - first_rank) % packs * stride"
+            " + (rank - first_rank) div packs * length AS position",
         )
     )
     placed = pieces.join(places, "piece").drop("piece", "content")
-    return map_batches(placed, _widen_ids, f"{_PIECES}, sequence_id long, offset long")
+    schema = f"{_PIECES}, sequence_id long, offset long"
+    return map_batches(placed, partial(_into_sequences, capacity=capacity), schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, padding_id: int) -> DataFrame:
@@ -104,7 +117,7 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> dict[Pat
     """How many sequences to fill by each pattern, given how many pieces have each length.
 
     Lengths are placed longest first, each into the emptiest packs so far. Packs with one pattern
-    are updated together, so the work does not grow with the counts.
+    are updated together, so the work does not grow with the counts. The fullest come first.
     """
     packs: list[tuple[int, Pattern, int]] = []
     for length, left in sorted(histogram.items(), reverse=True):
@@ -128,16 +141,23 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> dict[Pat
     return dict(patterns)
 
 
-def _slots(patterns: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
-    """Hand out the ranks within each length to the places that the patterns have for it."""
-    taken, sequence = Counter(), 0
+def _slots(
+    patterns: Mapping[Pattern, int], capacity: int, padding: float
+) -> Iterator[tuple[int, ...]]:
+    """Hand out the ranks within each length to the places that the patterns have for it.
+
+    Positions count through all sequences. Packs get a sequence each while the ``padding`` lasts.
+    """
+    taken, used = Counter(), 0
     for pattern, count in patterns.items():
-        offset = 0
+        filled = sum(length * repeats for length, repeats in pattern)
+        padding -= count * (capacity - filled)
+        position, stride = used, capacity if padding >= 0 else filled
         for length, repeats in pattern:
-            yield length, taken[length], taken[length] + count * repeats, repeats, sequence, offset
+            yield length, taken[length], taken[length] + count * repeats, repeats, position, stride
             taken[length] += count * repeats
-            offset += length * repeats
-        sequence += count
+            position += length * repeats
+        used += count * stride
 
 
 def _cut(documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None) -> DataFrame:
@@ -164,7 +184,21 @@ def _cut(documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str |
     return map_batches(texts, cut, _PIECES)
 
 
-def _widen_ids(batch: pa.RecordBatch) -> Columns:
-    content, bounds = flat_values(batch["ids"])[0], bounds_of(column(batch, "length"))
-    ids = content.view(f"u{len(content) // bounds[-1]}").astype("<u4")
-    return dict(zip(batch.schema.names, batch.columns), ids=binaries(ids, bounds))
+def _into_sequences(batch: pa.RecordBatch, capacity: int) -> Columns:
+    """Turn positions into sequences and offsets, cut what crosses an end, and widen the ids."""
+    content, lengths = flat_values(batch["ids"])[0], column(batch, "length")
+    ids = content.view(f"u{len(content) // lengths.sum()}").astype("<u4")
+    heads = np.minimum(lengths, capacity - column(batch, "position") % capacity)
+    parts = np.stack([heads, lengths - heads], axis=1)
+    piece, is_tail = np.nonzero(parts)
+    skipped, lengths = heads[piece] * is_tail, parts[piece, is_tail]
+    sequences, offsets = np.divmod(column(batch, "position")[piece] + skipped, capacity)
+    return {
+        "doc_id": batch["doc_id"].take(piece),
+        "start": column(batch, "start")[piece] + skipped,
+        "length": lengths,
+        "doc_tokens": batch["doc_tokens"].take(piece),
+        "ids": binaries(ids, bounds_of(lengths)),
+        "sequence_id": sequences,
+        "offset": offsets,
+    }

@@ -12,6 +12,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_REPETITION = 2
 SEQUENCE_LENGTH = 1_024
+MAX_PADDING = 0.01
 END_ID = 0
 
 
@@ -44,7 +45,7 @@ def mixed(documents: DataFrame, keep_omitted: bool = False) -> DataFrame:
 
 def packed(documents: DataFrame) -> DataFrame:
     """The documents' token ids as the pieces of training sequences, each with a checksum."""
-    return pack_documents(documents, SEQUENCE_LENGTH, END_ID).selectExpr(
+    return pack_documents(documents, SEQUENCE_LENGTH, END_ID, max_padding=MAX_PADDING).selectExpr(
         "doc_id",
         "start",
         "length",

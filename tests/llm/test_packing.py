@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -68,6 +69,23 @@ def test_odd_and_repeated_rows_are_all_packed(spark):
     assert rows_of(again) == rows_of(packed)
 
 
+@pytest.mark.parametrize("max_padding", [0, 0.1])
+def test_lengths_that_fit_no_plan_are_cut_to_bound_the_padding(spark, max_padding):
+    texts = [" ".join(prose(seed, 15)) for seed in range(300)]
+    texts = [text for text in texts if len(ids_of(text, 0)) > 32] + ODD_TEXTS
+    table = documents(spark, enumerate(texts))
+    pieces = pack_documents(table, 64, end_id=0, max_padding=max_padding).collect()
+    restored = defaultdict(list)
+    for row in sorted(pieces, key=lambda row: row.start):
+        assert row.start == len(restored[row.doc_id]) and row.length > 0
+        restored[row.doc_id] += unpacked(row.ids)
+    assert restored == {doc_id: ids_of(text, 0) for doc_id, text in enumerate(texts)}
+    lengths = sequence_lengths(pieces)
+    assert max(lengths) == 64
+    assert sum(64 - length for length in lengths[:-1]) <= max_padding * sum(lengths)
+    assert 0 < sum(row.start % 64 > 0 for row in pieces) < len(lengths)
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), capacity=64, end_id=0).isEmpty()
 
