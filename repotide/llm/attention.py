@@ -283,22 +283,39 @@ def _odds(
     """2 to the power of some logits, times the mask, and the sums along the last axis.
 
     Subtracting each row's maximum costs more than all the rest, so it is done only if the sums show
-    that it is needed.
+    that it is needed. A whole number is subtracted, which changes no ratio.
     """
     with np.errstate(over="ignore", invalid="ignore"):
-        odds = logits()
-        np.exp2(odds, out=odds)
+        odds = _powers_of_two(logits())
         if mask is not None:
             odds *= mask
         totals = _row_sums(odds)
     if 2.0**-50 < totals.min() and totals.max() < 2.0**50:
         return odds, totals
-    with np.errstate(divide="ignore"):
-        masked = logits() if mask is None else logits() + np.log2(mask)
-    odds = np.exp2(masked - masked.max(axis=-1, keepdims=True))
+    visible = logits() if mask is None else np.where(mask > 0, logits(), -np.inf)
+    odds = _powers_of_two(visible - np.ceil(visible.max(axis=-1, keepdims=True)))
+    if mask is not None:
+        odds *= mask
     return odds, _row_sums(odds)
 
 
+def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
+    """In place. In single precision, powers are interpolated linearly between whole exponents.
+
+    Adding 512 and the bias 127 leaves the exponent in the low bits, in fixed point, and a shift
+    makes a float of these (Schraudolph, "A Fast, Compact Approximation of the Exponential
+    Function", 1999). That is several times faster than ``np.exp2``, which needs AVX-512 to be
+    vectorised. Odds are up to 6% too high, but probabilities still add up to 1.
+    """
+    if exponents.dtype != np.float32:
+        return np.exp2(exponents, out=exponents)
+    exponents.clip(-100, 100, out=exponents)
+    exponents += 512 + 127
+    bits = exponents.view(np.uint32)
+    bits <<= 9
+    return exponents
+
+
 def _blocks(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, math.gcd(len(rows), _ROWS_PER_PRODUCT), rows.shape[1])
 

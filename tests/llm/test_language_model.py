@@ -35,6 +35,21 @@ def test_probabilities_add_up_and_ignore_what_follows(model, sharpness):
     assert np.allclose(logs[:, :5], logs[0, :5]) and not np.allclose(logs[:, 7], logs[0, 7])
 
 
+@pytest.mark.parametrize("sharpness", [1, 1_000])
+def test_single_precision_gives_probabilities_close_to_the_exact_ones(model, sharpness):
+    model.weights["query"][:] *= sharpness
+    model.weights["output"][:, 0] += sharpness
+    windows = np.tile(np.arange(9), (22, 1))
+    windows[:, 6] = np.arange(22)
+    exact = model.forward(windows, np.ones((22, 8), bool))[0]()
+    model.state = model.state.astype(np.float32)
+    logs = model.forward(windows, np.ones((22, 8), bool))[0]()
+    assert np.exp2(logs[:, 5]).sum() == pytest.approx(1, abs=1e-5)
+    assert np.allclose(logs[:, :5], logs[0, :5], atol=1e-3)
+    bits_lost = np.exp2(exact[:, 5]) @ (exact - logs)[:, 5]
+    assert 0 <= bits_lost < 0.002
+
+
 def test_windows_score_each_id_once_and_keep_documents_apart(model):
     ids, bounds = np.random.default_rng(0).integers(21, size=60), np.array([0, 1, 6, 12, 60])
     windows, scored, _ = model.windows(ids, bounds, overlap=3)
