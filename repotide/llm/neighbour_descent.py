@@ -57,8 +57,11 @@ class Descent:
 
     A list holds ``neighbours`` entries. Once half of them are links it is saturated, and grows to
     twice its links, up to ``max_neighbours``; links beyond that still connect their groups. Rounds
-    go on until one adds less than ``tolerance`` to the links, and ``audit_size`` vectors that were
-    compared with all others have ``min_recall`` of theirs.
+    go on until one neither joins two groups nor adds a link to a vector with fewer than
+    ``neighbours``, and until the projections leave a lone pair at the threshold an estimated chance
+    of at most ``tolerance`` not to have met. Then ``audit_size`` of the vectors with so few links,
+    and as many of the rest, are compared with all others. Each of the two samples must have
+    ``min_recall`` of its pairs, so that large groups cannot hide the misses in small ones.
     """
 
     neighbours: int = 8
@@ -92,8 +95,7 @@ def embedding_duplicates(
     distinct = keep_as_table(distinct)
     width = figures.get["width"] or 1
 
-    edges, recall = _descend(distinct, width, threshold, descent)
-    groups = connected_components(edges).toDF("id", "group")
+    groups, recall = _descend(distinct, width, threshold, descent)
     links = _links_within(keep_as_table(groups.join(distinct, "id")), width, threshold)
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     results = (
@@ -113,7 +115,7 @@ def embedding_duplicates(
 def _descend(
     vectors: DataFrame, width: int, threshold: float, descent: Descent
 ) -> tuple[DataFrame, float]:
-    """Edges that connect all the near pairs that were seen, and the audited recall."""
+    """The ``group`` of every ``id`` in a near pair that was seen, and the audited recall."""
     rounding = math.sqrt(width) / 2
     near = math.floor(threshold * _SCALE**2 - 2 * _SCALE * rounding - rounding**2)
 
@@ -122,7 +124,6 @@ def _descend(
         return {"id": batch["id"], "code": row_binaries(codes.astype(np.int16))}
 
     codes = keep_as_table(map_batches(vectors, encode, "id long, code binary"))
-    expected = _true_link_counts(codes, near, descent.audit_size)
     graph = codes.selectExpr(
         "*",
         "cast(array() AS array<struct<closeness: int, neighbour: long>>) AS list",
@@ -137,17 +138,38 @@ def _descend(
             found = found.union(map_groups(meetings, ["group"], ["id"], compare, schema))
         found = keep_as_table(found)
         edges.append(found.where("closeness IS NULL").selectExpr("id AS a", "neighbour AS b"))
-        # Counting a few links per vector keeps large groups from hiding the misses in small ones.
-        some_links = F.least("links", F.lit(descent.neighbours))
-        graph, figures = watched(_merged(graph, found, near, descent), links=F.sum(some_links))
+        graph, figures = watched(
+            _merged(graph, found, near, descent),
+            links=F.sum(F.least("links", F.lit(descent.neighbours))),
+            sparse=F.count_if(F.col("links") < descent.neighbours),
+            size=F.count("*"),
+        )
         graph = keep_as_table(graph)
         before, linked = linked, figures.get["links"] or 0
-        if step and linked - before <= descent.tolerance * linked:
-            wanted = F.sum(F.least("expected", F.lit(descent.neighbours)))
-            share = F.nvl(F.try_divide(F.sum(some_links), wanted), F.lit(1.0))
-            recall = graph.join(F.broadcast(expected), "id").agg(share).first()[0]
-            if recall >= min(descent.min_recall, 1):
-                return keep_as_table(union(edges).distinct()), recall
+        unmet = _chance_apart(figures.get["size"], threshold, descent) ** (step + 1)
+        if not step or linked > before or (figures.get["sparse"] and unmet > descent.tolerance):
+            continue
+        earlier = keep_as_table(union(edges[:-1]).distinct())
+        groups = keep_as_table(connected_components(earlier).toDF("id", "group"))
+        if _joins_groups(edges[-1], groups):
+            continue
+        recall = _audited_recall(graph, groups, near, descent)
+        if recall >= min(descent.min_recall, 1):
+            return groups, recall
+
+
+def _chance_apart(size: int, threshold: float, descent: Descent) -> float:
+    """About how likely a pair at the threshold is to share no leaf in one round."""
+    same_sign = 1 - math.acos(min(max(threshold, 0), 1)) / math.pi
+    signs_per_leaf = math.log2(max(size / descent.leaf_size, 1))
+    return (1 - same_sign**signs_per_leaf) ** descent.projections
+
+
+def _joins_groups(edges: DataFrame, groups: DataFrame) -> bool:
+    """Whether any edge has ends that do not share a group yet."""
+    ends = lookup(edges, groups.toDF("a", "group_a"), "a", "left")
+    ends = lookup(ends, groups.toDF("b", "group_b"), "b", "left")
+    return not ends.where("nvl(group_a, a) <> nvl(group_b, b)").isEmpty()
 
 
 def _projected_leaves(
@@ -231,19 +253,36 @@ def _merged(graph: DataFrame, found: DataFrame, near: int, descent: Descent) ->
     )
 
 
-def _true_link_counts(codes: DataFrame, near: int, audit_size: int) -> DataFrame:
-    """How many links are ``expected`` for a bounded sample of vectors, by brute force."""
-    sample = codes.orderBy(F.xxhash64("id")).limit(audit_size).toArrow().combine_chunks()
-    sample = codes.sparkSession.sparkContext.broadcast(sample.to_batches())
+def _audited_recall(graph: DataFrame, groups: DataFrame, near: int, descent: Descent) -> float:
+    """The share of a sample's near pairs, by brute force, that lie within one group.
 
-    def count_links(batch: pa.RecordBatch) -> Columns:
-        audited, vectors = _codes(sample.value[0]), _codes(batch)
-        blocks = np.split(vectors, range(_VECTORS_PER_SLICE, len(vectors), _VECTORS_PER_SLICE))
-        links = sum(np.count_nonzero(audited @ block.T >= near, axis=1) for block in blocks)
-        return {"id": column(sample.value[0], "id")[links > 0], "links": links[links > 0]}
-
-    counts = map_batches(codes, count_links, "id long, links long")
-    return keep_as_table(counts.groupBy("id").agg((F.sum("links") - 1).alias("expected")))
+    Vectors with few links and those with many are sampled apart, and the lower share counts.
+    """
+    nodes = graph.join(groups, "id", "left").selectExpr(
+        "id", "code", "nvl(group, id) AS group", f"links < {descent.neighbours} AS sparse"
+    )
+    strata = [
+        nodes.where(stratum).orderBy(F.xxhash64("id")).limit(descent.audit_size)
+        for stratum in ("sparse", "NOT sparse")
+    ]
+    sample = union(strata).toArrow().combine_chunks()
+    sample = graph.sparkSession.sparkContext.broadcast(sample.to_batches())
+
+    def count_pairs(batch: pa.RecordBatch) -> Columns:
+        audited = sample.value[0]
+        codes, pairs, found = _codes(audited), 0, 0
+        for start in range(0, len(batch), _VECTORS_PER_SLICE):
+            block = batch.slice(start, _VECTORS_PER_SLICE)
+            links = codes @ _codes(block).T >= near
+            links &= column(audited, "id")[:, None] != column(block, "id")
+            pairs += links.sum(axis=1)
+            links &= column(audited, "group")[:, None] == column(block, "group")
+            found += links.sum(axis=1)
+        return {"sparse": audited["sparse"], "pairs": pairs, "found": found}
+
+    counts = map_batches(nodes, count_pairs, "sparse boolean, pairs long, found long")
+    shares = counts.groupBy("sparse").agg(F.expr("try_divide(sum(found), sum(pairs)) AS share"))
+    return shares.agg(F.nvl(F.min("share"), F.lit(1.0))).first()[0]
 
 
 def _links_within(members: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -53,6 +53,17 @@ def test_links_in_pairs_chains_and_groups_beyond_every_bound(spark, monkeypatch)
     assert rows_of(found) == [(*row, 1.0) for row in all_links(vectors)]
 
 
+def test_a_large_group_of_near_copies_hides_no_pair_at_the_threshold(spark):
+    random = np.random.default_rng(2)
+    singles = random.normal(size=(1_000, 32))
+    planes = np.linalg.qr(random.normal(size=(30, 32, 2)))[0]
+    pairs = [planes @ [1, 0], planes @ [0.901, np.sqrt(1 - 0.901**2)]]
+    vectors = np.vstack([singles, *pairs, singles[0] + random.normal(0, 0.02, (1_500, 32))])
+    descent = Descent(projections=3, leaf_size=16)
+    found = embedding_duplicates(embeddings(spark, enumerate(vectors)), descent=descent)
+    assert rows_of(found) == [(*row, 1.0) for row in all_links(vectors)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(UNUSABLE * 2), (20, [1e200, 0.0]), (20, [1e200, 0.0]), (21, [1e-200])]
     rows += [(22, [9.0, 3.0, 3.0, 1.0]), (23, [9.0, -3.0, -3.0, -1.001]), (None, [1.0])]
