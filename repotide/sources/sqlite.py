@@ -1,6 +1,6 @@
 """Crawl databases in SQLite files, for moving a single-machine history into the store.
 
-A table is read in slices of consecutive row ids, one task per slice, so the file has to lie on a
+A table is read in slices of consecutive row ids, spread over tasks, so the file has to lie on a
 mount that all executors share. It is opened read-only.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from repotide.functions.time import parse_rfc3339
+from repotide.session import SHUFFLE_PARTITIONS
 from repotide.sources.schemas import LONG, SCHEMAS, TEXT, TIME, record
 
 # What crawlers that write SQLite call the columns that point to accounts and repositories.
@@ -23,6 +24,7 @@ OTHER_NAMES = {"repo_id": ("repo",), "user_id": ("user", "author"), "owner_id":
 ROWS_PER_SLICE = 200_000
 
 _ROWS_PER_BATCH = 10_000
+_SOURCE = record(uri=TEXT, query=TEXT, step=TEXT)
 _SLICE = record(uri=TEXT, query=TEXT, first_row=LONG)
 
 
@@ -34,7 +36,17 @@ def read_sqlite(spark: SparkSession, databases: Sequence[str], name: str) -> Dat
     """
     schema = SCHEMAS[name]
     columns = schema.names
-    slices = [piece for database in databases for piece in _slices(database, name)]
+    sources = [source for database in databases if (source := _source(database, name))]
+
+    def find_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where each slice starts. Row ids can be sparse, so they are stepped through."""
+        for source in (source for batch in batches for source in batch.to_pylist()):
+            piece = {"uri": [source["uri"]], "query": [source["query"]]}
+            with closing(sqlite3.connect(source["uri"], uri=True)) as connection:
+                start = connection.execute(f"SELECT rowid FROM {name} ORDER BY rowid").fetchone()
+                while start:
+                    yield pa.record_batch(piece | {"first_row": list(start)})
+                    start = connection.execute(source["step"], start).fetchone()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
@@ -44,8 +56,10 @@ def read_sqlite(spark: SparkSession, databases: Sequence[str], name: str) -> Dat
                     yield pa.record_batch([pa.array(v, pa.string()) for v in zip(*rows)], columns)
 
     texts = (
-        spark.createDataFrame(slices, _SLICE)
-        .repartition(max(len(slices), 1))
+        spark.createDataFrame(sources, _SOURCE)
+        .repartition(max(len(sources), 1))
+        .mapInArrow(find_slices, _SLICE)
+        .repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)))
         .mapInArrow(read, record(**dict.fromkeys(columns, TEXT)))
     )
     return texts.withColumns({field.name: _typed(field) for field in schema})
@@ -57,13 +71,13 @@ def _typed(field: StructField) -> Column:
     return F.col(field.name).try_cast(field.dataType)
 
 
-def _slices(database: str, name: str) -> Iterator[tuple[str, str, int]]:
-    """Where each slice of a table starts. Row ids can be sparse, so they are stepped through."""
+def _source(database: str, name: str) -> tuple[str, str, str] | None:
+    """If a file has the table: its URI, the query for a slice, and that for the next start."""
     uri = f"{Path(database).resolve().as_uri()}?mode=ro"
     with closing(sqlite3.connect(uri, uri=True)) as connection:
         present = {row[1] for row in connection.execute(f"PRAGMA table_info({name})")}
         if not present:
-            return
+            return None
 
         def source(column: str) -> str:
             for candidate in (column, *OTHER_NAMES.get(column, ())):
@@ -73,11 +87,8 @@ def _slices(database: str, name: str) -> Iterator[tuple[str, str, int]]:
 
         texts = ", ".join(f"CAST({source(column)} AS TEXT)" for column in SCHEMAS[name].names)
         onwards = f"FROM {name} WHERE rowid >= ? ORDER BY rowid"
-        start = connection.execute(f"SELECT rowid FROM {name} ORDER BY rowid").fetchone()
-        while start:
-            yield uri, f"SELECT {texts} {onwards} LIMIT {ROWS_PER_SLICE}", start[0]
-            step = f"SELECT rowid {onwards} LIMIT 1 OFFSET {ROWS_PER_SLICE}"
-            start = connection.execute(step, start).fetchone()
+        step = f"SELECT rowid {onwards} LIMIT 1 OFFSET {ROWS_PER_SLICE}"
+        return uri, f"SELECT {texts} {onwards} LIMIT {ROWS_PER_SLICE}", step
 
 
 def _only_repository(connection: sqlite3.Connection, database: str) -> str:

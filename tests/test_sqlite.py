@@ -39,6 +39,21 @@ def test_an_import_in_many_slices_keeps_every_row(spark, awkward, tmp_path, monk
         assert_same(imported[name], original[name])
 
 
+def test_only_tasks_step_through_the_row_ids(spark, tmp_path, monkeypatch):
+    database = write_database(tmp_path / "users.db", users=records("id", (1,), (2,), (3,)))
+    statements, connect = [], sqlite3.connect
+
+    def traced(*args, **options):
+        connection = connect(*args, **options)
+        connection.set_trace_callback(statements.append)
+        return connection
+
+    monkeypatch.setattr(sqlite3, "connect", traced)
+    monkeypatch.setattr(sqlite, "ROWS_PER_SLICE", 2)
+    assert rows_of(sqlite.read_sqlite(spark, [database], "users"), "id") == [(1,), (2,), (3,)]
+    assert not any("rowid" in statement for statement in statements)
+
+
 def test_files_of_one_repository_each_are_read_as_one_table(spark, tmp_path):
     databases = [
         write_database(
