@@ -106,18 +106,17 @@ class AttentionModel:
             totals[some] = self.forward(windows[some], scored[some])[0]().sum(axis=1)
         return np.bincount(document, totals) * math.log10(2)
 
-    def learn(self, ids: np.ndarray, bounds: np.ndarray, deep_every: int = 1) -> None:
+    def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Take Adagrad steps that use every id of these documents once, in shuffled windows.
 
-        Every step trains the output tree, which has most of the parameters and sees each of them
-        rarely. One step in ``deep_every`` also goes on through the layers below.
+        Every step trains all layers.
         """
         windows, scored, _ = self.windows(ids, bounds, overlap=0)
         weights, squares = self.weights, self._views(self.state[self._bounds[-1] :])
         order = np.random.default_rng(len(ids)).permutation(len(windows))
         step = _TOKENS_PER_STEP // self.architecture.context
-        for number, some in enumerate(np.split(order, range(step, len(order), step))):
-            _, backward = self.forward(windows[some], scored[some], number % deep_every == 0)
+        for some in np.split(order, range(step, len(order), step)):
+            _, backward = self.forward(windows[some], scored[some], deep=True)
             for name, (rows, gradient) in backward().items():
                 summed = np.square(gradient)
                 summed += squares[name][rows]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repotide.llm import queries
+from repotide.llm import language_model, queries
 from repotide.llm.attention import Architecture, AttentionModel
 from repotide.llm.language_model import score_documents
 from tests.helpers import in_order, rows_of
@@ -112,6 +112,18 @@ def test_the_baseline_is_exact_and_held_out_rows_teach_nothing(spark):
     assert [row[6] for row in without] == pytest.approx([row[6] for row in found[1:-2]], rel=1e-5)
 
 
+def test_every_subword_of_the_later_shards_trains_its_embedding(spark):
+    rows = [(n, " ".join([str(n), *prose(n, 100)])) for n in range(500)]
+    corpus = language_model._Corpus(documents(spark, rows), F.lit(False), None)
+    counts = corpus.id_counts()
+    trained = language_model._train(corpus, SMALL, int(counts.sum()) // 3, max_shards=2)
+    moved = trained.weights["embedding"] != AttentionModel(counts, SMALL).weights["embedding"]
+    # The output weights start at 0, so the very first step passes nothing down.
+    later = b"".join(row.ids for row in corpus.training.where("turn >= 1 / 3").collect())
+    leaves = trained.tree.leaf_of_id[np.unique(np.frombuffer(later, corpus.reader.id_type))]
+    assert np.count_nonzero(moved[leaves].any(axis=1)) == len(leaves) > 0
+
+
 def test_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, []), F.lit(False)).isEmpty()
     (row,) = score_documents(documents(spark, [(1, "the")]), F.lit(True)).collect()
