@@ -7,8 +7,6 @@ identities, each looked up twice: as if its own link were unknown, and as if its
 exist. So it also knows what the namesakes of someone without an account look like.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from repotide.functions.text import ascii_lower, bare_letters, blank_to_null
 from repotide.functions.time import clock_angle
 from repotide.models.linear import fit_logistic
 from repotide.operators.joins import lookup
-from repotide.operators.ranking import first_per_key, top_per_key
+from repotide.operators.ranking import first_per_key
 from repotide.operators.series import union
 from repotide.plans.selections import each_commit_once
 from repotide.scratch import keep, keep_as_table
@@ -32,7 +30,7 @@ _FEATURES = [
     "same_hours",
 ]
 _WORK = ("commits", "clock_x", "clock_y")
-_SHIFTS_PER_DAY = 12
+_ROWS_PER_SLICE = 256
 
 
 def match_accounts(tables: Tables) -> DataFrame:
@@ -90,9 +88,7 @@ def _clues(identities: DataFrame, work: DataFrame) -> DataFrame:
 def _candidates(clues: DataFrame, users: DataFrame, work: DataFrame) -> DataFrame:
     """The accounts that an identity's clues point to, leaving aside what only it vouches for.
 
-    A clue's rarity is one over the number of accounts that hold it. Among its holders who work the
-    same shift, it cannot prefer any, so the two busiest stand for the rest. That keeps a
-    placeholder like ``root`` from pairing all its users with each other.
+    Every holder of a clue is a candidate, and the clue's rarity is one over their number.
     """
     logins = users.select(
         F.col("user_id").alias("account"),
@@ -104,23 +100,13 @@ def _candidates(clues: DataFrame, users: DataFrame, work: DataFrame) -> DataFram
         .groupBy("clue", "account")
         .agg(F.expr("if(min(raw_author) = max(raw_author), min(raw_author), '') AS source"))
     )
-    shift = F.floor(F.atan2("clock_y", "clock_x") / math.tau * _SHIFTS_PER_DAY + 0.25)
-    habits = _work(work, "account").select("account", "commits", shift.alias("shift"))
-    proposed = top_per_key(
-        lookup(holders, habits, "account", "left"),
-        ["clue", "shift"],
-        [F.desc("commits"), "account"],
-        2,
-    )
-    proposed = lookup(proposed, holders.groupBy("clue").count(), "clue").selectExpr(
-        "clue", "account AS user_id", "source", "count AS holders"
-    )
+    proposed = holders.selectExpr("clue", "account AS user_id", "source")
     # An identity's own account does not count as a holder if it holds the clue only through it.
     sought = lookup(clues, holders, ["clue", "account"], "left")
     sought = sought.withColumn("alone", F.expr("source <=> raw_author")).drop("source")
     rarity = "1 / (holders - int(hidden OR alone))"
     return (
-        lookup(sought, proposed, "clue")
+        _paired_in_tiles(keep_as_table(sought), proposed)
         .where("source <> raw_author")
         .selectExpr("*", "explode(if(account <> user_id, array(false, true), array(false))) hidden")
         .groupBy("raw_author", "account", "user_id", "hidden")
@@ -135,6 +121,30 @@ def _candidates(clues: DataFrame, users: DataFrame, work: DataFrame) -> DataFram
     )
 
 
+def _paired_in_tiles(sought: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Each sought clue with every account that holds it, and the number of these ``holders``.
+
+    Both sides of a clue are dealt out over slices, and a tile is one slice of each. So the pairs
+    of a placeholder like ``root`` are spread over many tasks, and each is made exactly once.
+    """
+    sizes = proposed.groupBy("clue").agg(F.count("*").alias("holders"))
+    sizes = sizes.join(sought.groupBy("clue").agg(F.count("*").alias("seekers")), "clue")
+    sizes = keep_as_table(sizes)
+    tile = ["clue", "seekers_slice", "holders_slice"]
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        own_slices, other_slices = (F.ceil(F.col(side) / _ROWS_PER_SLICE) for side in (own, other))
+        return (
+            lookup(rows, sizes, "clue")
+            .withColumn(f"{own}_slice", F.pmod(F.xxhash64(key), own_slices))
+            .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
+            .repartition(*tile)
+        )
+
+    seekers = dealt(sought, "raw_author", "seekers", "holders").drop("seekers", "holders")
+    return seekers.join(dealt(proposed, "user_id", "holders", "seekers").drop("seekers"), tile)
+
+
 def _with_habits(candidates: DataFrame, work: DataFrame) -> DataFrame:
     """Add how far the account's other identities work in the same places at the same hours."""
     accounts_work = work.groupBy(F.col("account").alias("user_id"), "repo_id").agg(

@@ -195,6 +195,32 @@ def test_majorities_namesakes_and_strangers(spark, tmp_path):
     assert found == {"early": 100, "late": 200, "twin": 9, "stranger": None, "some root": None}
 
 
+def test_the_least_busy_of_three_namesakes_is_found(spark, tmp_path, monkeypatch):
+    # The people are made up for the test.
+    authors, commits = {}, []
+
+    def works(identity: str, name: str | None, repo_id: int, accounts: list) -> None:
+        authors[identity] = name
+        rows = [(f"{identity}-{repo_id}-{n}", account) for n, account in enumerate(accounts)]
+        shared = {"raw_author": identity, "repo_id": repo_id, "author_date": "2024-05-01T09:00"}
+        commits.extend(records("sha user_id", *rows, **shared))
+
+    for repo_id, letter in enumerate("abcdef"):
+        for account, count in ((100 + repo_id, 30), (200 + repo_id, 20), (300 + repo_id, 1)):
+            works(f"{account} at home", f"Lee {letter}", repo_id, [account] * count)
+            for side_project in range(10 * account, 10 * account + 6):
+                works(f"{account} unnamed", None, side_project, [account])
+                link = None if side_project == 3_000 else account
+                for place in (repo_id, side_project):
+                    works(f"on {side_project}", f"Lee {letter}", place, [link])
+
+    monkeypatch.setattr(account_matching, "_ROWS_PER_SLICE", 2)
+    identities = records("id name", *authors.items())
+    store = Store(spark, write_store(tmp_path, raw_authors=identities, commits=commits))
+    found = rows_of(account_matching.match_accounts(store), "raw_author", "user_id")
+    assert found == [("on 3000", 300)]
+
+
 @pytest.mark.parametrize("model", [pull_requests.merge_probability, pull_requests.merge_hours])
 def test_a_pull_requests_fate_does_not_sway_its_prediction(spark, sample, model):
     real = Store(spark, sample)["pull_requests"]
