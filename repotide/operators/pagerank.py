@@ -63,14 +63,20 @@ def pagerank(
 
     def advance(scores: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            in_transit = lookup(outward, scores, "node").groupBy(_CHANNEL).agg(passed_on)
-            arriving = union([lookup(inward, in_transit, _CHANNEL), constant])
+            leaving = lookup(outward, _shuffled(scores), "node")
+            in_transit = leaving.groupBy(_CHANNEL).agg(passed_on)
+            arriving = union([lookup(inward, _shuffled(in_transit), _CHANNEL), constant])
             scores = arriving.groupBy("node").agg(passed_on)
         return scores
 
     scores = _fixed_point(even, advance, tolerance)
     scores = scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
-    return weights.select("node", "in_weight").join(scores, "node")
+    return weights.select("node", "in_weight").join(_shuffled(scores), "node")
+
+
+def _shuffled(scores: DataFrame) -> DataFrame:
+    """Scores to be joined by a shuffle: a broadcast would take every step's through the driver."""
+    return scores.hint("shuffle_hash")
 
 
 def _fixed_point(
@@ -87,7 +93,7 @@ def _fixed_point(
         recent = [*recent[1 - _PASSES_MIXED :], number]
         outcome = advance(state.select("node", "score")).toDF("node", f"outcome_{number}")
         state, progress = watched(
-            state.join(outcome, "node").selectExpr(
+            state.join(_shuffled(outcome), "node").selectExpr(
                 "node",
                 *[f"outcome_{n}" for n in recent],
                 *[f"move_{n}" for n in recent[:-1]],

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 
 from repotide.operators import graph
+from repotide.operators import pagerank as pagerank_module
 from repotide.operators.communities import community_passes, shared_member_communities
 from repotide.operators.graph import connected_components, forest_roots, nearest_sources
 from repotide.operators.pagerank import pagerank
 from repotide.plans.repositories import queries, sql
+from repotide.scratch import keep_as_table
 from tests.helpers import rows_of, run_sql
 
 
@@ -158,3 +160,20 @@ def test_repository_communities_are_connected_and_modular(spark, sample):
     inside = sum(2 * weight for a, b, weight in edges if community[a] == community[b])
     by_chance = sum((sum(map(strength.get, group)) / total) ** 2 for group in members.values())
     assert inside / total - by_chance >= 0.4
+
+
+def test_pagerank_broadcasts_nothing_while_it_iterates(spark, capsys):
+    plans = []
+
+    def explained(rows):
+        if any(name.startswith("outcome") for name in rows.columns):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return keep_as_table(rows)
+
+    columns = "via long, node long, leaves int, arrives int"
+    links = spark.createDataFrame([(9, 0, 1, 0), (9, 1, 0, 1)], columns)
+    with patch.object(pagerank_module, "keep_as_table", explained):
+        ranked = pagerank(spark.range(3).toDF("node"), links)
+    assert rows_of(ranked) == solved_pagerank([0, 1, 2], [(0, 1, 1)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
