@@ -3,6 +3,8 @@
 Spark sizes tasks by what they read, so it would leave such a step to a handful of tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from repotide.session import SHUFFLE_PARTITIONS
@@ -10,9 +12,13 @@ from repotide.session import SHUFFLE_PARTITIONS
 _COPIES_PER_CHUNK = 4_096
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all shuffle partitions, which adaptive execution then leaves unmerged."""
-    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *rows.columns)
+def spread_out(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal rows out over all shuffle partitions, which adaptive execution then leaves unmerged.
+
+    Rows that are equal in ``keys``, by default in all columns, stay together.
+    """
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return rows.repartition(partitions, *(keys or rows.columns))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

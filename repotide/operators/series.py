@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repotide.operators.calendar import Calendar, period_ordinal
+from repotide.operators.expand import spread_out
 from repotide.operators.ranking import first_per_key
 
 
@@ -28,9 +29,22 @@ def sum_parts(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
-def assemble_metrics(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Combine additive figures from several sources into one row per key and period."""
-    return sum_parts(parts, [*keys, "period"])
+def assemble_metrics(
+    parts: Iterable[DataFrame], keys: Sequence[str], spine: DataFrame | None = None
+) -> DataFrame:
+    """Combine additive figures from several sources into one row per key and period.
+
+    A row with every source's columns is mostly nulls: large in memory but tiny in a shuffle, by
+    which Spark sizes its tasks. So sources with different columns are first summed up apart, while
+    they are narrow. That leaves each key a few rows per period, and they are put side by side in
+    tasks that are never merged. A ``spine`` is one more part that has nothing to sum up first.
+    """
+    parts, cell = list(parts), [*keys, "period"]
+    if spine is None and len({frozenset(part.columns) for part in parts}) == 1:
+        return sum_parts(parts, cell)
+    narrow = [sum_parts([part], cell) for part in parts]
+    wide = union(narrow if spine is None else [*narrow, spine])
+    return sum_parts([spread_out(wide, keys or cell)], cell)
 
 
 def to_date(keys: Sequence[str], order: str = "period") -> WindowSpec:

@@ -2,7 +2,7 @@
 
 A contribution has the scope's keys, a ``period`` and figures that only need adding up. Each one
 shuffles on a fine key (a commit, an item, a stargazer, an asset), so the largest repository spreads
-over the whole cluster; adding up is left to the one aggregation that assembles them all.
+over the whole cluster; adding up is left to the step that assembles them all.
 """
 
 from dataclasses import dataclass

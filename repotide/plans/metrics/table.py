@@ -60,13 +60,13 @@ def metric_table(
     if unknown:
         raise ValueError(f"unknown metrics: {', '.join(unknown)}")
     parts = [source(tables, scope) for source in dict.fromkeys(map(_SOURCES.get, metrics))]
-    wanted = scope.calendar.holds("period")
+    spine, wanted = None, scope.calendar.holds("period")
     if units is not None:
-        parts.append(period_spine(units.selectExpr(*scope.keys, "1 AS listed"), scope.calendar))
+        spine = period_spine(units.selectExpr(*scope.keys, "1 AS listed"), scope.calendar)
         wanted = F.isnotnull("listed")
     figures = [_figure(name, scope.keys).alias(name) for name in metrics]
     return (
-        assemble_metrics(parts, scope.keys)
+        assemble_metrics(parts, scope.keys, spine)
         .select(*scope.keys, "period", *figures, wanted.alias("wanted"))
         .where("wanted")
         .drop("wanted")

@@ -99,3 +99,16 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, capsys):
 
     assert is_split(lookup(facts, sizes, "k"))
     assert not is_split(facts.join(sizes, "k"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assemble_metrics",
+    ],
+)
+def test_wide_metric_rows_are_held_only_by_unmerged_tasks(plan_of, name):
+    last_stage, spread, earlier = plan_of(name).partition("REPARTITION_BY_NUM")
+    assert spread and last_stage.count("Exchange") == 1
+    assert "functions=[partial_sum(downloads_total" in earlier
+    assert not re.search(r"sum\(issues_new.*sum\(downloads_total", earlier)
