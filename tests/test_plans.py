@@ -105,6 +105,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, capsys):
     "name",
     [
         "assemble_metrics",
+        "require_activity",
     ],
 )
 def test_wide_metric_rows_are_held_only_by_unmerged_tasks(plan_of, name):
