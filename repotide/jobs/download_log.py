@@ -83,7 +83,8 @@ def new_readings(appended: DataFrame, usable: DataFrame) -> DataFrame:
     """
     # The bound lets the scan skip the ledger's older part, as long as response ids grow.
     rivals = appended.where(F.col("response_id") >= usable.agg(F.min("response_id")).scalar())
-    fresh = usable.join(rivals, "response_id", "left_anti")
+    # Broadcast to the block totals, which lie in one task, all responses would be flattened there.
+    fresh = usable.join(rivals, "response_id", "left_anti").hint("merge")
     spread = F.pmod(F.xxhash64("response_id"), F.lit(_NUMBERING_BLOCKS_PER_DAY))
     block = time_slot("fetched_at", SECONDS_PER_DAY) * _NUMBERING_BLOCKS_PER_DAY + spread
     numbered = with_preceding_total(fresh, [], block, ["fetched_at", "response_id"], "asset_count")

@@ -28,7 +28,7 @@ from repotide.plans.metrics.table import (
 from repotide.plans.selections import HUMAN
 from repotide.scratch import keep, keep_as_table
 from repotide.session import run_together
-from repotide.sources.schemas import DATE, DOUBLE, KINDS, LONG, TEXT, record
+from repotide.sources.schemas import DATE, DOUBLE, KINDS, LONG, TEXT, RecordKind, record
 from repotide.sources.store import Store
 from repotide.sources.table import Table
 
@@ -71,12 +71,14 @@ def refresh_weekly_metrics(
         return
     tables = {name: store[name] for name in INPUT_TABLES}
     label = period_label(calendar.grain)
+    # Loading has left one row per commit, except beside the one repository of a narrowed store.
+    scope = Scope(calendar, distinct_commits=store.repo_ids is None)
     if not metrics.exists():
-        metrics.replace(reported_metrics(tables, Scope(calendar)).withColumn("date", label), tag)
+        metrics.replace(reported_metrics(tables, scope).withColumn("date", label), tag)
         return
 
     causes = [
-        *[touched_rows(store, kind, rows) for kind, rows in zip(_ACTIVITY_KINDS, records)],
+        *[_whereabouts(store, kind, rows) for kind, rows in zip(_ACTIVITY_KINDS, records)],
         usable,
         lookup(tables["stars"], _reclassified(store, accounts), "user_id", "left_semi"),
         _stars_in_added_weeks(tables["stars"], metrics.read(), calendar),
@@ -84,7 +86,7 @@ def refresh_weekly_metrics(
     affected = keep_as_table(union(rows.select("repo_id") for rows in causes).distinct())
     for name in tables.keys() - {"users"}:
         tables[name] = store.loaded(name).read(affected)
-    new = reported_metrics(tables, Scope(calendar)).withColumn("date", label)
+    new = reported_metrics(tables, scope).withColumn("date", label)
     changed = keep(changed_rows(metrics.read(affected), new, metrics.key))
     # The revisions go first: after the upsert a restarted run could no longer work them out.
     last_revisions(store).replace(changed_figures(changed), tag)
@@ -100,6 +102,11 @@ def changed_figures(weeks: DataFrame) -> DataFrame:
     )
 
 
+def _whereabouts(store: Store, kind: RecordKind, records: DataFrame) -> DataFrame:
+    """Rows that name the repositories of loaded records, and those that they have moved from."""
+    return records if "repo_id" in kind.key else touched_rows(store, kind, records)
+
+
 def _reclassified(store: Store, accounts: DataFrame) -> DataFrame:
     """The loaded accounts that have become a person's, or have stopped being one."""
     is_human = F.col("type").eqNullSafe(HUMAN)

@@ -37,19 +37,23 @@ class Scope:
     """What a metric table covers.
 
     ``keys`` name the unit that is measured; with none, all repositories count as one. Commits from
-    ``since`` on, by default the calendar's start, decide who is a new committer.
+    ``since`` on, by default the calendar's start, decide who is a new committer. Set
+    ``distinct_commits`` only if no unit has a hash twice, as in a table that is keyed by both.
     """
 
     calendar: AnyCalendar
     keys: tuple[str, ...] = ("repo_id",)
     since: date | None = None
+    distinct_commits: bool = False
 
 
 def commit_counts(tables: Tables, scope: Scope) -> DataFrame:
     """Distinct commit hashes."""
     commits = calendar_commits(tables["commits"], scope.calendar, scope.since)
     reported = commits.where(scope.calendar.covers("author_date") & F.isnotnull("sha"))
-    hashes = reported.select(*scope.keys, "period", "sha").distinct()
+    hashes = reported.select(*scope.keys, "period", "sha")
+    if not scope.distinct_commits:
+        hashes = hashes.distinct()
     return hashes.selectExpr(*scope.keys, "period", "1 AS commits")
 
 

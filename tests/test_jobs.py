@@ -1,6 +1,7 @@
 """Batch jobs account for their input, can be repeated, and resume after a stop."""
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -306,3 +307,33 @@ def test_incremental_refresh_follows_every_indirect_cause(spark, tmp_path):
     incremental.refresh_weekly_metrics(store, *landed, later)
     assert stored.last_written().isEmpty()
     assert incremental.last_revisions(store).read().isEmpty()
+
+
+def test_a_refresh_does_not_look_for_copies_among_loaded_commits(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explained(tables, scope):
+        metrics = table.reported_metrics(tables, scope)
+        metrics.explain()
+        return metrics
+
+    folder = write_store(
+        tmp_path / "dumps",
+        users=records("id type", (1, "User")),
+        stars=records("repo_id user_id starred_at", (1, 1, "2024-05-01")),
+        commits=records("sha", ("a",), ("a",), ("b",), repo_id=1, author_date="2024-05-01"),
+    )
+    store = Store(spark, tmp_path / "store", dumps=folder)
+    monkeypatch.setattr(incremental, "reported_metrics", explained)
+    incremental.refresh_weekly_metrics(
+        store, store["activity_exports"], store["api_responses"], weeks(START, date(2024, 6, 1))
+    )
+    assert rows_of(incremental.stored_metrics(store).read(), "commits") == [(2,)]
+    groupings = re.findall(r"HashAggregate\(keys=\[.*?\]", capsys.readouterr().out)
+    assert groupings and not any("sha#" in keys for keys in groupings)
+
+
+def test_responses_are_not_broadcast_to_the_task_that_numbers_them(store, capsys):
+    usable = download_log.append_snapshot(store, store["api_responses"])
+    download_log.new_readings(download_log.appended_responses(store), usable).explain()
+    assert re.findall(r"(\w+Join) \[_block", capsys.readouterr().out) == ["SortMergeJoin"]
