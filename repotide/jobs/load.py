@@ -8,10 +8,11 @@ order they come, and however often they are loaded.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.operators.joins import is_worth_sieving, repeated_key_hashes, sieve
 from repotide.operators.ranking import first_per_key
 from repotide.scratch import keep
 from repotide.session import run_together
-from repotide.sources import exports
+from repotide.sources import exports, files
 from repotide.sources.schemas import RecordKind
 from repotide.sources.store import Store
 from repotide.sources.table import MAX_WRITES_PER_SNAPSHOT
@@ -32,7 +33,12 @@ def start_table(store: Store, kind: RecordKind) -> None:
         return
     order = [F.desc(name) for name in kind.precedence]
     if store.repo_ids is None or len(table.current_folders()) + 2 > MAX_WRITES_PER_SNAPSHOT:
-        table.replace(first_per_key(table.read(), kind.key, order))
+        rows = table.read()
+        if is_worth_sieving(files.size_in_bytes(store.spark, store.dump_path(kind.name))):
+            doubtful, single = sieve(rows, kind.key, repeated_key_hashes(rows, kind.key))
+            table.replace(single.unionByName(first_per_key(doubtful, kind.key, order)))
+        else:
+            table.replace(first_per_key(rows, kind.key, order))
     else:
         table.upsert(first_per_key(store.own(table.read()), kind.key, order))
 
@@ -50,8 +56,11 @@ def load_records(
         return exports.accepted_records(decoding, kind)
     decoded, _ = run_together(store.spark, lambda: keep(decoding), lambda: start_table(store, kind))
     records = exports.accepted_records(decoded, kind)
-    # A record that is keyed by its id alone may be stored under another repository.
-    stored = store.own(table.read_around(records)) if "repo_id" in kind.key else table.read()
+    if "repo_id" in kind.key:
+        stored = store.own(table.read_around(records, keys=records))
+    else:
+        # A record that is keyed by its id alone may be stored under another repository.
+        stored = table.read_around(None, keys=records)
     run_together(
         store.spark,
         lambda: table.upsert(winning_records(stored, records, kind), tag),
@@ -82,4 +91,5 @@ def winning_records(stored: DataFrame, records: DataFrame, kind: RecordKind) ->
 def touched_rows(store: Store, kind: RecordKind, records: DataFrame) -> DataFrame:
     """The stored rows with the keys of just loaded records, both as they are and as they were."""
     key = list(kind.key)
-    return store.loaded(kind.name).versions().join(records.select(key).distinct(), key, "left_semi")
+    versions = store.loaded(kind.name).versions(records)
+    return versions.join(records.select(key).distinct(), key, "left_semi")

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds many rows, and cheap when few rows can match."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 _ROUTE = "_route"
 
+# A stored table below this size is shuffled sooner than a sieve is built for it.
+MIN_SIEVED_BYTES = 32 * 2**20
+
+_SIEVE_WORDS = 2**18
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -24,3 +29,36 @@ def lookup(
     route = F.expr(f"hash(`{keys[0]}`) & 0")
     routed = dimension.withColumn(_ROUTE, route)
     return facts.withColumn(_ROUTE, route).join(routed, [*keys, _ROUTE], how).drop(_ROUTE)
+
+
+def sieve(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be among :func:`key_hashes` and those whose key is not.
+
+    Only the first part has to be shuffled for an exact join. The hashes are packed into a Bloom
+    filter with a fixed number of words, so the broadcast is bounded however many there are; more
+    of them only let more rows into the first part. Null counts as a value.
+    """
+    slot = {
+        "_word": F.expr(f"shiftright(_hash, 12) & {_SIEVE_WORDS - 1}"),
+        "_bits": F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int((_hash >> 6) & 63))"),
+    }
+    words = hashes.withColumns(slot).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = rows.withColumn("_hash", F.xxhash64(*key)).withColumns(slot)
+    probed = probed.join(F.broadcast(words), "_word", "left")
+    passes = F.expr("(coalesce(_set, 0L) & _bits) = _bits")
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
+def key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hash of each row's key, for a :func:`sieve` of rows whose key has the same types."""
+    return rows.select(F.xxhash64(*key).alias("_hash"))
+
+
+def repeated_key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of :func:`key_hashes` that occur more than once."""
+    return key_hashes(rows, key).groupBy("_hash").count().where("count > 1").drop("count")
+
+
+def is_worth_sieving(stored_bytes: int) -> bool:
+    """Whether a :func:`sieve` pays off for a table of this size; it never changes a result."""
+    return stored_bytes >= MIN_SIEVED_BYTES

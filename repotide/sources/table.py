@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repotide.operators.joins import lookup
+from repotide.operators.joins import is_worth_sieving, key_hashes, lookup, sieve
 from repotide.operators.ranking import first_per_key
 from repotide.sources import files
 from repotide.sources.schemas import BOOLEAN, INT, extended
@@ -91,14 +91,22 @@ class Table:
         rows = lookup(self.read_around(groups), groups, self.group, "left_semi")
         return rows.select(self.schema.names)
 
-    def read_around(self, groups: DataFrame | None) -> DataFrame:
-        """The current rows of these groups, and whichever others are stored beside them."""
+    def read_around(self, groups: DataFrame | None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of these groups, and whichever others are stored beside them.
+
+        Given ``keys``, rows whose key does not occur there may be left out.
+        """
         live = self._live()
-        rows = self._stored(live, groups)
+        rows = self._near(self._stored(live, groups), live, keys)
         if changes := [write for write in live if write.mode == "changes"]:
             edits = self._scan(changes, self._change_schema)
-            same_key = [rows[name].eqNullSafe(edits[name]) for name in self.key]
-            untouched = rows.join(edits, same_key, "left_anti")
+            if not self._is_large(live):
+                untouched = self._without(rows, edits)
+            elif keys is not None:
+                untouched = self._without(rows, edits.hint("merge"))
+            else:
+                doubtful, clear = sieve(rows, self.key, key_hashes(edits, self.key))
+                untouched = clear.unionByName(self._without(doubtful, edits.hint("merge")))
             if len(changes) > 1:
                 # Paths begin with the number of their write, so the greatest is the latest edit.
                 edits = edits.withColumn("_file", F.col("_metadata.file_path"))
@@ -106,12 +114,16 @@ class Table:
             rows = untouched.unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
         return rows
 
-    def versions(self) -> DataFrame:
-        """The current rows and the rows that they replaced, at least those of the last upsert."""
+    def versions(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows and the rows that they replaced, at least those of the last upsert.
+
+        Given ``keys``, rows whose key does not occur there may be left out.
+        """
         live = self._live()
         changes = [write for write in live if write.mode == "changes"]
         edits = self._scan(changes, self._change_schema)
-        return self._stored(live).unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
+        stored = self._near(self._stored(live), live, keys)
+        return stored.unionByName(edits.where(f"NOT {REMOVED}").drop(REMOVED))
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
@@ -179,6 +191,21 @@ class Table:
         start, appends = start.drop(_BUCKET), [write for write in live if write.mode == "append"]
         return start.unionByName(self._scan(appends, self.schema)) if appends else start
 
+    def _is_large(self, live: list[_Write]) -> bool:
+        folders = [f"{self.path}/{write.name}" for write in live if write.mode == "snapshot"]
+        return is_worth_sieving(sum(files.size_in_bytes(self.spark, each) for each in folders))
+
+    def _near(self, rows: DataFrame, live: list[_Write], keys: DataFrame | None) -> DataFrame:
+        """Stored rows without most of those whose key does not occur in ``keys``."""
+        if keys is None or not self._is_large(live):
+            return rows
+        typed = keys.to(StructType([self.schema[name] for name in self.key]))
+        return sieve(rows, self.key, key_hashes(typed, self.key))[0]
+
+    def _without(self, rows: DataFrame, edits: DataFrame) -> DataFrame:
+        same_key = [F.expr(f"stored.`{name}` <=> edit.`{name}`") for name in self.key]
+        return rows.alias("stored").join(edits.alias("edit"), same_key, "left_anti")
+
     def _add(self, rows: DataFrame, mode: str, tag: str | None) -> None:
         if len(self._live()) > MAX_WRITES_PER_SNAPSHOT:
             self.replace(self.read())
