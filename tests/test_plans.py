@@ -108,6 +108,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, capsys):
         "require_activity",
         "weekly_metrics_with_history",
         "weekly_metrics",
+        "latest_period",
     ],
 )
 def test_wide_metric_rows_are_held_only_by_unmerged_tasks(plan_of, name):
