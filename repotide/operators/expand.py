@@ -12,12 +12,13 @@ from repotide.session import SHUFFLE_PARTITIONS
 _COPIES_PER_CHUNK = 4_096
 
 
-def spread_out(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def spread_out(rows: DataFrame, keys: Sequence[str] = (), at_least: int = 1) -> DataFrame:
     """Deal rows out over all shuffle partitions, which adaptive execution then leaves unmerged.
 
-    Rows that are equal in ``keys``, by default in all columns, stay together.
+    Rows that are equal in ``keys``, by default in all columns, stay together. ``at_least`` so many
+    partitions are made, even if the session has fewer.
     """
-    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    partitions = max(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), at_least)
     return rows.repartition(partitions, *(keys or rows.columns))
 
 

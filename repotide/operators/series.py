@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from repotide.operators.calendar import Calendar, period_ordinal
 from repotide.operators.expand import spread_out
 from repotide.operators.ranking import first_per_key
+from repotide.sources.files import scanned_bytes
+
+# Wide rows take about ten times as much memory as the files that they are made from.
+_INPUT_BYTES_PER_TASK = 32 * 2**20
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:
@@ -37,14 +41,17 @@ def assemble_metrics(
     A row with every source's columns is mostly nulls: large in memory but tiny in a shuffle, by
     which Spark sizes its tasks. So sources with different columns are first summed up apart, while
     they are narrow. That leaves each key a few rows per period, and they are put side by side in
-    tasks that are never merged. A ``spine`` is one more part that has nothing to sum up first.
+    tasks that are never merged and whose number grows with the files that are read.
+
+    A ``spine`` is one more part that has nothing to sum up first.
     """
     parts, cell = list(parts), [*keys, "period"]
     if spine is None and len({frozenset(part.columns) for part in parts}) == 1:
         return sum_parts(parts, cell)
     narrow = [sum_parts([part], cell) for part in parts]
     wide = union(narrow if spine is None else [*narrow, spine])
-    return sum_parts([spread_out(wide, keys or cell)], cell)
+    size = scanned_bytes(wide)
+    return sum_parts([spread_out(wide, keys or cell, size // _INPUT_BYTES_PER_TASK)], cell)
 
 
 def to_date(keys: Sequence[str], order: str = "period") -> WindowSpec:

@@ -5,8 +5,11 @@ They go through the session's Hadoop configuration, so they reach whatever stora
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FILES_TO_WEIGH = 128
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,6 +30,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a plan; of many files, as estimated from evenly spaced ones."""
+    paths = sorted(rows.inputFiles())
+    weighed = paths[:: len(paths) // _FILES_TO_WEIGH + 1]
+    size = sum(size_in_bytes(rows.sparkSession, unquote(path)) for path in weighed)
+    return size * len(paths) // max(len(weighed), 1)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from the root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)

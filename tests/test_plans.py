@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from repotide.catalog import QUERIES
 from repotide.defaults import REPOSITORY
+from repotide.operators import series
 from repotide.operators.joins import lookup
+from repotide.plans.metrics.table import INPUT_TABLES
+from repotide.sources.files import scanned_bytes
 from repotide.sources.store import Store
 from tests.helpers import settings
 
@@ -116,3 +120,32 @@ def test_wide_metric_rows_are_held_only_by_unmerged_tasks(plan_of, name):
     assert spread and last_stage.count("Exchange") == 1
     assert "functions=[partial_sum(downloads_total" in earlier
     assert not re.search(r"sum\(issues_new.*sum\(downloads_total", earlier)
+
+
+@pytest.fixture
+def wide_tasks(spark, sample, tmp_path, capsys, monkeypatch):
+    """How many tasks hold a query's wide rows when some sample tables are there several times."""
+    monkeypatch.setattr(series, "_INPUT_BYTES_PER_TASK", 2**14)
+
+    def wide_tasks(name: str, copies: int, grown=INPUT_TABLES) -> int:
+        store = tmp_path / f"times {copies}"
+        for table in (*INPUT_TABLES, "repos"):
+            (folder := store / f"{table}.parquet").mkdir(parents=True)
+            for copy in range(copies if table in grown else 1):
+                shutil.copyfile(f"{sample}/{table}.parquet", folder / f"{copy}.parquet")
+        QUERIES[name](spark, str(store)).explain()
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1])
+
+    return wide_tasks
+
+
+@pytest.mark.parametrize("name", ["require_activity"])
+def test_more_activity_makes_more_tasks_and_not_larger_ones(wide_tasks, name):
+    assert wide_tasks(name, 3) >= 3 * wide_tasks(name, 1)
+
+
+def test_the_size_of_many_files_is_estimated_and_that_of_none_is_0(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / f"{number} at 100%.txt").write_text("ten bytes\n")
+    assert scanned_bytes(spark.read.text(str(tmp_path))) == 3_000
+    assert scanned_bytes(spark.range(5)) == 0
