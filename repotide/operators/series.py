@@ -34,7 +34,10 @@ def sum_parts(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 
 def assemble_metrics(
-    parts: Iterable[DataFrame], keys: Sequence[str], spine: DataFrame | None = None
+    parts: Iterable[DataFrame],
+    keys: Sequence[str],
+    spine: DataFrame | None = None,
+    periods: int = 1,
 ) -> DataFrame:
     """Combine additive figures from several sources into one row per key and period.
 
@@ -43,14 +46,17 @@ def assemble_metrics(
     they are narrow. That leaves each key a few rows per period, and they are put side by side in
     tasks that are never merged and whose number grows with the files that are read.
 
-    A ``spine`` is one more part that has nothing to sum up first.
+    A ``spine`` is one more part that has nothing to sum up first. It repeats each row that it
+    reads for so many ``periods``, so its files count as often.
     """
     parts, cell = list(parts), [*keys, "period"]
     if spine is None and len({frozenset(part.columns) for part in parts}) == 1:
         return sum_parts(parts, cell)
     narrow = [sum_parts([part], cell) for part in parts]
-    wide = union(narrow if spine is None else [*narrow, spine])
+    wide = union(narrow)
     size = scanned_bytes(wide)
+    if spine is not None:
+        wide, size = union([wide, spine]), size + periods * scanned_bytes(spine)
     return sum_parts([spread_out(wide, keys or cell, size // _INPUT_BYTES_PER_TASK)], cell)
 
 

@@ -66,7 +66,7 @@ def metric_table(
         wanted = F.isnotnull("listed")
     figures = [_figure(name, scope.keys).alias(name) for name in metrics]
     return (
-        assemble_metrics(parts, scope.keys, spine)
+        assemble_metrics(parts, scope.keys, spine, scope.calendar.length)
         .select(*scope.keys, "period", *figures, wanted.alias("wanted"))
         .where("wanted")
         .drop("wanted")

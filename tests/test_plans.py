@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,9 @@ def test_the_size_of_many_files_is_estimated_and_that_of_none_is_0(spark, tmp_pa
         (tmp_path / f"{number} at 100%.txt").write_text("ten bytes\n")
     assert scanned_bytes(spark.read.text(str(tmp_path))) == 3_000
     assert scanned_bytes(spark.range(5)) == 0
+
+
+def test_the_empty_weeks_of_every_repository_count_towards_the_tasks(wide_tasks, sample):
+    few, many = (wide_tasks("weekly_metrics_with_history", copies, ["repos"]) for copies in (1, 3))
+    more_than_a_year = 2 * 52 * Path(sample, "repos.parquet").stat().st_size
+    assert many - few >= more_than_a_year // series._INPUT_BYTES_PER_TASK > 1
