@@ -140,7 +140,7 @@ def wide_tasks(spark, sample, tmp_path, capsys, monkeypatch):
     return wide_tasks
 
 
-@pytest.mark.parametrize("name", ["require_activity"])
+@pytest.mark.parametrize("name", ["require_activity", "weekly_metrics"])
 def test_more_activity_makes_more_tasks_and_not_larger_ones(wide_tasks, name):
     assert wide_tasks(name, 3) >= 3 * wide_tasks(name, 1)
 
