@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from repotide.operators.calendar import Calendar, period_ordinal
 from repotide.operators.expand import spread_out
-from repotide.operators.ranking import first_per_key
 from repotide.sources.files import scanned_bytes
 
 # Wide rows take about ten times as much memory as the files that they are made from.
@@ -109,8 +108,12 @@ def order_periods(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_period(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's most recent row."""
-    return first_per_key(metrics, keys, [F.desc("period")])
+    """Each key's most recent row.
+
+    It is found in time order, so rows that come from running totals are not sorted a second time.
+    """
+    followed = F.lead(F.lit(True), 1, False).over(Window.partitionBy(*keys).orderBy("period"))
+    return metrics.withColumn("_followed", followed).where("NOT _followed").drop("_followed")
 
 
 def pack_series(columns: Sequence[str]) -> Column:

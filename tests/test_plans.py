@@ -140,7 +140,7 @@ def wide_tasks(spark, sample, tmp_path, capsys, monkeypatch):
     return wide_tasks
 
 
-@pytest.mark.parametrize("name", ["require_activity", "weekly_metrics"])
+@pytest.mark.parametrize("name", ["require_activity", "weekly_metrics", "latest_period"])
 def test_more_activity_makes_more_tasks_and_not_larger_ones(wide_tasks, name):
     assert wide_tasks(name, 3) >= 3 * wide_tasks(name, 1)
 
@@ -156,3 +156,8 @@ def test_the_empty_weeks_of_every_repository_count_towards_the_tasks(wide_tasks,
     few, many = (wide_tasks("weekly_metrics_with_history", copies, ["repos"]) for copies in (1, 3))
     more_than_a_year = 2 * 52 * Path(sample, "repos.parquet").stat().st_size
     assert many - few >= more_than_a_year // series._INPUT_BYTES_PER_TASK > 1
+
+
+def test_the_latest_period_needs_no_second_sort_of_the_wide_rows(plan_of):
+    last_stage = plan_of("latest_period").partition("REPARTITION_BY_NUM")[0]
+    assert last_stage.count("Sort [") == 1
