@@ -8,8 +8,9 @@ probability is the product of a few small softmaxes on its way down a Huffman tr
 
 import heapq
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -17,14 +18,26 @@ from numpy.lib.stride_tricks import sliding_window_view
 from repotide.llm.batches import bounds_of, owners, ranges
 
 _TOKENS_PER_STEP = 8_192
+# Scoring changes no weight, so it takes more at a time and visits each node of the tree less often.
+_TOKENS_PER_SCORING = 32_768
 # Attention works on so few at a time that its arrays stay in the processor's cache.
 _TOKENS_PER_ATTENTION = 2_048
 _LEARNING_RATE = 0.15
 # BLAS multiplies narrow matrices several times faster in blocks that need no repacking.
 _ROWS_PER_PRODUCT = 512
+# The tree's softmaxes are finished about so many at a time, while their logits are in the cache.
+_CHOICES_PER_STRETCH = 2_560
+# BLAS sums rows in groups of at most so many, and rounds those that are left over differently.
+_ROWS_PER_SUM = 16
+_LONGEST_STRETCH = _CHOICES_PER_STRETCH + _ROWS_PER_PRODUCT + _ROWS_PER_SUM
+_CACHE_LINE = 64
 
 # By the name of a parameter, the rows that it changes in and the gradient for them.
-Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
+Gradients = dict[str, tuple[np.ndarray, np.ndarray]]
+# Gives an array by name and shape. Those of one name and block share their memory.
+Workspace = Callable[..., np.ndarray]
+
+_least, _greatest = partial(np.minimum.reduce, axis=None), partial(np.maximum.reduce, axis=None)
 
 
 @dataclass(frozen=True)
@@ -58,7 +71,8 @@ class OutputTree:
             depths[below] = depths[node] + 1
         self.leaf_of_id = firsts[:leaves].astype(np.min_scalar_type(leaves))
         self.firsts, self.ends = firsts[leaves:], (firsts + sizes)[leaves:]
-        self.depths = depths[leaves:]
+        self.depths, self.is_lowest = depths[leaves:], sizes[leaves:] == branches
+        self.edges, self.edges_of_node = np.unique([self.firsts, self.ends], return_inverse=True)
         self.branch = np.zeros((depths.max(), leaves), np.uint8)
         for first, end, depth, below in zip(self.firsts, self.ends, self.depths, children):
             self.branch[depth, first:end] = owners(bounds_of(sizes[below]))
@@ -100,10 +114,11 @@ class AttentionModel:
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each document. Windows overlap, and each id counts in one."""
         windows, scored, document = self.windows(ids, bounds, self.architecture.overlap)
-        totals, step = np.zeros(len(windows)), _TOKENS_PER_STEP // self.architecture.context
+        totals, step = np.zeros(len(windows)), _TOKENS_PER_SCORING // self.architecture.context
+        room = _workspace(self.state.dtype)
         for start in range(0, len(windows), step):
             some = slice(start, start + step)
-            totals[some] = self.forward(windows[some], scored[some])[0]().sum(axis=1)
+            totals[some] = self.forward(windows[some], scored[some], room=room)[0]().sum(axis=1)
         return np.bincount(document, totals) * math.log10(2)
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
@@ -115,15 +130,17 @@ class AttentionModel:
         weights, squares = self.weights, self._views(self.state[self._bounds[-1] :])
         order = np.random.default_rng(len(ids)).permutation(len(windows))
         step = _TOKENS_PER_STEP // self.architecture.context
+        room = _workspace(self.state.dtype)
         for some in np.split(order, range(step, len(order), step)):
-            _, backward = self.forward(windows[some], scored[some], deep=True)
+            _, backward = self.forward(windows[some], scored[some], deep=True, room=room)
             for name, (rows, gradient) in backward().items():
                 summed = np.square(gradient)
-                summed += squares[name][rows]
-                squares[name][rows] = summed
+                summed += squares[name].take(rows, axis=0)
+                _put_rows(squares[name], rows, summed)
                 gradient /= np.sqrt(summed, out=summed)
                 gradient *= _LEARNING_RATE
-                weights[name][rows] -= gradient
+                moved = np.subtract(weights[name].take(rows, axis=0), gradient, out=gradient)
+                _put_rows(weights[name], rows, moved)
 
     def windows(
         self, ids: np.ndarray, bounds: np.ndarray, overlap: int
@@ -143,137 +160,255 @@ class AttentionModel:
         return sliding_window_view(stream, context + 1)[starts], scored, document
 
     def forward(
-        self, windows: np.ndarray, scored: np.ndarray, deep: bool = False
+        self,
+        windows: np.ndarray,
+        scored: np.ndarray,
+        deep: bool = False,
+        room: Workspace | None = None,
     ) -> tuple[Callable[[], np.ndarray], Callable[[], Gradients]]:
         """Two ways to finish a pass: the scored places' log2 probabilities, or their gradients.
 
         The gradients are the output tree's, and with ``deep`` also those of the layers below.
+        They can be asked for once. Passes may share a ``room`` if each ends before the next begins.
         """
+        room = room or _workspace(self.state.dtype)
         weights, places, context = self.weights, scored.shape[1], self.architecture.context
         inputs, targets = windows[:, :-1], windows[:, -places:]
         distance = np.arange(context - places, context)[:, None] - np.arange(context)
         mask = np.exp2(weights["distance"])[distance] * (distance >= 0)
 
-        hidden = np.empty((scored.size, self.architecture.hidden), self.state.dtype)
-        step, blocks = max(_TOKENS_PER_ATTENTION // context, 1), []
+        walk = _Walk(self.tree, weights["output"], targets.ravel(), scored.ravel(), room)
+        # Without a way back there are half as many arrays to keep in the cache.
+        step, blocks = max(_TOKENS_PER_ATTENTION * (1 if deep else 2) // context, 1), []
         for start in range(0, len(inputs), step):
-            rows = slice(start * places, (start + step) * places)
-            retrace = _attend(weights, inputs[start : start + step], mask, hidden[rows])
-            blocks += [(rows, retrace)] if deep else []
-        log_probabilities, descend = self._predict(hidden, targets.ravel(), scored.ravel())
+            some, rows = slice(start, start + step), slice(start * places, (start + step) * places)
+            kept = partial(room, block=start) if deep else None
+            hidden, retrace = _attend(weights, inputs[some], mask, room, kept)
+            walk.start_from(rows, hidden)
+            blocks += [(some, rows, retrace)] if deep else []
 
         def backward() -> Gradients:
-            d_output, d_hidden = descend(deep)
+            d_output = walk.descend(deep)
             if not deep:
                 return {"output": d_output}
-            parts = [retrace(d_hidden[rows]) for rows, retrace in blocks]
-            d_keys, d_logits, d_query, d_layer = zip(*parts)
-            d_keys = np.concatenate(d_keys).reshape(inputs.size, -1)
-            d_distance = np.bincount(distance.clip(0).ravel(), sum(d_logits).ravel())
+            d_embedding, parts = _RowSums(inputs, *weights["embedding"].shape), []
+            for some, rows, retrace in blocks:
+                d_keys, *others = retrace(walk.d_hidden(rows))
+                d_embedding.add(some, d_keys)
+                parts.append(others)
+            d_logits, d_query, d_layer = map(sum, zip(*parts))
+            d_distance = np.bincount(distance.clip(0).ravel(), d_logits.ravel())
             return {
-                "embedding": _sums_by_key(inputs.ravel(), d_keys),
-                "distance": (slice(None), d_distance),
-                "query": (slice(None), sum(d_query)),
-                "feed_forward": (slice(None), sum(d_layer)),
+                "embedding": (d_embedding.keys, d_embedding.sums.astype(self.state.dtype)),
+                "distance": (np.arange(len(d_distance)), d_distance),
+                "query": (np.arange(len(d_query)), d_query),
+                "feed_forward": (np.arange(len(d_layer)), d_layer),
                 "output": d_output,
             }
 
-        return lambda: log_probabilities().reshape(scored.shape), backward
-
-    def _predict(self, hidden: np.ndarray, targets: np.ndarray, scored: np.ndarray):
-        """Walk each target down the tree. Sorted by leaf, the targets below a node lie together."""
-        tree, output = self.tree, self.weights["output"]
-        order = np.flatnonzero(scored)
-        order = order.take(np.argsort(targets.take(order), kind="stable"))
-        leaves, states = targets.take(order), hidden.take(order, axis=0)
-        firsts, ends = np.searchsorted(leaves, tree.firsts), np.searchsorted(leaves, tree.ends)
-        nodes = np.flatnonzero(ends > firsts)
-        firsts, sizes = firsts[nodes], (ends - firsts)[nodes]
-        target = ranges(firsts, sizes)
-
-        # Each block is a visited node, some of the states below it, and their rows of logits.
-        blocks, done = [], 0
-        for visit, (first, size) in enumerate(zip(firsts.tolist(), sizes.tolist())):
-            for start in range(first, first + size, _ROWS_PER_PRODUCT):
-                count = min(first + size - start, _ROWS_PER_PRODUCT)
-                blocks.append((visit, slice(start, start + count), slice(done, done + count)))
-                done += count
-        weights = output[nodes]
-
-        def logits() -> np.ndarray:
-            values = np.empty((len(target), output.shape[2]), hidden.dtype)
-            for visit, rows, choices in blocks:
-                np.matmul(states[rows], weights[visit], values[choices])
-            return values
-
-        odds, totals = _odds(logits)
-        levels = np.repeat(tree.depths[nodes] * tree.branch.shape[1], sizes)
-        taken = np.arange(0, odds.size, odds.shape[1])
-        taken += tree.branch.take(levels + leaves.take(target))
-
-        def log_probabilities() -> np.ndarray:
-            chances = np.maximum(odds.take(taken) / totals, np.finfo(odds.dtype).tiny)
-            return np.bincount(order.take(target), np.log2(chances), len(hidden))
-
-        def descend(deep: bool):
-            d_logits = np.multiply(odds, 1 / totals[:, None], out=odds)
-            d_logits.ravel()[taken] -= 1
-            d_weights = np.zeros_like(weights)
-            for visit, rows, choices in blocks:
-                d_weights[visit] += states[rows].T @ d_logits[choices]
-            if not deep:
-                return (nodes, d_weights), None
-            d_states = np.zeros((len(states) + 1, states.shape[1]), hidden.dtype)
-            transposed = np.ascontiguousarray(weights.transpose(0, 2, 1))
-            for visit, rows, choices in blocks:
-                d_states[rows] += d_logits[choices] @ transposed[visit]
-            row_of_place = np.full(len(hidden), len(states))
-            row_of_place[order] = np.arange(len(states))
-            return (nodes, d_weights), d_states.take(row_of_place, axis=0)
-
-        return log_probabilities, descend
+        return lambda: walk.log_probabilities().reshape(scored.shape), backward
 
     def _views(self, values: np.ndarray) -> dict[str, np.ndarray]:
         parts = zip(self._shapes.items(), self._bounds, self._bounds[1:])
         return {name: values[start:end].reshape(shape) for (name, shape), start, end in parts}
 
 
-def _attend(weights: dict, inputs: np.ndarray, mask: np.ndarray, hidden: np.ndarray) -> Callable:
-    """Fill in the hidden units of some windows' last places, and return the way back from them."""
-    keys = weights["embedding"].take(inputs, axis=0)
-    (count, _, width), places = keys.shape, len(mask)
-    across = np.ascontiguousarray(keys.transpose(0, 2, 1))
-    tokens = keys[:, -places:].reshape(-1, width)
-    queries = _times(tokens, weights["query"]).reshape(count, places, width)
-    attention, totals = _odds(lambda: queries @ across, mask)
-    seen = (attention @ keys).reshape(-1, width)
-    norm = 1 / totals[:, None]
+def _workspace(dtype: np.dtype) -> Workspace:
+    """Arrays to use again and again. Each begins on a cache line, so no vector load is split."""
+
+    memories = {}
+
+    @cache
+    def array(name: str, *shape: int, block: int | None = None) -> np.ndarray:
+        size = math.prod(shape)
+        if len(memories.get((name, block), ())) < size + _CACHE_LINE:
+            memories[name, block] = np.empty(size + _CACHE_LINE, dtype)
+            array.cache_clear()
+        memory = memories[name, block]
+        start = -memory.ctypes.data % _CACHE_LINE // memory.itemsize
+        return memory[start : start + size].reshape(shape)
+
+    return array
+
+
+class _Walk:
+    """Targets on their way down the tree. Sorted by leaf, the targets below a node lie together.
+
+    A choice is one target at one node. Choices are numbered node by node.
+    """
+
+    def __init__(
+        self,
+        tree: OutputTree,
+        output: np.ndarray,
+        targets: np.ndarray,
+        scored: np.ndarray,
+        room: Workspace,
+    ):
+        order = np.flatnonzero(scored)
+        order = order.take(targets.take(order).argsort(kind="stable"))
+        leaves = targets.take(order).astype(np.intp)
+        firsts, ends = leaves.searchsorted(tree.edges).take(tree.edges_of_node)
+        self._nodes = nodes = np.flatnonzero(ends > firsts)
+        firsts, ends = firsts.take(nodes), ends.take(nodes)
+        self._below = list(map(slice, firsts.tolist(), ends.tolist()))
+        ways = np.concatenate([leaves[rows] for rows in self._below])
+        ways += (tree.depths.take(nodes) * tree.branch.shape[1]).repeat(ends - firsts)
+        self._branch = tree.branch.take(ways)
+        self._is_lowest = tree.is_lowest.take(nodes).tolist()
+        self._weights = output.take(nodes, 0, room("output", *output.shape)[: len(nodes)], "clip")
+        # Places that are not scored share a row after the others.
+        self._row_of_place = np.full(len(targets), len(order))
+        self._row_of_place[order] = np.arange(len(order))
+        states = room("states", 2, len(targets) + 1, output.shape[1])
+        self._states, self._d_states = states[:, : len(order) + 1]
+        self._room = room
+
+    def start_from(self, places: slice, hidden: np.ndarray) -> None:
+        """Take the hidden units of some places."""
+        _put_rows(self._states, self._row_of_place[places], hidden)
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log2 probability of the target at every place, or 0 where it is not scored."""
+        parts = [odds.take(taken) / totals[own] for odds, totals, own, taken, _ in self._odds()]
+        chances = np.concatenate(parts).clip(np.finfo(self._states.dtype).tiny, np.inf)
+        logs, sums, done = np.log2(chances).astype(float), np.zeros(len(self._states)), 0
+        for rows in self._below:
+            some = sums[rows]
+            some += logs[done : done + len(some)]
+            done += len(some)
+        return sums.take(self._row_of_place)
+
+    def descend(self, deep: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The visited nodes and their gradients. With ``deep``, :meth:`d_hidden` may follow."""
+        weights, d_states, room = self._weights, self._d_states, self._room
+        d_weights = np.empty_like(weights)
+        by_node = list(zip(d_weights, np.ascontiguousarray(weights.mT), self._is_lowest))
+        products = room("second", _ROWS_PER_PRODUCT, weights.shape[1])
+        d_states.view(np.uint8).fill(0)
+        previous = None
+        for d_logits, totals, _, taken, blocks in self._odds():
+            d_logits *= 1 / totals[:, None]
+            np.subtract.at(d_logits.ravel(), taken, d_logits.dtype.type(1))
+            for visit, rows, states, errors in blocks:
+                d_node, transposed, is_lowest = by_node[visit]
+                if visit == previous:
+                    d_node += states.T.dot(errors)
+                else:
+                    states.T.dot(errors, d_node)
+                previous, d_below = visit, d_states[rows]
+                if deep and is_lowest:
+                    np.matmul(errors, transposed, d_below)
+                elif deep:
+                    d_below += np.matmul(errors, transposed, products[: len(errors)])
+        return self._nodes, d_weights
+
+    def d_hidden(self, places: slice) -> np.ndarray:
+        """The gradient for the hidden units of some places."""
+        rows = self._row_of_place[places]
+        found = self._room("first", len(rows), self._states.shape[1])
+        return self._d_states.take(rows, 0, found, "clip")
+
+    def _odds(self) -> Iterator[tuple[np.ndarray, np.ndarray, slice, np.ndarray, list]]:
+        """Stretches of choices: odds, their sums, the rows in use, the odds taken, and blocks.
+
+        A block is a visited node, some rows below it, their states and their odds. Stretches are
+        widened to whole groups of summed rows, so results do not depend on where they are cut.
+        """
+        values = self._room("first", _LONGEST_STRETCH, self._weights.shape[2])
+        weights, row_starts = list(self._weights), np.arange(0, values.size, values.shape[1])
+        blocks, begin, first, end, total = [], 0, 0, 0, len(self._branch)
+
+        def logits() -> np.ndarray:
+            some = values[: min(end + -end % _ROWS_PER_SUM, total - begin)]
+            some[:first] = some[end:] = 0
+            for visit, _, states, choices in blocks:
+                np.matmul(states, weights[visit], choices)
+            return some
+
+        for visit, below in enumerate(self._below):
+            for start in range(below.start, below.stop, _ROWS_PER_PRODUCT):
+                rows = slice(start, min(start + _ROWS_PER_PRODUCT, below.stop))
+                states = self._states[rows]
+                blocks.append((visit, rows, states, values[end : end + len(states)]))
+                end += len(states)
+                if end >= _CHOICES_PER_STRETCH or begin + end == total:
+                    taken = row_starts[first:end] + self._branch[begin + first : begin + end]
+                    yield *_odds(logits), slice(first, end), taken, blocks
+                    first = end % _ROWS_PER_SUM
+                    blocks, begin, end = [], begin + end - first, first
+
+
+class _RowSums:
+    """Sums of rows by keys below a ``limit``. As complex numbers, values are added two by two."""
+
+    def __init__(self, keys: np.ndarray, limit: int, width: int):
+        keys, occurs, slots = keys.astype(np.intp), np.zeros(limit, bool), np.empty(limit, np.intp)
+        occurs[keys] = True
+        self.keys = np.flatnonzero(occurs)
+        slots[self.keys] = np.arange(len(self.keys))
+        self.sums = np.zeros((len(self.keys), width))
+        self._slots, self._units = slots.take(keys), self.sums.view(float if width % 2 else complex)
+        self._cells = np.arange(self._units.size).reshape(self._units.shape)
+
+    def add(self, some: slice, rows: np.ndarray) -> None:
+        """Add the rows that belong to some of the keys."""
+        cells = self._cells.take(self._slots[some], axis=0).ravel()
+        np.add.at(self._units.ravel(), cells, rows.astype(float).view(self._units.dtype).ravel())
+
+
+def _attend(
+    weights: dict, inputs: np.ndarray, mask: np.ndarray, spare: Workspace, kept: Workspace | None
+) -> tuple[np.ndarray, Callable | None]:
+    """The hidden units of some windows' last places and, given ``kept``, the way back from them.
+
+    The way back needs the ``kept`` arrays as they were left; ``spare`` ones may be used meanwhile.
+    """
+    (count, context), width, places = inputs.shape, len(weights["query"]), len(mask)
+    own = kept or spare
+    keys = weights["embedding"].take(inputs, 0, own("keys", count, context, width), "clip")
+    across = own("across", count, width, context)
+    across[:] = keys.mT
+    tokens = np.ascontiguousarray(keys[:, -places:])
+    queries = _times(tokens, weights["query"], own("queries", *tokens.shape))
+    logits = partial(np.matmul, queries, across, own("attention", count, places, context))
+    attention, totals = _odds(logits, mask)
+    norm = 1 / totals.reshape(count, places, 1)
+    seen = np.matmul(attention, keys, own("seen", *tokens.shape) if kept else queries)
     seen *= norm
     from_token, from_seen = weights["feed_forward"].reshape(2, width, -1)
-    summed = _times(tokens, from_token)
-    summed += _times(seen, from_seen)
-    np.clip(summed, 0, np.inf, out=hidden)
+    hidden = _times(tokens, from_token, spare("first", count * places, from_token.shape[1]))
+    hidden += _times(seen, from_seen, spare("second", *hidden.shape))
+    # numpy vectorises the maximum of two arrays, but not that of an array and a number.
+    by_window = hidden.reshape(count, -1)
+    np.maximum(by_window, np.zeros(by_window.shape[1], hidden.dtype), out=by_window)
     hidden[:, 0] = 1
+    if not kept:
+        return hidden, None
+    active = hidden > 0
+    active[:, 0] = False
 
     def retrace(d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-        d_hidden *= hidden > 0
-        d_hidden[:, 0] = 0
-        d_seen = _times(d_hidden, from_seen.T)
+        d_hidden *= active.view(np.uint8)
+        d_layer = [_summed_products(tokens, d_hidden), _summed_products(seen, d_hidden)]
+        d_tokens, d_seen = spare("second", 2, *tokens.shape)
+        _times(d_hidden, from_token.T, d_tokens)
+        _times(d_hidden, from_seen.T, d_seen)
         d_seen *= norm
-        d_keys = attention.transpose(0, 2, 1) @ d_seen.reshape(queries.shape)
+        d_keys = np.matmul(attention.mT, d_seen, spare("d_keys", *keys.shape))
         d_seen *= math.log(2)
-        d_logits = d_seen.reshape(queries.shape) @ across
-        d_logits -= _row_sums(d_seen * seen).reshape(count, places, 1)
+        means = _row_sums(np.multiply(d_seen, seen, out=spare("first", *seen.shape)))
+        d_logits = np.matmul(d_seen, across, spare("first", *attention.shape))
+        d_logits -= means.reshape(norm.shape)
         d_logits *= attention
-        d_queries = (d_logits @ keys).reshape(-1, width)
-        d_keys += d_logits.transpose(0, 2, 1) @ queries
-        d_tokens = _times(d_hidden, from_token.T)
-        d_tokens += _times(d_queries, weights["query"].T)
-        d_keys[:, -places:] += d_tokens.reshape(queries.shape)
-        d_layer = np.vstack([_summed_products(tokens, d_hidden), _summed_products(seen, d_hidden)])
-        return d_keys, d_logits.sum(axis=0), _summed_products(tokens, d_queries), d_layer
+        d_distances = d_logits.sum(axis=0)
+        d_keys += np.matmul(d_logits.mT, queries, across.reshape(keys.shape))
+        d_queries = np.matmul(d_logits, keys, d_seen)
+        d_tokens += _times(d_queries, weights["query"].T, spare("first", *tokens.shape))
+        d_keys[:, -places:] += d_tokens
+        return d_keys, d_distances, _summed_products(tokens, d_queries), np.concatenate(d_layer)
 
-    return retrace
+    return hidden, retrace
 
 
 def _odds(
@@ -284,15 +419,17 @@ def _odds(
     Subtracting each row's maximum costs more than all the rest, so it is done only if the sums show
     that it is needed. A whole number is subtracted, which changes no ratio.
     """
-    with np.errstate(over="ignore", invalid="ignore"):
-        odds = _powers_of_two(logits())
-        if mask is not None:
-            odds *= mask
-        totals = _row_sums(odds)
-    if 2.0**-50 < totals.min() and totals.max() < 2.0**50:
+    odds = _powers_of_two(logits())
+    if mask is not None:
+        odds *= mask
+    totals = _row_sums(odds)
+    if 2.0**-50 < _least(totals) and _greatest(totals) < 2.0**50:
         return odds, totals
-    visible = logits() if mask is None else np.where(mask > 0, logits(), -np.inf)
-    odds = _powers_of_two(visible - np.ceil(visible.max(axis=-1, keepdims=True)))
+    visible = logits()
+    if mask is not None:
+        np.copyto(visible, -np.inf, where=~(mask > 0))
+    visible -= np.ceil(visible.max(axis=-1, keepdims=True))
+    odds = _powers_of_two(visible)
     if mask is not None:
         odds *= mask
     return odds, _row_sums(odds)
@@ -306,9 +443,10 @@ def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
     Function", 1999). That is several times faster than ``np.exp2``, which needs AVX-512 to be
     vectorised. Odds are up to 6% too high, but probabilities still add up to 1.
     """
+    if not (-100 <= _least(exponents) and _greatest(exponents) <= 100):
+        exponents.clip(-100, 100, out=exponents)
     if exponents.dtype != np.float32:
         return np.exp2(exponents, out=exponents)
-    exponents.clip(-100, 100, out=exponents)
     exponents += 512 + 127
     bits = exponents.view(np.uint32)
     bits <<= 9
@@ -316,26 +454,31 @@ def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
 
 
 def _blocks(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, math.gcd(len(rows), _ROWS_PER_PRODUCT), rows.shape[1])
+    width = rows.shape[-1]
+    return rows.reshape(-1, math.gcd(rows.size // width, _ROWS_PER_PRODUCT), width)
 
 
-def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``rows @ weights``"""
-    return (_blocks(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+def _times(rows: np.ndarray, weights: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``out[:] = rows @ weights``"""
+    np.matmul(_blocks(rows), np.ascontiguousarray(weights), _blocks(out))
+    return out
 
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``left.T @ right``"""
-    return (_blocks(left).transpose(0, 2, 1) @ _blocks(right)).sum(axis=0)
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
+
+
+@cache
+def _ones(dtype: np.dtype, *shape: int) -> np.ndarray:
+    return np.ones(shape, dtype)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    return values.reshape(-1, values.shape[-1]) @ _ones(values.dtype, values.shape[-1])
 
 
-def _sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slots = np.bincount(keys)
-    present = np.flatnonzero(slots > 0)
-    slots[present] = np.arange(len(present))
-    slots = slots.take(keys)
-    return present, np.stack([np.bincount(slots, axis) for axis in rows.T], 1, dtype=rows.dtype)
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row copied as a single item."""
+    row = f"V{table.strides[0]}"
+    table.ravel().view(row).put(rows, values.astype(table.dtype, copy=False).ravel().view(row))

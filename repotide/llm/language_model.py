@@ -7,6 +7,7 @@ in a gradient step: tasks train copies of the model on their shards, and Spark a
 import copy
 import math
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ from repotide.operators.joins import lookup
 from repotide.scratch import keep_as_table, watched
 
 _WORDS_PER_TALLY = 1 << 22
+# Hashing passes over its arrays many times, so they must fit into the processor's cache.
+_WORDS_PER_HASHING = 1 << 13
 _IDS_PER_SHUFFLE = 1 << 19
 _VALUES_PER_CHUNK = 1_024
 _GROWTH = 8
@@ -65,9 +68,7 @@ def score_documents(
     corpus = _Corpus(documents, held_out, tokenizer_path)
     model = _train(corpus, architecture, ids_per_shard, max_shards)
 
-    counts, figures = watched(corpus.word_counts(), tokens=F.sum("count"), words=F.count("*"))
-    counts = keep_as_table(counts)
-    tokens, words = figures.get["tokens"] or 0, figures.get["words"]
+    counts, tokens, words = corpus.word_counts()
     is_common = F.col("count") > tokens // common_words
     common = counts.where(is_common).toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -140,7 +141,12 @@ class _Reader:
     def words(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every word and end, and their bounds by document. Ids spell a word uniquely."""
         starts = np.append(np.flatnonzero(self._opens_word.take(ids)), len(ids))
-        return sequence_hashes(ids, starts).view(np.int64), np.searchsorted(starts, bounds)
+        hashes = np.empty(len(starts) - 1, np.uint64)
+        for first in range(0, len(hashes), _WORDS_PER_HASHING):
+            some = starts[first : first + _WORDS_PER_HASHING + 1]
+            found = sequence_hashes(ids[some[0] : some[-1]], some - some[0])
+            hashes[first : first + len(found)] = found
+        return hashes.view(np.int64), np.searchsorted(starts, bounds)
 
 
 class _Corpus:
@@ -171,32 +177,45 @@ class _Corpus:
 
     def id_counts(self) -> np.ndarray:
         """How often each id occurs in the training documents."""
+        totals = self._counted[0].where("NOT is_word").toArrow()
+        return np.bincount(column(totals, "key"), column(totals, "count"), self.reader.end_id + 1)
+
+    def word_counts(self) -> tuple[DataFrame, int, int]:
+        """How often each ``word`` occurs in the training documents; all words; distinct words."""
+        counts, figures = self._counted
+        words = counts.where("is_word").selectExpr("key AS word", "count")
+        return words, figures["tokens"] or 0, figures["words"]
+
+    @cached_property
+    def _counted(self) -> tuple[DataFrame, dict]:
+        """The counts of words and of ids, from one pass over the training documents."""
         reader, size = self.reader, self.reader.end_id + 1
 
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            counts = np.zeros(size, np.int64)
-            for batch in batches:
-                counts += np.bincount(reader.ids(batch)[0], minlength=size)
-            yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
+        def rows(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> Columns:
+            return {"is_word": np.full(len(keys), is_word), "key": keys, "count": counts}
 
-        tallies = map_partitions(self.training, tally, "id long, count long")
-        totals = tallies.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-        return np.bincount(column(totals, "id"), column(totals, "count"), size)
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            by_id = np.zeros(size, np.int64)
 
-    def word_counts(self) -> DataFrame:
-        """How often each ``word`` occurs in the training documents."""
-        reader = self.reader
+            def words_of(batch: pa.RecordBatch) -> np.ndarray:
+                ids, bounds = reader.ids(batch)
+                by_id[:] += np.bincount(ids, minlength=size)
+                return reader.words(ids, bounds)[0]
 
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            hashes = (reader.words(*reader.ids(batch))[0] for batch in batches)
-            for parts in _gathered(hashes, _WORDS_PER_TALLY):
+            for parts in _gathered(map(words_of, batches), _WORDS_PER_TALLY):
                 words = np.concatenate(parts)
                 words.sort()
                 runs = run_bounds(words)
-                yield {"word": words[runs[:-1]], "count": np.diff(runs)}
-
-        tallies = map_partitions(self.training, tally, "word long, count long")
-        return tallies.groupBy("word").agg(F.sum("count").alias("count"))
+                yield rows(True, words[runs[:-1]], np.diff(runs))
+            yield rows(False, np.flatnonzero(by_id), by_id[by_id > 0])
+
+        tallies = map_partitions(self.training, tally, "is_word boolean, key long, count long")
+        counts, figures = watched(
+            tallies.groupBy("is_word", "key").agg(F.sum("count").alias("count")),
+            tokens=F.expr("sum(if(is_word, count, 0))"),
+            words=F.expr("count(if(is_word, 1, NULL))"),
+        )
+        return keep_as_table(counts), figures.get
 
 
 def _train(
@@ -229,12 +248,14 @@ def _mean_change(
     size = len(model.state)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        learner = copy.deepcopy(start.value)
+        learner = copy.copy(start.value)
+        change = np.pad(learner.state, (0, -size % _VALUES_PER_CHUNK))
+        learner.state = change[:size]
         encoded = map(reader.ids, batches)
         texts = (text for ids, bounds in encoded for text in np.split(ids, bounds[1:-1]))
         for some in _gathered(texts, _IDS_PER_SHUFFLE):
             learner.learn(np.concatenate(some), bounds_of([len(text) for text in some]))
-        change = np.pad(learner.state - start.value.state, (0, -size % _VALUES_PER_CHUNK))
+        learner.state -= start.value.state
         change = change.reshape(-1, _VALUES_PER_CHUNK)
         touched = np.flatnonzero(change.any(axis=1))
         yield {"chunk": touched, "change": row_binaries(change[touched])}

@@ -2,12 +2,13 @@
 
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repotide.llm import language_model, queries
+from repotide.llm import attention, language_model, queries
 from repotide.llm.attention import Architecture, AttentionModel
 from repotide.llm.language_model import score_documents
 from tests.helpers import in_order, rows_of
@@ -71,6 +72,38 @@ def test_gradients_match_finite_differences(model):
         assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
+def test_softmaxes_are_taken_in_small_stretches_whose_size_changes_nothing(monkeypatch):
+    ids, bounds = np.random.default_rng(2).integers(500, size=20_000), np.array([0, 7, 20_000])
+    exponentiate, rows = attention._powers_of_two, []
+
+    def counted(exponents: np.ndarray) -> np.ndarray:
+        rows.append(math.prod(exponents.shape[:-1]))
+        return exponentiate(exponents)
+
+    def scores() -> np.ndarray:
+        network = AttentionModel(np.ones(501), SMALL)
+        network.learn(ids, bounds)
+        return network.score(ids, bounds)
+
+    monkeypatch.setattr(attention, "_powers_of_two", counted)
+    expected = scores()
+    assert max(rows) <= 4_096
+    monkeypatch.setattr(attention, "_CHOICES_PER_STRETCH", 37)
+    assert scores() == pytest.approx(expected, rel=1e-9)
+
+
+def test_ids_and_words_are_counted_in_one_pass(spark, monkeypatch):
+    words = prose(1, 20_000)
+    corpus = language_model._Corpus(documents(spark, [(1, " ".join(words))]), F.lit(False), None)
+    passes = Mock(wraps=language_model.map_partitions)
+    monkeypatch.setattr(language_model, "map_partitions", passes)
+    by_id, by_word = corpus.id_counts(), corpus.word_counts()
+    assert passes.call_count == 1 and by_id[corpus.reader.end_id] == 1
+    expected = Counter([*words_of(" ".join(words), lower=True), None])
+    assert by_word[1:] == (expected.total(), len(expected))
+    assert rows_of(by_word[0], "count") == in_order(zip(expected.values()))
+
+
 def test_it_learns_what_only_attention_can_see():
     def echoes(seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents of three random ids and the same three again."""
