@@ -29,7 +29,7 @@ def sum_parts(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """
     rows = union(parts)
     sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+    return rows.groupBy(*keys).agg(*sums) if sums else rows.select(*keys).distinct()
 
 
 def assemble_metrics(
