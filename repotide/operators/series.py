@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from repotide.operators.calendar import Calendar, period_ordinal
 from repotide.operators.expand import spread_out
+from repotide.session import SHUFFLE_PARTITIONS
 from repotide.sources.files import scanned_bytes
 
 # Wide rows take about ten times as much memory as the files that they are made from.
@@ -42,8 +43,8 @@ def assemble_metrics(
 
     A row with every source's columns is mostly nulls: large in memory but tiny in a shuffle, by
     which Spark sizes its tasks. So sources with different columns are first summed up apart, while
-    they are narrow. That leaves each key a few rows per period, and they are put side by side in
-    tasks that are never merged and whose number grows with the files that are read.
+    they are narrow. That leaves each key a few rows per period, which are then put side by side.
+    Both steps run in tasks that are never merged and whose number grows with the files read.
 
     A ``spine`` is one more part that has nothing to sum up first. It repeats each row that it
     reads for so many ``periods``, so its files count as often.
@@ -51,9 +52,9 @@ def assemble_metrics(
     parts, cell = list(parts), [*keys, "period"]
     if spine is None and len({frozenset(part.columns) for part in parts}) == 1:
         return sum_parts(parts, cell)
-    narrow = [sum_parts([part], cell) for part in parts]
-    wide = union(narrow)
-    size = scanned_bytes(wide)
+    sizes = [scanned_bytes(part) for part in parts]
+    wide = union(_sum_apart(part, keys, size, len(parts)) for part, size in zip(parts, sizes))
+    size = sum(sizes)
     if spine is not None:
         wide, size = union([wide, spine]), size + periods * scanned_bytes(spine)
     return sum_parts([spread_out(wide, keys or cell, size // _INPUT_BYTES_PER_TASK)], cell)
@@ -124,3 +125,22 @@ def pack_series(columns: Sequence[str]) -> Column:
         return F.struct(*[ordered[name].alias(name) for name in columns])
 
     return F.transform(F.array(rows), transpose)[0]
+
+
+def _sum_apart(part: DataFrame, keys: Sequence[str], size: int, sources: int) -> DataFrame:
+    """Sum up one of so many ``sources`` by key and period, in tasks of its own.
+
+    The sources share the session's shuffle partitions, and each gets more as the ``size`` of its
+    files grows. Spark runs equally partitioned branches of a union in the same tasks, so one more
+    key, always 0 but not folded away, gives each a partitioning that the union cannot see.
+
+    Without keys there is only one sum per period, and it is best begun before the shuffle.
+    """
+    if not keys:
+        return sum_parts([part], ["period"])
+    share = int(part.sparkSession.conf.get(SHUFFLE_PARTITIONS)) // sources
+    # A source of short rows has more sums for each byte than all sources have together.
+    tasks = max(2, share, 2 * size // _INPUT_BYTES_PER_TASK)
+    cell = [*keys, "period", "_route"]
+    routed = part.withColumn("_route", F.expr(f"hash(`{keys[0]}`) & 0"))
+    return sum_parts([routed.repartition(tasks, *cell)], cell).drop("_route")

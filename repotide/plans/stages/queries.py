@@ -154,8 +154,9 @@ def actor_presence(spark: SparkSession, folder: str, calendar: Calendar = WEEKS)
     known = _repositories(spark, folder).select("repo_id")
     active = lookup(_author_presence(spark, folder, calendar), known, "repo_id", "left_semi")
     seen = active.selectExpr(*_REPO, "period", "1 AS seen")
-    parts = [seen, calendars.period_spine(known, calendar)]
-    rows = series.union([active, series.assemble_metrics(parts, _REPO).where("seen IS NULL")])
+    spine = calendars.period_spine(known, calendar)
+    quiet = series.assemble_metrics([seen], _REPO, spine, calendar.length).where("seen IS NULL")
+    rows = series.union([active, quiet])
     return rows.select("repo_id", "period", calendar.frame("period").alias("frame"), "raw_author")
 
 

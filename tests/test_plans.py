@@ -3,6 +3,7 @@
 import re
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from repotide.operators.joins import lookup
 from repotide.plans.metrics.table import INPUT_TABLES
 from repotide.sources.files import scanned_bytes
 from repotide.sources.store import Store
-from tests.helpers import settings
+from tests.helpers import records, rows_of, settings, write_store
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -161,3 +162,40 @@ def test_the_empty_weeks_of_every_repository_count_towards_the_tasks(wide_tasks,
 def test_the_latest_period_needs_no_second_sort_of_the_wide_rows(plan_of):
     last_stage = plan_of("latest_period").partition("REPARTITION_BY_NUM")[0]
     assert last_stage.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("merging", ["true", "false"])
+def test_each_source_is_summed_in_several_tasks_of_its_own(spark, merging):
+    names = ["a", "b", "c"]
+    events = spark.range(0, 600, 1, 2).selectExpr("id % 100 AS repo_id", "id % 3 AS period")
+    parts = [events.withColumn(name, F.lit(value)) for value, name in enumerate(names, 1)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merging}):
+        with patch.object(series, "spread_out", wraps=series.spread_out) as widen:
+            metrics = series.assemble_metrics(parts, ["repo_id"])
+        summed = widen.call_args.args[0].withColumn("task", F.spark_partition_id())
+        tasks = {(row.task, row.a or row.b or row.c) for row in summed.collect()}
+        assert rows_of(metrics, *names) == [(2, 4, 6)] * 300
+    sources = [source for _, source in tasks]
+    assert len(sources) == len({task for task, _ in tasks})
+    assert min(map(sources.count, (2, 4, 6))) > 1
+
+
+def test_a_larger_source_is_summed_in_more_tasks(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(series, "_INPUT_BYTES_PER_TASK", 2**12)
+    stars = records("repo_id user_id", *[(n, n) for n in range(3_000)], starred_at="2024-05-06")
+    path = Path(write_store(tmp_path, stars=stars), "stars.parquet")
+    forks = spark.range(3).selectExpr("id AS repo_id", "0 AS period", "1 AS forks")
+
+    def tasks(copies: int) -> list[int]:
+        files = [str(shutil.copyfile(path, tmp_path / f"{copy}.parquet")) for copy in range(copies)]
+        starred = spark.read.parquet(*files).selectExpr("repo_id", "user_id AS period", "1 AS n")
+        series.assemble_metrics([starred, forks], ["repo_id"]).explain()
+        return list(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)))
+
+    (_, few, other), (_, many, same) = tasks(1), tasks(3)
+    assert many >= 3 * few and other == same
+
+
+def test_pooled_sources_are_summed_before_their_few_periods_are_shuffled(plan_of):
+    summed_first = r"hashpartitioning\(period#\d+, \d+\), ENSURE_REQUIREMENTS.*\n.*partial_sum"
+    assert len(re.findall(summed_first, plan_of("pooled_weekly_metrics"))) == 6
