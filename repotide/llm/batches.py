@@ -21,6 +21,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Working arrays are some tens of times larger than the text that they describe.
 _BATCH_BYTES = 2 << 20
+# Spark ends a transfer one row past its limit, so this one still halves into two batches.
+_TRANSFER_BYTES = 3 << 20
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "repotide-library.zip"
 _SHIPPING = threading.Lock()
 
@@ -30,6 +33,7 @@ def map_partitions(
 ) -> DataFrame:
     """Pass each partition to ``work`` as non-empty batches of a few megabytes, or of one row."""
     _ship_library(rows.sparkSession)
+    _limit_transfers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +82,7 @@ def computed(
 ) -> Column:
     """A column that ``work`` computes from batches of ``inputs``; other columns stay in the JVM."""
     _ship_library(spark)
+    _limit_transfers(spark)
 
     def run(rows: pa.Array) -> pa.Array:
         parts = _bounded(pa.RecordBatch.from_struct_array(rows))
@@ -149,6 +154,16 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session says otherwise.
+
+    By default it sends up to 64 MB, of which every task holds several copies outside the heap.
+    The setting stays, because Spark reads it only when the rows are computed.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, _TRANSFER_BYTES)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without installing it, once per application."""
     with _SHIPPING:

@@ -3,11 +3,11 @@
 import os
 import string
 from functools import lru_cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from repotide.llm.batches import binaries, bounds_of, flat_values, ranges
@@ -46,8 +46,12 @@ class Encoder:
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         marks = set(string.punctuation) - set(added)
         self._is_mark = bytes(chr(byte) in marks for byte in range(256))
-        self._slots: dict[bytes, int] = {}
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # Flat arrays take a fraction of a dictionary's memory. The hashes are sorted, each beside
+        # the slot of its piece. Slot 0 holds the empty piece, under a hash that ends every search.
+        self._hashes, self._slots = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+        self._pieces = pa.array([b""], pa.large_binary())
+        self._ids = np.zeros(0, np.min_scalar_type(self.vocabulary_size - 1))
+        self._bounds = np.zeros(2, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds; null is empty."""
@@ -58,24 +62,38 @@ class Encoder:
         cuts = _safe_cuts(data, offsets, self._is_mark)
         self._make_room()
         coded = binaries(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        slots[slots < 0] = self._learn(distinct[slots < 0].tolist())
+        slots = self._slots_of(coded.dictionary)
         starts, codes = self._bounds[slots], coded.indices.to_numpy()
         lengths = (self._bounds[slots + 1] - starts).take(codes)
-        ids = self._ids.take(ranges(starts.take(codes), lengths))
+        ids = self._ids.take(ranges(starts.take(codes), lengths)).astype(np.uint32)
         ends = bounds_of(lengths)[np.searchsorted(cuts, offsets)]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
-    def _learn(self, pieces: list[bytes]) -> np.ndarray:
-        texts, ids = [piece.decode("utf-8", "replace") for piece in pieces], []
+    def _slots_of(self, pieces: pa.Array) -> np.ndarray:
+        """Find distinct pieces by their hashes, confirm their bytes, and learn the others."""
+        hashes = _hashes_of(pieces)
+        order = np.argsort(hashes)
+        places, slots = np.searchsorted(self._hashes, hashes[order]), np.empty_like(order)
+        slots[order] = self._slots[places]
+        is_new = pc.not_equal(self._pieces.take(slots), pieces).to_numpy(zero_copy_only=False)
+        slots[is_new] = self._learn(pieces.filter(is_new))
+        places, new = places[is_new[order]], order[is_new[order]]
+        self._hashes, self._slots = (
+            np.insert(self._hashes, places, hashes[new]),
+            np.insert(self._slots, places, slots[new]),
+        )
+        return slots
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        spelt = pieces.to_numpy(zero_copy_only=False)
+        texts, ids = [piece.decode("utf-8", "replace") for piece in spelt], []
         for start in range(0, len(texts), _PIECES_PER_CALL):
             ids += self._ids_of(texts[start : start + _PIECES_PER_CALL])
-        ids = np.array(ids, np.uint32)
+        ids = np.array(ids, self._ids.dtype)
         sizes = np.fromiter(map(len, map(str.encode, texts)), np.int64)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), side="right")
-        slots = np.arange(len(pieces)) + len(self._slots)
-        self._slots.update(zip(pieces, slots.tolist()))
+        slots = np.arange(len(pieces)) + len(self._pieces)
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._bounds = np.append(self._bounds, ends + len(self._ids))
         self._ids = np.append(self._ids, ids)
         return slots
@@ -86,10 +104,11 @@ class Encoder:
 
     def _make_room(self) -> None:
         """Forget the pieces that were met last, which are the rarest."""
-        while len(self._slots) > _REMEMBERED_PIECES or len(self._ids) > 8 * _REMEMBERED_PIECES:
-            for _ in range(len(self._slots) // 8 + 1):
-                self._slots.popitem()
-            self._bounds = self._bounds[: len(self._slots) + 1]
+        while len(self._pieces) > _REMEMBERED_PIECES or len(self._ids) > 8 * _REMEMBERED_PIECES:
+            self._pieces = self._pieces[: len(self._pieces) * 7 // 8]
+            kept = self._slots < len(self._pieces)
+            self._hashes, self._slots = self._hashes[kept], self._slots[kept]
+            self._bounds = self._bounds[: len(self._pieces) + 1]
             self._ids = self._ids[: self._bounds[-1]]
 
 
@@ -101,6 +120,10 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _hashes_of(pieces: pa.Array) -> np.ndarray:
+    return np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64, len(pieces))
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()

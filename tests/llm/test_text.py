@@ -1,8 +1,10 @@
 """Splitting, hashing and encoding texts in batches gives what doing it one by one gives."""
 
 import json
+import tracemalloc
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -46,6 +48,36 @@ def test_forgetting_pieces_changes_no_id(monkeypatch):
         assert encoder.encode(pa.array([text]), 0)[0].tolist() == ids_of(text, 0)
 
 
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(subwords, "_hashes_of", lambda pieces: np.zeros(len(pieces), np.int64))
+    encoder = Encoder(DEFINITION)
+    for seed in (1, 2, 1):
+        text = " ".join(prose(seed, 600))
+        assert encoder.encode(pa.array([text]), 0)[0].tolist() == ids_of(text, 0)
+
+
+def test_remembered_pieces_are_not_encoded_again(monkeypatch):
+    encoder, texts = Encoder(DEFINITION), [" ".join(prose(seed, 600)) for seed in range(3)]
+    for text in texts:
+        encoder.encode(pa.array([text]), 0)
+    monkeypatch.delattr(encoder, "_tokenizer")
+    for text in texts:
+        assert encoder.encode(pa.array([text]), 70_000)[0].tolist() == ids_of(text, 70_000)
+
+
+def test_a_remembered_piece_takes_few_bytes():
+    encoder, count = Encoder(DEFINITION), 50_000
+    texts = pa.array([f" {number}" for number in range(count)])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts, 0)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert held / count < 60
+
+
 def test_other_tokenizers_get_uncut_texts():
     definition = json.dumps(json.loads(DEFINITION) | {"normalizer": {"type": "NFKC"}})
     encoder, whole = Encoder(definition), Tokenizer.from_str(definition)
